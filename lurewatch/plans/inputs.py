@@ -1,0 +1,58 @@
+"""The views of the input tables that several jobs share."""
+
+import datetime
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lurewatch.functions.labels import label_from_code, label_from_word
+from lurewatch.functions.text import has_text
+from lurewatch.models.portable import MODEL_NAMES, Model
+from lurewatch.models.registry import live_models
+from lurewatch.operators.cleaning import fill_with_median
+from lurewatch.sources.tables import CHECKS, MEASURES, read_table
+
+# Scans before this day form the baseline against which drift is measured.
+BASELINE_END = datetime.date(2025, 3, 1)
+
+
+def labelled_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the ``RAW_SOURCES`` with a 0/1 ``label``. URL lists lose their rows without a URL."""
+    labels = {
+        "page_scans": label_from_code(F.col("class_label")),
+        "site_checks": label_from_code(F.col("result")),
+        "reported_urls": F.lit(1),
+        "labelled_urls": label_from_word(F.col("category")),
+    }
+    rows = read_table(spark, data_dir, name).withColumn("label", labels[name])
+    return rows.where(has_text(F.col("url"))) if "url" in rows.columns else rows
+
+
+def filled_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled page scans with each measure's gaps set to its median."""
+    return fill_with_median(labelled_source(spark, data_dir, "page_scans"), MEASURES)
+
+
+def scorable_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled site checks as the saved models expect them: a check that was not made counts as 0."""
+    return labelled_source(spark, data_dir, "site_checks").fillna(0)
+
+
+def site_models(spark: SparkSession, data_dir: str, names: Sequence[str] = MODEL_NAMES) -> list[Model]:
+    """The live model of each name; it is an error if a name has none."""
+    tables = (read_table(spark, data_dir, table) for table in ("saved_models", "saved_trees"))
+    models = live_models(*tables, CHECKS, names)
+    if missing := [name for name in names if name not in models]:
+        raise LookupError(f"No successful model is saved for {missing}")
+    return list(models.values())
+
+
+def month_of(timestamp: str) -> Column:
+    return F.trunc(F.col(timestamp).cast("date"), "month")
+
+
+def around(scans: DataFrame, day: datetime.date) -> tuple[DataFrame, DataFrame]:
+    """The scans before ``day``, and the later ones with their month as ``period``; undated ones in neither."""
+    is_earlier = F.expr(f"scanned_at < TIMESTAMP_NTZ '{day.isoformat()}'")
+    return scans.where(is_earlier), scans.where(~is_earlier).withColumn("period", month_of("scanned_at"))
