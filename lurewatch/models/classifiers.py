@@ -39,7 +39,10 @@ def classifier(name: str, n_rows: int) -> Estimator:
         case portable.DECISION_TREE:
             return DecisionTreeClassifier(maxDepth=10, impurity="gini", seed=SEED)
         case portable.RANDOM_FOREST:
-            return RandomForestClassifier(numTrees=100, maxDepth=10, featureSubsetStrategy="sqrt", seed=SEED)
+            # Remembering each row's nodes spares every pass a walk down all hundred trees.
+            return RandomForestClassifier(
+                numTrees=100, maxDepth=10, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
+            )
         case portable.GRADIENT_BOOSTING:
             return GBTClassifier(maxIter=100, maxDepth=5, stepSize=0.1, seed=SEED)
         case portable.LOGISTIC_REGRESSION:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lurewatch.operators.bounded import fits_broadcast
 from lurewatch.sources.storage import checkpoint
 
-_MAX_SALTS = 2048
+# Salts are hashed to partitions, so an even load takes several per partition.
+_SALTS_PER_PARTITION = 16
+_MAX_SALTS = 4096
 
 
 class Lookup:
@@ -28,8 +30,9 @@ class Lookup:
         """
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, "left")
-        salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-        is_hot = self._hot_keys(rows if key_source is None else key_source, share=0.25 / salts)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
+        is_hot = self._hot_keys(rows if key_source is None else key_source, share=1 / salts)
         salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(identity), F.lit(salts))).otherwise(0))
         all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         copies = self._table.withColumn("_salt", F.explode(all_salts))

@@ -3,7 +3,7 @@
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here each pass only
 counts values per ordered bucket. The counts say which bucket holds a wanted rank, and the next pass
 divides that bucket again, until its least and greatest value are equal. Counts and flags need one
-pass, continuous values two to five, and no pass shuffles more than its histograms.
+pass, continuous values two to eight, and no pass shuffles more than its histograms.
 """
 
 import math
@@ -25,9 +25,12 @@ MEDIAN = Fraction(1, 2)
 QUARTILES = (Fraction(1, 4), MEDIAN, Fraction(3, 4))
 DECILES = tuple(Fraction(k, 10) for k in range(11))
 
-# Maps all doubles, in order, to 32,769 buckets, and keeps whole numbers below 960 apart.
-_FIRST_BUCKET = "signum(value) * floor(16384 - 1048576 / (abs(value) + 64))"
-_FINER_BUCKET = "floor((value - lo) / (hi - lo) * 4096)"
+# Maps all doubles, in order, to about 32,000 buckets of one sign, and keeps whole numbers below 960 apart.
+_FIRST_BUCKET = "int(signum(value)) * int(16385 - 1048576 / (abs(value) + 64))"
+# A range over many orders of magnitude is cut by magnitude, and any other into equal widths.
+_FINER_BUCKET = """int(4096 * if(hi / lo BETWEEN 0.001 AND 1000,
+                                 (value - lo) / (hi - lo),
+                                 (ln(abs(value)) - ln(abs(lo))) / (ln(abs(hi)) - ln(abs(lo)))))"""
 
 
 class Selection(NamedTuple):

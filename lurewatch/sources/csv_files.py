@@ -85,6 +85,6 @@ def read_project(spark: SparkSession, project_dir: str) -> CsvSources:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of parts in the dialect that ``read_csv`` reads."""
+    """Write ``df`` as a new folder of parts in the dialect that ``read_csv`` reads."""
     keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.options(**_DIALECT, **keep_padding).csv(path, mode="overwrite", header=True)
+    df.write.options(**_DIALECT, **keep_padding).csv(path, header=True)
