@@ -58,7 +58,7 @@ def permutation_losses(model: Model, rows: DataFrame, key: str, repeats: int = 1
         return pa.table(list(np.array(columns)), names=["position", "n", "hits", "lost"])
 
     dealt = select_matrix(rows, model.features, [key, "label"]).withColumn("_draw", draw(key, seed))
-    blocks = dealt.withColumn("block", F.floor(F.col("_draw") * n_blocks))
+    blocks = dealt.withColumn("block", (F.col("_draw") * n_blocks).cast("int"))
     totals = (
         apply_to_groups(blocks, ["block"], shuffle_block, "position bigint, n bigint, hits bigint, lost bigint")
         .groupBy("position")

@@ -1,27 +1,32 @@
-"""Read numbers out of CSV cells. Every function here expects cells that are already trimmed."""
+"""Read numbers out of CSV cells. White space around a cell does not count."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lurewatch.functions.text import trimmed
+
 # Texts that stand for "no value".
 MISSING_TEXTS = ("", "nan", "NaN", "null", "NULL", "None")
 
 # Stricter than Spark's cast, which also accepts "1d", "2f" and hexadecimal floats.
 _DECIMAL = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+# Most cells look like this, and need neither trimming nor a check for overflow.
+_PLAIN_DECIMAL = r"^-?+[0-9]{1,18}+\.?+[0-9]{0,18}+\z"
 _INFINITY = r"(?i)^[+-]?inf(?:inity)?\z"
 
 
 def is_missing(cell: Column) -> Column:
-    return cell.isNull() | cell.isin(*MISSING_TEXTS)
+    return cell.isNull() | trimmed(cell).isin(*MISSING_TEXTS)
 
 
 def cell_number(cell: Column) -> Column:
     """The finite number in a cell, with True as 1 and False as 0; otherwise null."""
-    value = cell.try_cast("double")
+    text = trimmed(cell)
+    value = text.try_cast("double")
     return (
-        F.when(cell.rlike(_DECIMAL), F.when(F.abs(value) < float("inf"), value))
-        .when(cell == "True", 1.0)
-        .when(cell == "False", 0.0)
+        F.when(cell.rlike(_PLAIN_DECIMAL), cell.try_cast("double"))
+        .when(text.rlike(_DECIMAL), F.when(F.abs(value) < float("inf"), value))
+        .otherwise(F.try_element_at(F.expr("map('True', 1D, 'False', 0D)"), text))
     )
 
 
@@ -30,6 +35,6 @@ def cell_outcome(cell: Column, value: Column) -> Column:
     return (
         F.when(value.isNotNull(), "number")
         .when(is_missing(cell), "missing")
-        .when(cell.rlike(_DECIMAL) | cell.rlike(_INFINITY), "infinite")
+        .when(trimmed(cell).rlike(f"{_DECIMAL}|{_INFINITY}"), "infinite")
         .otherwise("text")
     )

@@ -69,7 +69,9 @@ def apply_to_groups(
     """``applyInArrow`` for groups whose size the caller has bounded.
 
     The partition count is fixed because these groups cost far more than their bytes suggest, and
-    adaptive execution would pack them into a few tasks.
+    adaptive execution would pack them into a few tasks. A single key must number the groups, which are
+    then dealt out in turn.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, *keys).groupBy(*keys).applyInArrow(function, schema)
+    dealt = df.repartitionById(partitions, *keys) if len(keys) == 1 else df.repartition(partitions, *keys)
+    return dealt.groupBy(*keys).applyInArrow(function, schema)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions.expressions import finite_columns, number, quoted, with_expressions
 from lurewatch.operators.bounded import collect_summary, local_table
-from lurewatch.operators.moments import feature_moments
-from lurewatch.operators.quantiles import MEDIAN, QUARTILES, approx_feature_quantiles, feature_quantiles
+from lurewatch.operators.moments import Moments, feature_moments, pooled
+from lurewatch.operators.quantiles import ESTIMATE_ERROR, MEDIAN, QUARTILES, feature_quantiles
 from lurewatch.operators.values import finite_values
 
 log = logging.getLogger(__name__)
@@ -63,11 +63,16 @@ class Scaler:
     deviations: tuple[float, ...]
 
     @classmethod
-    def fit(cls, df: DataFrame, fills: Mapping[str, float]) -> "Scaler":
-        """Learn means and population deviations of the filled features. A deviation of 0 counts as 1."""
-        moments = feature_moments(fill_gaps(df, fills), list(fills))
-        deviations = tuple(math.sqrt(m.variance) or 1.0 for m in moments)
-        return cls(tuple(fills), tuple(fills.values()), tuple(m.mean for m in moments), deviations)
+    def fit(cls, df: DataFrame, fills: Mapping[str, float | None]) -> "Scaler":
+        """Learn the means and population deviations that the features have once their gaps are filled.
+
+        A fill of None stands for the feature's mean. A deviation of 0 counts as 1.
+        """
+        present, n_rows = feature_moments(df, list(fills)), df.count()
+        values = tuple(m.mean if fill is None else fill for m, fill in zip(present, fills.values()))
+        filled = [pooled([m, Moments(n_rows - m.n, value)]) for m, value in zip(present, values)]
+        deviations = tuple(math.sqrt(m.variance) or 1.0 for m in filled)
+        return cls(tuple(fills), values, tuple(m.mean for m in filled), deviations)
 
     def apply(self, df: DataFrame) -> DataFrame:
         settings = zip(self.features, finite_columns(df, self.features), self.fills, self.means, self.deviations)
@@ -88,13 +93,11 @@ class Scaler:
 
 
 def drop_all_zero_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Drop rows in which every feature is 0 or null: they come from sources that did not line up."""
-    magnitudes = ", ".join(f"abs({value})" for value in finite_columns(df, features))
-    return df.where(f"array_max(array({magnitudes})) > 0")
+    """Drop rows in which every feature is 0 or a gap: they come from sources that did not line up."""
+    return df.where(" OR ".join(f"{value} != 0" for value in finite_columns(df, features)))
 
 
-def _fences(q1, q3) -> tuple:
-    """The lower and upper fence, for numbers and for columns alike."""
+def _fences(q1: float, q3: float) -> tuple[float, float]:
     return q1 - FENCE_DISTANCE * (q3 - q1), q3 + FENCE_DISTANCE * (q3 - q1)
 
 
@@ -124,13 +127,13 @@ def outlier_report(df: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_fences(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: quartiles and fences estimated in a single pass."""
-    q1, q2, q3 = (F.get("quantiles", i).alias(f"q{i + 1}") for i in range(3))
-    lower, upper = _fences(q1, q3)
-    return approx_feature_quantiles(df, features, QUARTILES).select(
-        "feature", "n_values", q1, q2, q3, lower.alias("lower_bound"), upper.alias("upper_bound")
-    )
+def approx_fences(df: DataFrame, features: Sequence[str], rank_error: float = ESTIMATE_ERROR) -> DataFrame:
+    """Per feature: its number of values, and estimated quartiles with their fences; null without a value."""
+    rows = {feature: (0, *[None] * 5) for feature in features}
+    for feature, (n, (q1, q2, q3)) in feature_quantiles(df, features, QUARTILES, rank_error).items():
+        rows[feature] = (n, q1, q2, q3, *_fences(q1, q3))
+    schema = "feature string, n_values bigint, q1 double, q2 double, q3 double, lower_bound double, upper_bound double"
+    return local_table(df.sparkSession, [(feature, *row) for feature, row in rows.items()], schema)
 
 
 def cap_outliers(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from lurewatch.functions.expressions import finite_columns, quoted, with_expressions
 from lurewatch.operators.cleaning import cap_outliers, drop_all_zero_rows, force_binary
+from lurewatch.sources.storage import stage
 
 # The canonical features in output order, each with the other names under which sources carry it.
 SYNONYMS = {
@@ -127,8 +128,8 @@ def clean_canonical(canonical: DataFrame, cap_flags: bool = True) -> DataFrame:
     """Drop empty rows, cap outliers, force flags to 0 or 1 and add the composite scores.
 
     Capping makes a flag constant if three quarters of the rows agree on it; ``cap_flags=False`` spares
-    the flags. The input is scanned several times, so it should be a stored table.
+    the flags.
     """
-    rows = drop_all_zero_rows(canonical, CANONICAL_FEATURES)
+    rows = stage(drop_all_zero_rows(canonical, CANONICAL_FEATURES), "canonical")
     rows = cap_outliers(rows, [feature for feature in CANONICAL_FEATURES if cap_flags or feature not in FLAGS])
     return with_composite_scores(force_binary(rows, FLAGS))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from lurewatch.functions.expressions import name_at
 from lurewatch.functions.numeric import EPSILON
 from lurewatch.operators.bounded import broadcast_if_small, local_table
-from lurewatch.operators.quantiles import DECILES, approx_feature_quantiles, grouped_quantiles
+from lurewatch.operators.quantiles import DECILES, ESTIMATE_ERROR, feature_quantiles, grouped_quantiles
 from lurewatch.operators.values import finite_values, value_counts
 
 HISTOGRAM_BINS = 20
@@ -158,7 +158,7 @@ def kl_divergences(baseline_counts: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def estimate_psi(baseline_rows: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """(period, feature, n_values, deciles, psi) of two wide tables, with sketched deciles as edges.
+    """(period, feature, n_values, deciles, psi) of two wide tables, with estimated deciles as edges.
 
     Values go straight into their bins, so nothing that grows with the data is shuffled.
     """
@@ -167,15 +167,10 @@ def estimate_psi(baseline_rows: DataFrame, rows: DataFrame, features: Sequence[s
         values = finite_values(df, features, keep)
         return values.select(*keep, name_at(features, "position").alias("feature"), "value", F.lit(1).alias("n"))
 
-    grids = broadcast_if_small(
-        approx_feature_quantiles(baseline_rows, features, DECILES[1:-1])
-        .where("n_values > 0")
-        .selectExpr(
-            "feature",
-            "concat(array(least), quantiles, array(greatest)) AS deciles",
-            "array_distinct(transform(deciles, edge -> edge + 0D)) AS decile_edges",
-        )
-    )
+    deciles = feature_quantiles(baseline_rows, features, DECILES, ESTIMATE_ERROR)
+    edges = [(feature, found.values, sorted(set(found.values))) for feature, found in deciles.items()]
+    schema = "feature string, deciles array<double>, decile_edges array<double>"
+    grids = F.broadcast(local_table(rows.sparkSession, edges, schema))
     baseline = _as_baseline(_binned(cells(baseline_rows), grids).select("feature", "n_values", "decile_counts"))
     compared = _binned(cells(rows, "period"), grids).join(baseline, "feature")
     return compared.select("period", "feature", "n_values", "deciles", _psi().alias("psi"))

@@ -14,7 +14,7 @@ from lurewatch.functions import headers
 from lurewatch.functions.cells import cell_number
 from lurewatch.functions.expressions import quoted, string, with_evaluated, with_expressions
 from lurewatch.functions.labels import label_from_code, label_from_word
-from lurewatch.functions.text import has_text, trimmed
+from lurewatch.functions.text import has_text
 from lurewatch.functions.urls import URL_FEATURES, with_engineered_features, with_url_features
 from lurewatch.operators.bounded import collect_summary
 from lurewatch.operators.cleaning import fill_with_zero
@@ -57,7 +57,7 @@ def standardize_table(df: DataFrame) -> DataFrame:
         elif isinstance(field.dataType, NumericType | BooleanType):
             sources[name].append(f"double({field.name})")
     if texts:
-        cells = F.transform(F.expr(f"array({', '.join(texts)})"), trimmed)
+        cells = F.expr(f"array({', '.join(texts)})")
         positional = with_evaluated(positional, _numbers=F.transform(cells, cell_number))
     return positional.selectExpr(*(f"coalesce({', '.join(v)}) AS {quoted(name)}" for name, v in sources.items()))
 

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions.expressions import number
 from lurewatch.operators.batches import apply_to_groups, matrix_chunks, matrix_columns, select_matrix, to_matrix
-from lurewatch.operators.bounded import collect_summary
 from lurewatch.operators.pearson import PAIR, coefficient, feature_pairs
-from lurewatch.operators.quantiles import approx_feature_quantiles
+from lurewatch.operators.quantiles import ESTIMATE_ERROR, feature_quantiles
 from lurewatch.operators.spearman import RankedFeatures
 
 # What one task may hold: rows of a band, and cells of a contingency table.
@@ -33,7 +32,7 @@ TASK_CELLS = 4_000_000
 # Bands per feature. The upper bound limits the edges that are sent to tasks; past it, bands grow.
 MIN_BANDS, MAX_BANDS = 16, 500_000
 # A feature with no more distinct values than this has every value as an edge.
-FEW_VALUES = 64
+FEW_VALUES = 960
 # Ignoring the order within bands changes a coefficient by at most about 4 / ESTIMATE_BANDS.
 ESTIMATE_BANDS = 256
 
@@ -187,14 +186,14 @@ def _estimate_pair(cells: pa.Table) -> pa.Table:
 
 
 def estimate_rank_correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """(feature_a, feature_b, spearman, kendall) for features without gaps, from sketched bands alone.
+    """(feature_a, feature_b, spearman, kendall) for features without gaps, from their bands alone.
 
     Every row counts, so rare flags are as accurate as other features, yet only counts are shuffled.
     """
     shares = [Fraction(k, ESTIMATE_BANDS) for k in range(ESTIMATE_BANDS + 1)]
-    sketches = collect_summary(approx_feature_quantiles(df, features, shares).select("feature", "quantiles"))
-    quantiles = dict(zip(*sketches.to_pydict().values()))
-    cells = _contingency_cells(select_matrix(df, features), [np.unique(quantiles[f] or []) for f in features])
+    quantiles = feature_quantiles(df, features, shares, ESTIMATE_ERROR)
+    edges = [np.unique(quantiles[feature].values if quantiles else []) for feature in features]
+    cells = _contingency_cells(select_matrix(df, features), edges)
     schema = "position_a int, position_b int, spearman double, kendall double"
     estimates = apply_to_groups(cells, PAIR, _estimate_pair, schema)
     pairs = feature_pairs(df.sparkSession, features).where("position_a < position_b")

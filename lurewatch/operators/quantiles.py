@@ -1,12 +1,16 @@
-"""Exact quantiles without sorting the data.
+"""Quantiles without sorting the data.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here each pass only
 counts values per ordered bucket. The counts say which bucket holds a wanted rank, and the next pass
 divides that bucket again, until its least and greatest value are equal. Counts and flags need one
 pass, continuous values two to eight, and no pass shuffles more than its histograms.
+
+Given a ``rank_error``, the search stops at a bucket that holds no more than that share of the values,
+usually after the first pass. The estimate is a value of the data, and the same on every run.
 """
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -17,20 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lurewatch.functions.expressions import finite_columns, string
 from lurewatch.operators.bounded import collect_summary, local_table
 from lurewatch.operators.values import finite_values
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = (Fraction(1, 4), MEDIAN, Fraction(3, 4))
 DECILES = tuple(Fraction(k, 10) for k in range(11))
+ESTIMATE_ERROR = 0.001
 
-# Maps all doubles, in order, to about 32,000 buckets of one sign, and keeps whole numbers below 960 apart.
-_FIRST_BUCKET = "int(signum(value)) * int(16385 - 1048576 / (abs(value) + 64))"
-# A range over many orders of magnitude is cut by magnitude, and any other into equal widths.
-_FINER_BUCKET = """int(4096 * if(hi / lo BETWEEN 0.001 AND 1000,
-                                 (value - lo) / (hi - lo),
-                                 (ln(abs(value)) - ln(abs(lo))) / (ln(abs(hi)) - ln(abs(lo)))))"""
+# The open ranges of a pass share this many buckets, within the bounds per range.
+_BUCKETS_PER_PASS, _MIN_BUCKETS, _MAX_BUCKETS = 500_000, 16, 4096
 
 
 class Selection(NamedTuple):
@@ -47,14 +47,29 @@ class Quantiles(NamedTuple):
 
 @dataclass(frozen=True)
 class _Search:
-    """The values at ``ranks`` lie in [lo, hi], and ``below`` values of the group are smaller than lo."""
+    """The values at ``ranks`` are among the ``n`` in [lo, hi], and ``below`` values of the group are smaller."""
 
     group: tuple
     ranks: list[int]
     below: int
+    n: int
     lo: float
     hi: float
 
+    def nearer_end(self, rank: int) -> float:
+        return self.lo if rank - self.below < self.n / 2 else self.hi
+
+
+def _first_bucket(value: str) -> str:
+    """Maps all doubles, in order, to 41,000 buckets of one sign: 2,300 for shares, one for each count below 960."""
+    return f"int(signum({value})) * int(20481 - 4096 / (abs({value}) + 1) - 1048576 / (abs({value}) + 64))"
+
+
+def _finer_bucket(n_buckets: int) -> str:
+    """Cuts [lo, hi] into equal widths, or by magnitude if it spans many orders of magnitude."""
+    by_magnitude = "(ln(abs(value)) - ln(abs(lo))) / (ln(abs(hi)) - ln(abs(lo)))"
+    return f"int({n_buckets} * if(hi / lo BETWEEN 0.001 AND 1000, (value - lo) / (hi - lo), {by_magnitude}))"
+
 
 def _histograms(cells: DataFrame, keys: Sequence[str], bucket: str) -> dict[tuple, list[tuple]]:
     counts = cells.groupBy(*keys, F.expr(bucket).alias("bucket")).agg(F.min("value"), F.max("value"), F.sum("n"))
@@ -66,17 +81,22 @@ def _histograms(cells: DataFrame, keys: Sequence[str], bucket: str) -> dict[tupl
 
 def _narrowed(group: tuple, ranks: list[int], below: int, histogram: list[tuple]) -> Iterator[_Search]:
     for lo, hi, n in sorted(histogram):
-        if inside := [rank for rank in ranks if below <= rank < below + n]:
-            yield _Search(group, inside, below, lo, hi)
+        if inside := ranks[bisect_left(ranks, below) : bisect_left(ranks, below + n)]:
+            yield _Search(group, inside, below, n, lo, hi)
         below += n
 
 
 def _refine(cells: DataFrame, keys: Sequence[str], searches: list[_Search]) -> list[_Search]:
     fields = [*(cells.schema[key] for key in keys), *StructType.fromDDL("search int, lo double, hi double")]
     rows = [(*search.group, i, search.lo, search.hi) for i, search in enumerate(searches)]
-    ranges = local_table(cells.sparkSession, rows, StructType(fields))
-    inside = cells.join(F.broadcast(ranges), list(keys)).where("value BETWEEN lo AND hi")
-    histograms = _histograms(inside, ["search"], _FINER_BUCKET)
+    ranges = local_table(cells.sparkSession, rows, StructType(fields)).selectExpr("*", f"{_first_bucket('lo')} AS area")
+    inside = (
+        cells.selectExpr("*", f"{_first_bucket('value')} AS area")
+        .join(F.broadcast(ranges), [*keys, "area"])
+        .where("value BETWEEN lo AND hi")
+    )
+    n_buckets = min(max(_BUCKETS_PER_PASS // len(searches), _MIN_BUCKETS), _MAX_BUCKETS)
+    histograms = _histograms(inside, ["search"], _finer_bucket(n_buckets))
     return [
         narrower
         for i, search in enumerate(searches)
@@ -88,53 +108,60 @@ def select_ranks(
     cells: DataFrame,
     keys: Sequence[str],
     ranks_of: Callable[[int], Iterable[int]],
+    rank_error: float = 0.0,
     cells_of: Callable[[set[tuple]], DataFrame] | None = None,
 ) -> dict[tuple, Selection]:
     """Find the values at given ranks in each of a modest number of groups.
 
     ``cells`` has the non-null ``keys``, a finite ``value`` and its frequency ``n``. ``ranks_of`` names
-    the ranks wanted from a group of a given size. ``cells_of`` may offer a cheaper scan of the groups
-    that are still open after a pass.
+    the ranks wanted from a group of a given size; the first and the last are always exact. ``cells_of``
+    may offer a cheaper scan of the groups that are still open after a pass.
     """
     found, searches = {}, []
-    for group, histogram in _histograms(cells, keys, _FIRST_BUCKET).items():
+    for group, histogram in _histograms(cells, keys, _first_bucket("value")).items():
         found[group] = Selection(sum(n for _, _, n in histogram), {})
-        searches += _narrowed(group, list(ranks_of(found[group].n)), 0, histogram)
-    while searches:
+        searches += _narrowed(group, sorted(ranks_of(found[group].n)), 0, histogram)
+    while True:
+        still_open = []
         for search in searches:
-            if search.lo == search.hi:
-                found[search.group].at.update(dict.fromkeys(search.ranks, search.lo))
-        if searches := [search for search in searches if search.lo < search.hi]:
-            source = cells_of({search.group for search in searches}) if cells_of else cells
-            searches = _refine(source, keys, searches)
-    return found
+            if search.lo == search.hi or search.n <= rank_error * found[search.group].n:
+                found[search.group].at.update({rank: search.nearer_end(rank) for rank in search.ranks})
+            else:
+                still_open.append(search)
+        if not still_open:
+            return found
+        searches = _refine(cells_of({search.group for search in still_open}) if cells_of else cells, keys, still_open)
 
 
 def grouped_quantiles(
     cells: DataFrame,
     keys: Sequence[str],
     shares: Sequence[Fraction],
+    rank_error: float = 0.0,
     cells_of: Callable[[set[tuple]], DataFrame] | None = None,
 ) -> dict[tuple, Quantiles]:
-    """Linearly interpolated quantiles per group of ``cells``, which are as for ``select_ranks``."""
+    """Quantiles per group of ``cells``, which are as for ``select_ranks``. Exact ones are interpolated linearly."""
+
+    def ranks(n: int) -> list[Fraction | int]:
+        return [round(share * (n - 1)) if rank_error else share * (n - 1) for share in shares]
 
     def neighbours(n: int) -> set[int]:
-        return {side(share * (n - 1)) for share in shares for side in (math.floor, math.ceil)}
+        return {side(rank) for rank in ranks(n) for side in (math.floor, math.ceil)}
 
-    def interpolate(at: dict[int, float], rank: Fraction) -> float:
+    def interpolate(at: dict[int, float], rank: Fraction | int) -> float:
         lower, upper = Fraction(at[math.floor(rank)]), Fraction(at[math.ceil(rank)])
         return float(lower + (upper - lower) * (rank % 1))
 
     return {
-        group: Quantiles(n, [interpolate(at, share * (n - 1)) for share in shares])
-        for group, (n, at) in select_ranks(cells, keys, neighbours, cells_of).items()
+        group: Quantiles(n, [interpolate(at, rank) for rank in ranks(n)])
+        for group, (n, at) in select_ranks(cells, keys, neighbours, rank_error, cells_of).items()
     }
 
 
 def feature_quantiles(
-    df: DataFrame, features: Sequence[str], shares: Sequence[Fraction]
+    df: DataFrame, features: Sequence[str], shares: Sequence[Fraction], rank_error: float = 0.0
 ) -> dict[str, Quantiles]:
-    """Exact quantiles of the finite values of each feature that has any."""
+    """Quantiles of the finite values of each feature that has any. Later passes read only the open features."""
 
     def cells_of(groups: Iterable[tuple]) -> DataFrame:
         positions = sorted(position for (position,) in groups)
@@ -143,22 +170,5 @@ def feature_quantiles(
         return cells.selectExpr(renumbered, "value", "1L AS n")
 
     cells = finite_values(df, features).withColumn("n", F.lit(1))
-    quantiles = grouped_quantiles(cells, ["position"], shares, cells_of)
+    quantiles = grouped_quantiles(cells, ["position"], shares, rank_error, cells_of)
     return {features[position]: found for (position,), found in quantiles.items()}
-
-
-def approx_feature_quantiles(
-    df: DataFrame, features: Sequence[str], shares: Sequence[Fraction], rank_error: float = 0.0005
-) -> DataFrame:
-    """One pass of sketches: (feature, n_values, least, greatest, quantiles).
-
-    Each quantile is a value of the feature whose rank is off by at most ``rank_error`` times
-    ``n_values``. The other columns are exact. A feature without a finite value has nulls.
-    """
-    wanted = f"array({', '.join(f'{float(share)}D' for share in shares)}), {math.ceil(1 / rank_error)}"
-    summaries = [
-        f"struct({string(feature)} AS feature, count({value}) AS n_values, min({value}) AS least, "
-        f"max({value}) AS greatest, percentile_approx({value}, {wanted}) AS quantiles)"
-        for feature, value in zip(features, finite_columns(df, features))
-    ]
-    return df.selectExpr(f"array({', '.join(summaries)}) AS summaries").select(F.inline("summaries"))

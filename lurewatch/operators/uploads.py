@@ -53,7 +53,7 @@ def failures(parsed: DataFrame) -> DataFrame:
 def load_report(parsed: DataFrame) -> DataFrame:
     """Every file's status and error, with the shape and the missing cells of those that loaded."""
     n_rows, n_columns = F.size("rows").cast("bigint"), F.size("header")
-    present = F.filter(F.transform(F.flatten("rows"), trimmed), lambda cell: ~is_missing(cell))
+    present = F.filter(F.flatten("rows"), lambda cell: ~is_missing(cell))
     shape = {"n_rows": n_rows, "n_columns": n_columns, "n_missing": n_rows * n_columns - F.size(present)}
     if_loaded = {name: F.when(F.col("error").isNull(), value) for name, value in shape.items()}
     return parsed.withColumns(if_loaded).drop("header", "rows")
@@ -71,15 +71,16 @@ def data_rows(parsed: DataFrame) -> DataFrame:
 
 def file_columns(parsed: DataFrame) -> DataFrame:
     """One row per column of a loaded file: ``position`` from 1, both names, and its untrimmed ``cells``."""
-    columns = "transform(header, (name, i) -> struct(i + 1 AS position, name AS raw_name, transform(rows, r -> get(r, i)) AS cells))"
+    columns = """
+        transform(header, (name, i) -> struct(
+            i + 1 AS position, name AS raw_name, transform(rows, row -> get(row, i)) AS cells))"""
     exploded = loaded(parsed).selectExpr("upload_id", f"inline({columns})")
     return exploded.withColumn("column_name", headers.standard_name_of(F.col("raw_name")))
 
 
 def _value_columns(parsed: DataFrame) -> DataFrame:
-    """The ``file_columns`` that should hold numbers, with their cells trimmed."""
-    columns = file_columns(parsed).where(~F.col("column_name").isin(*headers.TEXT_COLUMNS))
-    return with_evaluated(columns, texts=F.transform("cells", trimmed)).drop("cells")
+    """The ``file_columns`` that should hold numbers."""
+    return file_columns(parsed).where(~F.col("column_name").isin(*headers.TEXT_COLUMNS))
 
 
 def header_report(parsed: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def header_report(parsed: DataFrame) -> DataFrame:
 
 def column_roles(parsed: DataFrame) -> DataFrame:
     """Per file: the position of its URL column and of its label column, and how each was found."""
-    present = F.filter("cells", lambda cell: ~is_missing(trimmed(cell)))
+    present = F.filter("cells", lambda cell: ~is_missing(cell))
     columns = with_evaluated(file_columns(parsed), present=present)
     columns = with_evaluated(columns, variety=F.array_distinct("present"))
     tests = {
@@ -119,7 +120,7 @@ def column_roles(parsed: DataFrame) -> DataFrame:
 
 def numeric_cells(parsed: DataFrame) -> DataFrame:
     """Per cell outside the URL and source columns: its ``outcome`` and its ``cell_value``."""
-    cells = _value_columns(parsed).select("upload_id", "position", F.posexplode("texts").alias("index", "text"))
+    cells = _value_columns(parsed).select("upload_id", "position", F.posexplode("cells").alias("index", "text"))
     return cells.withColumn("cell_value", cell_number(F.col("text"))).select(
         "upload_id",
         (F.col("index").cast("bigint") + 1).alias("row_no"),
@@ -134,15 +135,15 @@ def text_codes(parsed: DataFrame, max_categories: int = headers.MAX_CATEGORIES)
 
     Missing cells are the category 'unknown'. A column with too many categories gets one row with code -1.
     """
-    has_text = F.exists("texts", lambda cell: cell_outcome(cell, cell_number(cell)) == "text")
-    categories = F.transform("texts", lambda cell: F.when(is_missing(cell), "unknown").otherwise(cell))
-    n_categories = F.size(F.filter(F.array_distinct("texts"), lambda cell: ~is_missing(cell)))
-    dropped = F.array_repeat(F.lit(None).cast("string"), F.size("texts"))
-    cells = F.when(n_categories <= max_categories, categories).otherwise(dropped)
+    has_text = F.exists("cells", lambda cell: cell_outcome(cell, cell_number(cell)) == "text")
+    present = F.transform("cells", lambda cell: F.when(~is_missing(cell), trimmed(cell)))
+    categories = f"""
+        if(size(array_distinct(array_compact(present))) <= {max_categories},
+           transform(present, text -> coalesce(text, 'unknown')),
+           array_repeat(string(null), size(present)))"""
     counts = (
-        _value_columns(parsed)
-        .where(has_text)
-        .select("upload_id", "position", F.explode(cells).alias("category"))
+        with_evaluated(_value_columns(parsed).where(has_text), present=present)
+        .selectExpr("upload_id", "position", f"explode({categories}) AS category")
         .groupBy("upload_id", "position", "category")
         .agg(F.count("*").alias("n_cells"))
     )
@@ -165,7 +166,7 @@ def _with_median_fill(df: DataFrame, numbers: Column) -> DataFrame:
 
 def cleaned_columns(parsed: DataFrame) -> DataFrame:
     """Per numeric column of a file with rows: its ``values`` in row order, filled with its own median."""
-    filled = _with_median_fill(_value_columns(parsed).where("size(texts) > 0"), F.transform("texts", cell_number))
+    filled = _with_median_fill(_value_columns(parsed).where("size(cells) > 0"), F.transform("cells", cell_number))
     return filled.selectExpr(
         "upload_id",
         "position",
@@ -184,8 +185,7 @@ def target_report(parsed: DataFrame) -> DataFrame:
     files = with_evaluated(loaded(parsed), targets=F.array_compact(positions))
 
     def target_of(row: Column) -> Column:
-        texts = F.transform("targets", lambda position: trimmed(F.get(row, position)))
-        return F.get(F.array_compact(F.transform(texts, cell_number)), 0)
+        return F.get(F.array_compact(F.transform("targets", lambda position: cell_number(F.get(row, position)))), 0)
 
     files = _with_median_fill(files, F.transform("rows", target_of))
     return files.selectExpr(
@@ -204,11 +204,11 @@ def row_labels(parsed: DataFrame) -> DataFrame:
     """Per data row: the label from the first of four known columns that gives one, and that column."""
 
     def whole_number(cell: Column) -> Column:
-        return cell_number(trimmed(cell)).try_cast("int")
+        return cell_number(cell).try_cast("int")
 
     readers = {
         "CLASS_LABEL": whole_number,
-        "result": lambda cell: cell_number(trimmed(cell)).eqNullSafe(1).cast("int"),
+        "result": lambda cell: cell_number(cell).eqNullSafe(1).cast("int"),
         "label": whole_number,
         "verified": lambda cell: (~cell.eqNullSafe("no")).cast("int"),
     }
@@ -226,7 +226,7 @@ def row_labels(parsed: DataFrame) -> DataFrame:
 
 def validation_report(parsed: DataFrame, required: str = "label") -> DataFrame:
     """Per file: the three checks, ``is_valid``, and ``errors`` in words, naming the columns concerned."""
-    n_missing = F.size(F.filter(F.transform("cells", trimmed), is_missing))
+    n_missing = F.size(F.filter("cells", is_missing))
     sparse = F.when(n_missing > MAX_MISSING_SHARE * F.size("cells"), F.struct("position", "raw_name"))
     checks = (
         file_columns(parsed)
@@ -258,12 +258,8 @@ def numeric_files(parsed: DataFrame) -> DataFrame:
     files = with_evaluated(loaded(parsed), standard=F.transform("header", headers.standard_name_of))
     files = with_evaluated(files, names=F.array_except("standard", F.lit(list(headers.TEXT_COLUMNS))))
     positions = "transform(names, name -> filter(sequence(0, size(standard) - 1), i -> standard[i] = name))"
-    files = with_evaluated(files, positions=F.expr(positions))
-
-    def numbers_of(row: Column) -> Column:
-        return F.transform(F.transform(row, trimmed), cell_number)
-
-    files = with_evaluated(files, numbers=F.transform("rows", numbers_of))
+    numbers = F.transform("rows", lambda row: F.transform(row, cell_number))
+    files = with_evaluated(files, positions=F.expr(positions), numbers=numbers)
     leftmost = "reduce(sources, double(null), (found, i) -> coalesce(found, get(row, i)))"
     merged = f"transform(numbers, row -> transform(positions, sources -> {leftmost})) AS rows"
     return files.selectExpr("workspace_id", "upload_id", "names", merged)

@@ -8,9 +8,10 @@ from lurewatch.models.classifiers import apply_scorer, fit_scorer, logistic_weig
 from lurewatch.models.portable import DECISION_TREE, GRADIENT_BOOSTING, RANDOM_FOREST
 from lurewatch.operators.cleaning import Scaler, medians
 from lurewatch.operators.sampling import with_folds, with_split
-from lurewatch.plans.inputs import filled_scans, labelled_source
+from lurewatch.plans.inputs import filled_scans, labelled_scans
+from lurewatch.sources.parallelism import spread
 from lurewatch.sources.storage import job_folder
-from lurewatch.sources.tables import MEASURES, spread
+from lurewatch.sources.tables import MEASURES
 
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +27,13 @@ def cross_validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an L2-regularised logistic regression to the standardised measures and return its weights."""
-    scans = labelled_source(spark, data_dir, "page_scans")
+    scans = labelled_scans(spark, data_dir)
     return logistic_weights(Scaler.fit(scans, medians(scans, MEASURES)).apply(scans), "scan_id", MEASURES)
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
     """Train on four fifths of the scans, store the ``model``, and score all scans with the stored copy."""
-    scans = with_split(labelled_source(spark, data_dir, "page_scans"), "scan_id")
+    scans = with_split(labelled_scans(spark, data_dir), "scan_id")
     scorer = fit_scorer(name, scans.where("split = 'train'"), "scan_id", medians(scans, MEASURES))
     scorer.write().overwrite().save(f"{folder}/model")
     scored = apply_scorer(PipelineModel.load(f"{folder}/model"), spread(scans))

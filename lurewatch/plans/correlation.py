@@ -9,7 +9,8 @@ from lurewatch.operators.cleaning import fill_with_median
 from lurewatch.operators.kendall import estimate_rank_correlations, kendall
 from lurewatch.operators.pearson import pearson
 from lurewatch.operators.spearman import rank_features, spearman
-from lurewatch.plans.inputs import filled_scans
+from lurewatch.plans.inputs import filled_scans, labelled_scans
+from lurewatch.sources.parallelism import CHEAP_ROWS, spread
 from lurewatch.sources.storage import checkpoint, job_folder, replace_table
 from lurewatch.sources.tables import CHECKS, MEASURES, read_table
 
@@ -20,7 +21,7 @@ _PAIR_COLUMNS = ["feature_a", "feature_b", "correlation"]
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the linear correlation of every pair of measures over the scans that have both."""
-    matrix = pearson(read_table(spark, data_dir, "page_scans"), MEASURES)
+    matrix = pearson(labelled_scans(spark, data_dir), MEASURES)
     return correlation.off_diagonal(matrix).select("feature_a", "feature_b", "n_rows", "correlation")
 
 
@@ -57,7 +58,8 @@ def correlation_network(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Writes the weighted links as ``edges``.
     """
-    matrix = checkpoint(pearson(fill_with_median(read_table(spark, data_dir, "site_checks"), CHECKS), CHECKS))
+    sites = spread(read_table(spark, data_dir, "site_checks"), CHEAP_ROWS)
+    matrix = checkpoint(pearson(fill_with_median(sites, CHECKS), CHECKS))
     replace_table(correlation.network_edges(matrix), f"{job_folder(spark, 'correlation_network', output_dir)}/edges")
     return correlation.network_nodes(matrix)
 

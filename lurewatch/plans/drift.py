@@ -14,7 +14,7 @@ from lurewatch.operators.bounded import collect_summary, local_table
 from lurewatch.operators.cleaning import fill_gaps, medians
 from lurewatch.operators.metrics import confusion_counts, with_rates
 from lurewatch.operators.verdicts import answerable
-from lurewatch.plans.inputs import BASELINE_END, around, labelled_source, month_of
+from lurewatch.plans.inputs import BASELINE_END, around, labelled_scans, labelled_source, month_of
 from lurewatch.sources.drift_store import DriftStore
 from lurewatch.sources.storage import cached, checkpoint, job_folder
 from lurewatch.sources.tables import MEASURES, read_table
@@ -22,7 +22,7 @@ from lurewatch.sources.tables import MEASURES, read_table
 
 def _scan_counts(spark: SparkSession, data_dir: str, baseline_end: datetime.date) -> list[DataFrame]:
     """The value counts of the baseline and of the later months."""
-    earlier, later = around(read_table(spark, data_dir, "page_scans"), baseline_end)
+    earlier, later = around(labelled_scans(spark, data_dir), baseline_end)
     sides = drift.feature_counts(earlier, MEASURES), drift.feature_counts(later, MEASURES, "period")
     return [checkpoint(counts) for counts in sides]
 
@@ -46,7 +46,7 @@ def baseline_histograms(
 ) -> DataFrame:
     """Store the drift baseline, replacing the earlier one, and return its twenty-bin histograms."""
     store = DriftStore(spark, job_folder(spark, "baseline_histograms", output_dir))
-    earlier, _ = around(read_table(spark, data_dir, "page_scans"), baseline_end)
+    earlier, _ = around(labelled_scans(spark, data_dir), baseline_end)
     return drift.histogram_rows(store_baseline(store, earlier))
 
 
@@ -62,8 +62,8 @@ def psi_drift(spark: SparkSession, data_dir: str, baseline_end: datetime.date =
 
 
 def approx_psi_drift(spark: SparkSession, data_dir: str, baseline_end: datetime.date = BASELINE_END) -> DataFrame:
-    """Compute the monthly population stability index over sketched deciles, shuffling only bin counts."""
-    figures = drift.estimate_psi(*around(read_table(spark, data_dir, "page_scans"), baseline_end), MEASURES)
+    """Compute the monthly population stability index over estimated deciles, shuffling only bin counts."""
+    figures = drift.estimate_psi(*around(labelled_scans(spark, data_dir), baseline_end), MEASURES)
     return _by_month(figures, "feature", "n_values", "deciles", "psi")
 
 
@@ -75,7 +75,7 @@ def drift_monitor_job(
     Writes ``baseline``, ``history`` and ``alerts``. Running it again repeats no history.
     """
     store = DriftStore(spark, job_folder(spark, "drift_monitor_job", output_dir))
-    earlier, later = around(read_table(spark, data_dir, "page_scans"), baseline_end)
+    earlier, later = around(labelled_scans(spark, data_dir), baseline_end)
     with cached(drift.feature_counts(later, MEASURES, "period")) as counts:
         history = store.record(drift.measure_drift(store_baseline(store, earlier), counts))
     latest = max(_months(later), default=None)
@@ -90,7 +90,7 @@ def rolling_baseline_drift(spark: SparkSession, data_dir: str, output_dir: str |
     All months are compared at once. Adds them to ``history`` and leaves the latest as ``baseline``.
     """
     store = DriftStore(spark, job_folder(spark, "rolling_baseline_drift", output_dir))
-    scans = read_table(spark, data_dir, "page_scans").where("scanned_at IS NOT NULL")
+    scans = labelled_scans(spark, data_dir).where("scanned_at IS NOT NULL")
     scans = scans.withColumn("period", month_of("scanned_at"))
     months = _months(scans)
     successions = F.broadcast(local_table(spark, pairwise(months), "baseline_month date, period date"))
@@ -124,7 +124,7 @@ def url_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_decay_by_month(spark: SparkSession, data_dir: str, baseline_end: datetime.date = BASELINE_END) -> DataFrame:
     """Train naive Bayes on the baseline scans and follow its accuracy and F1 through the later months."""
-    earlier, later = around(labelled_source(spark, data_dir, "page_scans"), baseline_end)
+    earlier, later = around(labelled_scans(spark, data_dir), baseline_end)
     if earlier.isEmpty():
         later = later.limit(0)
     fills = medians(earlier, MEASURES)

@@ -16,8 +16,9 @@ from lurewatch.models.registry import score, successful
 from lurewatch.operators.correlation import without_label
 from lurewatch.operators.pearson import pearson
 from lurewatch.plans.inputs import scorable_sites, site_models
+from lurewatch.sources.parallelism import spread
 from lurewatch.sources.storage import checkpoint, job_folder, replace_table
-from lurewatch.sources.tables import CHECKS, read_table, spread
+from lurewatch.sources.tables import CHECKS, read_table
 
 log = logging.getLogger(__name__)
 

@@ -11,6 +11,7 @@ from lurewatch.functions.text import has_text
 from lurewatch.models.portable import MODEL_NAMES, Model
 from lurewatch.models.registry import live_models
 from lurewatch.operators.cleaning import fill_with_median
+from lurewatch.sources.parallelism import CHEAP_ROWS, spread
 from lurewatch.sources.tables import CHECKS, MEASURES, read_table
 
 # Scans before this day form the baseline against which drift is measured.
@@ -29,9 +30,14 @@ def labelled_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.where(has_text(F.col("url"))) if "url" in rows.columns else rows
 
 
+def labelled_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page scans with a 0/1 label."""
+    return spread(labelled_source(spark, data_dir, "page_scans"), CHEAP_ROWS)
+
+
 def filled_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled page scans with each measure's gaps set to its median."""
-    return fill_with_median(labelled_source(spark, data_dir, "page_scans"), MEASURES)
+    return fill_with_median(labelled_scans(spark, data_dir), MEASURES)
 
 
 def scorable_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from lurewatch.operators.encoding import with_sorted_codes
 from lurewatch.operators.engineering import LEADING_FEATURES, with_pair_features
 from lurewatch.operators.harmonize import model_features
 from lurewatch.operators.sampling import sample_rows, sample_strata, with_split
-from lurewatch.plans.inputs import labelled_source
+from lurewatch.plans.inputs import labelled_scans
 from lurewatch.sources.splits import load_split, save_split
 from lurewatch.sources.storage import job_folder, replace_table
 from lurewatch.sources.tables import MEASURES, read_table
@@ -20,35 +20,35 @@ log = logging.getLogger(__name__)
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace missing and infinite measures by their column's exact median, and log how many there were."""
-    filled, n_filled = cleaning.impute_and_count(read_table(spark, data_dir, "page_scans"), MEASURES)
+    filled, n_filled = cleaning.impute_and_count(labelled_scans(spark, data_dir), MEASURES)
     for measure, count in n_filled.items():
         log.info("Filled %d values in %s", count, measure)
-    return filled.drop("scanned_at", "class_label")
+    return filled.selectExpr("scan_id", *MEASURES)
 
 
 def impute_mean_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps with column means and standardise all measures, as for a table without labels."""
-    scans = read_table(spark, data_dir, "page_scans").drop("scanned_at", "class_label")
-    return cleaning.Scaler.fit(scans, cleaning.means(scans, MEASURES)).apply(scans)
+    scans = labelled_scans(spark, data_dir).selectExpr("scan_id", *MEASURES)
+    return cleaning.Scaler.fit(scans, dict.fromkeys(MEASURES)).apply(scans)
 
 
 def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the ratio and difference of neighbours among the first four measures of each scan."""
     leading = MEASURES[:LEADING_FEATURES]
-    filled = cleaning.fill_with_median(read_table(spark, data_dir, "page_scans"), leading)
+    filled = cleaning.fill_with_median(labelled_scans(spark, data_dir), leading)
     rows, added = with_pair_features(filled, leading)
     return rows.select("scan_id", *added)
 
 
 def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each measure's outlier fences and count the values that capping would change."""
-    scans = cleaning.drop_all_zero_rows(read_table(spark, data_dir, "page_scans"), MEASURES)
+    scans = cleaning.drop_all_zero_rows(labelled_scans(spark, data_dir), MEASURES)
     return cleaning.outlier_report(cleaning.fill_with_zero(scans, MEASURES), MEASURES)
 
 
 def approx_cleaning_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and outlier fences of all measures in a single scan."""
-    return cleaning.approx_fences(read_table(spark, data_dir, "page_scans"), MEASURES)
+    return cleaning.approx_fences(labelled_scans(spark, data_dir), MEASURES)
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def prepare_training_table(spark: SparkSession, data_dir: str, output_dir: str |
 
     Writes ``scaler``, from which ``Scaler.from_table`` prepares later rows in the same way.
     """
-    scans, features = labelled_source(spark, data_dir, "page_scans"), model_features(MEASURES)
+    scans, features = labelled_scans(spark, data_dir), model_features(MEASURES)
     rows, scaler = split_and_scale(scans, "scan_id", cleaning.medians(scans, features))
     replace_table(scaler.to_table(spark), f"{job_folder(spark, 'prepare_training_table', output_dir)}/scaler")
     return rows.selectExpr("scan_id", "label", "split", *features)
@@ -75,7 +75,7 @@ def save_and_reload_split(
     """Hold out a fifth of each label's scans, store both sides under ``name`` and load them again."""
     prefix = f"{job_folder(spark, 'save_and_reload_split', output_dir)}/{name}"
     columns = ["scan_id", "label", "split", *MEASURES]
-    save_split(with_split(labelled_source(spark, data_dir, "page_scans"), "scan_id").selectExpr(columns), prefix)
+    save_split(with_split(labelled_scans(spark, data_dir), "scan_id").selectExpr(columns), prefix)
     return load_split(spark, prefix).selectExpr(columns)
 
 

@@ -20,8 +20,9 @@ from lurewatch.operators.consolidate import (
 from lurewatch.operators.harmonize import combine_labelled_sources
 from lurewatch.operators.sampling import with_content_key
 from lurewatch.plans.inputs import labelled_source
+from lurewatch.sources.parallelism import CHEAP_ROWS, spread
 from lurewatch.sources.storage import job_folder, replace_table, stage, stored_bytes
-from lurewatch.sources.tables import RAW_SOURCES, read_table, spread, table_path
+from lurewatch.sources.tables import RAW_SOURCES, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +75,8 @@ def audit_sources_job(spark: SparkSession, data_dir: str, source: str | None = N
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct values of every raw column, exactly where it could be a label or a category."""
-    return _by_source({name: profiling.distinct_counts(read_table(spark, data_dir, name)) for name in RAW_SOURCES})
+    tables = {name: spread(read_table(spark, data_dir, name), CHEAP_ROWS) for name in RAW_SOURCES}
+    return _by_source({name: profiling.distinct_counts(table) for name, table in tables.items()})
 
 
 def combine_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,7 @@ def clean_consolidated_table(
 
     Writes the result as ``cleaned``.
     """
-    cleaned = clean_canonical(stage(consolidate_features(spark, data_dir), "canonical"), cap_flags)
+    cleaned = clean_canonical(consolidate_features(spark, data_dir), cap_flags)
     return replace_table(cleaned, f"{job_folder(spark, 'clean_consolidated_table', output_dir)}/cleaned")
 
 

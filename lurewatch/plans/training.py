@@ -24,8 +24,9 @@ from lurewatch.operators.metrics import CONFUSION, RATES
 from lurewatch.operators.pearson import pearson
 from lurewatch.operators.sampling import FOLDS, with_content_key
 from lurewatch.sources.csv_files import CsvSources, read_csv, read_project
+from lurewatch.sources.parallelism import spread
 from lurewatch.sources.storage import cached, checkpoint, job_folder, replace_table, stage, write_report
-from lurewatch.sources.tables import read_table, spread
+from lurewatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurewatch.operators import uploads
 from lurewatch.sources.csv_text import parse_csv_column
+from lurewatch.sources.parallelism import spread
 from lurewatch.sources.storage import cached, job_folder, replace_table
-from lurewatch.sources.tables import read_table, spread
+from lurewatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 

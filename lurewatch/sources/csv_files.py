@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurewatch.session import tuned
 from lurewatch.sources.storage import exists, list_names
 
 log = logging.getLogger(__name__)
@@ -53,7 +54,7 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
     if not header:
         raise UnreadableFile("there is no header")
     schema = ", ".join([*(f"c{i} string" for i in range(len(header))), "surplus string"])
-    rows = spark.read.options(**options).csv(path, schema=schema, header=True)
+    rows = tuned(spark).read.options(**options).csv(path, schema=schema, header=True)
     n_rows, n_long = rows.agg(F.count("*"), F.count("surplus")).first()
     if n_long:
         raise UnreadableFile(f"{n_long} of {n_rows} rows have a value beyond the header")

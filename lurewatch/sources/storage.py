@@ -101,3 +101,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def stored_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
+
+
+def row_groups(spark: SparkSession, parquet_file: str) -> int:
+    _, location = _locate(spark, parquet_file)
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()

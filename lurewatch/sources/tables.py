@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lurewatch.session import tuned
+
 # The numbers taken from a fetched page, in table order.
 MEASURES = tuple(
     """
@@ -69,23 +71,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return tuned(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow a table as files are added to it."""
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
     pattern = f"{data_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = tuned(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out to all cores ahead of costly per-row work.
-
-    A table that already has enough splits is returned as it is, so large inputs are not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores)
-    return scan

@@ -16,7 +16,7 @@ from lurewatch.operators.metrics import evaluate
 from lurewatch.operators.sampling import with_split
 from lurewatch.plans.serving import VERDICT_COLUMNS
 from lurewatch.plans.urls import url_feature_table
-from lurewatch.sources.storage import checkpoint, exists, job_folder, replace_table
+from lurewatch.sources.storage import cached, checkpoint, exists, job_folder, replace_table
 from lurewatch.sources.tables import read_table, stream_table
 from lurewatch.streaming.runner import CATCH_UP, Pace, run_stream
 from lurewatch.streaming.sinks import AppendTable, MergeTable
@@ -52,8 +52,9 @@ def _answer_requests(
     without_url = AppendTable(spark, f"{folder}/without_url", requests.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        answers.append(answered(batch), batch_id)
-        without_url.append(verdicts.unanswerable(batch), batch_id)
+        with cached(batch):
+            answers.append(answered(batch), batch_id)
+            without_url.append(verdicts.unanswerable(batch), batch_id)
 
     run_stream(requests, store, folder, pace)
     return answers.read()

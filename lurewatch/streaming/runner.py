@@ -5,8 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lurewatch.sources.storage import cached
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,13 +23,7 @@ def run_stream(
     """Call ``handle`` with each micro-batch and its number until the stream ends.
 
     After a failure the same batch comes again under the same number, so ``handle`` must be idempotent.
-    The batch is cached, so that it is read, and any state updated, once however often it is used.
     """
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            handle(batch, batch_id)
-
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(**trigger).foreachBatch(handle_cached).start().awaitTermination()
+    writer.trigger(**trigger).foreachBatch(handle).start().awaitTermination()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lurewatch.operators import uploads
 from lurewatch.sources.csv_text import parse_csv_column
 from lurewatch.sources.storage import cached, job_folder
-from lurewatch.sources.tables import spread, stream_table
+from lurewatch.sources.tables import stream_table
 from lurewatch.streaming.runner import CATCH_UP, Pace, run_stream
 from lurewatch.streaming.sinks import AppendTable, MergeTable
 
@@ -37,7 +37,8 @@ def clean_uploads_stream(
     unreadable = AppendTable(spark, f"{folder}/unreadable", uploads.failures(shape).schema)
 
     def clean(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_csv_column(spread(batch))) as parsed:
+        # Parsing costs many times more than dealing the files out evenly.
+        with cached(parse_csv_column(batch.repartition(spark.sparkContext.defaultParallelism))) as parsed:
             cleaned.append(uploads.cleaned_columns(parsed), batch_id)
             unreadable.append(uploads.failures(parsed), batch_id)
 

@@ -1,7 +1,6 @@
 """Quantiles, running totals, lookups and size checks, including the paths that only large data takes."""
 
 import math
-from fractions import Fraction
 from types import SimpleNamespace
 
 import numpy as np
@@ -13,7 +12,7 @@ from lurewatch.operators import bounded
 from lurewatch.operators.encoding import with_sorted_codes
 from lurewatch.operators.lookups import Lookup
 from lurewatch.operators.moments import Moments, grouped_moments, pooled
-from lurewatch.operators.quantiles import DECILES, MEDIAN, approx_feature_quantiles, feature_quantiles
+from lurewatch.operators.quantiles import DECILES, MEDIAN, feature_quantiles
 from lurewatch.operators.ranking import with_total_below
 from lurewatch.sources.storage import load_table, shared_folder
 from tests.support import assert_rows, frame
@@ -54,12 +53,13 @@ def test_a_feature_without_values_has_no_quantiles(spark):
 
 
 def test_approximate_quantiles_keep_their_rank_error(spark):
-    columns, shares = hard_columns(60_000), [Fraction(1, 10), MEDIAN, Fraction(3, 4)]
-    for row in approx_feature_quantiles(frame(spark, 8, **columns), list(columns), shares).collect():
-        values = np.sort(columns[row.feature][np.isfinite(columns[row.feature])])
-        assert (row.n_values, row.least, row.greatest) == (len(values), values[0], values[-1])
-        for share, estimate in zip(shares, row.quantiles):
-            lowest, highest = ((share + error) * (len(values) - 1) for error in (-0.001, 0.001))
+    columns = hard_columns(60_000)
+    found = feature_quantiles(frame(spark, 8, **columns), list(columns), DECILES, rank_error=0.001)
+    for name, column in columns.items():
+        values, (n, (least, *estimates, greatest)) = np.sort(column[np.isfinite(column)]), found[name]
+        assert (n, least, greatest) == (len(values), values[0], values[-1])
+        for share, estimate in zip(DECILES[1:], estimates):
+            lowest, highest = ((share + error) * (n - 1) for error in (-0.001, 0.001))
             assert values[math.floor(lowest)] <= estimate <= values[math.ceil(highest)]
 
 

@@ -3,7 +3,8 @@
 import pytest
 
 from lurewatch.plans import classification, explanation, preparation, serving, sources, uploads, urls
-from lurewatch.sources.tables import read_table, spread
+from lurewatch.sources.parallelism import spread
+from lurewatch.sources.tables import read_table
 from tests.support import add_file, load
 
 
