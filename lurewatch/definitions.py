@@ -7,12 +7,17 @@ compare each job with its statement. ``{{name}}`` in a statement stands for the
 import re
 from importlib.resources import files
 
-_PACKAGES = ("lurewatch.plans", "lurewatch.streaming")
+_SOURCES = {
+    source.name.removesuffix(".sql"): source
+    for package in ("lurewatch.plans", "lurewatch.streaming")
+    for source in (files(package) / "sql").iterdir()
+}
+
+
+def has_definition(name: str) -> bool:
+    return name in _SOURCES
 
 
 def definition(name: str) -> str:
     """The self-contained statement of that name."""
-    for package in _PACKAGES:
-        if (source := files(package) / "sql" / f"{name}.sql").is_file():
-            return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{definition(use[1])})", source.read_text("utf-8"))
-    raise KeyError(f"There is no SQL definition of {name}")
+    return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{definition(use[1])})", _SOURCES[name].read_text("utf-8"))

@@ -13,7 +13,7 @@ from lurewatch.models.portable import LOGISTIC_REGRESSION, NAIVE_BAYES, RANDOM_F
 from lurewatch.models.registry import successful
 from lurewatch.operators.bounded import collect_summary, local_table
 from lurewatch.operators.correlation import label_correlations, network_nodes, without_label
-from lurewatch.sources.storage import exists
+from lurewatch.sources.files import exists
 
 log = logging.getLogger(__name__)
 

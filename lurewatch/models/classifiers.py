@@ -13,7 +13,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.functions.expressions import finite, number, quoted
@@ -22,13 +22,13 @@ from lurewatch.models import portable
 from lurewatch.operators.bounded import local_table
 from lurewatch.operators.cleaning import fill_gaps
 from lurewatch.operators.metrics import with_prediction
-from lurewatch.sources.storage import cached, shared_folder
+from lurewatch.sources.storage import checkpoint, current_version, new_version
 
 # Declaring both classes saves a scan and keeps probabilities two entries long when one class is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Training makes hundreds of passes, so small tables get few tasks and large ones tasks of even size.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS, _SMALL_TABLE_TASKS = 10_000, 500_000, 8
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 8_000, 250_000
 
 
 def classifier(name: str, n_rows: int) -> Estimator:
@@ -52,18 +52,18 @@ def classifier(name: str, n_rows: int) -> Estimator:
 
 
 def training_vectors(
-    rows: DataFrame, key: str, features: Sequence[str], n_rows: int, keep: Sequence[str] = ()
+    rows: DataFrame, key: str, features: Sequence[str], n_rows: int, keep: Sequence[str] = (), small_tasks: int = 8
 ) -> DataFrame:
-    """``label``, ``features`` and ``keep`` in an arrangement that depends only on the rows' keys.
+    """A checkpoint of ``label``, ``features`` and ``keep`` in an arrangement that depends only on the keys.
 
     Spark seeds bootstrap samples by partition and position, so this is what makes a fit repeatable.
+    ``small_tasks`` limits the number of partitions for as long as they stay small.
     """
-    # Boosting cuts its lineage with checkpoints only if the context has a folder for them.
-    shared_folder(rows.sparkSession)
-    tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(n_rows // _MIN_TASK_ROWS, _SMALL_TABLE_TASKS), 1)
+    tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(n_rows // _MIN_TASK_ROWS, small_tasks), 2)
     vector = array_to_vector(F.expr(f"array({', '.join(f'double({quoted(f)})' for f in features)})"))
     label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
-    return rows.repartition(tasks, key).sortWithinPartitions(key).select(label, vector.alias("features"), *keep)
+    arranged = rows.repartition(tasks, key).sortWithinPartitions(key)
+    return checkpoint(arranged.select(label, vector.alias("features"), *keep))
 
 
 def fit_scorer(name: str, training: DataFrame, key: str, fills: Mapping[str, float]) -> PipelineModel:
@@ -72,8 +72,8 @@ def fit_scorer(name: str, training: DataFrame, key: str, fills: Mapping[str, flo
     The result carries the fill values with it, so after saving and loading it scores raw rows.
     """
     n_rows = training.count()
-    with cached(training_vectors(fill_gaps(training, fills), key, list(fills), n_rows)) as vectors:
-        fitted = classifier(name, n_rows).fit(vectors).setPredictionCol("").setRawPredictionCol("")
+    vectors = training_vectors(fill_gaps(training, fills), key, list(fills), n_rows)
+    fitted = classifier(name, n_rows).fit(vectors).setPredictionCol("").setRawPredictionCol("")
     inputs = {
         f"_input{i}": f"coalesce({finite(f'double({quoted(feature)})')}, {number(fill)})"
         for i, (feature, fill) in enumerate(fills.items())
@@ -83,6 +83,17 @@ def fit_scorer(name: str, training: DataFrame, key: str, fills: Mapping[str, flo
     return PipelineModel([filler, VectorAssembler(inputCols=list(inputs), outputCol="features"), fitted])
 
 
+def save_scorer(spark: SparkSession, scorer: PipelineModel, path: str) -> None:
+    with new_version(spark, path) as folder:
+        scorer.save(folder)
+
+
+def load_scorer(spark: SparkSession, path: str) -> PipelineModel:
+    if (folder := current_version(spark, path)) is None:
+        raise FileNotFoundError(f"No model at {path}")
+    return PipelineModel.load(folder)
+
+
 def apply_scorer(scorer: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``p1``, the probability of phishing, and ``prediction``."""
     p1 = vector_to_array(F.col("probability"))[1].alias("p1")
@@ -94,7 +105,6 @@ def logistic_weights(rows: DataFrame, key: str, features: Sequence[str]) -> Data
     [(n_rows, n_phishing)] = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()
     weights = []
     if 0 < n_phishing < n_rows:
-        with cached(training_vectors(rows, key, features, n_rows)) as vectors:
-            fitted = classifier(portable.LOGISTIC_REGRESSION, n_rows).fit(vectors)
+        fitted = classifier(portable.LOGISTIC_REGRESSION, n_rows).fit(training_vectors(rows, key, features, n_rows))
         weights = [*zip(features, fitted.coefficients.toArray()), ("(intercept)", fitted.intercept)]
     return local_table(rows.sparkSession, weights, "feature string, weight double")

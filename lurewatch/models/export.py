@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions.expressions import name_at, number
 from lurewatch.models.portable import Term
+from lurewatch.sources.storage import new_version
 
 
 class Exported(NamedTuple):
@@ -32,8 +33,9 @@ def _export_bayes(model: NaiveBayesModel, features: Sequence[str]) -> Exported:
 
 def _export_trees(spark: SparkSession, model: SparkModel, features: Sequence[str], path: str) -> DataFrame:
     """Python cannot reach a model's nodes, but a saved model holds them as a table in depth-first order."""
-    model.write().overwrite().save(path)
-    saved = spark.read.parquet(f"{path}/data")
+    with new_version(spark, path) as folder:
+        model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data")
     nodes = saved.selectExpr(*(["treeID AS tree", "nodeData.*"] if "treeID" in saved.columns else ["0 AS tree", "*"]))
     if isinstance(model, GBTClassificationModel):
         # Spark's boosted margin is half the log-odds.

@@ -1,4 +1,8 @@
-"""The only ways in which data leaves the executors or is copied to all of them, each with a size check."""
+"""Size checks for data that leaves the executors or is copied to all of them.
+
+Elsewhere, ``collect`` and ``broadcast`` appear only on tables that cannot grow with the number of rows:
+single aggregates, and tables with a row per feature, pair of features, fold, day or month.
+"""
 
 from collections.abc import Iterable, Sequence
 

@@ -130,6 +130,6 @@ def clean_canonical(canonical: DataFrame, cap_flags: bool = True) -> DataFrame:
     Capping makes a flag constant if three quarters of the rows agree on it; ``cap_flags=False`` spares
     the flags.
     """
-    rows = stage(drop_all_zero_rows(canonical, CANONICAL_FEATURES), "canonical")
+    rows = drop_all_zero_rows(stage(canonical, "canonical"), CANONICAL_FEATURES)
     rows = cap_outliers(rows, [feature for feature in CANONICAL_FEATURES if cap_flags or feature not in FLAGS])
     return with_composite_scores(force_binary(rows, FLAGS))

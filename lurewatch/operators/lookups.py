@@ -25,7 +25,7 @@ class Lookup:
         """Add the table's columns to ``rows``; they are null where a row's key is null or unknown.
 
         A small table is broadcast. Otherwise the rows of each hot key, null included, are dealt out
-        by ``identity``, which should differ between them, and only those keys' table rows are copied
+        by their ``identity`` and the partition they come from, and only those keys' table rows are copied
         to match. ``key_source`` may stand in for ``rows`` in the search for hot keys if it is cheaper.
         """
         if self._is_small:
@@ -33,7 +33,8 @@ class Lookup:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
         is_hot = self._hot_keys(rows if key_source is None else key_source, share=1 / salts)
-        salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(identity), F.lit(salts))).otherwise(0))
+        salt = F.pmod(F.hash(identity, F.spark_partition_id()), F.lit(salts))
+        salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         copies = self._table.withColumn("_salt", F.explode(all_salts))
         return salted.join(copies, [*self._keys, "_salt"], "left").drop("_salt")

@@ -17,7 +17,7 @@ TEST_SHARE = 0.2
 FOLDS = 5
 
 _COPIES_PER_ROW = 10_000
-_SAMPLE_SALTS = 256
+_SAMPLE_SALTS = 32
 
 
 def with_content_key(df: DataFrame, name: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Jobs that train one classifier on the page scans."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lurewatch.models import naive_bayes
-from lurewatch.models.classifiers import apply_scorer, fit_scorer, logistic_weights
+from lurewatch.models.classifiers import apply_scorer, fit_scorer, load_scorer, logistic_weights, save_scorer
 from lurewatch.models.portable import DECISION_TREE, GRADIENT_BOOSTING, RANDOM_FOREST
 from lurewatch.operators.cleaning import Scaler, medians
 from lurewatch.operators.sampling import with_folds, with_split
-from lurewatch.plans.inputs import filled_scans, labelled_scans
+from lurewatch.plans.inputs import filled_scans, labelled_scans, labelled_source
 from lurewatch.sources.parallelism import spread
 from lurewatch.sources.storage import job_folder
 from lurewatch.sources.tables import MEASURES
@@ -33,10 +32,10 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_and_score(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
     """Train on four fifths of the scans, store the ``model``, and score all scans with the stored copy."""
-    scans = with_split(labelled_scans(spark, data_dir), "scan_id")
-    scorer = fit_scorer(name, scans.where("split = 'train'"), "scan_id", medians(scans, MEASURES))
-    scorer.write().overwrite().save(f"{folder}/model")
-    scored = apply_scorer(PipelineModel.load(f"{folder}/model"), spread(scans))
+    fills = medians(labelled_scans(spark, data_dir), MEASURES)
+    scans = with_split(labelled_source(spark, data_dir, "page_scans"), "scan_id")
+    save_scorer(spark, fit_scorer(name, scans.where("split = 'train'"), "scan_id", fills), f"{folder}/model")
+    scored = apply_scorer(load_scorer(spark, f"{folder}/model"), spread(scans))
     return scored.select("scan_id", "label", "split", "p1", "prediction")
 
 

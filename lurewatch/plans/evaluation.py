@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurewatch.models.registry import ranked_models, run_summaries
 from lurewatch.operators import calibration, metrics
-from lurewatch.sources.storage import checkpoint, job_folder
+from lurewatch.sources.storage import checkpoint, job_folder, replace_text
 from lurewatch.sources.tables import read_table
 
 
@@ -53,7 +53,7 @@ def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """
     runs = checkpoint(run_summaries(_ranked(spark, data_dir)))
     report = runs.sortWithinPartitions("run_id").select("text")
-    report.write.mode("overwrite").text(f"{job_folder(spark, 'run_report', output_dir)}/report")
+    replace_text(report, f"{job_folder(spark, 'run_report', output_dir)}/report")
     return runs.drop("text")
 
 

@@ -9,7 +9,8 @@ from lurewatch.functions.feedback import feedback_verdict
 from lurewatch.operators.bounded import local_table
 from lurewatch.operators.feedback import dashboard
 from lurewatch.operators.verdicts import answerable, threat_lookup, unanswerable, with_verdicts
-from lurewatch.sources.storage import exists, job_folder, replace_table
+from lurewatch.sources.files import exists
+from lurewatch.sources.storage import job_folder, replace_table
 from lurewatch.sources.tables import SCHEMAS, read_table, table_path
 
 VERDICT_COLUMNS = ["request_id", "prediction", "prediction_label", "reasons", "known_threat"]

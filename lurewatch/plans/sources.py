@@ -10,18 +10,13 @@ from lurewatch.functions.urls import with_engineered_features, with_url_features
 from lurewatch.models.training import split_and_scale
 from lurewatch.operators import profiling
 from lurewatch.operators.bounded import collect_summary, local_table
-from lurewatch.operators.consolidate import (
-    CANONICAL_FEATURES,
-    COMPOSITE_SCORES,
-    clean_canonical,
-    to_canonical,
-    with_composite_scores,
-)
-from lurewatch.operators.harmonize import combine_labelled_sources
+from lurewatch.operators.consolidate import COMPOSITE_SCORES, clean_canonical, to_canonical, with_composite_scores
+from lurewatch.operators.harmonize import combine_labelled_sources, numeric_features
 from lurewatch.operators.sampling import with_content_key
 from lurewatch.plans.inputs import labelled_source
+from lurewatch.sources.files import stored_bytes
 from lurewatch.sources.parallelism import CHEAP_ROWS, spread
-from lurewatch.sources.storage import job_folder, replace_table, stage, stored_bytes
+from lurewatch.sources.storage import job_folder, replace_table, stage
 from lurewatch.sources.tables import RAW_SOURCES, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -109,14 +104,33 @@ def clean_consolidated_table(
     return replace_table(cleaned, f"{job_folder(spark, 'clean_consolidated_table', output_dir)}/cleaned")
 
 
-def consolidated_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _training_table(stored: DataFrame, folder: str, learn_from_all: bool) -> DataFrame:
+    """Split and standardise merged sources, whose row ids may repeat, and write the ``scaler``."""
+    features = numeric_features(stored)
+    keyed = stage(with_content_key(stored.selectExpr("source", "row_id", "label", *features), "row_key"), "keyed")
+    rows, scaler = split_and_scale(keyed, "row_key", dict.fromkeys(features), learn_from_all=learn_from_all)
+    replace_table(scaler.to_table(stored.sparkSession), f"{folder}/scaler")
+    return rows.selectExpr("source", "row_id", "label", "split", *features)
+
+
+def combined_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learn_from_all: bool = False
+) -> DataFrame:
+    """Split the stack of all raw sources and standardise its numeric columns by the training rows.
+
+    Writes the unscaled stack as ``combined``, and ``scaler``.
+    """
+    folder = job_folder(spark, "combined_training_table", output_dir)
+    combined = replace_table(combine_sources(spark, data_dir), f"{folder}/combined")
+    return _training_table(combined, folder, learn_from_all)
+
+
+def consolidated_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learn_from_all: bool = False
+) -> DataFrame:
     """Split the cleaned consolidated table and standardise its features by the training rows.
 
     Writes ``cleaned`` and ``scaler``.
     """
     folder = job_folder(spark, "consolidated_training_table", output_dir)
-    features = [*CANONICAL_FEATURES, *COMPOSITE_SCORES]
-    keyed = stage(with_content_key(clean_consolidated_table(spark, data_dir, folder), "row_key"), "keyed")
-    rows, scaler = split_and_scale(keyed, "row_key", dict.fromkeys(features, 0.0))
-    replace_table(scaler.to_table(spark), f"{folder}/scaler")
-    return rows.selectExpr("source", "row_id", "label", "split", *features)
+    return _training_table(clean_consolidated_table(spark, data_dir, folder), folder, learn_from_all)

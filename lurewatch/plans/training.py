@@ -17,7 +17,7 @@ from lurewatch.functions.labels import label_from_code
 from lurewatch.models.portable import Model
 from lurewatch.models.training import TrainingRun, split_and_scale, train_models
 from lurewatch.operators import correlation, drift, harmonize
-from lurewatch.operators.bounded import collect_summary
+from lurewatch.operators.bounded import collect_summary, local_table
 from lurewatch.operators.cleaning import fill_with_median
 from lurewatch.operators.engineering import with_pair_features
 from lurewatch.operators.metrics import CONFUSION, RATES
@@ -25,7 +25,7 @@ from lurewatch.operators.pearson import pearson
 from lurewatch.operators.sampling import FOLDS, with_content_key
 from lurewatch.sources.csv_files import CsvSources, read_csv, read_project
 from lurewatch.sources.parallelism import spread
-from lurewatch.sources.storage import cached, checkpoint, job_folder, replace_table, stage, write_report
+from lurewatch.sources.storage import cached, checkpoint, job_folder, replace_table, replace_text, stage
 from lurewatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -87,7 +87,7 @@ def _explain(model: Model, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataF
     return values, checkpoint(adjusted_importances([(model, values)], matrix)), correlation.without_label(matrix)
 
 
-def _report(sources: CsvSources, rows: DataFrame, run: TrainingRun, drifted: list[str]) -> list[str]:
+def _report(sources: CsvSources, rows: DataFrame, run: TrainingRun, drifted: list[str]) -> str:
     lines = [f"Files found: {len(sources.tables) + len(sources.errors)}"]
     lines += [f"  {name}" for name in sources.tables]
     lines += [f"  {name}: skipped: {error}" for name, error in sources.errors.items()]
@@ -97,7 +97,7 @@ def _report(sources: CsvSources, rows: DataFrame, run: TrainingRun, drifted: lis
         leading = adjusted.dropna(subset="top_rank").select("top_rank", "feature", "adjusted").collect()
         lines += [f"Leading features of {best.name}:"]
         lines += [f"  {rank}. {feature}: {value:.4f}" for rank, feature, value in sorted(leading)]
-    return lines
+    return "\n".join(lines)
 
 
 def process_project(spark: SparkSession, project_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,8 +121,8 @@ def train_and_report(spark: SparkSession, project_dir: str, output_dir: str | No
     features = harmonize.model_features(processed.features)
     rows, run = _train(processed.rows, features, folder, FOLDS)
     report = _report(sources, rows, run, _held_out_drift(rows, features, f"{folder}/drift"))
-    write_report(spark, report, f"{folder}/report")
-    log.info("\n".join(report))
+    replace_text(local_table(spark, [[report]], "text string"), f"{folder}/report")
+    log.info("%s", report)
     shape = [f"{rows.count()}L AS n_rows", f"{len(features)} AS n_features"]
     return run.board.selectExpr(
         "model_name", "status", *shape, *CONFUSION, *RATES, "roc_auc", "cv_mean", "cv_std", "model_rank"

@@ -7,13 +7,11 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Request streams remember every id they have answered, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs repeat many small plans. With one class loader and a larger cache, each is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # The JVM never compiles a method of over 8,000 bytes, and stages over wide tables easily generate one.

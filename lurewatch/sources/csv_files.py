@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.session import tuned
-from lurewatch.sources.storage import exists, list_names
+from lurewatch.sources.files import exists, list_names
 
 log = logging.getLogger(__name__)
 

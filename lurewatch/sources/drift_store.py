@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.sources.storage import exists, load_table, replace_table
+from lurewatch.sources.storage import current_version, load_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ class DriftStore:
     folder: str
 
     def has_baseline(self) -> bool:
-        return exists(self.spark, f"{self.folder}/baseline/_SUCCESS")
+        return current_version(self.spark, f"{self.folder}/baseline") is not None
 
     def baseline(self) -> DataFrame:
         return load_table(self.spark, f"{self.folder}/baseline")
@@ -31,9 +31,10 @@ class DriftStore:
     def record(self, figures: DataFrame) -> DataFrame:
         """Add periods to the history and return all of it. A period recorded again replaces its own rows."""
         path = f"{self.folder}/history"
-        writer = figures.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy="period")
-        return self.spark.read.schema(figures.schema).parquet(path)
+        if current_version(self.spark, path):
+            others = load_table(self.spark, path).join(figures, "period", "anti")
+            figures = figures.unionByName(others, allowMissingColumns=True)
+        return replace_table(figures, path)
 
     def raise_alerts(self, history: DataFrame, period: datetime.date | None) -> None:
         """Replace the alerts by the features that drifted in ``period``."""

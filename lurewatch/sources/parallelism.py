@@ -5,7 +5,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from lurewatch.sources.storage import row_groups, stored_bytes
+from lurewatch.sources.files import row_groups, stored_bytes
 
 # The stored bytes that make a task worth starting: for parsing, scoring and explaining, and for statistics.
 COSTLY_ROWS = 16 * 2**10

@@ -1,7 +1,10 @@
 """Shared storage for results and intermediate tables.
 
-All paths go through Hadoop's file system layer, so they may lie on HDFS or in an object store.
-Nothing is kept on an executor's own disk: losing one costs only its running tasks.
+Nothing is kept on an executor's own disk, so losing one costs only its running tasks.
+
+Nothing is ever deleted either. A table is replaced by writing its next ``version=<n>`` folder, and readers
+take the newest complete one. A job that fails halfway thus leaves the earlier table in force. Clearing out
+old versions is left to the retention rules of the store.
 """
 
 import logging
@@ -11,11 +14,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from lurewatch.sources.files import exists, numbered_folders, touch
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_COMPLETE = "_SUCCESS"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,9 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _fresh_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
     """Where a job writes: ``output_dir`` if given, else a new folder in the shared one."""
-    folder = output_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    folder = output_dir or _fresh_folder(spark, job)
     log.info("%s writes to %s", job, folder)
     return folder
 
@@ -47,9 +56,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _stored(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.parquet(folder, partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, for wide tables of which later passes read a few columns."""
-    return replace_table(df, f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}")
+    return _stored(df, _fresh_folder(df.sparkSession, name))
 
 
 @contextmanager
@@ -62,48 +76,34 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as the Parquet table at ``path`` and return the stored rows."""
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def load_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that an earlier job stored."""
-    if not exists(spark, path):
-        raise FileNotFoundError(f"No table at {path}")
-    return spark.read.parquet(path)
-
-
-def write_report(spark: SparkSession, lines: Sequence[str], path: str) -> None:
-    """Store a short text as a single file in the folder ``path``."""
-    spark.range(1, numPartitions=1).select(F.lit("\n".join(lines))).write.mode("overwrite").text(path)
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to write to, which becomes the current version of ``path`` when the block succeeds."""
+    folder = f"{path}/version={max(numbered_folders(spark, path, 'version'), default=0) + 1}"
+    yield folder
+    touch(spark, f"{folder}/{_COMPLETE}")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version of ``path``, if there is one."""
+    folders = (f"{path}/version={number}" for number in numbered_folders(spark, path, "version"))
+    return next((folder for folder in folders if exists(spark, f"{folder}/{_COMPLETE}")), None)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``df`` the Parquet table at ``path`` and return the stored rows."""
+    with new_version(df.sparkSession, path) as folder:
+        return _stored(df, folder, partition_by)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def load_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the table that a job last stored at ``path``."""
+    if (folder := current_version(spark, path)) is None:
+        raise FileNotFoundError(f"No table at {path}")
+    return spark.read.parquet(folder)
 
 
-def row_groups(spark: SparkSession, parquet_file: str) -> int:
-    _, location = _locate(spark, parquet_file)
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
-    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+def replace_text(paragraphs: DataFrame, path: str) -> None:
+    """Make a DataFrame of one text column the plain-text report at ``path``."""
+    with new_version(paragraphs.sparkSession, path) as folder:
+        paragraphs.write.text(folder)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.functions.urls import URL_FEATURES, with_url_features
-from lurewatch.models.classifiers import apply_scorer, fit_scorer
+from lurewatch.models.classifiers import apply_scorer, fit_scorer, load_scorer, save_scorer
 from lurewatch.models.portable import RANDOM_FOREST
 from lurewatch.operators import verdicts
 from lurewatch.operators.bounded import local_table
@@ -16,8 +16,9 @@ from lurewatch.operators.metrics import evaluate
 from lurewatch.operators.sampling import with_split
 from lurewatch.plans.serving import VERDICT_COLUMNS
 from lurewatch.plans.urls import url_feature_table
-from lurewatch.sources.storage import cached, checkpoint, exists, job_folder, replace_table
+from lurewatch.sources.storage import cached, checkpoint, current_version, job_folder, replace_table
 from lurewatch.sources.tables import read_table, stream_table
+from lurewatch.streaming.deduplication import first_deliveries, state_on_disk
 from lurewatch.streaming.runner import CATCH_UP, Pace, run_stream
 from lurewatch.streaming.sinks import AppendTable, MergeTable
 
@@ -38,11 +39,8 @@ def threat_table_stream(
 def _answer_requests(
     spark: SparkSession, data_dir: str, folder: str, pace: Pace, answer: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Append each request's threat check and ``answer`` to ``answers``, or the request to ``without_url``.
-
-    A request may be delivered again at any later time, so its id stays in the state store for good.
-    """
-    requests = stream_table(spark, data_dir, "url_requests", pace.files_per_batch).dropDuplicates(["request_id"])
+    """Append each request's threat check and ``answer`` to ``answers``, or the request to ``without_url``."""
+    requests = first_deliveries(stream_table(spark, data_dir, "url_requests", pace.files_per_batch), "request_id")
     threats = verdicts.threat_lookup(read_table(spark, data_dir, "threat_lookups"))
 
     def answered(batch: DataFrame) -> DataFrame:
@@ -56,7 +54,8 @@ def _answer_requests(
             answers.append(answered(batch), batch_id)
             without_url.append(verdicts.unanswerable(batch), batch_id)
 
-    run_stream(requests, store, folder, pace)
+    with state_on_disk(spark):
+        run_stream(requests, store, folder, pace)
     return answers.read()
 
 
@@ -70,15 +69,15 @@ def score_url_requests_stream(
 
 
 def _url_forest(spark: SparkSession, data_dir: str, folder: str) -> PipelineModel:
-    """Load the folder's ``model``, first training it unless its ``held_out`` report shows it complete."""
-    if not exists(spark, f"{folder}/held_out/_SUCCESS"):
+    """Load the folder's ``model``, first training it and writing its ``held_out`` metrics if there is none."""
+    if current_version(spark, f"{folder}/model") is None:
         urls = checkpoint(with_split(url_feature_table(spark, data_dir), "url_id").drop("url"))
         forest = fit_scorer(RANDOM_FOREST, urls.where("split = 'train'"), "url_id", dict.fromkeys(URL_FEATURES, 0.0))
-        forest.write().overwrite().save(f"{folder}/model")
         held_out = apply_scorer(forest, urls.where("split = 'test'")).withColumn("model_name", F.lit(RANDOM_FOREST))
         for result in replace_table(evaluate(held_out, "model_name"), f"{folder}/held_out").take(1):
             log.info("Held-out URLs: accuracy %.4f, ROC AUC %.4f", result.accuracy, result.roc_auc)
-    return PipelineModel.load(f"{folder}/model")
+        save_scorer(spark, forest, f"{folder}/model")
+    return load_scorer(spark, f"{folder}/model")
 
 
 def url_model_scoring_stream(

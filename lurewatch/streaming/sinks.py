@@ -1,7 +1,7 @@
 """Exactly-once Parquet tables for micro-batches.
 
-A batch writes only to the folder that bears its number, so a batch that is run again after a failure
-replaces its own partial output and touches nothing else.
+Every batch is stored as a table of its own, in the folder that bears its number. A batch that comes
+again after a failure is skipped if its table is complete, and readers never see an incomplete one.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lurewatch.operators.bounded import local_table
-from lurewatch.sources.storage import exists, list_names
+from lurewatch.sources.files import numbered_folders
+from lurewatch.sources.storage import current_version, new_version
 
 
 @dataclass(frozen=True)
@@ -21,20 +22,25 @@ class _BatchFolders:
     path: str
     schema: StructType | str
 
+    def _folder(self, batch_id: int) -> str | None:
+        return current_version(self.spark, f"{self.path}/batch={batch_id}")
+
     def _write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+        if self._folder(batch_id):
+            # A stateful stream advances its state only by computing the batch.
+            rows.write.format("noop").mode("append").save()
+        else:
+            with new_version(self.spark, f"{self.path}/batch={batch_id}") as folder:
+                rows.write.parquet(folder)
 
     def _read(self, batch_ids: Sequence[int]) -> DataFrame:
         if not batch_ids:
             return local_table(self.spark, [], self.schema).withColumn("batch", F.lit(0))
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch_id}" for batch_id in batch_ids))
+        return reader.parquet(*map(self._folder, batch_ids)).drop("version")
 
     def _n_complete(self) -> int:
-        """Batches run in order, so only the last folder can be unfinished."""
-        n_folders = sum(name.startswith("batch=") for name in list_names(self.spark, self.path))
-        is_done = not n_folders or exists(self.spark, f"{self.path}/batch={n_folders - 1}/_SUCCESS")
-        return n_folders if is_done else n_folders - 1
+        return next((last + 1 for last in numbered_folders(self.spark, self.path, "batch") if self._folder(last)), 0)
 
 
 class AppendTable(_BatchFolders):

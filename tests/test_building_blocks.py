@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lurewatch.operators import bounded
@@ -14,7 +15,7 @@ from lurewatch.operators.lookups import Lookup
 from lurewatch.operators.moments import Moments, grouped_moments, pooled
 from lurewatch.operators.quantiles import DECILES, MEDIAN, feature_quantiles
 from lurewatch.operators.ranking import with_total_below
-from lurewatch.sources.storage import load_table, shared_folder
+from lurewatch.sources.storage import load_table, replace_table, shared_folder
 from tests.support import assert_rows, frame
 
 
@@ -108,6 +109,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_failed_replacement_leaves_the_earlier_table_in_force(spark, tmp_path):
+    replace_table(spark.range(3), str(tmp_path))
+    with pytest.raises(PySparkException, match="broken"):
+        replace_table(spark.range(5).where("assert_true(id < 4, 'broken') IS NULL"), str(tmp_path))
+    assert load_table(spark, str(tmp_path)).count() == 3
+    replace_table(spark.range(7), str(tmp_path))
+    assert load_table(spark, str(tmp_path)).count() == 7
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_table(spark, f"{tmp_path}/absent")

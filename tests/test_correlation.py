@@ -6,6 +6,7 @@ from lurewatch.operators import kendall, spearman
 from lurewatch.operators.correlation import redundancy
 from lurewatch.operators.pearson import pearson
 from lurewatch.plans import correlation as jobs
+from lurewatch.sources.storage import load_table
 from lurewatch.sources.tables import MEASURES
 from tests.support import assert_rows, frame, load, median_filled
 
@@ -93,4 +94,4 @@ def test_report_stores_full_matrices_and_lists_strong_pairs(spark, small_dir, tm
     matrices = {"pearson": scans.corr(), "spearman": scans.rank().corr(), "kendall": tau_b(scans)}
     strong = [(method, a, b, r) for method, m in matrices.items() for a, b, r in triangle(m, 1) if abs(r or 0) > 0.8]
     assert_rows(jobs.correlation_report_job(spark, small_dir, str(tmp_path)), strong)
-    assert spark.read.parquet(f"{tmp_path}/correlations").count() == 3 * len(MEASURES) ** 2
+    assert load_table(spark, f"{tmp_path}/correlations").count() == 3 * len(MEASURES) ** 2

@@ -1,16 +1,13 @@
 """Every job that has a SQL definition must agree with it, on the sample tables and on edge cases."""
 
-from importlib.resources import files
-
 import pytest
 
 from lurewatch.cli import find_jobs
+from lurewatch.definitions import has_definition
 from tests.support import assert_matches_definition
 
 JOBS = find_jobs()
-DEFINED = [
-    name for name, job in JOBS.items() if (files(job.__module__.rpartition(".")[0]) / "sql" / f"{name}.sql").is_file()
-]
+DEFINED = [name for name in JOBS if has_definition(name)]
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])

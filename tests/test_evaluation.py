@@ -6,6 +6,7 @@ import pytest
 
 from lurewatch.operators import calibration, metrics
 from lurewatch.plans import evaluation as jobs
+from lurewatch.sources.storage import load_table
 from tests.support import assert_rows, frame, load, pairwise_auc, to_pandas
 
 
@@ -99,6 +100,6 @@ def test_isotonic_steps_are_joined_by_lines_and_extended_flat(spark):
 
 def test_run_report_names_results_and_errors(spark, small_dir, tmp_path):
     jobs.run_report(spark, small_dir, str(tmp_path))
-    text = "".join(part.read_text() for part in (tmp_path / "report").glob("part-*"))
+    text = "".join(part.read_text() for part in (tmp_path / "report").glob("*/part-*"))
     for model in load(small_dir, "saved_models").to_pylist():
         assert (model["error_text"] or f"{model['training_seconds']:.2f} s") in text

@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 
 from lurewatch.models import classifiers, naive_bayes, registry, training
@@ -12,6 +11,7 @@ from lurewatch.operators.sampling import with_split
 from lurewatch.plans import classification as jobs
 from lurewatch.plans import training as runs
 from lurewatch.plans.evaluation import model_leaderboard
+from lurewatch.sources.storage import load_table
 from lurewatch.sources.tables import MEASURES, read_table
 from tests.support import add_file, assert_rows, frame, load, median_filled, pairwise_auc, to_pandas
 
@@ -79,7 +79,8 @@ def test_tree_models_generalise_and_score_raw_rows_after_reloading(spark, data_d
     held_out = result[result.split == "test"]
     assert pairwise_auc(held_out.label, held_out.p1) >= least_area
     assert result.p1.between(0, 1).all() and list(result.prediction) == list(result.p1 > 0.5)
-    again = classifiers.apply_scorer(PipelineModel.load(f"{tmp_path}/model"), read_table(spark, data_dir, "page_scans"))
+    scorer = classifiers.load_scorer(spark, f"{tmp_path}/model")
+    again = classifiers.apply_scorer(scorer, read_table(spark, data_dir, "page_scans"))
     assert list(to_pandas(again, "scan_id").p1) == list(result.p1)
 
 
@@ -137,7 +138,7 @@ def test_processing_a_project(spark, project, tmp_path):
     kept = ~np.triu(stack.corr().abs() > 0.8, 1).any(axis=0)
     expected = [(name, i + 1, bool(kept[i]), len(stack), stack[name].mean()) for i, name in enumerate(stack)]
     assert_rows(runs.process_project(spark, project, f"{tmp_path}/out"), expected)
-    stored = pd.read_parquet(f"{tmp_path}/out/processed")
+    stored = load_table(spark, f"{tmp_path}/out/processed").toPandas()
     assert set(stored) == {"label", *stack.columns[kept]} and sorted(stored.label) == sorted(labels)
 
 
@@ -147,9 +148,9 @@ def test_the_main_run(spark, project, few_trees, tmp_path):
     assert board.accuracy.is_monotonic_decreasing and board.roc_auc.max() > 0.75
     assert set(board.n_rows) == {800} and (board.tp + board.fp + board.tn + board.fn).between(159, 161).all()
     assert board.cv_mean.between(0.5, 1).all() and board.cv_std.gt(0).all()
-    assert not pd.read_parquet(f"{tmp_path}/out/drift").empty
-    assert set(pd.read_parquet(f"{tmp_path}/out/correlations").method) == {"pearson", "spearman", "kendall"}
-    [report] = (part.read_text() for part in (tmp_path / "out/report").glob("part-*"))
+    assert not load_table(spark, f"{tmp_path}/out/drift").toPandas().empty
+    assert set(load_table(spark, f"{tmp_path}/out/correlations").toPandas().method) == {"pearson", "spearman", "kendall"}
+    [report] = (part.read_text() for part in (tmp_path / "out/report").glob("*/part-*"))
     for expected in ("Files found: 3", "ragged.csv: skipped", f"best model: {board.model_name[0]}", "  10. "):
         assert expected in report
 

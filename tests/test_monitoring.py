@@ -9,6 +9,7 @@ from lurewatch.operators import drift
 from lurewatch.plans import drift as jobs
 from lurewatch.plans import serving
 from lurewatch.sources.drift_store import DriftStore
+from lurewatch.sources.storage import load_table
 from tests.support import assert_rows, frame, load, to_pandas
 
 
@@ -45,7 +46,7 @@ def test_monitoring_again_repeats_no_history(spark, small_dir, tmp_path):
     first = jobs.drift_monitor_job(spark, small_dir, str(tmp_path)).toArrow()
     again = jobs.drift_monitor_job(spark, small_dir, str(tmp_path))
     assert_rows(again, first)
-    alerts = spark.read.parquet(f"{tmp_path}/alerts").select("period", "feature")
+    alerts = load_table(spark, f"{tmp_path}/alerts").select("period", "feature")
     assert not alerts.isEmpty()
     assert_rows(alerts, again.where("alert").select("month_start", "feature"))
 
@@ -58,7 +59,7 @@ def test_a_rolling_baseline_ends_on_the_latest_month_and_keeps_its_history(spark
 
     jobs.baseline_histograms(spark, small_dir, str(tmp_path))
     assert store.baseline().where("feature = 'urllength'").first().n_values != n_latest
-    assert spark.read.parquet(f"{tmp_path}/history").count() == history.num_rows
+    assert load_table(spark, f"{tmp_path}/history").count() == history.num_rows
 
 
 def test_dashboard_without_a_log_shows_zeros(spark, tmp_path):
@@ -68,6 +69,6 @@ def test_dashboard_without_a_log_shows_zeros(spark, tmp_path):
 
 def test_requests_are_either_answered_or_set_aside(spark, awkward_dir, tmp_path):
     serving.score_url_requests(spark, awkward_dir, str(tmp_path))
-    verdicts, set_aside = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("verdicts", "without_url"))
+    verdicts, set_aside = (load_table(spark, f"{tmp_path}/{name}") for name in ("verdicts", "without_url"))
     assert {"url", "entropy", "reasons"} <= set(verdicts.columns) and set_aside.count() == 4
     assert verdicts.count() + 4 == len(load(awkward_dir, "url_requests")["request_id"].unique())

@@ -12,6 +12,7 @@ from lurewatch.operators.engineering import with_pair_features
 from lurewatch.operators.sampling import sample_strata, with_content_key, with_folds, with_split
 from lurewatch.plans import preparation as jobs
 from lurewatch.sources.splits import load_split
+from lurewatch.sources.storage import load_table
 from lurewatch.sources.tables import MEASURES, read_table
 from tests.support import assert_rows, frame, load, median_filled, to_pandas
 
@@ -62,7 +63,7 @@ def test_saved_split_round_trips_and_is_replaced(spark, small_dir, awkward_dir,
     assert_rows(reloaded.drop("label", "split"), load(awkward_dir, "page_scans").select(["scan_id", *MEASURES]))
     n_test = reloaded.where("split = 'test'").count()
     assert load_split(spark, f"{tmp_path}/split", "test").count() == n_test
-    assert spark.read.parquet(f"{tmp_path}/split/split=test").count() == n_test
+    assert spark.read.parquet(f"{tmp_path}/split/version=2/split=test").count() == n_test
     with pytest.raises(FileNotFoundError):
         load_split(spark, f"{tmp_path}/other")
 
@@ -78,7 +79,7 @@ def test_training_table_is_scaled_by_its_training_rows(spark, request, tables, t
     expected = (filled - training.mean()) / training.std(ddof=0).replace(0, 1)
     np.testing.assert_allclose(result[features], expected, atol=1e-9)
 
-    scaler = Scaler.from_table(spark.read.parquet(f"{tmp_path}/scaler"))
+    scaler = Scaler.from_table(load_table(spark, f"{tmp_path}/scaler"))
     again = to_pandas(scaler.apply(read_table(spark, folder, "page_scans")), "scan_id")
     pd.testing.assert_frame_equal(again[features], result[features])
 

@@ -11,6 +11,7 @@ from lurewatch.operators import harmonize, profiling
 from lurewatch.operators.consolidate import CANONICAL_FEATURES, FLAGS, clean_canonical, to_canonical
 from lurewatch.plans import sources as jobs
 from lurewatch.sources import csv_files
+from lurewatch.sources.storage import load_table
 from lurewatch.sources.tables import RAW_SOURCES
 from tests.support import assert_rows, by_definition, frame, load, to_pandas
 
@@ -108,9 +109,12 @@ def test_capping_can_spare_rare_flags(spark):
     assert [clean_canonical(canonical, cap).where("has_ip = 1").count() for cap in (True, False)] == [0, 1]
 
 
-def test_consolidated_training_table(spark, small_dir, tmp_path):
-    table = to_pandas(jobs.consolidated_training_table(spark, small_dir, str(tmp_path)), "row_id")
-    assert len(table) == spark.read.parquet(f"{tmp_path}/cleaned").count()
+@pytest.mark.parametrize(
+    "job, unscaled", [(jobs.combined_training_table, "combined"), (jobs.consolidated_training_table, "cleaned")]
+)
+def test_training_tables_of_merged_sources(spark, small_dir, tmp_path, job, unscaled):
+    table = to_pandas(job(spark, small_dir, str(tmp_path)), "row_id")
+    assert len(table) == load_table(spark, f"{tmp_path}/{unscaled}").count()
     assert all(sum(rows.split == "test") == round(len(rows) / 5) for _, rows in table.groupby("label"))
     training = table[table.split == "train"].iloc[:, 4:]
     np.testing.assert_allclose(training.mean(), 0, atol=1e-9)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lurewatch.sources.storage import load_table
 from lurewatch.streaming import drift, feedback, requests, sinks, uploads
 from lurewatch.streaming.runner import Pace
 from tests.support import add_file, assert_matches_definition, assert_rows, frame, load, pairwise_auc, to_pandas
@@ -88,7 +89,7 @@ def test_model_scoring_keeps_its_model_across_restarts(spark, data_dir, tmp_path
     assert scores.groupby("url").p1.nunique().max() == 1
     checked = scores.dropna(subset="known_threat").drop_duplicates("url")
     assert pairwise_auc(checked.known_threat, checked.p1) >= 0.7
-    assert spark.read.parquet(f"{tmp_path}/out/held_out").first().roc_auc > 0.8
+    assert load_table(spark, f"{tmp_path}/out/held_out").first().roc_auc > 0.8
 
 
 def test_merge_table_counts_every_batch_once(spark, tmp_path):

@@ -12,6 +12,7 @@ import pytest
 
 from lurewatch.operators.uploads import workspace_table
 from lurewatch.plans import uploads as jobs
+from lurewatch.sources.storage import load_table
 from lurewatch.streaming.uploads import clean_uploads_stream
 from tests.awkward import CSV_TEXTS
 from tests.support import add_file, assert_rows, load
@@ -126,8 +127,8 @@ def test_loading_reports_every_file_and_keeps_the_rows(spark, folder, readings,
     ]
     assert_rows(jobs.load_csv_files(spark, folder, str(tmp_path)), failed + loaded)
     rows = [(f.upload_id, n, [c for c in row if c is not None]) for f in files for n, row in enumerate(f.rows, 1)]
-    assert_rows(spark.read.parquet(f"{tmp_path}/rows").select("upload_id", "row_no", "cells"), rows)
-    assert spark.read.parquet(f"{tmp_path}/files").where("error IS NOT NULL").count() == len(failed)
+    assert_rows(load_table(spark, f"{tmp_path}/rows").select("upload_id", "row_no", "cells"), rows)
+    assert load_table(spark, f"{tmp_path}/files").where("error IS NOT NULL").count() == len(failed)
 
 
 def test_headers(spark, folder, files):
@@ -206,7 +207,7 @@ def test_stacking_a_workspace(spark, folder, files, tmp_path):
     assert_rows(jobs.union_uploads(spark, folder, str(tmp_path)), expected)
 
     widest = max(stacks, key=lambda workspace_id: len(stacks[workspace_id]))
-    table = workspace_table(spark.read.parquet(f"{tmp_path}/stacked"), widest)
+    table = workspace_table(load_table(spark, f"{tmp_path}/stacked"), widest)
     assert_rows(table.drop("upload_id", "row_no"), zip(*stacks[widest]))
 
 
@@ -246,7 +247,7 @@ def test_validation(spark, folder, files, tmp_path):
         problems = (not f.rows, "label" not in f.header, n_sparse)
         expected.append((f.upload_id, *problems, not any(problems)))
     assert_rows(jobs.validate_uploads(spark, folder, str(tmp_path)), expected)
-    errors = spark.read.parquet(f"{tmp_path}/validation").selectExpr("explode(errors) AS error")
+    errors = load_table(spark, f"{tmp_path}/validation").selectExpr("explode(errors) AS error")
     assert not errors.where("error = 'mostly missing columns: label'").isEmpty()
 
 
