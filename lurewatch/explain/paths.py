@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.functions.expressions import name_at, quoted, with_evaluated
+from lurewatch.operators.bounded import local_table
 
 PATH_STEPS = 10
+_FIELDS = "step int, feature string, contribution double, running double, base_value double, total double, p1 double"
 
 
 def leading_steps(
@@ -22,15 +24,24 @@ def leading_steps(
     ``running`` is ``base_value`` plus the contributions so far, and ``total`` includes all features.
     Sizes that are equal at ``tie_decimals`` count as ties. Rows are ranked in place, without a shuffle.
     """
-    values = f"CAST(array({', '.join(map(quoted, features))}) AS array<double>)"
-    size = "abs(c)" if tie_decimals is None else f"rint(abs(c) * 1e{tie_decimals})"
-    ranked = f"sort_array(transform(values, (c, i) -> struct(0 - {size} AS rank, i AS position, c AS contribution)))"
+    if not features:
+        return local_table(contributions.sparkSession, [], f"{key} bigint, {_FIELDS}")
+    size = "abs({})" if tie_decimals is None else f"rint(abs({{}}) * 1e{tie_decimals})"
+    values = [quoted(feature) for feature in features]
+    entries = (f"struct(0 - {size.format(v)} AS rank, {i} AS position, {v} AS amount)" for i, v in enumerate(values))
     rows = with_evaluated(
-        contributions.selectExpr(key, "p1", "base_value", f"{values} AS values"),
-        largest=F.expr(f"slice({ranked}, 1, {steps})"),
-        total=F.expr("reduce(values, base_value, (total, c) -> total + c)"),
+        contributions,
+        _largest=F.expr(f"slice(sort_array(array({', '.join(entries)})), 1, {steps})"),
+        _total=F.expr(" + ".join(["base_value", *values])),
+    ).selectExpr(key, "base_value", "p1", "_largest AS largest", "_total AS total")
+    so_far = (f"if(index >= {i}, largest[{i}].amount, 0)" for i in range(min(steps, len(features))))
+    return rows.select("*", F.posexplode("largest").alias("index", "entry")).select(
+        key,
+        (F.col("index") + 1).alias("step"),
+        name_at(features, "entry.position").alias("feature"),
+        F.col("entry.amount").alias("contribution"),
+        F.expr(" + ".join(["base_value", *so_far])).alias("running"),
+        "base_value",
+        "total",
+        "p1",
     )
-    so_far = "reduce(slice(largest.contribution, 1, i + 1), base_value, (total, c) -> total + c)"
-    path = f"transform(largest, (s, i) -> struct(i + 1 AS step, s.position, s.contribution, {so_far} AS running))"
-    exploded = rows.selectExpr(key, "p1", "base_value", "total", f"inline({path})")
-    return exploded.withColumn("feature", name_at(features, "position").cast("string")).drop("position")

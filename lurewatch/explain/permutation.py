@@ -48,7 +48,7 @@ def permutation_losses(model: Model, rows: DataFrame, key: str, repeats: int = 1
 
     def shuffle_block(block: pa.Table) -> pa.Table:
         block = block.sort_by([("_draw", "ascending"), (key, "ascending")])
-        random = np.random.default_rng([seed, block["block"][0].as_py()])
+        random = np.random.default_rng([seed, block["_block"][0].as_py()])
         donors = np.empty((repeats, block.num_rows), int)
         for donor in donors:
             cycle = random.permutation(block.num_rows)
@@ -58,9 +58,9 @@ def permutation_losses(model: Model, rows: DataFrame, key: str, repeats: int = 1
         return pa.table(list(np.array(columns)), names=["position", "n", "hits", "lost"])
 
     dealt = select_matrix(rows, model.features, [key, "label"]).withColumn("_draw", draw(key, seed))
-    blocks = dealt.withColumn("block", (F.col("_draw") * n_blocks).cast("int"))
+    blocks = dealt.withColumn("_block", (F.col("_draw") * n_blocks).cast("int"))
     totals = (
-        apply_to_groups(blocks, ["block"], shuffle_block, "position bigint, n bigint, hits bigint, lost bigint")
+        apply_to_groups(blocks, ["_block"], shuffle_block, "position bigint, n bigint, hits bigint, lost bigint")
         .groupBy("position")
         .agg(F.expr("sum(hits) / sum(n) AS base_accuracy"), F.expr(f"sum(lost) / sum(n) / {repeats} AS importance"))
     )

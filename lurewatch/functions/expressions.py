@@ -45,8 +45,9 @@ def name_at(names: Sequence[str], position: str) -> Column:
 
 def with_expressions(df: DataFrame, expressions: dict[str, str]) -> DataFrame:
     """``withColumns`` for SQL text: existing columns are replaced in place, new ones appended."""
-    merged = {name: quoted(name) for name in df.columns} | expressions
-    return df.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in merged.items()))
+    unchanged = {name: quoted(name) for name in df.columns}
+    changed = {name: f"{value} AS {quoted(name)}" for name, value in expressions.items()}
+    return df.selectExpr(*(unchanged | changed).values())
 
 
 def with_evaluated(df: DataFrame, **columns: Column) -> DataFrame:

@@ -11,24 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lurewatch.functions.expressions import quoted
+from lurewatch.session import shuffle_partitions
 
 CHUNK_CELLS = 4_000_000
 
 
-def matrix_columns(width: int) -> list[str]:
-    return [f"_x{i}" for i in range(width)]
-
-
 def select_matrix(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Keep only the features, renamed by position for ``to_matrix``, and the columns in ``keep``."""
-    names = matrix_columns(len(features))
-    return df.selectExpr(*map(quoted, keep), *(f"{quoted(f)} AS {name}" for f, name in zip(features, names)))
+    """The features as the first columns, for ``to_matrix``, followed by the columns in ``keep``.
+
+    Only names that PySpark cannot pass to a task are replaced. The optimizer's work doubles with every
+    renamed column that an earlier expression mentions, so renaming them all could take forever.
+    """
+    columns = [quoted(f) + (f" AS _feature{i}" if "." in f or "`" in f else "") for i, f in enumerate(features)]
+    return df.selectExpr(*columns, *map(quoted, keep))
 
 
 def to_matrix(batch: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
+    """The first ``width`` columns."""
     matrix = np.empty((width, batch.num_rows))
-    for values, name in zip(matrix, matrix_columns(width)):
-        values[:] = batch[name].to_numpy(zero_copy_only=False)
+    for values, column in zip(matrix, batch.columns):
+        values[:] = column.to_numpy(zero_copy_only=False)
     return matrix
 
 
@@ -72,6 +74,6 @@ def apply_to_groups(
     adaptive execution would pack them into a few tasks. A single key must number the groups, which are
     then dealt out in turn.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(df.sparkSession)
     dealt = df.repartitionById(partitions, *keys) if len(keys) == 1 else df.repartition(partitions, *keys)
     return dealt.groupBy(*keys).applyInArrow(function, schema)

@@ -5,10 +5,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.functions.expressions import finite, finite_columns, number, quoted, with_expressions
+from lurewatch.functions.expressions import finite_columns, number, quoted, with_expressions
 from lurewatch.operators.bounded import collect_summary, local_table
 from lurewatch.operators.moments import Moments, feature_moments, pooled
 from lurewatch.operators.quantiles import ESTIMATE_ERROR, MEDIAN, QUARTILES, feature_quantiles
@@ -92,11 +92,9 @@ class Scaler:
         return cls(*(tuple(columns[name]) for name in ("feature", "fill", "mean", "deviation")))
 
 
-def drop_all_zero_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Drop rows in which every feature is 0 or a gap: they come from sources that did not line up."""
-    # One array test stays a small expression however many features there are.
-    values = ", ".join(f"double({quoted(feature)})" for feature in features)
-    return df.where(f"exists(array({values}), value -> {finite('value')} != 0)")
+def has_any_value(df: DataFrame, features: Sequence[str]) -> Column:
+    """A filter against rows in which every feature is 0 or a gap; they come from sources that did not line up."""
+    return F.expr(" OR ".join(f"{value} != 0" for value in finite_columns(df, features)))
 
 
 def _fences(q1: float, q3: float) -> tuple[float, float]:

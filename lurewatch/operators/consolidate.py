@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lurewatch.functions.expressions import finite_columns, quoted, with_expressions
-from lurewatch.operators.cleaning import cap_outliers, drop_all_zero_rows, force_binary
+from lurewatch.operators.cleaning import cap_outliers, force_binary, has_any_value
 from lurewatch.sources.storage import stage
 
 # The canonical features in output order, each with the other names under which sources carry it.
@@ -130,6 +130,8 @@ def clean_canonical(canonical: DataFrame, cap_flags: bool = True) -> DataFrame:
     Capping makes a flag constant if three quarters of the rows agree on it; ``cap_flags=False`` spares
     the flags.
     """
-    rows = drop_all_zero_rows(stage(canonical, "canonical"), CANONICAL_FEATURES)
+    # The test is stored with the rows, so that later passes need not read all features to repeat it.
+    marked = stage(canonical.withColumn("_has_value", has_any_value(canonical, CANONICAL_FEATURES)), "canonical")
+    rows = marked.where("_has_value").drop("_has_value")
     rows = cap_outliers(rows, [feature for feature in CANONICAL_FEATURES if cap_flags or feature not in FLAGS])
     return with_composite_scores(force_binary(rows, FLAGS))

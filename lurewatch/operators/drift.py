@@ -21,7 +21,8 @@ HISTOGRAM_BINS = 20
 KL_THRESHOLD = 0.1
 PSI_THRESHOLD = 0.1
 
-# The columns that hold bin edges, with the most bins that each can have.
+# The binnings, with the most bins that each can have: equal widths over a side's own range, equal widths
+# over the range of both sides, and between the baseline's deciles.
 _MOST_BINS = {"histogram": HISTOGRAM_BINS, "shared": HISTOGRAM_BINS, "decile": len(DECILES) - 1}
 
 
@@ -35,6 +36,7 @@ def feature_counts(
 
 
 def _keys(*tables: DataFrame) -> list[str]:
+    """What identifies a distribution in all of the tables."""
     return [key for key in ("period", "feature") if all(key in table.columns for table in tables)]
 
 
@@ -49,39 +51,44 @@ def _ranges(counts: DataFrame) -> DataFrame:
     return counts.groupBy(_keys(counts)).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
 
 
-def _binned(counts: DataFrame, grids: DataFrame) -> DataFrame:
-    """Add ``n_values`` to ``grids`` and, for each column ``<name>_edges``, ``<name>_counts``.
+def _binned(counts: DataFrame, grids: DataFrame, *binnings: str) -> DataFrame:
+    """Add ``n_values`` to ``grids`` and, from the ``<name>_edges`` of each of ``binnings``, ``<name>_counts``.
 
     Bins include their lower edge and the last one both; a single edge is one bin. Values outside the
-    edges count only in ``n_values``. Counting the values that reach each edge needs no bin number,
-    whose arithmetic would misplace values that lie on an edge.
+    edges count only in ``n_values``. A bin holds the values that reach its edge less those that reach the
+    next. That needs no bin number, whose arithmetic would misplace values that lie on an edge.
     """
-    names = [name for name in _MOST_BINS if f"{name}_edges" in grids.columns]
     totals, bins = [F.sum("n").alias("n_values")], []
-    for name in names:
-        reaching = ", ".join(f"sum(if(value >= get({name}_edges, {i}), n, 0))" for i in range(_MOST_BINS[name]))
-        totals.append(F.expr(f"array({reaching}) AS {name}_reaching"))
-        totals.append(F.expr(f"sum(if(value > element_at({name}_edges, -1), n, 0)) AS {name}_beyond"))
-        last = f"greatest(size({name}_edges) - 2, 0)"
-        in_bin = f"{name}_reaching[i] - if(i = {last}, {name}_beyond, {name}_reaching[i + 1])"
+    for name in binnings:
+        edges, reaching, beyond = f"{name}_edges", f"{name}_reaching", f"{name}_beyond"
+        per_edge = (f"sum(if(value >= get({edges}, {i}), n, 0))" for i in range(_MOST_BINS[name]))
+        totals.append(F.expr(f"array({', '.join(per_edge)}) AS {reaching}"))
+        totals.append(F.expr(f"sum(if(value > element_at({edges}, -1), n, 0)) AS {beyond}"))
+        last = f"greatest(size({edges}) - 2, 0)"
+        in_bin = f"{reaching}[i] - if(i = {last}, {beyond}, {reaching}[i + 1])"
         bins.append(f"transform(sequence(0, {last}), i -> {in_bin}) AS {name}_counts")
     located = counts.join(grids, _keys(counts, grids))
     tallied = located.groupBy(_keys(located)).agg(*totals).join(grids, _keys(grids))
-    return tallied.selectExpr(*dict.fromkeys([*_keys(located), *grids.columns]), "n_values", *bins)
+    return tallied.selectExpr(*located.drop("value", "n").columns, "n_values", *bins)
 
 
-def _kl(baseline_counts: str, counts: str) -> Column:
-    def share(n: str, total: str) -> str:
-        return f"(({n} / {total} + {EPSILON}) / {1 + HISTOGRAM_BINS * EPSILON}D)"
+def _sum_over_bins(baseline_counts: str, counts: str, term: str) -> Column:
+    """The sum of ``term``, in which ``old`` and ``new`` are a bin's counts on the two sides."""
+    return F.expr(f"reduce(zip_with({baseline_counts}, {counts}, (old, new) -> {term}), 0D, (sum, x) -> sum + x)")
 
-    p, q = share("b", "baseline_n"), share("c", "n_values")
-    return F.expr(f"reduce(zip_with({baseline_counts}, {counts}, (b, c) -> {p} * ln({p} / {q})), 0D, (s, t) -> s + t)")
+
+def _kl(binning: str) -> Column:
+    def smoothed(share: str) -> str:
+        return f"(({share} + {EPSILON}) / {1 + HISTOGRAM_BINS * EPSILON}D)"
+
+    p, q = smoothed("old / baseline_n"), smoothed("new / n_values")
+    return _sum_over_bins(f"baseline_{binning}_counts", f"{binning}_counts", f"{p} * ln({p} / {q})")
 
 
 def _psi() -> Column:
-    expected, actual = f"if(b = 0, {EPSILON}, b / baseline_n)", f"if(c = 0, {EPSILON}, c / n_values)"
-    terms = f"zip_with(baseline_decile_counts, decile_counts, (b, c) -> ({actual} - {expected}) * ln({actual} / {expected}))"
-    return F.expr(f"reduce({terms}, 0D, (s, t) -> s + t)")
+    expected, actual = f"if(old = 0, {EPSILON}, old / baseline_n)", f"if(new = 0, {EPSILON}, new / n_values)"
+    term = f"({actual} - {expected}) * ln({actual} / {expected})"
+    return _sum_over_bins("baseline_decile_counts", "decile_counts", term)
 
 
 def _as_baseline(binned: DataFrame) -> DataFrame:
@@ -101,7 +108,7 @@ def describe_baseline(counts: DataFrame) -> DataFrame:
     grids = local_table(counts.sparkSession, rows, schema).withColumn(
         "histogram_edges", _equal_width_edges("decile_edges[0]", "element_at(decile_edges, -1)")
     )
-    return _binned(counts, F.broadcast(grids))
+    return _binned(counts, F.broadcast(grids), "histogram", "decile")
 
 
 def histogram_rows(baseline: DataFrame) -> DataFrame:
@@ -130,11 +137,11 @@ def measure_drift(
     """
     grids = _ranges(counts).join(_as_baseline(baseline), _keys(counts, baseline))
     grids = grids.withColumn("histogram_edges", _equal_width_edges("lo", "hi"))
-    figures = _binned(counts, broadcast_if_small(grids)).select(
+    figures = _binned(counts, broadcast_if_small(grids), "histogram", "decile").select(
         *_keys(counts),
         "n_values",
         F.size("decile_counts").alias("n_bins"),
-        _kl("baseline_histogram_counts", "histogram_counts").alias("kl"),
+        _kl("histogram").alias("kl"),
         _psi().alias("psi"),
     )
     return figures.withColumn("drifted", (F.col("kl") > kl_threshold) | (F.col("psi") > psi_threshold))
@@ -146,15 +153,14 @@ def kl_divergences(baseline_counts: DataFrame, counts: DataFrame) -> DataFrame:
     grids = broadcast_if_small(ranges).withColumn(
         "shared_edges", _equal_width_edges("least(lo, base_lo)", "greatest(hi, base_hi)")
     )
-    before = _binned(baseline_counts, grids.withColumn("histogram_edges", _equal_width_edges("base_lo", "base_hi")))
-    after = _binned(counts, grids.withColumn("histogram_edges", _equal_width_edges("lo", "hi")))
-    keys = _keys(counts)
-    before = _as_baseline(before.select(*keys, "n_values", "histogram_counts", "shared_counts"))
-    return after.join(before, keys).select(
-        *keys,
-        _kl("baseline_histogram_counts", "histogram_counts").alias("kl"),
-        _kl("baseline_shared_counts", "shared_counts").alias("kl_shared"),
-    )
+
+    def histograms(side: DataFrame, lo: str, hi: str) -> DataFrame:
+        binned = _binned(side, grids.withColumn("histogram_edges", _equal_width_edges(lo, hi)), "histogram", "shared")
+        return binned.select(*_keys(counts), "n_values", "histogram_counts", "shared_counts")
+
+    before = _as_baseline(histograms(baseline_counts, "base_lo", "base_hi"))
+    compared = histograms(counts, "lo", "hi").join(before, _keys(counts))
+    return compared.select(*_keys(counts), _kl("histogram").alias("kl"), _kl("shared").alias("kl_shared"))
 
 
 def estimate_psi(baseline_rows: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -171,6 +177,6 @@ def estimate_psi(baseline_rows: DataFrame, rows: DataFrame, features: Sequence[s
     edges = [(feature, found.values, sorted(set(found.values))) for feature, found in deciles.items()]
     schema = "feature string, deciles array<double>, decile_edges array<double>"
     grids = F.broadcast(local_table(rows.sparkSession, edges, schema))
-    baseline = _as_baseline(_binned(cells(baseline_rows), grids).select("feature", "n_values", "decile_counts"))
-    compared = _binned(cells(rows, "period"), grids).join(baseline, "feature")
+    before = _binned(cells(baseline_rows), grids, "decile").select("feature", "n_values", "decile_counts")
+    compared = _binned(cells(rows, "period"), grids, "decile").join(_as_baseline(before), "feature")
     return compared.select("period", "feature", "n_values", "deciles", _psi().alias("psi"))

@@ -74,14 +74,14 @@ def stack_tables(tables: Sequence[DataFrame]) -> DataFrame:
             types[field.name].add(NumericType if isinstance(field.dataType, NumericType) else field.dataType)
 
     def aligned(name: str, table: DataFrame) -> str:
+        column = quoted(name)
         if name in table.columns:
-            return quoted(name) if len(types[name]) == 1 else f"string({quoted(name)})"
+            return column if len(types[name]) == 1 else f"string({column}) AS {column}"
         if types[name] == {NumericType}:
-            return "0"
-        return string("unknown") if name == "source" else "null"
+            return f"0 AS {column}"
+        return "'unknown' AS source" if name == "source" else f"null AS {column}"
 
-    parts = (table.selectExpr(*(f"{aligned(n, table)} AS {quoted(n)}" for n in types)) for table in tables)
-    return reduce(DataFrame.union, parts)
+    return reduce(DataFrame.union, (table.selectExpr(*(aligned(name, table) for name in types)) for table in tables))
 
 
 def require_label(df: DataFrame) -> None:

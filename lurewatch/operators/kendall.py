@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.functions.expressions import number
-from lurewatch.operators.batches import apply_to_groups, matrix_chunks, matrix_columns, select_matrix, to_matrix
+from lurewatch.operators.bands import added_up, band_numbers, count_cells, partial_cells
+from lurewatch.operators.batches import apply_to_groups, select_matrix, to_matrix
 from lurewatch.operators.pearson import PAIR, coefficient, feature_pairs
 from lurewatch.operators.quantiles import ESTIMATE_ERROR, feature_quantiles
 from lurewatch.operators.spearman import RankedFeatures
+from lurewatch.sources.storage import checkpoint
 
 # What one task may hold: rows of a band, and cells of a contingency table.
 BAND_ROWS = 250_000
@@ -36,8 +38,6 @@ FEW_VALUES = 960
 # Ignoring the order within bands changes a coefficient by at most about 4 / ESTIMATE_BANDS.
 ESTIMATE_BANDS = 256
 
-_SCORE_SCHEMA = "position_a int, position_b int, score double"
-
 
 def _dense(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_inverse=True)[1]
@@ -63,35 +63,6 @@ def _score(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float:
     return score
 
 
-def _bands(matrix: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
-    """Each value's band: odd for a value on an edge, even for one between edges."""
-    return np.stack([e.searchsorted(v, "left") + e.searchsorted(v, "right") for e, v in zip(edges, matrix)])
-
-
-def _contingency_cells(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
-    """For each pair of features, the number ``n`` of rows in band ``x`` of one and ``y`` of the other."""
-    sizes = [2 * len(feature_edges) + 1 for feature_edges in edges]
-
-    def count_pair(bands: np.ndarray, a: int, b: int) -> np.ndarray:
-        keys = bands[a] * sizes[b] + bands[b]
-        if sizes[a] * sizes[b] > len(keys):
-            cells, n = np.unique(keys, return_counts=True)
-        else:
-            n = np.bincount(keys)
-            cells, n = np.flatnonzero(n), n[n > 0]
-        return np.stack(np.broadcast_arrays(a, b, *np.divmod(cells, sizes[b]), n), dtype=np.int32)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for matrix in matrix_chunks(batches, len(edges)):
-            bands = _bands(matrix, edges)
-            for a in range(len(edges) - 1):
-                cells = np.hstack([count_pair(bands, a, b) for b in range(a + 1, len(edges))])
-                yield pa.record_batch(list(cells), names=[*PAIR, "x", "y", "n"])
-
-    partial = rows.mapInArrow(count, "position_a int, position_b int, x int, y int, n int")
-    return partial.groupBy(*PAIR, "x", "y").agg(F.sum("n").alias("n"))
-
-
 def _scores_between_bands(cells: DataFrame, size: int) -> Iterator[DataFrame]:
     """Score contingency tables of up to ``size`` squared cells, cutting them into strips if need be.
 
@@ -103,43 +74,61 @@ def _scores_between_bands(cells: DataFrame, size: int) -> Iterator[DataFrame]:
         return strip.select(PAIR).slice(0, 1).append_column("score", [[_score(x - x.min(), y, n)]])
 
     width = height = size
-    while width > 1:
+    while True:
         step = max(2, TASK_CELLS // height)
-        strips = cells.withColumn("strip", F.expr(f"x div {step}"))
-        yield apply_to_groups(strips, [*PAIR, "strip"], score_strip, _SCORE_SCHEMA)
+        strips = added_up(cells).withColumn("strip", F.expr(f"x div {step}"))
+        yield apply_to_groups(strips, [*PAIR, "strip"], score_strip, "position_a int, position_b int, score double")
         if width <= step:
             return
-        cells = strips.groupBy(*PAIR, F.col("y").alias("x"), F.col("strip").alias("y")).agg(F.sum("n").alias("n"))
+        cells = strips.selectExpr(*PAIR, "y AS x", "strip AS y", "n")
         width, height = height, math.ceil(width / step)
 
 
-def _scores_within_bands(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
-    """Score each band that lies between two edges against every other feature.
+def _rows_between_edges(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
+    """A copy of each row for every feature (``position``) in which it lies in a ``band`` between edges.
 
-    Earlier features enter by their band only, so that two rows which share a band in both features of
+    Earlier features are given by their band only, so that two rows which share a band in both features of
     a pair are scored once.
     """
-    width = len(edges)
-    names = ["position", "band", *matrix_columns(width)]
+    features = [f"feature{position}" for position in range(len(edges))]
 
     def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = to_matrix(batch, width)
-            for position, bands in enumerate(_bands(matrix, edges)):
+            matrix = to_matrix(batch, len(edges))
+            for position, own_edges in enumerate(edges):
+                bands = band_numbers(matrix[position], own_edges)
                 if (between := np.flatnonzero(bands % 2 == 0)).size:
-                    owner = np.full(between.size, position)
-                    yield pa.record_batch([owner, bands[between], *matrix.take(between, axis=1)], names=names)
+                    columns = [*matrix.take(between, axis=1), np.full(between.size, position), bands[between]]
+                    yield pa.record_batch(columns, names=[*features, "position", "band"])
                 matrix[position] = bands
 
-    def score_band(band: pa.Table) -> pa.Table:
-        own, ones = band["position"][0].as_py(), np.ones(band.num_rows)
-        codes = [_dense(values) for values in to_matrix(band, width)]
-        others = np.delete(np.arange(width, dtype=np.int32), own)
-        scores = np.array([_score(codes[own], codes[other], ones) for other in others], float)
-        return pa.table([np.minimum(others, own), np.maximum(others, own), scores], names=[*PAIR, "score"])
+    return rows.mapInArrow(deal_out, ", ".join([*(f"{f} double" for f in features), "position bigint, band bigint"]))
+
+
+def _summarise_bands(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
+    """Per band between edges and other feature: the pair, the ``score`` within the band, and its ``cells``.
+
+    The cells are counted here, where a band's rows have met; in a chunk of the input they would hardly repeat.
+    """
+
+    def summarise(band: pa.Table) -> pa.Table:
+        own, here, matrix = band["position"][0].as_py(), band["band"].to_numpy(), to_matrix(band, len(edges))
+
+        def cells_with(other: int) -> np.ndarray:
+            if other > own:
+                return count_cells(own, other, here, band_numbers(matrix[other], edges[other]))
+            # Rows between the earlier feature's edges are counted in its bands.
+            on_edge = matrix[other] % 2 == 1
+            return count_cells(other, own, matrix[other, on_edge].astype(int), here[on_edge])
+
+        others, order = np.delete(np.arange(len(edges), dtype=np.int32), own), _dense(matrix[own])
+        scores = np.array([_score(order, _dense(matrix[other]), np.ones(len(order))) for other in others], float)
+        cells = pa.array([list(cells_with(other)[len(PAIR) :]) for other in others], pa.list_(pa.list_(pa.int32())))
+        return pa.table([np.minimum(others, own), np.maximum(others, own), scores, cells], [*PAIR, "score", "cells"])
 
-    schema = ", ".join(["position bigint, band bigint", *(f"{name} double" for name in names[2:])])
-    return apply_to_groups(rows.mapInArrow(deal_out, schema), ["position", "band"], score_band, _SCORE_SCHEMA)
+    schema = "position_a int, position_b int, score double, cells array<array<int>>"
+    summaries = apply_to_groups(_rows_between_edges(rows, edges), ["position", "band"], summarise, schema)
+    return summaries.withColumn("cells", F.expr("arrays_zip(cells[0], cells[1], cells[2])"))
 
 
 def _exact_edges(ranked: RankedFeatures) -> list[np.ndarray]:
@@ -155,10 +144,9 @@ def _exact_edges(ranked: RankedFeatures) -> list[np.ndarray]:
 def kendall(ranked: RankedFeatures) -> DataFrame:
     """``feature_pairs`` with ``correlation``: the exact tau-b, null if either feature is constant."""
     rows, edges = select_matrix(ranked.rows, ranked.features), _exact_edges(ranked)
-    parts = [
-        _scores_within_bands(rows, edges),
-        *_scores_between_bands(_contingency_cells(rows, edges), 2 * max(map(len, edges)) + 1),
-    ]
+    bands = checkpoint(_summarise_bands(rows, edges))
+    cells = partial_cells(rows, edges, only_on_edges=True).union(bands.select(*PAIR, F.inline("cells")))
+    parts = [bands.select(*PAIR, "score"), *_scores_between_bands(cells, 2 * max(map(len, edges)) + 1)]
     scores = reduce(DataFrame.union, parts).groupBy(PAIR).agg(F.sum("score").alias("score"))
     untied = f"array({', '.join(map(number, ranked.untied_pairs))})"
     pairs = feature_pairs(rows.sparkSession, ranked.features)
@@ -193,7 +181,7 @@ def estimate_rank_correlations(df: DataFrame, features: Sequence[str]) -> DataFr
     shares = [Fraction(k, ESTIMATE_BANDS) for k in range(ESTIMATE_BANDS + 1)]
     quantiles = feature_quantiles(df, features, shares, ESTIMATE_ERROR)
     edges = [np.unique(quantiles[feature].values if quantiles else []) for feature in features]
-    cells = _contingency_cells(select_matrix(df, features), edges)
+    cells = added_up(partial_cells(select_matrix(df, features), edges))
     schema = "position_a int, position_b int, spearman double, kendall double"
     estimates = apply_to_groups(cells, PAIR, _estimate_pair, schema)
     pairs = feature_pairs(df.sparkSession, features).where("position_a < position_b")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.operators.bounded import fits_broadcast
+from lurewatch.session import shuffle_partitions
 from lurewatch.sources.storage import checkpoint
 
 # Salts are hashed to partitions, so an even load takes several per partition.
@@ -30,7 +31,7 @@ class Lookup:
         """
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, "left")
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
         is_hot = self._hot_keys(rows if key_source is None else key_source, share=1 / salts)
         salt = F.pmod(F.hash(identity, F.spark_partition_id()), F.lit(salts))

@@ -14,6 +14,9 @@ from lurewatch.sources.storage import checkpoint
 CONFUSION = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
 RATES = ("accuracy", "precision", "recall", "f1")
 
+# The positive-negative pairs in which the positive scores higher, plus half of the ties.
+_PAIRS_WON = "sum(positives * (below + negatives / 2))"
+_PAIRS_WON_BY_PREDICTION = "(double(sum(tp)) * sum(negatives) + double(sum(tn)) * sum(positives)) / 2"
 _AUC_RESOLUTION = 512
 
 
@@ -43,18 +46,16 @@ def _class_totals() -> list[Column]:
     return [F.sum("positives").alias("n_positive"), F.sum("negatives").alias("n_negative")]
 
 
-_PAIRS_WON = "sum(positives * (below + negatives / 2))"
-
-
 def evaluate(predictions: DataFrame, model: str = "model_id") -> DataFrame:
     """Per model: confusion counts, rates, class sizes and the exact area under the ROC curve.
 
     The area is the share of positive-negative pairs that ``p1`` orders rightly, ties counting half, and
     0 if a class is absent. A model that lacks any ``p1`` is ``scored_by`` its hard predictions instead.
     """
-    points = confusion_counts(predictions, [model, "p1"]).selectExpr("*", "tp + fn AS positives", "fp + tn AS negatives")
+    points = confusion_counts(predictions, [model, "p1"])
+    points = points.selectExpr("*", "tp + fn AS positives", "fp + tn AS negatives")
     lacks_p1 = F.bool_or(F.col("p1").isNull())
-    hard_pairs_won = "(double(sum(tp)) * sum(negatives) + double(sum(tn)) * sum(positives)) / 2"
+    area = F.when(lacks_p1, _share_of_pairs(_PAIRS_WON_BY_PREDICTION)).otherwise(_share_of_pairs(_PAIRS_WON))
     totals = (
         with_total_below(points, [model], "p1", F.col("negatives"))
         .groupBy(model)
@@ -62,7 +63,7 @@ def evaluate(predictions: DataFrame, model: str = "model_id") -> DataFrame:
             *(F.sum(cell).alias(cell) for cell in CONFUSION),
             *_class_totals(),
             F.when(lacks_p1, "prediction").otherwise("p1").alias("scored_by"),
-            F.when(lacks_p1, _share_of_pairs(hard_pairs_won)).otherwise(_share_of_pairs(_PAIRS_WON)).alias("roc_auc"),
+            area.alias("roc_auc"),
         )
     )
     return with_rates(totals)

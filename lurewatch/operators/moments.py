@@ -37,11 +37,16 @@ def grouped_moments(df: DataFrame, features: Sequence[str], by: Sequence[str]) -
     statistics = (
         finite_values(df, features, by)
         .groupBy(*by, "position")
-        .agg(F.count("*").alias("n"), F.var_pop("value").alias("variance"), F.avg("value").alias("mean"),
-             F.min("value").alias("least"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("least"),
+        )
     )
     groups = defaultdict(lambda: [Moments()] * len(features))
     for row in collect_summary(statistics).to_pylist():
+        # An average can miss a constant by a rounding error, which pooling would mistake for variance.
         mean = row["mean"] if row["variance"] else row["least"]
         groups[tuple(row[name] for name in by)][row["position"]] = Moments(row["n"], mean, row["variance"])
     return dict(groups)

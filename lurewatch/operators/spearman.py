@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurewatch.operators.batches import matrix_columns, select_matrix
+from lurewatch.functions.expressions import quoted
 from lurewatch.operators.bounded import collect_summary
 from lurewatch.operators.lookups import Lookup
 from lurewatch.operators.pearson import PAIR, pearson
@@ -18,6 +18,8 @@ from lurewatch.sources.storage import checkpoint, stage
 # The most (value, rank) entries that travel to every task; features beyond that are ranked by a join.
 MAX_SHIPPED_RANKS = 1_000_000
 
+_AVERAGE_RANK = "below + (n + 1) / 2"
+
 
 @dataclass(frozen=True)
 class RankedFeatures:
@@ -53,15 +55,11 @@ def rank_features(df: DataFrame, features: Sequence[str]) -> RankedFeatures:
     return RankedFeatures(df, features, ranks, n_rows, found["n_distinct"] or nothing, found["untied"] or nothing)
 
 
-_AVERAGE_RANK = "below + (n + 1) / 2"
-
-
 def _with_joined_ranks(ranked: RankedFeatures, positions: list[int]) -> DataFrame:
     """Replace the features at ``positions`` by their ranks, with the same few shuffles for any number."""
-    names = matrix_columns(len(ranked.features))
-    numbered = select_matrix(ranked.rows, ranked.features).withColumn("row", F.monotonically_increasing_id())
+    features = [ranked.features[position] for position in positions]
+    numbered = ranked.rows.selectExpr(*map(quoted, ranked.features), "monotonically_increasing_id() AS _row")
     rows = stage(numbered, "numbered-rows")
-    cells = finite_values(rows, [names[position] for position in positions], ["row"])
     ranks = ranked.ranks.where(F.col("position").isin(positions)).selectExpr(
         f"int(array_position(array({', '.join(map(str, positions))}), position) - 1) AS position",
         "value",
@@ -69,12 +67,11 @@ def _with_joined_ranks(ranked: RankedFeatures, positions: list[int]) -> DataFram
     )
     by_row = (
         Lookup(ranks, ["position", "value"])
-        .attach(cells, identity=F.col("row"))
-        .groupBy("row")
-        .agg(*(F.expr(f"max(if(position = {i}, rank, null)) AS {names[p]}") for i, p in enumerate(positions)))
+        .attach(finite_values(rows, features, ["_row"]), identity=F.col("_row"))
+        .groupBy("_row")
+        .agg(*(F.expr(f"max(if(position = {i}, rank, null)) AS {quoted(f)}") for i, f in enumerate(features)))
     )
-    others = rows.drop(*(names[position] for position in positions))
-    return others.join(by_row, "row").select(names).toDF(*ranked.features)
+    return rows.drop(*features).join(by_row, "_row")
 
 
 def spearman(ranked: RankedFeatures) -> DataFrame:

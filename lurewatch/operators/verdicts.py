@@ -1,11 +1,15 @@
 """Answer URL requests: the threat service's view, a keyword verdict and its reasons."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.functions.text import has_text
-from lurewatch.functions.urls import with_url_features
+from lurewatch.operators.bounded import fits_broadcast
 from lurewatch.operators.lookups import Lookup
+from lurewatch.session import shuffle_partitions
+from lurewatch.sources.storage import checkpoint
 
 # A URL that contains one of these, in this case, is called phishing.
 KEYWORDS = ("login", "secure")
@@ -41,9 +45,22 @@ def latest_answers(answers: DataFrame) -> DataFrame:
     return newest.selectExpr("url", "checked_at", answer)
 
 
-def threat_lookup(lookups: DataFrame) -> Lookup:
-    """Adds ``known_threat`` and ``checked_at`` to rows by their exact ``url``."""
-    return Lookup(latest_answers(threat_answers(lookups)), ["url"])
+def threat_status(lookups: DataFrame) -> DataFrame:
+    """(url, checked_at, known_threat) for every URL that was ever looked up."""
+    return latest_answers(threat_answers(lookups))
+
+
+def url_facts(requests: DataFrame, threats: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> Lookup:
+    """A lookup of the requested URLs' ``threat_status`` and of the columns that ``describe`` adds to them.
+
+    URLs are requested again and again, and describing one costs far more than a join, so each is described
+    once. When they are few, as in a micro-batch, they filter the threat table before it is shuffled.
+    """
+    partitions = shuffle_partitions(requests.sparkSession)
+    urls = checkpoint(requests.select("url").distinct().repartition(partitions, "url"))
+    if fits_broadcast(urls):
+        threats = threats.join(F.broadcast(urls), "url", "semi")
+    return Lookup(describe(urls.join(threats, "url", "left")), ["url"])
 
 
 def answerable(requests: DataFrame) -> DataFrame:
@@ -55,10 +72,10 @@ def unanswerable(requests: DataFrame) -> DataFrame:
 
 
 def with_verdicts(requests: DataFrame) -> DataFrame:
-    """Add the URL features, ``prediction``, ``prediction_label`` and ``reasons`` to (url, cert_age) rows."""
+    """Add ``prediction``, ``prediction_label`` and ``reasons`` to rows of url, cert_age and the URL features."""
     suspicious = F.expr(" OR ".join(f"contains(url, '{word}')" for word in KEYWORDS))
     reasons = F.concat_ws("; ", *(F.when(F.expr(condition), text) for text, condition in REASONS.items()))
-    return with_url_features(requests).withColumns(
+    return requests.withColumns(
         {
             "prediction": suspicious.cast("int"),
             "prediction_label": F.when(suspicious, "Phishing").otherwise("Legitimate"),

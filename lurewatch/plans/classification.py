@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lurewatch.inputs import filled_scans, labelled_scans, labelled_source
 from lurewatch.models import naive_bayes
 from lurewatch.models.classifiers import apply_scorer, fit_scorer, load_scorer, logistic_weights, save_scorer
 from lurewatch.models.portable import DECISION_TREE, GRADIENT_BOOSTING, RANDOM_FOREST
 from lurewatch.operators.cleaning import Scaler, medians
 from lurewatch.operators.sampling import with_folds, with_split
-from lurewatch.plans.inputs import filled_scans, labelled_scans, labelled_source
 from lurewatch.sources.parallelism import spread
 from lurewatch.sources.storage import job_folder
 from lurewatch.sources.tables import MEASURES

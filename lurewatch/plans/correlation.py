@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lurewatch.inputs import filled_scans, labelled_scans
 from lurewatch.operators import correlation
 from lurewatch.operators.cleaning import fill_with_median
 from lurewatch.operators.kendall import estimate_rank_correlations, kendall
 from lurewatch.operators.pearson import pearson
 from lurewatch.operators.spearman import rank_features, spearman
-from lurewatch.plans.inputs import filled_scans, labelled_scans
 from lurewatch.sources.parallelism import CHEAP_ROWS, spread
 from lurewatch.sources.storage import checkpoint, job_folder, replace_table
 from lurewatch.sources.tables import CHECKS, MEASURES, read_table

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions.expressions import with_expressions
 from lurewatch.functions.urls import URL_FEATURES, with_url_features
+from lurewatch.inputs import BASELINE_END, around, labelled_scans, labelled_source, month_of
 from lurewatch.models import naive_bayes
 from lurewatch.operators import drift
 from lurewatch.operators.bounded import collect_summary, local_table
 from lurewatch.operators.cleaning import fill_gaps, medians
 from lurewatch.operators.metrics import confusion_counts, with_rates
 from lurewatch.operators.verdicts import answerable
-from lurewatch.plans.inputs import BASELINE_END, around, labelled_scans, labelled_source, month_of
 from lurewatch.sources.drift_store import DriftStore
 from lurewatch.sources.storage import cached, checkpoint, job_folder
 from lurewatch.sources.tables import MEASURES, read_table

@@ -11,11 +11,11 @@ from lurewatch.explain import importance, risk, shapley
 from lurewatch.explain.paths import leading_steps
 from lurewatch.explain.permutation import permutation_losses
 from lurewatch.functions.expressions import string
+from lurewatch.inputs import scorable_sites, site_models
 from lurewatch.models.portable import DECISION_TREE, GRADIENT_BOOSTING, LOGISTIC_REGRESSION, NAIVE_BAYES, RANDOM_FOREST
 from lurewatch.models.registry import score, successful
 from lurewatch.operators.correlation import without_label
 from lurewatch.operators.pearson import pearson
-from lurewatch.plans.inputs import scorable_sites, site_models
 from lurewatch.sources.parallelism import spread
 from lurewatch.sources.storage import checkpoint, job_folder, replace_table
 from lurewatch.sources.tables import CHECKS, read_table

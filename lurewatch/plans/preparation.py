@@ -4,13 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lurewatch.inputs import labelled_scans
 from lurewatch.models.training import split_and_scale
 from lurewatch.operators import cleaning
 from lurewatch.operators.encoding import with_sorted_codes
 from lurewatch.operators.engineering import LEADING_FEATURES, with_pair_features
 from lurewatch.operators.harmonize import model_features
 from lurewatch.operators.sampling import sample_rows, sample_strata, with_split
-from lurewatch.plans.inputs import labelled_scans
 from lurewatch.sources.splits import load_split, save_split
 from lurewatch.sources.storage import job_folder, replace_table
 from lurewatch.sources.tables import MEASURES, read_table
@@ -42,8 +42,9 @@ def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each measure's outlier fences and count the values that capping would change."""
-    scans = cleaning.drop_all_zero_rows(labelled_scans(spark, data_dir), MEASURES)
-    return cleaning.outlier_report(cleaning.fill_with_zero(scans, MEASURES), MEASURES)
+    scans = labelled_scans(spark, data_dir)
+    measured = scans.where(cleaning.has_any_value(scans, MEASURES))
+    return cleaning.outlier_report(cleaning.fill_with_zero(measured, MEASURES), MEASURES)
 
 
 def approx_cleaning_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

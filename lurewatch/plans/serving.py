@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.functions.feedback import feedback_verdict
+from lurewatch.functions.urls import with_url_features
 from lurewatch.operators.bounded import local_table
 from lurewatch.operators.feedback import dashboard
-from lurewatch.operators.verdicts import answerable, threat_lookup, unanswerable, with_verdicts
+from lurewatch.operators.lookups import Lookup
+from lurewatch.operators.verdicts import answerable, threat_status, unanswerable, url_facts, with_verdicts
 from lurewatch.sources.files import exists
 from lurewatch.sources.storage import job_folder, replace_table
 from lurewatch.sources.tables import SCHEMAS, read_table, table_path
@@ -18,16 +20,12 @@ VERDICT_COLUMNS = ["request_id", "prediction", "prediction_label", "reasons", "k
 REPORTING_DAY = datetime.date(2025, 6, 30)
 
 
-def _with_threats(spark: SparkSession, data_dir: str, deliveries: DataFrame) -> DataFrame:
-    """Each delivered request once, with the threat service's latest answer."""
-    threats = threat_lookup(read_table(spark, data_dir, "threat_lookups"))
-    return threats.attach(deliveries.distinct(), identity=F.col("request_id"), key_source=deliveries)
-
-
 def threat_intel_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each request as a known threat, not known, or not checkable, by its URL's latest lookup."""
     deliveries = read_table(spark, data_dir, "url_requests").select("request_id", "url")
-    return _with_threats(spark, data_dir, deliveries).select("request_id", "known_threat", "checked_at")
+    threats = Lookup(threat_status(read_table(spark, data_dir, "threat_lookups")), ["url"])
+    checked = threats.attach(deliveries.distinct(), identity=F.col("request_id"), key_source=deliveries)
+    return checked.select("request_id", "known_threat", "checked_at")
 
 
 def score_url_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,7 +36,9 @@ def score_url_requests(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = job_folder(spark, "score_url_requests", output_dir)
     deliveries = read_table(spark, data_dir, "url_requests")
     replace_table(unanswerable(deliveries).distinct(), f"{folder}/without_url")
-    verdicts = with_verdicts(_with_threats(spark, data_dir, answerable(deliveries)))
+    asked = answerable(deliveries)
+    facts = url_facts(asked, threat_status(read_table(spark, data_dir, "threat_lookups")), with_url_features)
+    verdicts = with_verdicts(facts.attach(asked.distinct(), identity=F.col("request_id"), key_source=asked))
     return replace_table(verdicts, f"{folder}/verdicts").select(VERDICT_COLUMNS)
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.functions.urls import with_engineered_features, with_url_features
+from lurewatch.inputs import labelled_source
 from lurewatch.models.training import split_and_scale
 from lurewatch.operators import profiling
 from lurewatch.operators.bounded import collect_summary, local_table
 from lurewatch.operators.consolidate import COMPOSITE_SCORES, clean_canonical, to_canonical, with_composite_scores
 from lurewatch.operators.harmonize import combine_labelled_sources, numeric_features
 from lurewatch.operators.sampling import with_content_key
-from lurewatch.plans.inputs import labelled_source
 from lurewatch.sources.files import stored_bytes
 from lurewatch.sources.parallelism import CHEAP_ROWS, spread
 from lurewatch.sources.storage import job_folder, replace_table, stage

@@ -9,7 +9,8 @@ tree_nodes AS (
     SELECT check_id, tree_id, if(coalesce(value, 0) <= threshold, left_node, right_node)
     FROM visits JOIN tree_nodes USING (tree_id, node) JOIN cells USING (check_id, feature)
 ), parts AS (
-    SELECT check_id, model_id, leaf_value AS part FROM visits JOIN tree_nodes USING (tree_id, node) WHERE feature IS NULL
+    SELECT check_id, model_id, leaf_value AS part
+    FROM visits JOIN tree_nodes USING (tree_id, node) WHERE feature IS NULL
     UNION ALL
     SELECT check_id, model_id, contribution FROM {{live_terms}}
 )

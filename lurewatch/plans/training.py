@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurewatch.concurrency import job_pool
 from lurewatch.explain.importance import adjusted_importances
 from lurewatch.explain.paths import leading_steps
 from lurewatch.explain.risk import risk_by_cluster
@@ -63,13 +64,16 @@ def process_tables(tables: Iterable[DataFrame], folder: str) -> ProcessedTable:
     return ProcessedTable(stored, kept, rows.sparkSession.createDataFrame(summary).drop("max_earlier"))
 
 
-def _train(labelled: DataFrame, features: Sequence[str], folder: str, folds: int) -> tuple[DataFrame, TrainingRun]:
-    """Key, split and scale rows without gaps, store the ``scaler`` and train; returns the rows and the run."""
+def _model_inputs(labelled: DataFrame, features: Sequence[str], folder: str, folds: int = 0) -> DataFrame:
+    """Key, split and scale rows without gaps, and store the ``scaler``."""
     keyed = stage(with_content_key(labelled.selectExpr("label", *map(quoted, features)), _KEY), "keyed")
-    rows, scaler = split_and_scale(keyed, _KEY, dict.fromkeys(features, 0.0), folds)
+    rows, scaler = split_and_scale(keyed, _KEY, dict.fromkeys(features), folds)
     replace_table(scaler.to_table(rows.sparkSession), f"{folder}/scaler")
-    rows = stage(rows, "scaled")
-    return rows, train_models(rows, _KEY, features, folder)
+    return stage(rows, "scaled")
+
+
+def _store_correlations(processed: ProcessedTable, path: str) -> None:
+    replace_table(correlation.mirrored(correlation.all_matrices(processed.rows, processed.features)), path)
 
 
 def _held_out_drift(rows: DataFrame, features: Sequence[str], path: str) -> list[str]:
@@ -115,12 +119,14 @@ def train_and_report(spark: SparkSession, project_dir: str, output_dir: str | No
     folder = job_folder(spark, "train_and_report", output_dir)
     sources = read_project(spark, project_dir)
     processed = process_tables(map(spread, sources.tables.values()), folder)
-    matrices = correlation.all_matrices(processed.rows, processed.features)
-    replace_table(correlation.mirrored(matrices), f"{folder}/correlations")
-
     features = harmonize.model_features(processed.features)
-    rows, run = _train(processed.rows, features, folder, FOLDS)
-    report = _report(sources, rows, run, _held_out_drift(rows, features, f"{folder}/drift"))
+    rows = _model_inputs(processed.rows, features, folder, FOLDS)
+    with job_pool(spark, threads=2) as start:
+        start(_store_correlations, processed, f"{folder}/correlations")
+        drifted = start(_held_out_drift, rows, features, f"{folder}/drift")
+        run = train_models(rows, _KEY, features, folder)
+
+    report = _report(sources, rows, run, drifted.result())
     replace_text(local_table(spark, [[report]], "text string"), f"{folder}/report")
     log.info("%s", report)
     shape = [f"{rows.count()}L AS n_rows", f"{len(features)} AS n_features"]
@@ -142,7 +148,9 @@ def upload_leaderboard(spark: SparkSession, csv_path: str, output_dir: str | Non
     labelled, added = with_pair_features(harmonize.with_binary_label(filled), given)
 
     folder = job_folder(spark, "upload_leaderboard", output_dir)
-    rows, run = _train(labelled, harmonize.model_features(given + added), folder, folds=0)
+    features = harmonize.model_features(given + added)
+    rows = _model_inputs(labelled, features, folder)
+    run = train_models(rows, _KEY, features, folder)
     if not run.models:
         raise RuntimeError(f"No model could be trained:\n{run.summary()}")
     [(n_rows, n_phishing)] = rows.agg(F.count("*"), F.sum("label")).collect()
@@ -192,7 +200,9 @@ def explain_best_model_job(spark: SparkSession, data_dir: str, output_dir: str |
     folder = job_folder(spark, "explain_best_model_job", output_dir)
     scans = read_table(spark, data_dir, "page_scans").drop("scan_id", "scanned_at")
     processed = process_tables([scans, read_table(spark, data_dir, "site_checks").drop("check_id")], folder)
-    rows, run = _train(processed.rows, harmonize.model_features(processed.features), folder, folds=0)
+    features = harmonize.model_features(processed.features)
+    rows = _model_inputs(processed.rows, features, folder)
+    run = train_models(rows, _KEY, features, folder)
     if (best := run.best()) is None:
         raise RuntimeError(f"There is no model to explain:\n{run.summary()}")
     leaderboard = _section("leaderboard", run.board, "model_rank", "model_name", ["accuracy", "roc_auc"])

@@ -12,9 +12,9 @@ from lurewatch.functions.urls import (
     with_url_features,
     with_url_parts,
 )
+from lurewatch.inputs import labelled_source
 from lurewatch.operators.correlation import label_correlations, redundancy, without_label
 from lurewatch.operators.pearson import pearson
-from lurewatch.plans.inputs import labelled_source
 from lurewatch.sources.parallelism import spread
 from lurewatch.sources.storage import checkpoint
 from lurewatch.sources.tables import read_table

@@ -5,10 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurewatch.inputs import BASELINE_END, around
 from lurewatch.operators.bounded import collect_summary
 from lurewatch.operators.drift import feature_counts, measure_drift
 from lurewatch.plans.drift import store_baseline
-from lurewatch.plans.inputs import BASELINE_END, around
 from lurewatch.sources.drift_store import DriftStore
 from lurewatch.sources.storage import job_folder
 from lurewatch.sources.tables import MEASURES, read_table, stream_table

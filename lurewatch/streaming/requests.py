@@ -12,7 +12,7 @@ from lurewatch.models.classifiers import apply_scorer, fit_scorer, load_scorer,
 from lurewatch.models.portable import RANDOM_FOREST
 from lurewatch.operators import verdicts
 from lurewatch.operators.bounded import local_table
-from lurewatch.operators.metrics import evaluate
+from lurewatch.operators.metrics import evaluate, with_prediction
 from lurewatch.operators.sampling import with_split
 from lurewatch.plans.serving import VERDICT_COLUMNS
 from lurewatch.plans.urls import url_feature_table
@@ -24,6 +24,8 @@ from lurewatch.streaming.sinks import AppendTable, MergeTable
 
 log = logging.getLogger(__name__)
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def threat_table_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -37,14 +39,18 @@ def threat_table_stream(
 
 
 def _answer_requests(
-    spark: SparkSession, data_dir: str, folder: str, pace: Pace, answer: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, data_dir: str, folder: str, pace: Pace, describe: _Step, decide: _Step
 ) -> DataFrame:
-    """Append each request's threat check and ``answer`` to ``answers``, or the request to ``without_url``."""
+    """Append each request to ``answers``, or else to ``without_url``, and return all answers.
+
+    ``describe`` adds columns to distinct URLs, and ``decide`` to requests that have those of their URL.
+    """
     requests = first_deliveries(stream_table(spark, data_dir, "url_requests", pace.files_per_batch), "request_id")
-    threats = verdicts.threat_lookup(read_table(spark, data_dir, "threat_lookups"))
+    threats = checkpoint(verdicts.threat_status(read_table(spark, data_dir, "threat_lookups")))
 
     def answered(batch: DataFrame) -> DataFrame:
-        return answer(threats.attach(verdicts.answerable(batch), identity=F.col("request_id")))
+        asked = verdicts.answerable(batch)
+        return decide(verdicts.url_facts(asked, threats, describe).attach(asked, identity=F.col("request_id")))
 
     answers = AppendTable(spark, f"{folder}/answers", answered(local_table(spark, [], requests.schema)).schema)
     without_url = AppendTable(spark, f"{folder}/without_url", requests.schema)
@@ -64,7 +70,7 @@ def score_url_requests_stream(
 ) -> DataFrame:
     """Answer each arriving request once, with its URL's features, verdict, reasons and threat status."""
     folder = job_folder(spark, "score_url_requests_stream", output_dir)
-    answers = _answer_requests(spark, data_dir, folder, pace, verdicts.with_verdicts)
+    answers = _answer_requests(spark, data_dir, folder, pace, with_url_features, verdicts.with_verdicts)
     return answers.selectExpr(*VERDICT_COLUMNS, *URL_FEATURES)
 
 
@@ -87,8 +93,8 @@ def url_model_scoring_stream(
     folder = job_folder(spark, "url_model_scoring_stream", output_dir)
     forest = _url_forest(spark, data_dir, folder)
 
-    def score(requests: DataFrame) -> DataFrame:
-        return apply_scorer(forest, with_url_features(requests)).drop(*URL_FEATURES)
+    def score(urls: DataFrame) -> DataFrame:
+        return apply_scorer(forest, with_url_features(urls)).select(*urls.columns, "p1")
 
-    answers = _answer_requests(spark, data_dir, folder, pace, score)
+    answers = _answer_requests(spark, data_dir, folder, pace, score, with_prediction)
     return answers.select("request_id", "p1", "prediction", "known_threat")

@@ -3,11 +3,12 @@ import pandas as pd
 import pytest
 
 from lurewatch.operators import kendall, spearman
+from lurewatch.operators.cleaning import has_any_value
 from lurewatch.operators.correlation import redundancy
 from lurewatch.operators.pearson import pearson
 from lurewatch.plans import correlation as jobs
 from lurewatch.sources.storage import load_table
-from lurewatch.sources.tables import MEASURES
+from lurewatch.sources.tables import MEASURES, read_table
 from tests.support import assert_rows, frame, load, median_filled
 
 PAIR = ["feature_a", "feature_b", "correlation"]
@@ -33,7 +34,7 @@ def mixed_table(n: int) -> pd.DataFrame:
         {
             "x": x,
             "flag": (x + rng.normal(size=n) > 0).astype(int),
-            "against_x": -(x**3) + rng.normal(size=n),
+            "against.x": -(x**3) + rng.normal(size=n),
             "constant": 0.1,
             "mostly_zero": np.maximum(x + rng.normal(size=n) - 1, 0),
             "rare": (x > np.sort(x)[-3]).astype(int),
@@ -44,7 +45,7 @@ def mixed_table(n: int) -> pd.DataFrame:
 
 def test_pearson_uses_the_rows_where_both_are_finite(spark):
     table = mixed_table(900).assign(far=lambda t: t.x + 1e6, nothing=np.nan)
-    table.loc[::2, "x"], table.loc[1::2, "counts"], table.loc[::7, "against_x"] = np.nan, np.nan, np.inf
+    table.loc[::2, "x"], table.loc[1::2, "counts"], table.loc[::7, "against.x"] = np.nan, np.nan, np.inf
     table["constant_beside_x"] = np.where(table.x.isna(), table.far, 0.3)
     result = pearson(frame(spark, 5, **{name: table[name].to_numpy() for name in table}), list(table))
     assert_rows(result.select(PAIR), triangle(table.corr()), 1e-8)
@@ -58,7 +59,7 @@ def test_spearman_is_the_same_by_join_and_by_lookup(spark, many_tasks, monkeypat
     assert_rows(result.select(PAIR), triangle(table.rank().corr()))
 
 
-@pytest.mark.parametrize("limits", [{}, {"BAND_ROWS": 20, "TASK_CELLS": 600}])
+@pytest.mark.parametrize("limits", [{}, {"FEW_VALUES": 8}, {"FEW_VALUES": 0, "BAND_ROWS": 20, "TASK_CELLS": 600}])
 def test_kendall_is_exact_however_small_its_tasks(spark, many_tasks, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(kendall, name, value)
@@ -74,6 +75,11 @@ def test_estimates_are_close_even_for_rare_flags(spark):
     assert_rows(result.drop_columns("spearman"), triangle(tau_b(table), 1), 0.01)
 
 
+def test_a_filter_over_all_features_does_not_stall_the_optimizer(spark, small_dir):
+    scans = read_table(spark, small_dir, "page_scans")
+    assert pearson(scans.where(has_any_value(scans, MEASURES)), MEASURES).first().correlation == pytest.approx(1)
+
+
 def test_a_dropped_feature_still_makes_later_ones_redundant(spark):
     a, noise, more_noise = np.random.default_rng(0).normal(size=(3, 4000))
     table = frame(spark, a=a, b=a + 0.6 * noise, c=a + 0.6 * noise + 0.7 * more_noise, constant=np.ones(4000))

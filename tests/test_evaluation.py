@@ -6,7 +6,6 @@ import pytest
 
 from lurewatch.operators import calibration, metrics
 from lurewatch.plans import evaluation as jobs
-from lurewatch.sources.storage import load_table
 from tests.support import assert_rows, frame, load, pairwise_auc, to_pandas
 
 

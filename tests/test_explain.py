@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 
 from lurewatch.explain import permutation, shapley
+from lurewatch.inputs import site_models
 from lurewatch.models.portable import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, NAIVE_BAYES, RANDOM_FOREST
 from lurewatch.plans import explanation as jobs
-from lurewatch.plans.inputs import site_models
 from lurewatch.sources.tables import CHECKS
 from tests.support import assert_rows, by_definition, load, to_pandas
 

@@ -46,7 +46,8 @@ def test_cross_validation_predicts_each_fold_from_the_others(spark, request, tab
         assert list(rows.prediction) == list(fits[1] > fits[0])
     accuracies = result.prediction.eq(y).groupby(result.fold).mean()
     np.testing.assert_allclose(result.fold_accuracy, accuracies[result.fold])
-    np.testing.assert_allclose(result[["cv_mean", "cv_std"]] - [accuracies.mean(), accuracies.std(ddof=0)], 0, atol=1e-12)
+    np.testing.assert_allclose(result.cv_mean, accuracies.mean())
+    np.testing.assert_allclose(result.cv_std, accuracies.std(ddof=0))
 
 
 def test_naive_bayes_with_one_label_predicts_it(spark):
@@ -148,8 +149,9 @@ def test_the_main_run(spark, project, few_trees, tmp_path):
     assert board.accuracy.is_monotonic_decreasing and board.roc_auc.max() > 0.75
     assert set(board.n_rows) == {800} and (board.tp + board.fp + board.tn + board.fn).between(159, 161).all()
     assert board.cv_mean.between(0.5, 1).all() and board.cv_std.gt(0).all()
-    assert not load_table(spark, f"{tmp_path}/out/drift").toPandas().empty
-    assert set(load_table(spark, f"{tmp_path}/out/correlations").toPandas().method) == {"pearson", "spearman", "kendall"}
+    assert not load_table(spark, f"{tmp_path}/out/drift").isEmpty()
+    matrices = load_table(spark, f"{tmp_path}/out/correlations").toPandas()
+    assert set(matrices.method) == {"pearson", "spearman", "kendall"}
     [report] = (part.read_text() for part in (tmp_path / "out/report").glob("*/part-*"))
     for expected in ("Files found: 3", "ragged.csv: skipped", f"best model: {board.model_name[0]}", "  10. "):
         assert expected in report
@@ -175,8 +177,10 @@ def test_an_upload_fails_without_a_target_or_without_a_model(spark, tmp_path, mo
 
 def test_explaining_the_best_model(spark, small_dir, few_trees):
     report = to_pandas(runs.explain_best_model_job(spark, small_dir), "position")
-    sections = {name: rows.pivot(index=["position", "item"], columns="metric", values="value").reset_index()
-                for name, rows in report.groupby("section")}
+    sections = {
+        name: rows.pivot(index=["position", "item"], columns="metric", values="value").reset_index()
+        for name, rows in report.groupby("section")
+    }
     assert set(report.model_name) == {sections["leaderboard"].item[0]}
     assert sections["importance"].adjusted.sum() == pytest.approx(1, abs=1e-6)
     assert list(sections["top_features"].adjusted) == list(sections["importance"].adjusted.nlargest(10))

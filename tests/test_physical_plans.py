@@ -4,17 +4,16 @@ import pytest
 
 from lurewatch.plans import classification, explanation, preparation, serving, sources, uploads, urls
 from lurewatch.sources.parallelism import spread
-from lurewatch.sources.tables import read_table
+from lurewatch.sources.tables import SCHEMAS, read_table
 from tests.support import add_file, load
 
 
 @pytest.fixture(scope="module")
-def many_files(spark, small_dir, tmp_path_factory) -> str:
+def many_files(spark, data_dir, tmp_path_factory) -> str:
     """Tables of more files than there are cores, which are treated as large ones are."""
     folder, n_files = tmp_path_factory.mktemp("many-files"), spark.sparkContext.defaultParallelism + 1
-    names = "page_scans site_checks reported_urls labelled_urls upload_files saved_models saved_trees".split()
-    for name in names:
-        table = load(small_dir, name)
+    for name in SCHEMAS:
+        table = load(data_dir, name)
         size = table.num_rows // n_files + 1
         for part in range(n_files):
             add_file(folder, name, table.slice(part * size, size))
@@ -49,9 +48,9 @@ def test_row_by_row_results_are_not_shuffled(spark, many_files, plan, job):
     assert "Exchange" not in plan(job(spark, many_files))
 
 
-def test_only_small_tables_are_spread(spark, small_dir, many_files, plan):
-    assert "Exchange" in plan(spread(read_table(spark, small_dir, "labelled_urls")))
-    assert "Exchange" not in plan(spread(read_table(spark, many_files, "labelled_urls")))
+def test_a_table_is_spread_only_if_it_has_few_pieces_and_enough_rows(spark, small_dir, data_dir, many_files, plan):
+    for folder, expected in [(data_dir, True), (small_dir, False), (many_files, False)]:
+        assert ("Exchange" in plan(spread(read_table(spark, folder, "url_requests")))) == expected
 
 
 def test_python_runs_only_for_entropy(spark, many_files, plan):

@@ -87,7 +87,8 @@ def test_roles_are_found_by_content_and_useless_sources_skipped(spark):
 def test_combined_sources_keep_their_labels_and_features(spark, awkward_dir):
     combined = jobs.combine_sources(spark, awkward_dir).toArrow().to_pandas()
     counts = by_definition(awkward_dir, "label_distribution").to_pandas().query("source != 'all'")
-    assert combined.value_counts(["source", "label"]).to_dict() == counts.set_index(["source", "label"]).n_rows.to_dict()
+    keys = ["source", "label"]
+    assert combined.value_counts(keys).to_dict() == counts.set_index(keys).n_rows.to_dict()
     assert np.isfinite(combined.select_dtypes("number")).all(axis=None)
     features = [*URL_FEATURES, *ENGINEERED_FEATURES]
     expected = combined[["url"]].merge(by_definition(awkward_dir, "engineered_by_url").to_pandas(), how="left")

@@ -81,7 +81,8 @@ def test_model_scoring_keeps_its_model_across_restarts(spark, data_dir, tmp_path
         add_file(tmp_path / "in", name, load(data_dir, name))
     fits, fit_scorer, delivered = [], requests.fit_scorer, load(data_dir, "url_requests")
     monkeypatch.setattr(requests, "fit_scorer", lambda *arguments: fits.append(1) or fit_scorer(*arguments))
-    result = run_with_a_crash(requests.url_model_scoring_stream, spark, tmp_path, monkeypatch, "url_requests", delivered)
+    job = requests.url_model_scoring_stream
+    result = run_with_a_crash(job, spark, tmp_path, monkeypatch, "url_requests", delivered)
 
     asked = delivered.filter(pc.field("url") != "").to_pandas().drop_duplicates("request_id")
     scores = to_pandas(result, "request_id").merge(asked, validate="one_to_one")

@@ -120,7 +120,7 @@ def files(readings) -> list[File]:
 
 
 def test_loading_reports_every_file_and_keeps_the_rows(spark, folder, readings, files, tmp_path):
-    failed = [(upload_id, status, None, None, None) for upload_id, status in readings.items() if isinstance(status, str)]
+    failed = [(key, status, None, None, None) for key, status in readings.items() if isinstance(status, str)]
     loaded = [
         (f.upload_id, "loaded", len(f.rows), len(f.header), sum(missing(cell) for row in f.rows for cell in row))
         for f in files
@@ -132,9 +132,9 @@ def test_loading_reports_every_file_and_keeps_the_rows(spark, folder, readings,
 
 
 def test_headers(spark, folder, files):
+    no_feature = re.compile("^label$|url|domain|website|link|source")
     expected = [
-        (f.upload_id, i + 1, f.header[i], name, f.names.count(name) > 1,
-         not re.search("^label$|url|domain|website|link|source", name))
+        (f.upload_id, i + 1, f.header[i], name, f.names.count(name) > 1, not no_feature.search(name))
         for f in files
         for i, name in enumerate(f.names)
     ]
