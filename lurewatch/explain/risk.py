@@ -30,6 +30,7 @@ def risk_by_cluster(adjusted: DataFrame, matrix: DataFrame) -> DataFrame:
     scores = adjusted.groupBy(cluster_of("feature").alias("cluster_name")).agg(
         F.count("*").cast("int").alias("n_features"), F.sum("adjusted").alias("score")
     )
+    # This window sees one row per cluster.
     all_clusters = Window.partitionBy()
     weight = F.col("raw") / (F.sum("raw").over(all_clusters) + EPSILON)
     return (

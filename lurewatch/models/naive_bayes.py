@@ -64,6 +64,7 @@ def cross_validate(rows: DataFrame, key: str, features: Sequence[str]) -> DataFr
         others = [(label, moments) for (fold, label), moments in sorted(groups.items()) if fold != held_out]
         log_odds = F.when(F.col("fold") == held_out, F.expr(_log_odds(features, others))).otherwise(log_odds)
     predictions = checkpoint(rows.select(key, "label", "fold", (log_odds > 0).cast("int").alias("prediction")))
+    # This window sees one row per fold.
     all_folds = Window.partitionBy()
     accuracies = with_rates(confusion_counts(predictions, ["fold"])).select(
         "fold",

@@ -30,9 +30,9 @@ def fill_with_zero(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return fill_gaps(df, dict.fromkeys(features, 0.0))
 
 
-def medians(df: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """Each feature's exact median; 0 for a feature that has only gaps."""
-    found = feature_quantiles(df, features, [MEDIAN])
+def medians(df: DataFrame, features: Sequence[str], rank_error: float = 0.0) -> dict[str, float]:
+    """Each feature's median, exact unless a ``rank_error`` is allowed; 0 for a feature that has only gaps."""
+    found = feature_quantiles(df, features, [MEDIAN], rank_error)
     return {feature: found[feature].values[0] if feature in found else 0.0 for feature in features}
 
 

@@ -1,12 +1,17 @@
 """Integer codes for text columns of any cardinality."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurewatch.functions.cells import cell_number, cell_outcome, is_missing
 from lurewatch.functions.expressions import quoted
+from lurewatch.functions.headers import MAX_CATEGORIES
+from lurewatch.functions.text import trimmed
 from lurewatch.operators.lookups import Lookup
+from lurewatch.operators.profiling import distinct_counts
 from lurewatch.operators.ranking import with_total_below
 
 
@@ -28,3 +33,19 @@ def with_sorted_codes(df: DataFrame, outputs: Mapping[str, str], null_text: str
         )
         df = coded.withColumn(output, F.col("_code")).drop("_text", "_code")
     return df
+
+
+def encode_or_drop_text(df: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES) -> DataFrame:
+    """Replace each of the text ``columns`` that holds more than numbers by codes, or drop it if it has too many.
+
+    Cells are trimmed, and missing ones form the category 'unknown'.
+    """
+    cells = [F.col(quoted(name)) for name in columns]
+    [is_text] = df.select(*(F.bool_or(cell_outcome(cell, cell_number(cell)) == "text") for cell in cells)).collect()
+    present = {name: F.when(~is_missing(cell), trimmed(cell)) for name, cell in compress(zip(columns, cells), is_text)}
+    if not present:
+        return df
+    df = df.withColumns(present)
+    variety = distinct_counts(df.select(*map(quoted, present))).collect()
+    too_varied = [column.column_name for column in variety if column.n_distinct > max_categories]
+    return with_sorted_codes(df.drop(*too_varied), {n: n for n in present if n not in too_varied}, "unknown")

@@ -18,6 +18,7 @@ from lurewatch.functions.text import has_text
 from lurewatch.functions.urls import URL_FEATURES, with_engineered_features, with_url_features
 from lurewatch.operators.bounded import collect_summary
 from lurewatch.operators.cleaning import fill_with_zero
+from lurewatch.operators.encoding import encode_or_drop_text
 from lurewatch.operators.profiling import distinct_counts
 
 log = logging.getLogger(__name__)
@@ -39,27 +40,32 @@ def model_features(names: Sequence[str]) -> list[str]:
     return allowed
 
 
-def standardize_table(df: DataFrame) -> DataFrame:
+def standardize_table(df: DataFrame, encode_text: bool = False) -> DataFrame:
     """Give a table standard column names and make every column but url and source a double.
 
-    Text that is no finite number becomes null, and columns of other types, such as times, are left out.
-    Columns that end up with the same name are merged: a row takes the leftmost value that it has.
+    Text that is no finite number becomes null, unless ``encode_text`` asks for ``encode_or_drop_text``.
+    Columns of other types, such as times, are left out. Columns that end up with the same name are merged:
+    a row takes the leftmost value that it has.
     """
-    positional = df.toDF(*(f"_c{i}" for i in range(len(df.columns))))
-    texts, sources = [], defaultdict(list)
-    for header, field in zip(df.columns, positional.schema):
-        name = headers.standard_name(header)
-        if name in headers.TEXT_COLUMNS:
-            sources[name].append(f"string({field.name})")
-        elif isinstance(field.dataType, StringType):
-            sources[name].append(f"_numbers[{len(texts)}]")
-            texts.append(field.name)
+    names = {f"_c{i}": headers.standard_name(header) for i, header in enumerate(df.columns)}
+    table = df.toDF(*names)
+
+    def unread() -> list[str]:
+        return [c for c, kind in table.dtypes if kind == "string" and names[c] not in headers.TEXT_COLUMNS]
+
+    if encode_text and unread():
+        table = encode_or_drop_text(table, unread())
+    texts, sources = unread(), defaultdict(list)
+    for field in table.schema:
+        if names[field.name] in headers.TEXT_COLUMNS:
+            sources[names[field.name]].append(f"string({field.name})")
+        elif field.name in texts:
+            sources[names[field.name]].append(f"_numbers[{texts.index(field.name)}]")
         elif isinstance(field.dataType, NumericType | BooleanType):
-            sources[name].append(f"double({field.name})")
+            sources[names[field.name]].append(f"double({field.name})")
     if texts:
-        cells = F.expr(f"array({', '.join(texts)})")
-        positional = with_evaluated(positional, _numbers=F.transform(cells, cell_number))
-    return positional.selectExpr(*(f"coalesce({', '.join(v)}) AS {quoted(name)}" for name, v in sources.items()))
+        table = with_evaluated(table, _numbers=F.transform(F.expr(f"array({', '.join(texts)})"), cell_number))
+    return table.selectExpr(*(f"coalesce({', '.join(values)}) AS {quoted(name)}" for name, values in sources.items()))
 
 
 def stack_tables(tables: Sequence[DataFrame]) -> DataFrame:

@@ -86,6 +86,7 @@ def with_folds(df: DataFrame, key: str, label: str = "label", folds: int = FOLDS
 
 
 def _numbered(df: DataFrame, size: int, *order: Column | str) -> DataFrame:
+    """A top-k selection, so only ``size`` rows meet in the window that numbers them."""
     first = df.orderBy(*order).limit(size)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("sample_no"), "*")
 

@@ -1,45 +1,19 @@
-"""Inspect and clean many small CSV files at once, each with columns of its own.
+"""Inspect many small CSV files at once, each with columns of its own.
 
 The functions take the output of ``parse_csv_column``. A file is one table row, so work on a file or
 on one of its columns needs no shuffle, and only per-file or per-column summaries are regrouped.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.functions import headers
-from lurewatch.functions.cells import cell_number, cell_outcome, is_missing
-from lurewatch.functions.expressions import quoted, string, with_evaluated
-from lurewatch.functions.numeric import sorted_median
-from lurewatch.functions.text import trimmed
-from lurewatch.operators.bounded import collect_summary
-from lurewatch.operators.lookups import Lookup
+from lurewatch.functions.cells import is_missing
+from lurewatch.functions.expressions import with_evaluated
 from lurewatch.operators.profiling import MAX_MISSING_SHARE
-from lurewatch.sources.csv_files import CANDIDATE_FOLDERS
-
-PATH = ["workspace_id", "folder", "file_name"]
 
 # The number of leading cells in which a URL column must show a URL.
 _URL_PROBE_CELLS = 10
-_MAX_WORKSPACE_COLUMNS = 10_000
-
-
-def latest_versions(files: DataFrame) -> DataFrame:
-    """Keep each path's upload with the greatest ``uploaded_at``, then the greatest ``upload_id``."""
-    order = ["uploaded_at", "upload_id"]
-    rest = [name for name in files.columns if name not in PATH + order]
-    latest = files.groupBy(PATH).agg(F.max(F.struct(*order, *rest)).alias("latest"))
-    return latest.select(*PATH, "latest.*").select(files.columns)
-
-
-def discover_inputs(files: DataFrame) -> DataFrame:
-    """The current ``*.csv`` files in each workspace's first candidate folder that has any."""
-    listed = files.where(F.col("folder").isin(*CANDIDATE_FOLDERS) & F.col("file_name").endswith(".csv"))
-    listed = listed.select(*PATH, "uploaded_at", "upload_id")
-    priority = F.array_position(F.lit(list(CANDIDATE_FOLDERS)), F.col("folder"))
-    winners = Lookup(listed.groupBy("workspace_id").agg(F.min(priority).alias("winner")), ["workspace_id"])
-    current = winners.attach(latest_versions(listed), identity=F.col("upload_id"), key_source=listed)
-    return current.where(priority == F.col("winner")).select("workspace_id", "file_name", "folder", "upload_id")
 
 
 def loaded(parsed: DataFrame) -> DataFrame:
@@ -50,25 +24,12 @@ def failures(parsed: DataFrame) -> DataFrame:
     return parsed.where("error IS NOT NULL").drop("header", "rows")
 
 
-def load_report(parsed: DataFrame) -> DataFrame:
-    """Every file's status and error, with the shape and the missing cells of those that loaded."""
-    n_rows, n_columns = F.size("rows").cast("bigint"), F.size("header")
-    present = F.filter(F.flatten("rows"), lambda cell: ~is_missing(cell))
-    shape = {"n_rows": n_rows, "n_columns": n_columns, "n_missing": n_rows * n_columns - F.size(present)}
-    if_loaded = {name: F.when(F.col("error").isNull(), value) for name, value in shape.items()}
-    return parsed.withColumns(if_loaded).drop("header", "rows")
-
-
-def _explode_rows(files: DataFrame) -> DataFrame:
+def explode_rows(files: DataFrame) -> DataFrame:
+    """One row per entry of ``rows``: the file's other columns, ``row_no`` from 1 and ``cells``."""
     rows = files.select("*", F.posexplode("rows").alias("row_no", "cells")).drop("rows")
     return rows.withColumn("row_no", F.col("row_no").cast("bigint") + 1)
 
 
-def data_rows(parsed: DataFrame) -> DataFrame:
-    """One row per data row of a loaded file: the file's columns, ``row_no`` from 1 and ``cells``."""
-    return _explode_rows(loaded(parsed))
-
-
 def file_columns(parsed: DataFrame) -> DataFrame:
     """One row per column of a loaded file: ``position`` from 1, both names, and its untrimmed ``cells``."""
     columns = """
@@ -78,9 +39,13 @@ def file_columns(parsed: DataFrame) -> DataFrame:
     return exploded.withColumn("column_name", headers.standard_name_of(F.col("raw_name")))
 
 
-def _value_columns(parsed: DataFrame) -> DataFrame:
-    """The ``file_columns`` that should hold numbers."""
-    return file_columns(parsed).where(~F.col("column_name").isin(*headers.TEXT_COLUMNS))
+def load_report(parsed: DataFrame) -> DataFrame:
+    """Every file's status and error, with the shape and the missing cells of those that loaded."""
+    n_rows, n_columns = F.size("rows").cast("bigint"), F.size("header")
+    present = F.filter(F.flatten("rows"), lambda cell: ~is_missing(cell))
+    shape = {"n_rows": n_rows, "n_columns": n_columns, "n_missing": n_rows * n_columns - F.size(present)}
+    if_loaded = {name: F.when(F.col("error").isNull(), value) for name, value in shape.items()}
+    return parsed.withColumns(if_loaded).drop("header", "rows")
 
 
 def header_report(parsed: DataFrame) -> DataFrame:
@@ -118,112 +83,6 @@ def column_roles(parsed: DataFrame) -> DataFrame:
     return columns.groupBy("upload_id").agg(*findings)
 
 
-def numeric_cells(parsed: DataFrame) -> DataFrame:
-    """Per cell outside the URL and source columns: its ``outcome`` and its ``cell_value``."""
-    cells = _value_columns(parsed).select("upload_id", "position", F.posexplode("cells").alias("index", "text"))
-    return cells.withColumn("cell_value", cell_number(F.col("text"))).select(
-        "upload_id",
-        (F.col("index").cast("bigint") + 1).alias("row_no"),
-        "position",
-        cell_outcome(F.col("text"), F.col("cell_value")).alias("outcome"),
-        "cell_value",
-    )
-
-
-def text_codes(parsed: DataFrame, max_categories: int = headers.MAX_CATEGORIES) -> DataFrame:
-    """The sorted codes and counts of the categories in each column that holds text.
-
-    Missing cells are the category 'unknown'. A column with too many categories gets one row with code -1.
-    """
-    has_text = F.exists("cells", lambda cell: cell_outcome(cell, cell_number(cell)) == "text")
-    present = F.transform("cells", lambda cell: F.when(~is_missing(cell), trimmed(cell)))
-    categories = f"""
-        if(size(array_distinct(array_compact(present))) <= {max_categories},
-           transform(present, text -> coalesce(text, 'unknown')),
-           array_repeat(string(null), size(present)))"""
-    counts = (
-        with_evaluated(_value_columns(parsed).where(has_text), present=present)
-        .selectExpr("upload_id", "position", f"explode({categories}) AS category")
-        .groupBy("upload_id", "position", "category")
-        .agg(F.count("*").alias("n_cells"))
-    )
-    place = F.row_number().over(Window.partitionBy("upload_id", "position").orderBy("category"))
-    code = F.when(F.col("category").isNull(), -1).otherwise(place - 1)
-    return counts.select("upload_id", "position", code.alias("code"), "category", "n_cells")
-
-
-def _with_median_fill(df: DataFrame, numbers: Column) -> DataFrame:
-    """Add ``fill_value``, the median of an array, ``values``, the array filled with it, and ``n_filled``."""
-    df = with_evaluated(df, numbers=numbers)
-    df = with_evaluated(df, ordered=F.sort_array(F.array_compact("numbers")))
-    df = with_evaluated(df, fill_value=sorted_median(F.col("ordered")))
-    return df.selectExpr(
-        "* EXCEPT (numbers, ordered)",
-        "transform(numbers, value -> coalesce(value, fill_value)) AS values",
-        "bigint(if(fill_value IS NULL, 0, size(numbers) - size(ordered))) AS n_filled",
-    )
-
-
-def cleaned_columns(parsed: DataFrame) -> DataFrame:
-    """Per numeric column of a file with rows: its ``values`` in row order, filled with its own median."""
-    filled = _with_median_fill(_value_columns(parsed).where("size(cells) > 0"), F.transform("cells", cell_number))
-    return filled.selectExpr(
-        "upload_id",
-        "position",
-        "column_name",
-        "bigint(size(values)) AS n_rows",
-        "n_filled",
-        "fill_value",
-        "reduce(values, 0D, (total, value) -> total + value) / n_rows AS mean_value",
-        "values",
-    )
-
-
-def target_report(parsed: DataFrame) -> DataFrame:
-    """Per file: whether it has a usable target of two or three values, and the size of each class."""
-    positions = F.transform("header", lambda name, i: F.when(headers.standard_name_of(name) == "label", i))
-    files = with_evaluated(loaded(parsed), targets=F.array_compact(positions))
-
-    def target_of(row: Column) -> Column:
-        return F.get(F.array_compact(F.transform("targets", lambda position: cell_number(F.get(row, position)))), 0)
-
-    files = _with_median_fill(files, F.transform("rows", target_of))
-    return files.selectExpr(
-        "upload_id",
-        """CASE WHEN size(targets) = 0 THEN 'no_target'
-                WHEN size(array_distinct(transform(values, value -> value + 0D))) IN (2, 3) THEN 'ok'
-                ELSE 'bad_target' END AS status""",
-        "bigint(size(rows)) AS total_rows",
-        "size(header) AS n_columns",
-        "if(status = 'ok', bigint(size(array_remove(values, array_min(values)))), null) AS phishing_count",
-        "total_rows - phishing_count AS legitimate_count",
-    )
-
-
-def row_labels(parsed: DataFrame) -> DataFrame:
-    """Per data row: the label from the first of four known columns that gives one, and that column."""
-
-    def whole_number(cell: Column) -> Column:
-        return cell_number(cell).try_cast("int")
-
-    readers = {
-        "CLASS_LABEL": whole_number,
-        "result": lambda cell: cell_number(cell).eqNullSafe(1).cast("int"),
-        "label": whole_number,
-        "verified": lambda cell: (~cell.eqNullSafe("no")).cast("int"),
-    }
-    places = {f"at_{i}": F.array_position("header", name).cast("int") for i, name in enumerate(readers)}
-    rows = _explode_rows(with_evaluated(loaded(parsed), **places))
-    offers = {
-        f"offer_{i}": F.when(F.col(place) > 0, read(F.get("cells", F.col(place) - 1)))
-        for i, (place, read) in enumerate(zip(places, readers.values()))
-    }
-    giver = F.coalesce(*(F.when(F.col(offer).isNotNull(), name) for offer, name in zip(offers, readers)))
-    return rows.withColumns(offers).select(
-        "upload_id", "row_no", F.coalesce(*offers, F.lit(0)).alias("label"), giver.alias("taken_from")
-    )
-
-
 def validation_report(parsed: DataFrame, required: str = "label") -> DataFrame:
     """Per file: the three checks, ``is_valid``, and ``errors`` in words, naming the columns concerned."""
     n_missing = F.size(F.filter("cells", is_missing))
@@ -246,56 +105,3 @@ def validation_report(parsed: DataFrame, required: str = "label") -> DataFrame:
     return checks.withColumn("errors", F.array_compact(errors)).selectExpr(
         "upload_id", "is_empty", "lacks_label", "size(sparse) AS n_sparse", "size(errors) = 0 AS is_valid", "errors"
     )
-
-
-def numeric_files(parsed: DataFrame) -> DataFrame:
-    """Per file: its distinct standard ``names`` and its ``rows`` as numbers under those names.
-
-    Where a file has a name twice, a row takes the leftmost number. This is how a workspace's stack is
-    stored: each file keeps only its own columns, since spelling out the zeros for all other files'
-    columns would grow with the square of the workspace. ``workspace_table`` spells them out for one.
-    """
-    files = with_evaluated(loaded(parsed), standard=F.transform("header", headers.standard_name_of))
-    files = with_evaluated(files, names=F.array_except("standard", F.lit(list(headers.TEXT_COLUMNS))))
-    positions = "transform(names, name -> filter(sequence(0, size(standard) - 1), i -> standard[i] = name))"
-    numbers = F.transform("rows", lambda row: F.transform(row, cell_number))
-    files = with_evaluated(files, positions=F.expr(positions), numbers=numbers)
-    leftmost = "reduce(sources, double(null), (found, i) -> coalesce(found, get(row, i)))"
-    merged = f"transform(numbers, row -> transform(positions, sources -> {leftmost})) AS rows"
-    return files.selectExpr("workspace_id", "upload_id", "names", merged)
-
-
-def workspace_table(files: DataFrame, workspace_id: int) -> DataFrame:
-    """One workspace's ``numeric_files`` as a wide table, with 0 where a file lacks a column."""
-    own = files.where(F.col("workspace_id") == workspace_id)
-    names = collect_summary(own.select(F.explode("names")).distinct(), _MAX_WORKSPACE_COLUMNS)[0].to_pylist()
-    rows = _explode_rows(own).withColumn("cells", F.map_from_arrays("names", "cells"))
-    columns = (
-        f"if(map_contains_key(cells, {string(name)}), cells[{string(name)}], 0D) AS {quoted(name)}"
-        for name in sorted(names)
-    )
-    return rows.selectExpr("upload_id", "row_no", *columns)
-
-
-def stack_report(files: DataFrame) -> DataFrame:
-    """Per workspace and column of its stacked ``numeric_files``: absent and null cells, and the mean."""
-    tallies = """
-        transform(names, (name, i) -> struct(
-            name AS column_name,
-            size(rows) AS n_own,
-            size(filter(rows, row -> row[i] IS NULL)) AS n_null,
-            reduce(rows, 0D, (total, row) -> total + coalesce(row[i], 0)) AS total))"""
-    columns = (
-        files.selectExpr("workspace_id", f"inline({tallies})")
-        .groupBy("workspace_id", "column_name")
-        .agg(*(F.sum(name).alias(name) for name in ("n_own", "n_null", "total")))
-    )
-    sizes = Lookup(files.groupBy("workspace_id").agg(F.sum(F.size("rows")).alias("n_rows")), ["workspace_id"])
-    return sizes.attach(columns, identity=F.col("column_name"), key_source=files).selectExpr(
-        "workspace_id",
-        "column_name",
-        "n_rows",
-        "n_rows - n_own AS n_absent",
-        "n_null",
-        "try_divide(total, n_rows - n_null) AS mean_value",
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lurewatch.functions.text import has_text
 from lurewatch.operators.bounded import fits_broadcast
 from lurewatch.operators.lookups import Lookup
-from lurewatch.session import shuffle_partitions
+from lurewatch.sources.parallelism import tasks_for
 from lurewatch.sources.storage import checkpoint
 
 # A URL that contains one of these, in this case, is called phishing.
@@ -56,11 +56,11 @@ def url_facts(requests: DataFrame, threats: DataFrame, describe: Callable[[DataF
     URLs are requested again and again, and describing one costs far more than a join, so each is described
     once. When they are few, as in a micro-batch, they filter the threat table before it is shuffled.
     """
-    partitions = shuffle_partitions(requests.sparkSession)
-    urls = checkpoint(requests.select("url").distinct().repartition(partitions, "url"))
+    urls = checkpoint(requests.select("url").distinct())
     if fits_broadcast(urls):
         threats = threats.join(F.broadcast(urls), "url", "semi")
-    return Lookup(describe(urls.join(threats, "url", "left")), ["url"])
+    known = urls.join(threats, "url", "left").repartition(tasks_for(urls), "url")
+    return Lookup(describe(known), ["url"])
 
 
 def answerable(requests: DataFrame) -> DataFrame:

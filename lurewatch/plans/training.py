@@ -135,13 +135,16 @@ def train_and_report(spark: SparkSession, project_dir: str, output_dir: str | No
     )
 
 
-def upload_leaderboard(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+def upload_leaderboard(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, encode_text: bool = False
+) -> DataFrame:
     """Train five classifiers on one large uploaded CSV file and rank them, with the upload's statistics.
 
+    With ``encode_text``, text columns of up to 50 categories become features too.
     Fails if the file has no target of two or three values, or if no model can be trained.
     """
     upload = read_csv(spark, csv_path)
-    table = harmonize.standardize_table(spread(upload))
+    table = harmonize.standardize_table(spread(upload), encode_text)
     harmonize.require_label(table)
     given = harmonize.numeric_features(table)
     filled = fill_with_median(stage(table, "upload"), [*given, "label"])

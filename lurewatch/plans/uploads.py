@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurewatch.operators import uploads
+from lurewatch.operators import upload_values, uploads, workspaces
 from lurewatch.sources.csv_text import parse_csv_column
 from lurewatch.sources.parallelism import spread
 from lurewatch.sources.storage import cached, job_folder, replace_table
@@ -31,7 +31,7 @@ def _log_errors(errors: DataFrame, path: str) -> None:
 
 def discover_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each workspace's current input files: the CSV files in its first candidate folder with any."""
-    return uploads.discover_inputs(read_table(spark, data_dir, "upload_files"))
+    return workspaces.discover_inputs(read_table(spark, data_dir, "upload_files"))
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = job_folder(spark, "load_csv_files", output_dir)
     with cached(_parsed(spark, data_dir)) as parsed:
-        replace_table(uploads.data_rows(parsed), f"{folder}/rows")
+        replace_table(uploads.explode_rows(uploads.loaded(parsed)), f"{folder}/rows")
         report = replace_table(uploads.load_report(parsed), f"{folder}/files")
     _log_errors(uploads.failures(report).select("upload_id", "error"), f"{folder}/files")
     return report.select("upload_id", "status", "n_rows", "n_columns", "n_missing")
@@ -59,12 +59,12 @@ def detect_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every uploaded cell as a number, telling missing, infinite and unreadable cells apart."""
-    return uploads.numeric_cells(_parsed(spark, data_dir))
+    return upload_values.numeric_cells(_parsed(spark, data_dir))
 
 
 def encode_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give integer codes to the categories of each uploaded text column, or drop it if it has over 50."""
-    return uploads.text_codes(_parsed(spark, data_dir))
+    return upload_values.text_codes(_parsed(spark, data_dir))
 
 
 def union_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,20 +74,20 @@ def union_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     folder = job_folder(spark, "union_uploads", output_dir)
     with cached(_parsed(spark, data_dir)) as parsed:
-        stacked = replace_table(uploads.numeric_files(parsed), f"{folder}/stacked")
+        stacked = replace_table(workspaces.numeric_files(parsed), f"{folder}/stacked")
         skipped = replace_table(uploads.failures(parsed), f"{folder}/skipped")
     _log_errors(skipped.select("upload_id", "error"), f"{folder}/skipped")
-    return uploads.stack_report(stacked)
+    return workspaces.stack_report(stacked)
 
 
 def upload_target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each upload's target, make it binary and count its phishing and legitimate rows."""
-    return uploads.target_report(_parsed(spark, data_dir))
+    return upload_values.target_report(_parsed(spark, data_dir))
 
 
 def coalesce_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every uploaded row one label from whichever known label columns its file has."""
-    return uploads.row_labels(_parsed(spark, data_dir))
+    return upload_values.row_labels(_parsed(spark, data_dir))
 
 
 def validate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     # The jobs repeat many small plans. With one class loader and a larger cache, each is compiled once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets Spark remove its checkpoints once no DataFrame uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # The JVM never compiles a method of over 8,000 bytes, and stages over wide tables easily generate one.

@@ -31,3 +31,8 @@ def spread(scan: DataFrame, bytes_per_task: int = COSTLY_ROWS) -> DataFrame:
     )
     tasks = min(cores, sum(sizes.values()) // bytes_per_task)
     return scan.repartition(tasks) if tasks > 2 * pieces else scan
+
+
+def tasks_for(stored: DataFrame) -> int:
+    """The number of tasks for costly work on a checkpoint or a micro-batch: at least one per core."""
+    return max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism)

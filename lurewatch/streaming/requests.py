@@ -11,7 +11,6 @@ from lurewatch.functions.urls import URL_FEATURES, with_url_features
 from lurewatch.models.classifiers import apply_scorer, fit_scorer, load_scorer, save_scorer
 from lurewatch.models.portable import RANDOM_FOREST
 from lurewatch.operators import verdicts
-from lurewatch.operators.bounded import local_table
 from lurewatch.operators.metrics import evaluate, with_prediction
 from lurewatch.operators.sampling import with_split
 from lurewatch.plans.serving import VERDICT_COLUMNS
@@ -47,17 +46,15 @@ def _answer_requests(
     """
     requests = first_deliveries(stream_table(spark, data_dir, "url_requests", pace.files_per_batch), "request_id")
     threats = checkpoint(verdicts.threat_status(read_table(spark, data_dir, "threat_lookups")))
-
-    def answered(batch: DataFrame) -> DataFrame:
-        asked = verdicts.answerable(batch)
-        return decide(verdicts.url_facts(asked, threats, describe).attach(asked, identity=F.col("request_id")))
-
-    answers = AppendTable(spark, f"{folder}/answers", answered(local_table(spark, [], requests.schema)).schema)
+    shape = decide(describe(read_table(spark, data_dir, "url_requests").join(threats, "url", "left")))
+    answers = AppendTable(spark, f"{folder}/answers", shape.schema)
     without_url = AppendTable(spark, f"{folder}/without_url", requests.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            answers.append(answered(batch), batch_id)
+            asked = verdicts.answerable(batch)
+            facts = verdicts.url_facts(asked, threats, describe)
+            answers.append(decide(facts.attach(asked, identity=F.col("request_id"))), batch_id)
             without_url.append(verdicts.unanswerable(batch), batch_id)
 
     with state_on_disk(spark):

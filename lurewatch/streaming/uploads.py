@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurewatch.operators import uploads
+from lurewatch.operators import upload_values, uploads, workspaces
 from lurewatch.sources.csv_text import parse_csv_column
+from lurewatch.sources.parallelism import tasks_for
 from lurewatch.sources.storage import cached, job_folder
 from lurewatch.sources.tables import stream_table
 from lurewatch.streaming.runner import CATCH_UP, Pace, run_stream
@@ -16,9 +17,9 @@ def store_uploads_stream(
     """Keep the newest upload of every path in ``files``; an older one that arrives late changes nothing."""
     folder = job_folder(spark, "store_uploads_stream", output_dir)
     arrivals = stream_table(spark, data_dir, "upload_files", pace.files_per_batch).selectExpr(
-        *uploads.PATH, "upload_id", "uploaded_at", "coalesce(octet_length(csv_text), 0L) AS n_bytes", "csv_text"
+        *workspaces.PATH, "upload_id", "uploaded_at", "coalesce(octet_length(csv_text), 0L) AS n_bytes", "csv_text"
     )
-    files = MergeTable(spark, f"{folder}/files", arrivals.schema, uploads.latest_versions)
+    files = MergeTable(spark, f"{folder}/files", arrivals.schema, workspaces.latest_versions)
     run_stream(arrivals, lambda batch, batch_id: files.upsert(files.merge(batch), batch_id), folder, pace)
     return files.read()
 
@@ -33,13 +34,13 @@ def clean_uploads_stream(
     folder = job_folder(spark, "clean_uploads_stream", output_dir)
     arrivals = stream_table(spark, data_dir, "upload_files", pace.files_per_batch)
     shape = parse_csv_column(arrivals)
-    cleaned = AppendTable(spark, f"{folder}/cleaned", uploads.cleaned_columns(shape).schema)
+    cleaned = AppendTable(spark, f"{folder}/cleaned", upload_values.cleaned_columns(shape).schema)
     unreadable = AppendTable(spark, f"{folder}/unreadable", uploads.failures(shape).schema)
 
     def clean(batch: DataFrame, batch_id: int) -> None:
         # Parsing costs many times more than dealing the files out evenly.
-        with cached(parse_csv_column(batch.repartition(spark.sparkContext.defaultParallelism))) as parsed:
-            cleaned.append(uploads.cleaned_columns(parsed), batch_id)
+        with cached(parse_csv_column(batch.repartition(tasks_for(batch)))) as parsed:
+            cleaned.append(upload_values.cleaned_columns(parsed), batch_id)
             unreadable.append(uploads.failures(parsed), batch_id)
 
     run_stream(arrivals, clean, folder, pace)

@@ -52,6 +52,12 @@ def test_standardizing_merges_aliases_and_reads_numbers(spark):
     assert_rows(table, [(1.0, "a", 1000.0), (0.0, "7", None)])
 
 
+def test_text_columns_can_be_encoded_or_dropped(spark):
+    kinds, codes = ["web", " cloud ", "NULL", "7"] * 15, [3.0, 1.0, 2.0, 0.0] * 15
+    table = frame(spark, n=list(map(str, range(60))), hosting=kinds, token=[f"k{i}" for i in range(60)])
+    assert_rows(harmonize.standardize_table(table, encode_text=True), zip(map(float, range(60)), codes))
+
+
 def test_stacking_fills_only_absent_columns(spark):
     first = frame(spark, a=[None, 1.5], source=["x", "x"], url=["u", "u"], mixed=[1, 2])
     stack = harmonize.stack_tables([first, frame(spark, b=[2], mixed=["t"])])

@@ -10,7 +10,7 @@ from datetime import datetime
 
 import pytest
 
-from lurewatch.operators.uploads import workspace_table
+from lurewatch.operators.workspaces import workspace_table
 from lurewatch.plans import uploads as jobs
 from lurewatch.sources.storage import load_table
 from lurewatch.streaming.uploads import clean_uploads_stream
