@@ -71,7 +71,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lurewatch").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    spark.sparkContext.setLogLevel("WARN")
+    result = job(spark, **options)
     if target is None:
         result.show(truncate=60)
     elif target.endswith(".csv"):

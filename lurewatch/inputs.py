@@ -18,15 +18,22 @@ from lurewatch.sources.tables import CHECKS, MEASURES, read_table
 BASELINE_END = datetime.date(2025, 3, 1)
 
 
+def _label(source: str) -> Column:
+    match source:
+        case "page_scans":
+            return label_from_code(F.col("class_label"))
+        case "site_checks":
+            return label_from_code(F.col("result"))
+        case "labelled_urls":
+            return label_from_word(F.col("category"))
+        case "reported_urls":
+            return F.lit(1)
+    raise ValueError(f"{source} has no label")
+
+
 def labelled_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``RAW_SOURCES`` with a 0/1 ``label``. URL lists lose their rows without a URL."""
-    labels = {
-        "page_scans": label_from_code(F.col("class_label")),
-        "site_checks": label_from_code(F.col("result")),
-        "reported_urls": F.lit(1),
-        "labelled_urls": label_from_word(F.col("category")),
-    }
-    rows = read_table(spark, data_dir, name).withColumn("label", labels[name])
+    rows = read_table(spark, data_dir, name).withColumn("label", _label(name))
     return rows.where(has_text(F.col("url"))) if "url" in rows.columns else rows
 
 

@@ -48,7 +48,7 @@ def classifier(name: str, n_rows: int) -> Estimator:
             return GBTClassifier(maxIter=100, maxDepth=5, stepSize=0.1, seed=SEED)
         case portable.LOGISTIC_REGRESSION:
             # Spark averages the loss over rows, so this penalty equals C = 1 on the summed loss.
-            return LogisticRegression(regParam=1 / max(n_rows, 1), standardization=False, maxIter=1000, tol=1e-10)
+            return LogisticRegression(regParam=1 / max(n_rows, 1), standardization=False, maxIter=1000, tol=1e-8)
     raise ValueError(f"Unknown model {name!r}; the models are {portable.MODEL_NAMES}")
 
 

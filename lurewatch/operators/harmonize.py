@@ -23,8 +23,9 @@ from lurewatch.operators.profiling import distinct_counts
 
 log = logging.getLogger(__name__)
 
-# Columns that the jobs add for their own use and that are never features.
-BOOKKEEPING = ("row_id", "source", "label", "split", "fold")
+# Columns that the jobs put beside the features. An uploaded column of such a name gets a trailing underscore.
+RESERVED_NAMES = ("row_id", "split", "fold", "p1", "base_value")
+BOOKKEEPING = ("source", "label", *RESERVED_NAMES)
 
 
 def numeric_features(df: DataFrame) -> list[str]:
@@ -47,7 +48,8 @@ def standardize_table(df: DataFrame, encode_text: bool = False) -> DataFrame:
     Columns of other types, such as times, are left out. Columns that end up with the same name are merged:
     a row takes the leftmost value that it has.
     """
-    names = {f"_c{i}": headers.standard_name(header) for i, header in enumerate(df.columns)}
+    standard = map(headers.standard_name, df.columns)
+    names = {f"_c{i}": f"{name}_" if name in RESERVED_NAMES else name for i, name in enumerate(standard)}
     table = df.toDF(*names)
 
     def unread() -> list[str]:

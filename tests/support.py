@@ -28,7 +28,10 @@ def add_file(data_dir: Path, name: str, rows: pa.Table | Iterable[Mapping]) -> N
     table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(list(rows), schema)
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    target = folder / f"part-{len(list(folder.iterdir())):03}.parquet"
+    # Spark ignores the hidden name, so a running stream never sees half a file.
+    pq.write_table(table, folder / "_arriving")
+    (folder / "_arriving").rename(target)
 
 
 def load(data_dir: str, name: str) -> pa.Table:

@@ -157,6 +157,17 @@ def test_the_main_run(spark, project, few_trees, tmp_path):
         assert expected in report
 
 
+def test_the_main_run_takes_any_headers_and_paths(spark, few_trees, tmp_path):
+    rng = np.random.default_rng(1)
+    label = rng.integers(0, 2, 200)
+    names = ["Risk.Score", "Größe, KB", "it's `odd`", "value", "position", "p1", "split"]
+    table = pd.DataFrame({name: rng.normal(label).round(2) for name in names} | {" Class ": label})
+    (tmp_path / "my project").mkdir()
+    table.to_csv(tmp_path / "my project/odd names.csv", index=False)
+    board = runs.train_and_report(spark, f"{tmp_path}/my project", f"{tmp_path}/out put")
+    assert_rows(board.select("status", "n_features"), [("SUCCESS", len(names) + 6)] * 5)
+
+
 def test_upload_leaderboard(spark, project, few_trees):
     path = f"{project}/data/raw/sites.csv"
     board, target = to_pandas(runs.upload_leaderboard(spark, path), "model_rank"), pd.read_csv(path).result

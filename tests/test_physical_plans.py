@@ -1,5 +1,7 @@
 """Properties of the physical plans on which the jobs' cost at scale depends."""
 
+import re
+
 import pytest
 
 from lurewatch.plans import classification, explanation, preparation, serving, sources, uploads, urls
@@ -53,6 +55,11 @@ def test_a_table_is_spread_only_if_it_has_few_pieces_and_enough_rows(spark, smal
         assert ("Exchange" in plan(spread(read_table(spark, folder, "url_requests")))) == expected
 
 
+def test_permutation_importance_shuffles_the_table_once(spark, many_files, plan):
+    described = plan(explanation.permutation_importance(spark, many_files))
+    assert len(re.findall(r"Arguments: .*_block.*plan_id", described)) == 1
+
+
 def test_python_runs_only_for_entropy(spark, many_files, plan):
     assert "Python" not in plan(urls.url_host_features(spark, many_files))
     assert plan(urls.url_feature_table(spark, many_files)).count("Arguments: [entropy(") == 1

@@ -1,5 +1,6 @@
 """Streams must give the same result however their input is cut, ordered or interrupted."""
 
+import time
 from collections import Counter
 from datetime import datetime
 
@@ -9,12 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lurewatch.concurrency import job_pool
 from lurewatch.sources.storage import load_table
+from lurewatch.sources.storage import current_version
 from lurewatch.streaming import drift, feedback, requests, sinks, uploads
 from lurewatch.streaming.runner import Pace
 from tests.support import add_file, assert_matches_definition, assert_rows, frame, load, pairwise_auc, to_pandas
 
 FILE_BY_FILE = Pace(files_per_batch=1)
+EVERY_SECOND = Pace(interval="1 second")
 
 
 def shuffled_thirds(table):
@@ -93,6 +97,29 @@ def test_model_scoring_keeps_its_model_across_restarts(spark, data_dir, tmp_path
     assert load_table(spark, f"{tmp_path}/out/held_out").first().roc_auc > 0.8
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, tmp_path):
+    def wait_for(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while not current_version(spark, f"{tmp_path}/out/daily_counts/batch={batch_id}"):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    def deliver(line_no: int) -> None:
+        add_file(tmp_path / "in", "feedback_log", [{"line_no": line_no, "logged_at": "2025-01-01", "prediction": "1"}])
+
+    deliver(1)
+    with job_pool(spark, 1) as start:
+        running = start(feedback.daily_detections_stream, spark, f"{tmp_path}/in", f"{tmp_path}/out", EVERY_SECOND)
+        try:
+            wait_for(0)
+            deliver(2)
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result().drop("log_day"), [(2, 2)])
+
+
 def test_merge_table_counts_every_batch_once(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
