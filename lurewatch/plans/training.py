@@ -92,9 +92,9 @@ def _explain(model: Model, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataF
 
 
 def _report(sources: CsvSources, rows: DataFrame, run: TrainingRun, drifted: list[str]) -> str:
-    lines = [f"Files found: {len(sources.tables) + len(sources.errors)}"]
-    lines += [f"  {name}" for name in sources.tables]
-    lines += [f"  {name}: skipped: {error}" for name, error in sources.errors.items()]
+    lines = [f"Files found: {len(sources.loaded) + len(sources.errors)}"]
+    lines += [f"  {name}" for name in sources.loaded]
+    lines += [f"  {name}: skipped: {error}" for name, error in sorted(sources.errors.items())]
     lines += [run.summary(), f"Drift between held-out and all rows: {', '.join(drifted) or 'none'}"]
     if best := run.best():
         _, adjusted, _ = _explain(best, rows)

@@ -1,6 +1,7 @@
 """Find, read and write large CSV sources. A source is one file, or a folder of parts with equal headers."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurewatch.concurrency import job_pool
 from lurewatch.session import tuned
 from lurewatch.sources.files import exists, list_names
 
@@ -18,19 +20,27 @@ log = logging.getLogger(__name__)
 CANDIDATE_FOLDERS = ("data/raw", "data", ".")
 
 _DIALECT = {"encoding": "UTF-8", "quote": '"', "escape": '"'}
+_HEADER_THREADS = 16
 
 
 class UnreadableFile(ValueError):
     """A CSV source has no header or does not fit its header."""
 
 
+_READ_ERRORS = (FileNotFoundError, UnreadableFile, PySparkException, Py4JJavaError)
+
+
 @dataclass(frozen=True)
 class CsvSources:
-    """The sources that could be read, and the error of each of the others, both by file name."""
+    """Tables, each keyed by the names of the sources that it holds, and the error of every other source."""
 
-    tables: dict[str, DataFrame]
+    tables: dict[tuple[str, ...], DataFrame]
     errors: dict[str, str]
 
+    @property
+    def loaded(self) -> list[str]:
+        return sorted(name for names in self.tables for name in names)
+
 
 def find_csv_folder(spark: SparkSession, project_dir: str) -> str | None:
     """The project's first candidate folder that directly holds a ``*.csv``."""
@@ -42,35 +52,72 @@ def _csv_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in list_names(spark, folder) if name.endswith(".csv")]
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a source with every column as text, under its headers as written, and check its shape.
-
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
-    """
+def _header(spark: SparkSession, path: str, multi_line: bool) -> tuple[str, ...]:
     if not exists(spark, path):
         raise FileNotFoundError(f"No CSV file at {path}")
-    options = {**_DIALECT, "multiLine": multi_line}
-    header = spark.read.options(**options).csv(path).first()
-    if not header:
+    fields = spark.read.options(**_DIALECT).csv(path, multiLine=multi_line).first()
+    if not fields:
         raise UnreadableFile("there is no header")
+    return tuple(name or f"unnamed_{i}" for i, name in enumerate(fields))
+
+
+def _checked_rows(spark: SparkSession, paths: list[str], header: Sequence[str], multi_line: bool) -> DataFrame:
     schema = ", ".join([*(f"c{i} string" for i in range(len(header))), "surplus string"])
-    rows = tuned(spark).read.options(**options).csv(path, schema=schema, header=True)
-    n_rows, n_long = rows.agg(F.count("*"), F.count("surplus")).first()
+    rows = tuned(spark).read.options(**_DIALECT).csv(paths, schema=schema, header=True, multiLine=multi_line)
+    [(n_rows, n_long)] = rows.agg(F.count("*"), F.count("surplus")).collect()
     if n_long:
         raise UnreadableFile(f"{n_long} of {n_rows} rows have a value beyond the header")
-    log.info("Loaded %s: %d rows, %d columns", path, n_rows, len(header))
-    return rows.drop("surplus").toDF(*(name or f"unnamed_{i}" for i, name in enumerate(header)))
+    log.info("Loaded %d rows of %d columns from %s and %d more", n_rows, len(header), paths[0], len(paths) - 1)
+    return rows.drop("surplus").toDF(*header)
+
 
+def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a source with every column as text, under its headers as written, and check its shape.
+
+    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    """
+    return _checked_rows(spark, [path], _header(spark, path, multi_line), multi_line)
+
+
+def read_csv_folder(
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None, multi_line: bool = False
+) -> CsvSources:
+    """Read the named sources of a folder, or all. A missing or unreadable one is reported and skipped.
+
+    Sources with the same header share one scan, so plans stay small however many files there are. Only a
+    group that fails is halved, until the sources at fault are found.
+    """
+    names = _csv_names(spark, folder) if names is None else names
+    headers, tables, errors = {}, {}, {}
+
+    def skip(name: str, error: Exception) -> None:
+        errors[name] = str(error).partition("\n")[0]
+        log.warning("Skipped %s: %s", name, errors[name])
+
+    def read_header(name: str) -> None:
+        try:
+            headers[name] = _header(spark, f"{folder}/{name}", multi_line)
+        except _READ_ERRORS as error:
+            skip(name, error)
 
-def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> CsvSources:
-    """Read the named sources of a folder, or all. A missing or unreadable one is reported and skipped."""
-    tables, errors = {}, {}
-    for name in _csv_names(spark, folder) if names is None else names:
+    def read_group(group: tuple[str, ...]) -> None:
         try:
-            tables[name] = read_csv(spark, f"{folder}/{name}")
-        except (FileNotFoundError, UnreadableFile, PySparkException, Py4JJavaError) as error:
-            errors[name] = str(error).partition("\n")[0]
-            log.warning("Skipped %s: %s", name, errors[name])
+            tables[group] = _checked_rows(spark, [f"{folder}/{name}" for name in group], headers[group[0]], multi_line)
+        except _READ_ERRORS as error:
+            if len(group) == 1:
+                skip(group[0], error)
+            else:
+                read_group(group[: len(group) // 2])
+                read_group(group[len(group) // 2 :])
+
+    with job_pool(spark, _HEADER_THREADS) as start:
+        for name in names:
+            start(read_header, name)
+    groups = defaultdict(list)
+    for name in filter(headers.get, names):
+        groups[headers[name]].append(name)
+    for group in groups.values():
+        read_group(tuple(group))
     return CsvSources(tables, errors)
 
 

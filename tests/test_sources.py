@@ -24,13 +24,24 @@ def test_the_first_folder_with_csv_files_wins_and_bad_files_are_skipped(spark, t
     (tmp_path / "data/empty.csv").write_text("")
     (tmp_path / "data/ragged.csv").write_text("a,b\n1,2\n1,2,3\n")
     sources = csv_files.read_project(spark, str(tmp_path))
-    assert set(sources.errors) == {"empty.csv", "ragged.csv"} and list(sources.tables) == ["good.csv"]
-    assert sources.tables["good.csv"].columns == ["a", 'b, "c"', "a"]
-    assert_rows(sources.tables["good.csv"].collect(), [("1", "x,y", "3"), ("4", None, None)])
+    assert set(sources.errors) == {"empty.csv", "ragged.csv"} and sources.loaded == ["good.csv"]
+    [table] = sources.tables.values()
+    assert table.columns == ["a", 'b, "c"', "a"]
+    assert_rows(table.collect(), [("1", "x,y", "3"), ("4", None, None)])
     named = csv_files.read_csv_folder(spark, f"{tmp_path}/data", ["absent.csv"])
     assert not named.tables and list(named.errors) == ["absent.csv"]
 
 
+def test_files_with_one_header_share_a_scan_and_a_bad_one_takes_no_other_down(spark, tmp_path):
+    for day in range(7):
+        (tmp_path / f"day{day}.csv").write_text(f"a,b\n{day},x\n")
+    assert len(csv_files.read_csv_folder(spark, str(tmp_path)).tables) == 1
+    (tmp_path / "day4.csv").write_text("a,b\n4,x,surplus\n")
+    sources = csv_files.read_csv_folder(spark, str(tmp_path))
+    assert list(sources.errors) == ["day4.csv"]
+    assert_rows(harmonize.stack_tables(list(sources.tables.values())), [(day, "x") for day in "012356"])
+
+
 def test_a_project_without_readable_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         csv_files.read_project(spark, str(tmp_path))
