@@ -7,8 +7,9 @@ validates and decodes nothing: every text yields parts and features.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lurewatch.functions.expressions import quoted, string, with_expressions
+from lurewatch.functions.expressions import quoted, string, with_evaluated, with_expressions
 from lurewatch.functions.text import WHITE_SPACE, entropy
 
 # Words that lure a reader into acting.
@@ -32,6 +33,28 @@ _LIMIT_SLACK = 1e-12
 
 URL_PARTS = ("parsed", "scheme", "domain", "path", "query")
 
+# The steps that take a trimmed URL apart, each defined by those before it.
+_PIECES = {
+    "_body": r"replace(replace(replace(substring_index(_trimmed, '#', 1), '\t'), '\r'), '\n')",
+    "_address": "substring_index(_body, '?', 1)",
+    "_lead": "lower(regexp_extract(_address, '^([A-Za-z][A-Za-z0-9+.-]*+):', 1))",
+    "_rest": "if(_lead = '', _address, substr(_address, length(_lead) + 2))",
+    "_host": "if(startswith(_rest, '//'), substring_index(substr(_rest, 3), '/', 1), '')",
+    "_route": "if(startswith(_rest, '//'), substr(_rest, length(_host) + 3), _rest)",
+    "_has_parameters": f"contains(_route, ';') AND _lead IN ('', {', '.join(map(string, PARAMETER_SCHEMES))})",
+    "_usable": "_trimmed != '' AND contains(_host, '[') = contains(_host, ']')",
+}
+_PARTS = {
+    "_parsed": "_usable",
+    "_text": "if(_usable, _trimmed, '')",
+    "_scheme": "if(_usable, _lead, '')",
+    "_domain": "if(_usable, lower(_host), '')",
+    "_path": "if(_usable, if(_has_parameters, regexp_extract(_route, '(?s)^(?:.*/)?[^;]*', 0), _route), '')",
+    "_query": "if(_usable, substr(_body, length(_address) + 2), '')",
+}
+# Values that several features use.
+_SHARED = {"_length": "length(_text)", "_folded": "lower(_text)", "_folded_path": "lower(_path)"}
+
 
 def _occurrences(text: str, ascii_part: str) -> str:
     removed = f"octet_length({text}) - octet_length(replace({text}, {string(ascii_part)}))"
@@ -96,31 +119,11 @@ URL_FEATURES = tuple(_FEATURES)
 ENGINEERED_FEATURES = tuple(_ENGINEERED)
 
 
-def _split(df: DataFrame, url: str) -> tuple[DataFrame, list[str]]:
-    """Add working columns, each defined by those before it, and return them with their names."""
-    takes_parameters = f"_lead IN ('', {', '.join(map(string, PARAMETER_SCHEMES))})"
-    steps = {
-        "_trimmed": f"btrim(coalesce({quoted(url)}, ''), {string(WHITE_SPACE)})",
-        "_body": r"replace(replace(replace(substring_index(_trimmed, '#', 1), '\t'), '\r'), '\n')",
-        "_address": "substring_index(_body, '?', 1)",
-        "_lead": "lower(regexp_extract(_address, '^([A-Za-z][A-Za-z0-9+.-]*+):', 1))",
-        "_rest": "if(_lead = '', _address, substr(_address, length(_lead) + 2))",
-        "_host": "if(startswith(_rest, '//'), substring_index(substr(_rest, 3), '/', 1), '')",
-        "_route": "if(startswith(_rest, '//'), substr(_rest, length(_host) + 3), _rest)",
-        "_parsed": "_trimmed != '' AND contains(_host, '[') = contains(_host, ']')",
-        "_text": "if(_parsed, _trimmed, '')",
-        "_scheme": "if(_parsed, _lead, '')",
-        "_domain": "if(_parsed, lower(_host), '')",
-        "_path": (
-            f"CASE WHEN NOT _parsed THEN '' WHEN contains(_route, ';') AND {takes_parameters} "
-            "THEN regexp_extract(_route, '(?s)^(?:.*/)?[^;]*', 0) ELSE _route END"
-        ),
-        "_query": "if(_parsed, substr(_body, length(_address) + 2), '')",
-        "_length": "length(_text)",
-        "_folded": "lower(_text)",
-        "_folded_path": "lower(_path)",
-    }
-    return with_expressions(df, steps), list(steps)
+def _with_parts(df: DataFrame, url: str) -> DataFrame:
+    """Add the ``_PARTS``, in such a way that a later filter on them does not repeat the splitting."""
+    trimmed = {"_trimmed": f"btrim(coalesce({quoted(url)}, ''), {string(WHITE_SPACE)})"}
+    pieces = with_expressions(df, trimmed | _PIECES)
+    return with_evaluated(pieces, **{name: F.expr(part) for name, part in _PARTS.items()}).drop(*trimmed, *_PIECES)
 
 
 def with_url_parts(df: DataFrame, url: str = "url") -> DataFrame:
@@ -128,8 +131,7 @@ def with_url_parts(df: DataFrame, url: str = "url") -> DataFrame:
 
     ``parsed`` is false, and all parts are empty, for a blank URL and for a lone bracket in the domain.
     """
-    parts, working = _split(df, url)
-    return with_expressions(parts, {name: f"_{name}" for name in URL_PARTS}).drop(*working)
+    return with_expressions(_with_parts(df, url), {name: f"_{name}" for name in URL_PARTS}).drop(*_PARTS)
 
 
 def with_url_features(df: DataFrame, url: str = "url", exact_shorteners: bool = False) -> DataFrame:
@@ -138,12 +140,11 @@ def with_url_features(df: DataFrame, url: str = "url", exact_shorteners: bool =
     A shortener counts wherever it stands in the domain, which catches ``bit.ly.example`` but also
     ``tablet.com``. With ``exact_shorteners`` it has to be the whole domain.
     """
-    parts, working = _split(df, url)
     features = dict(_FEATURES)
     if exact_shorteners:
         features["has_shortener"] = _any("equal_null", "_domain", SHORTENERS)
-    measured = parts.withColumn("_entropy", entropy("_text"))
-    return with_expressions(measured, features).drop(*working, "_entropy")
+    measured = with_expressions(_with_parts(df, url).withColumn("_entropy", entropy("_text")), _SHARED)
+    return with_expressions(measured, features).drop(*_PARTS, *_SHARED, "_entropy")
 
 
 def with_engineered_features(df: DataFrame) -> DataFrame:
