@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lurewatch.functions.expressions import quoted
 from lurewatch.sources.storage import checkpoint
@@ -18,6 +18,9 @@ from lurewatch.sources.storage import checkpoint
 MAX_SUMMARY_ROWS = 5_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# What a hash table spends on each row beside its values: slot, lengths, null bits and a copy of the key.
+_HASHED_ROW_BYTES = 64
+
 
 def collect_summary(df: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> pa.Table:
     """Fetch statistics or model parameters. More than ``max_rows`` is an error, never a cut-off result."""
@@ -34,17 +37,22 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _bytes_of(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"16L + coalesce(octet_length({quoted(field.name)}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"16L + 8 * coalesce(array_size({quoted(field.name)}), 0)"
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about the room that a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        item_bytes = _bytes_of("item", kind.elementType)
+        return f"16L + coalesce(aggregate({value}, 0L, (size, item) -> size + {item_bytes}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
     return "8L"
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a stored table of numbers, texts and arrays of numbers against ``MAX_BROADCAST_BYTES``."""
-    [(size,)] = df.selectExpr(f"sum({' + '.join(map(_bytes_of, df.schema))})").collect()
+    """Measure a stored table, as the hash table that a broadcast join makes of it, against ``MAX_BROADCAST_BYTES``."""
+    fields = (_bytes_of(quoted(field.name), field.dataType) for field in df.schema)
+    [(size,)] = df.selectExpr(f"sum({_HASHED_ROW_BYTES}L + {' + '.join(fields)})").collect()
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 

@@ -19,6 +19,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that must not exist yet, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
