@@ -117,8 +117,8 @@ def near_copy_groups(
     nodes = distinct.withColumn("node", F.col("fingerprint"))
     roots = connected_components(_links(nodes.drop("first_id"), radius, block_rows)).toDF("fingerprint", "group_key")
 
-    grouped = distinct.join(roots, "fingerprint", "left").withColumn("group_key", F.coalesce("group_key", "fingerprint"))
-    grouped = stage(grouped, "fingerprint-groups")
+    grouped = distinct.join(roots, "fingerprint", "left")
+    grouped = stage(grouped.withColumn("group_key", F.coalesce("group_key", "fingerprint")), "fingerprint-groups")
     names = Lookup(grouped.groupBy("group_key").agg(F.min("first_id").alias("component_id")), ["group_key"])
     named = names.attach(grouped.drop("first_id"), F.col("fingerprint"))
     found = Lookup(named, ["fingerprint"]).attach(prints, F.col("key_id"))

@@ -157,7 +157,8 @@ def _cut(texts: pa.Array, ranges: pa.Array) -> list:
     words, (data, offsets) = Words.of(texts), flat_bytes(texts)
     starts, ends = _merged(*_listed_ranges(ranges, words))
     rows = np.searchsorted(words.offsets, starts, "right") - 1
-    first_bytes, end_bytes = words.starts[starts], np.minimum(np.append(words.starts, len(data))[ends], offsets[rows + 1])
+    first_bytes = words.starts[starts]
+    end_bytes = np.minimum(np.append(words.starts, len(data))[ends], offsets[rows + 1])
     lengths = np.diff(np.column_stack([first_bytes, end_bytes]).ravel(), prepend=0, append=len(data))
     is_kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
 
