@@ -191,7 +191,9 @@ def _head_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
         rows, positions = owners_of(words.offsets)[known], positions[known]
 
         def log_counts(prior: float) -> np.ndarray:
-            return np.bincount(rows, np.log10(head.value.counts + prior)[positions], len(texts))
+            """The sums of log10(count + prior), with rare words counted as unknown for now."""
+            gains = np.bincount(rows, np.log10(head.value.counts / prior + 1)[positions], len(texts))
+            return gains + np.diff(words.offsets) * np.log10(prior)
 
         return [
             np.diff(token_offsets),
@@ -218,7 +220,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     rest = counted.groupBy("row").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(F.col("n") + 1)).alias("rare_base"),
-        F.sum(F.log10(F.col("n") + model.settings.emission_prior)).alias("rare_score"),
+        F.sum(F.log10(F.col("n") / model.settings.emission_prior + 1)).alias("rare_score"),
     )
     base_mass = F.col("n_tokens") * np.log10(model.tokens + model.distinct_tokens + 1).item()
     scores = partial.join(rest, "row", "left").select(

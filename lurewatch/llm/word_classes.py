@@ -59,7 +59,7 @@ def best_class(pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarra
     diagonal, later, earlier = pairs.diagonal(), np.flatnonzero(after), np.flatnonzero(before)
     gains = rise(pairs[:, later], after[later]).sum(axis=1) + rise(pairs[earlier].T, before[earlier]).sum(axis=1)
     gains += rise(diagonal, after + before + doubled) - rise(diagonal, after) - rise(diagonal, before)
-    gains -= 2 * rise(pairs.sum(axis=1), after.sum() + doubled)
+    gains -= 2 * rise(pairs.sum(axis=1) + before, after.sum() + doubled)
     best = 1 + int(gains[1:].argmax())
     return best if gains[best] > gains[own] else own
 
@@ -112,7 +112,7 @@ def exchange_classes(bigrams: DataFrame, unit_count: int, class_count: int, step
     """Each unit's class, from the counts ``n`` of the distinct pairs of units ``first`` and ``second``.
 
     In a step, half of the units may move. Simultaneous moves can spoil each other; such a step is taken back, and
-    fewer units move from then on. The likelihood therefore never falls.
+    fewer units move in the next. The likelihood therefore never falls.
     """
     contexts = _contexts(bigrams)
     classes = np.append(0, 1 + np.arange(unit_count - 1) % (class_count - 1))
@@ -124,7 +124,7 @@ def exchange_classes(bigrams: DataFrame, unit_count: int, class_count: int, step
             continue
         moved_pairs = _class_pairs(contexts, moved, class_count)
         if log_likelihood(moved_pairs) > log_likelihood(pairs):
-            classes, pairs = moved, moved_pairs
+            classes, pairs, turns = moved, moved_pairs, max(2, turns // 2)
         else:
             turns *= 2
     return classes
