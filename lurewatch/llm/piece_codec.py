@@ -1,7 +1,7 @@
 """Encode texts with a SentencePiece model and decode them again, giving the same ids as the original library."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,13 @@ def _as_text(content: bytes) -> str:
         return _ESCAPED_BYTE.sub("\ufffd", content.decode(errors="surrogateescape"))
 
 
+def _replaced(df: DataFrame, source: str, outputs: str, apply: Callable[[Iterator], Iterator]) -> DataFrame:
+    """Replace a column by ``outputs``. ``apply`` gets batches of it and ``row``, and puts the outputs after ``row``."""
+    added = StructType.fromDDL(outputs)
+    rows = df.drop(*added.names).select(F.struct("*").withField(source, F.lit(0)).alias("row"), source)
+    return rows.mapInArrow(apply, StructType([rows.schema["row"], *added])).select("row.*", *added.names).drop(source)
+
+
 def encode_pieces(docs: DataFrame, model: PieceModel, with_decoded: bool = False) -> DataFrame:
     """Replace the column ``text`` by ``ids``, an array of ints; on request, add the text ``decoded`` from them.
 
@@ -73,33 +80,29 @@ def encode_pieces(docs: DataFrame, model: PieceModel, with_decoded: bool = False
     Decoding restores any text but for the space mark U+2581, which comes back as a space.
     """
     encoder, decoder = docs.sparkSession.sparkContext.broadcast(PieceEncoder(model)), PieceDecoder(model)
-    added = StructType.fromDDL("ids array<int>, decoded string" if with_decoded else "ids array<int>")
-    rows = docs.drop(*added.names).withColumn("text", F.col("text").cast("string"))
-    schema = StructType([*rows.drop("text").schema, *added])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = encoder.value.memory()
         for chunk in text_chunks(batches):
-            ids = encoder.value.encode(chunk["text"], memory)
-            outputs = [ids, decoder.decode(ids)] if with_decoded else [ids]
-            yield pa.record_batch([*chunk.drop_columns("text").columns, *outputs], names=schema.names)
+            ids = encoder.value.encode(chunk["text"].cast(pa.string()), memory)
+            decoded = {"decoded": decoder.decode(ids)} if with_decoded else {}
+            yield pa.record_batch({"row": chunk["row"], "ids": ids, **decoded})
 
-    return rows.mapInArrow(apply, schema)
+    return _replaced(docs, "text", "ids array<int>, decoded string" if with_decoded else "ids array<int>", apply)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Replace the column ``ids`` by ``text``, carrying the other columns along and replacing an earlier ``text``.
 
-    A null list gives the empty text. Control ids give nothing, null and unknown ids give " \u2047 ", and each byte
-    that is no part of valid UTF-8 gives U+FFFD.
+    A null list gives the empty text. Control ids give nothing, null and unknown ids give U+2047 between spaces, and
+    each byte that is no part of valid UTF-8 gives U+FFFD.
     """
-    decoder, rows = PieceDecoder(model), encoded.drop("text")
-    schema = StructType([*rows.drop("ids").schema, *StructType.fromDDL("text string")])
+    decoder = PieceDecoder(model)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in even_ranges(batch["ids"].value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
                 chunk = batch.slice(start, end - start)
-                yield pa.record_batch([*chunk.drop_columns("ids").columns, decoder.decode(chunk["ids"])], schema.names)
+                yield pa.record_batch({"row": chunk["row"], "text": decoder.decode(chunk["ids"])})
 
-    return rows.mapInArrow(apply, schema)
+    return _replaced(encoded, "ids", "text string", apply)
