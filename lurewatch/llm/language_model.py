@@ -56,7 +56,7 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Head:
-    """The most frequent words and their counts. The first ``placed`` are units of their own, after the endings."""
+    """The most frequent words and their counts. The first ``placed`` are units of their own; the endings follow."""
 
     words: pa.Array
     counts: np.ndarray
@@ -66,7 +66,7 @@ class Head:
         """Each word's position in the head, or -1, and the units of all tokens, end marks included."""
         distinct, codes = words.coded()
         positions = pc.index_in(distinct, self.words).fill_null(-1).to_numpy()
-        units = 1 + np.where((positions >= 0) & (positions < self.placed), _ENDINGS + positions, _endings(distinct))
+        units = 1 + np.where((positions >= 0) & (positions < self.placed), positions, self.placed + _endings(distinct))
         return positions[codes], np.insert(units[codes], words.offsets[1:], 0)
 
 
@@ -172,7 +172,7 @@ def fit_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings())
 
     ending_words = summed_table(vocabulary.selectExpr("ending AS cell", "1 AS n"), _ENDINGS)
     ending_words -= np.bincount(_endings(head.words[: head.placed]), minlength=_ENDINGS)
-    class_words = np.bincount(classes[1:], np.append(ending_words, np.ones(head.placed)), settings.classes)
+    class_words = np.bincount(classes[1:], np.append(np.ones(head.placed), ending_words), settings.classes)
     ngrams = _class_ngrams(texts, shared, classes, settings)
     return ClassModel(settings, vocabulary.select("word", "n"), shared, classes, ngrams, class_words)
 

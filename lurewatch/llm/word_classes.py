@@ -111,11 +111,12 @@ def _exchanged(movers: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> np.
 def exchange_classes(bigrams: DataFrame, unit_count: int, class_count: int, steps: int) -> np.ndarray:
     """Each unit's class, from the counts ``n`` of the distinct pairs of units ``first`` and ``second``.
 
+    The first units, which should be the most frequent, start in classes of their own, and all others in the last.
     In a step, half of the units may move. Simultaneous moves can spoil each other; such a step is taken back, and
     fewer units move in the next. The likelihood therefore never falls.
     """
     contexts = _contexts(bigrams)
-    classes = np.append(0, 1 + np.arange(unit_count - 1) % (class_count - 1))
+    classes = np.minimum(np.arange(unit_count), class_count - 1)
     pairs, turns = _class_pairs(contexts, classes, class_count), 2
     for step in range(steps):
         has_turn = F.pmod(F.xxhash64("unit", F.lit(step // turns)), F.lit(turns)) == step % turns
