@@ -3,8 +3,8 @@
 Each rule's pattern is turned into a trigram query. The index names the documents that can match, and only those are
 verified with the pattern. A rule without a mandatory trigram, such as a bare run of hex digits, scans every text.
 
-A *span* is a struct of ``start``, ``rule`` (its position among the rules), ``end``, ``kind`` and ``secret_start``.
-Positions count code points from 0, and ends are exclusive.
+A *span* is a struct of ``start``, ``rule`` (its position among the rules), ``end`` and ``kind``. It covers the
+secret itself, without a name before it. Positions count code points from 0, and ends are exclusive.
 """
 
 from collections.abc import Callable, Sequence
@@ -46,7 +46,7 @@ RULES = (
 )
 REDACTED = "[REDACTED]"
 
-_SPANS = "array<struct<start int, rule int, end int, kind string, secret_start int>>"
+_SPANS = "array<struct<start int, rule int, end int, kind string>>"
 _TOTALS_AT_ONCE = 512
 _PAGE_CHARACTERS = 1024
 
@@ -76,17 +76,15 @@ def _spans(text: Column, rule: Rule, position: int) -> Column:
     def group(number: int) -> Column:
         return lengths(F.regexp_extract_all(text, F.lit(rule.pattern), number))
 
-    def spans_between(edges: Column) -> Column:
+    def spans_up_to(ends: Column) -> Column:
         def span(secret_length: Column, match: Column) -> Column:
-            start, end = edges[2 * match + 1], edges[2 * match + 2]
-            return F.struct(start, F.lit(position), end, F.lit(rule.kind), end - secret_length)
+            return F.struct(ends[match + 1] - secret_length, F.lit(position), ends[match + 1], F.lit(rule.kind))
 
         spans = F.transform(group(rule.secret_group), span).cast(_SPANS)
-        return F.filter(spans, lambda found: found["end"] - found["secret_start"] >= rule.min_length)
+        return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_length)
 
-    gaps = lengths(F.split(text, rule.pattern))
-    steps = F.flatten(F.zip_with(gaps, group(0), lambda gap, match: F.array(gap, F.coalesce(match, F.lit(0)))))
-    return F.when(text.rlike(rule.pattern), _let(_let(steps, _running_totals), spans_between))
+    steps = F.zip_with(lengths(F.split(text, rule.pattern)), group(0), lambda gap, match: gap + match)
+    return F.when(text.rlike(rule.pattern), _let(_let(steps, _running_totals), spans_up_to))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
@@ -115,7 +113,7 @@ def redacted(text: Column, spans: Column, marker: str = REDACTED) -> Column:
     """``text`` with one ``marker`` in place of each secret, or of several that overlap or touch."""
     # With starts and ends each sorted, the text between one end and the next start lies outside all secrets.
     kept_starts = F.array_prepend(F.sort_array(spans["end"]), 0)
-    kept_ends = F.array_append(F.sort_array(spans["secret_start"]), F.length(text))
+    kept_ends = F.array_append(F.sort_array(spans["start"]), F.length(text))
     gaps = F.zip_with(kept_starts, kept_ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     kept = F.filter(gaps, lambda gap, i: (gap["start"] < gap["end"]) | (i == 0) | (i == F.size(spans)))
 
