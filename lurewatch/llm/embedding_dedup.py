@@ -1,15 +1,17 @@
 """Near copies among embeddings: hash by random hyperplanes, verify by exact cosine, and join links into groups.
 
-Equal vectors are merged first. A first pass through the hash tables carries only 32-byte sketches, and finds the
-vectors that may have a partner. Only those go through the tables in full. Tiles return counts and a spanning forest
-instead of pairs, so a dense group of near copies costs arithmetic but no list of its links.
+Equal vectors are merged first. Next, vectors within half the linking angle of a common pivot form a *clique*: by the
+triangle inequality they all link, so a tight group of near copies needs no comparisons among its members.
+A first pass through the hash tables carries only 32-byte sketches, and finds the vectors that may have any other
+partner. Only those go through the tables in full. Tiles return counts and a spanning forest instead of pairs.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import binary_array, flat_bytes, list_array
@@ -24,6 +26,7 @@ MIN_COSINE = 0.95
 MISS_RATE = 1e-5
 BLOCK_ROWS = 512
 
+_PIVOT_MEETINGS = 4
 _CONTENT = ["content_high", "content_low"]
 
 
@@ -38,6 +41,43 @@ def _hashed(distinct: DataFrame, planes: Hyperplanes) -> DataFrame:
     return distinct.select("node", "embedding").mapInArrow(apply, "node long, sketch binary, buckets array<long>")
 
 
+def _cosine(first: str, second: str) -> Column:
+    """Null for vectors of different lengths, or so large or small that their squares are not exact enough."""
+
+    def dot(left: str, right: str) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
+
+    squares = [dot(vector, vector) for vector in (first, second)]
+    is_tame = (F.least(*squares) > 1e-100) & (F.greatest(*squares) < 1e100)
+    return F.when(is_tame, dot(first, second) / F.sqrt(squares[0] * squares[1]))
+
+
+def _cliques(distinct: DataFrame, hashed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """``node`` and ``clique``, its pivot, for the vectors that lie close enough to the pivot of a crowded bucket.
+
+    A bucket's pivot is its member with the smallest hash, so a group has mostly the same one in all tables.
+    Each vector tries the smallest of the pivots that it meets in more tables than a stranger would.
+    """
+    members = hashed.select("node", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.expr("count(*) AS n"), F.expr("min_by(node, xxhash64(node)) AS pivot"))
+    crowded = Lookup(buckets.where(F.col("n") > block_rows).drop("n"), ["bucket"])
+    meetings = crowded.attach(members, F.col("node")).dropna().groupBy("node", "pivot").count()
+    familiar = meetings.where(F.col("count") >= _PIVOT_MEETINGS)
+    chosen = stage(familiar.groupBy("node").agg(F.expr("min_by(pivot, xxhash64(pivot)) AS clique")), "pivots")
+    centres = distinct.selectExpr("node AS clique", "embedding AS centre")
+    pivots = Lookup(centres.join(chosen.select("clique").distinct(), "clique"), ["clique"])
+    tried = pivots.attach(chosen.join(distinct, "node"), F.col("node"), chosen)
+    is_close = _cosine("embedding", "centre") > math.cos(math.acos(min_cosine) / 2) + 1e-9
+    return stage(tried.where(is_close).select("node", "clique", "copies"), "cliques")
+
+
+def _are_open(tiles: Tiles, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs of a tile are still to be judged: each once, and none within a clique."""
+    cliques = tiles.rows["clique"]
+    ours, theirs = cliques.take(left).fill_null(-1).to_numpy(), cliques.take(right).fill_null(-2).to_numpy()
+    return (left[:, None] < right) & (ours[:, None] != theirs)
+
+
 def _suspects(hashed: DataFrame, planes: Hyperplanes, block_rows: int) -> DataFrame:
     """The nodes that share a bucket with one whose sketch is close."""
 
@@ -46,12 +86,12 @@ def _suspects(hashed: DataFrame, planes: Hyperplanes, block_rows: int) -> DataFr
         is_suspect = np.zeros(len(signs), bool)
         for left, right in tiles:
             is_close = signs[left] @ signs[right].T >= SKETCH_BITS - 2 * planes.sketch_radius
-            is_close &= left[:, None] < right
+            is_close &= _are_open(tiles, left, right)
             is_suspect[left] |= is_close.any(axis=1)
             is_suspect[right] |= is_close.any(axis=0)
         yield tiles.rows.select(["node"]).filter(is_suspect)
 
-    members = hashed.select("node", "sketch", F.explode("buckets").alias("bucket"))
+    members = hashed.select("node", "clique", "sketch", F.explode("buckets").alias("bucket"))
     return map_tiles(members, compare, "node long", block_rows).distinct()
 
 
@@ -68,7 +108,7 @@ def _verified(suspects: DataFrame, planes: Hyperplanes, min_cosine: float, block
         buckets = planes.buckets(vectors).T
         for left, right in tiles:
             is_link = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= min_cosine
-            is_link &= (left[:, None] < right) & (sizes[left, None] == sizes[right])
+            is_link &= _are_open(tiles, left, right) & (sizes[left, None] == sizes[right])
             first, second = (side[picked] for side, picked in zip((left, right), np.nonzero(is_link)))
             for earlier in buckets[: bucket[left[0]] >> planes.bits]:
                 is_new = earlier[first] != earlier[second]
@@ -81,10 +121,23 @@ def _verified(suspects: DataFrame, planes: Hyperplanes, min_cosine: float, block
                 parents[children] = rows[roots]
                 yield pa.record_batch({"node": nodes[rows], "parent": nodes[parents], "linked": linked})
 
-    members = suspects.select("node", "copies", "embedding", F.explode("buckets").alias("bucket"))
+    members = suspects.select("node", "clique", "copies", "embedding", F.explode("buckets").alias("bucket"))
     return map_tiles(members, compare, "node long, parent long, linked long", block_rows)
 
 
+def _links(distinct: DataFrame, planes: Hyperplanes, min_cosine: float, block_rows: int) -> DataFrame:
+    """Rows like those of ``_verified`` for all links: those within cliques and all others."""
+    hashed = stage(_hashed(distinct, planes), "vector-hashes")
+    cliques = _cliques(distinct, hashed, min_cosine, block_rows)
+    sizes = Lookup(cliques.groupBy("clique").agg(F.sum("copies").alias("size")), ["clique"])
+    within = sizes.attach(cliques, F.col("node")).selectExpr("node", "clique AS parent", "size - copies AS linked")
+
+    hashed = stage(hashed.join(cliques.drop("copies"), "node", "left"), "vector-hashes")
+    suspects = hashed.drop("sketch").join(_suspects(hashed, planes, block_rows), "node")
+    suspects = stage(suspects.join(distinct.select("node", "copies", "embedding"), "node"), "suspect-vectors")
+    return within.union(_verified(suspects, planes, min_cosine, block_rows))
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
@@ -112,13 +165,9 @@ def near_duplicate_vectors(
     count, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     planes = Hyperplanes.sized_for(count, width or 1, min_cosine, miss_rate, seed)
 
-    hashed = stage(_hashed(distinct, planes), "vector-hashes")
-    suspects = hashed.select("node", "buckets").join(_suspects(hashed, planes, block_rows), "node")
-    suspects = stage(suspects.join(distinct.select("node", "copies", "embedding"), "node"), "suspect-vectors")
-    verified = stage(_verified(suspects, planes, min_cosine, block_rows), "vector-links")
-    roots = connected_components(verified.select("node", "parent")).toDF("node", "root")
-
-    linked = verified.groupBy("node").agg(F.sum("linked").alias("linked"))
+    links = stage(_links(distinct, planes, min_cosine, block_rows), "vector-links")
+    roots = connected_components(links.select("node", "parent")).toDF("node", "root")
+    linked = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     groups = distinct.join(linked, "node", "left").join(roots, "node", "left").selectExpr(
         *_CONTENT, "first_id", "coalesce(root, node) AS root", "copies - 1 + coalesce(linked, 0) AS n_links"
     )

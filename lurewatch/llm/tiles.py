@@ -2,7 +2,8 @@
 
 A bucket of up to ``block_rows`` rows is one *tile*. A larger one is dealt into blocks of about that size, and has
 a tile for each block and for each two blocks. Tiles are spread over the cluster, so two rows of a bucket meet in
-exactly one tile however crowded the bucket is.
+exactly one tile however crowded the bucket is. Rows that are known to be alike get blocks of their own, with
+no tiles between them.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import run_offsets
@@ -55,27 +56,46 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Tiles]:
         yield Tiles.of(rows, np.array([0, len(rows)]))
 
 
-def map_tiles(
-    members: DataFrame, compare: Callable[[Tiles], Iterable[pa.RecordBatch]], schema: str, block_rows: int
-) -> DataFrame:
-    """Apply ``compare`` to all tiles of ``members``: rows of ``bucket``, ``node`` and any others, read twice."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    blocks, own, other = F.coalesce("blocks", F.lit(1)), F.col("own_block"), F.col("other_block")
-    dealt = Lookup(sizes.where("blocks > 1"), ["bucket"]).attach(members, F.col("node"))
-    tiled = dealt.select(
-        "*",
-        F.pmod(F.xxhash64("node"), blocks).alias("own_block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
-    ).select(
+def _layouts(members: DataFrame, clique: Column, block_rows: int) -> DataFrame:
+    """Per crowded bucket: its ``main_clique``, its ``blocks``, and how many of them hold the other rows."""
+    cliques = members.groupBy("bucket", clique.alias("clique")).agg(F.count("*").alias("n"))
+    main = F.max(F.when(F.col("clique").isNotNull(), F.struct("n", "clique")))
+    buckets = cliques.groupBy("bucket").agg(F.sum("n").alias("n"), main.alias("main"))
+    return buckets.where(F.col("n") > block_rows).selectExpr(
+        "bucket",
+        "main.clique AS main_clique",
+        f"ceil((n - coalesce(main.n, 0)) / {block_rows}) AS outer_blocks",
+        f"outer_blocks + ceil(coalesce(main.n, 0) / {block_rows}) AS blocks",
+    )
+
+
+def _tiled(members: DataFrame, block_rows: int) -> DataFrame:
+    """A copy of each member for every ``tile`` that it is in, with its ``side``."""
+    clique = F.col("clique") if "clique" in members.columns else F.lit(None).cast("long")
+    dealt = Lookup(_layouts(members, clique, block_rows), ["bucket"]).attach(members, F.col("node"))
+    blocks, outer = (F.coalesce(name, F.lit(1)) for name in ("blocks", "outer_blocks"))
+    is_inner, draw = clique == F.col("main_clique"), F.xxhash64("node")
+    own = F.when(is_inner, outer + F.pmod(draw, blocks - outer)).otherwise(F.pmod(draw, outer))
+    partners, other = F.when(is_inner, outer).otherwise(blocks), F.col("other_block")
+    return dealt.withColumn("other_block", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1)))).select(
         *members.columns,
         (F.least(own, other) * blocks + F.greatest(own, other)).alias("tile"),
         F.when(own < other, _FIRST).when(own > other, _SECOND).otherwise(_WITHIN).alias("side"),
     )
 
+
+def map_tiles(
+    members: DataFrame, compare: Callable[[Tiles], Iterable[pa.RecordBatch]], schema: str, block_rows: int
+) -> DataFrame:
+    """Apply ``compare`` to all tiles of ``members``: rows of ``bucket``, ``node`` and any others, read twice.
+
+    If there is a column ``clique``, rows with the same value in it need not meet.
+    """
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
             yield from compare(tiles)
 
     # A fixed partition count: tiles cost more than their bytes suggest, so adaptive execution must not merge them.
-    shuffled = tiled.repartition(shuffle_partitions(members.sparkSession), "bucket", "tile")
+    shuffled = _tiled(members, block_rows).repartition(shuffle_partitions(members.sparkSession), "bucket", "tile")
     return shuffled.sortWithinPartitions("bucket", "tile", "side").mapInArrow(apply, schema)
