@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method of over 8,000 bytes, and stages over wide tables easily generate one. With this
+# limit, Spark splits such a stage into small methods, which run about three times as fast.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -14,19 +18,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark remove its checkpoints once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    **WIDE_TABLE_SETTINGS,
 }
 
-# The JVM never compiles a method of over 8,000 bytes, and stages over wide tables easily generate one.
-# With this limit, Spark splits such a stage into small methods, which run about three times as fast.
-_METHOD_LIMIT, _COMPILABLE_BYTES = "spark.sql.codegen.hugeMethodLimit", "8000"
-
-
-def tuned(spark: SparkSession) -> SparkSession:
-    """Give any session the one setting that wide tables need, unless it has chosen a value of its own."""
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, _COMPILABLE_BYTES)
-    return spark
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,7 @@
 """Look at files through Hadoop's file system layer, so that paths may lie on HDFS or in an object store."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -28,12 +30,39 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final path, which must be free."""
+    (file_system, location), (_, destination) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of an array of Hadoop's file statuses, fetched from the JVM in one call however many they are."""
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """All paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return _paths(spark, file_system.globStatus(location))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
 
 
 def numbered_folders(spark: SparkSession, folder: str, name: str) -> list[int]:

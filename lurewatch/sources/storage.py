@@ -15,7 +15,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurewatch.sources.files import exists, numbered_folders, touch
+from lurewatch.sources.files import exists, matching_paths, numbered_folders, touch
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +90,11 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return next((folder for folder in folders if exists(spark, f"{folder}/{_COMPLETE}")), None)
 
 
+def complete_versions(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders of all complete versions of the tables that match a glob pattern."""
+    return [marker.rpartition("/")[0] for marker in matching_paths(spark, f"{pattern}/version=*/{_COMPLETE}")]
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``df`` the Parquet table at ``path`` and return the stored rows."""
     with new_version(df.sparkSession, path) as folder:

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurewatch.session import tuned
-
 # The numbers taken from a fetched page, in table order.
 MEASURES = tuple(
     """
@@ -62,6 +60,19 @@ SCHEMAS = {
     "feature_groups": "group_name string, feature string",
 }
 
+# What a store of training runs holds beside saved_models, saved_trees and model_scores.
+RUN_SCHEMAS = {
+    "run_features": (
+        "run_id bigint, position int, feature string, median double, first string, second string, operation string, "
+        "used boolean, mean double, deviation double"
+    ),
+    "run_importances": "model_id bigint, run_id bigint, model_name string, feature string, importance double",
+    "run_results": (
+        "model_id bigint, run_id bigint, model_name string, status string, accuracy double, model_rank int, "
+        "n_rows bigint, month_start date"
+    ),
+}
+
 # The tables that models learn from.
 RAW_SOURCES = ("page_scans", "site_checks", "reported_urls", "labelled_urls")
 
@@ -71,12 +82,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return tuned(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table, also if it lies in a run store and so has a subfolder per run."""
+    return spark.read.schema((SCHEMAS | RUN_SCHEMAS)[name]).parquet(table_path(data_dir, name)).drop("run")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow a table as files are added to it."""
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
     pattern = f"{data_dir}/{{{name}}}.parquet"
-    reader = tuned(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)
