@@ -2,8 +2,10 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.concurrency import job_pool
-from lurewatch.session import tuned
-from lurewatch.sources.files import exists, list_names
+from lurewatch.operators.bounded import collect_summary
+from lurewatch.sources.files import exists, list_names, literal_pattern
 
 log = logging.getLogger(__name__)
 
@@ -20,11 +22,13 @@ log = logging.getLogger(__name__)
 CANDIDATE_FOLDERS = ("data/raw", "data", ".")
 
 _DIALECT = {"encoding": "UTF-8", "quote": '"', "escape": '"'}
+_QUOTED_FIELD = r'"(?<![^,]")(?:[^"]++|"")*+"'
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _HEADER_THREADS = 16
 
 
 class UnreadableFile(ValueError):
-    """A CSV source has no header or does not fit its header."""
+    """A CSV source has no header, does not fit its header or leaves a quote open."""
 
 
 _READ_ERRORS = (FileNotFoundError, UnreadableFile, PySparkException, Py4JJavaError)
@@ -52,36 +56,71 @@ def _csv_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in list_names(spark, folder) if name.endswith(".csv")]
 
 
-def _header(spark: SparkSession, path: str, multi_line: bool) -> tuple[str, ...]:
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
     if not exists(spark, path):
         raise FileNotFoundError(f"No CSV file at {path}")
-    fields = spark.read.options(**_DIALECT).csv(path, multiLine=multi_line).first()
+    fields = spark.read.options(**_DIALECT).csv(path, multiLine=True).first()
     if not fields:
         raise UnreadableFile("there is no header")
     return tuple(name or f"unnamed_{i}" for i, name in enumerate(fields))
 
 
-def _checked_rows(spark: SparkSession, paths: list[str], header: Sequence[str], multi_line: bool) -> DataFrame:
-    schema = ", ".join([*(f"c{i} string" for i in range(len(header))), "surplus string"])
-    rows = tuned(spark).read.options(**_DIALECT).csv(paths, schema=schema, header=True, multiLine=multi_line)
-    [(n_rows, n_long)] = rows.agg(F.count("*"), F.count("surplus")).collect()
-    if n_long:
-        raise UnreadableFile(f"{n_long} of {n_rows} rows have a value beyond the header")
-    log.info("Loaded %d rows of %d columns from %s and %d more", n_rows, len(header), paths[0], len(paths) - 1)
-    return rows.drop("surplus").toDF(*header)
+def _text_columns(width: int) -> str:
+    return ", ".join(f"c{i} string" for i in range(width))
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a source with every column as text, under its headers as written, and check its shape.
+def _shapes(records: DataFrame, width: int) -> list[dict]:
+    """Per file of raw records: how many leave a quote open, and how many have more than ``width`` fields."""
+    bare = F.when(F.col("value").contains('"'), F.regexp_replace("value", _QUOTED_FIELD, "x")).otherwise(F.col("value"))
+    n_commas = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(",")))
+    shapes = records.groupBy("file_path").agg(
+        F.count_if(bare.startswith('"') | bare.contains(',"')).alias("n_open"),
+        F.count_if(n_commas >= width).alias("n_long"),
+    )
+    return collect_summary(shapes).to_pylist()
 
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+
+def _multi_line_records(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    """Spark shows the raw text of the records that miss a schema, and only too long ones meet a schema one too wide."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="value")
+    records = reader.csv(paths, schema=f"{_text_columns(width + 1)}, value string")
+    too_long = F.concat(F.isnull("c0").cast("string"), F.lit("," * width))
+    return records.select("_metadata.file_path", F.coalesce("value", too_long).alias("value"))
+
+
+def _checked_rows(spark: SparkSession, paths: list[str], header: Sequence[str]) -> DataFrame:
+    """Only files in which a quote spans lines are read by one task each; all others stay splittable."""
+
+    def files(shapes: Iterable[dict]) -> list[str]:
+        return sorted(literal_pattern(unquote(shape["file_path"])) for shape in shapes)
+
+    by_line = _shapes(spark.read.text(paths).select("_metadata.file_path", "value"), len(header))
+    shapes = [shape for shape in by_line if not shape["n_open"]]
+    plain, multi_line = files(shapes), files(shape for shape in by_line if shape["n_open"])
+    if multi_line:
+        shapes += _shapes(_multi_line_records(spark, multi_line, len(header)), len(header))
+    if any(shape["n_open"] for shape in shapes):
+        raise UnreadableFile("a quote is never closed")
+    if n_long := sum(shape["n_long"] for shape in shapes):
+        raise UnreadableFile(f"{n_long} rows have more fields than the header")
+    log.info("Found %d files of %d columns in %s and %d more", len(by_line), len(header), paths[0], len(paths) - 1)
+    parts = [
+        spark.read.options(**_DIALECT).csv(some, _text_columns(len(header)), header=True, multiLine=some is multi_line)
+        for some in (plain, multi_line)
+        if some
+    ]
+    return reduce(DataFrame.union, parts).toDF(*header)
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a source with every column as text, under its headers as written. Quotes may hold line breaks.
+
+    It is an error if a quote is never closed or a row has more fields than the header.
     """
-    return _checked_rows(spark, [path], _header(spark, path, multi_line), multi_line)
+    return _checked_rows(spark, [path], _header(spark, path))
 
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, names: Sequence[str] | None = None, multi_line: bool = False
-) -> CsvSources:
+def read_csv_folder(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> CsvSources:
     """Read the named sources of a folder, or all. A missing or unreadable one is reported and skipped.
 
     Sources with the same header share one scan, so plans stay small however many files there are. Only a
@@ -96,13 +135,13 @@ def read_csv_folder(
 
     def read_header(name: str) -> None:
         try:
-            headers[name] = _header(spark, f"{folder}/{name}", multi_line)
+            headers[name] = _header(spark, f"{folder}/{name}")
         except _READ_ERRORS as error:
             skip(name, error)
 
     def read_group(group: tuple[str, ...]) -> None:
         try:
-            tables[group] = _checked_rows(spark, [f"{folder}/{name}" for name in group], headers[group[0]], multi_line)
+            tables[group] = _checked_rows(spark, [f"{folder}/{name}" for name in group], headers[group[0]])
         except _READ_ERRORS as error:
             if len(group) == 1:
                 skip(group[0], error)
@@ -135,4 +174,4 @@ def read_project(spark: SparkSession, project_dir: str) -> CsvSources:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new folder of parts in the dialect that ``read_csv`` reads."""
     keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.options(**_DIALECT, **keep_padding).csv(path, header=True)
+    df.write.options(**_DIALECT, **keep_padding, timestampNTZFormat=_EXACT_TIME).csv(path, header=True)
