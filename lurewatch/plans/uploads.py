@@ -3,30 +3,27 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lurewatch.operators import upload_values, uploads, workspaces
 from lurewatch.sources.csv_text import parse_csv_column
 from lurewatch.sources.parallelism import spread
-from lurewatch.sources.storage import cached, job_folder, replace_table
+from lurewatch.sources.storage import cached, job_folder, replace_table, replace_text
 from lurewatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Errors grow with the data, so all go to a table and only this many to the log as well.
-LOGGED_ERRORS = 100
-
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_column(spread(read_table(spark, data_dir, "upload_files")))
 
 
-def _log_errors(errors: DataFrame, path: str) -> None:
-    """Log (upload_id, error) rows that are stored in full at ``path``."""
-    first = errors.take(LOGGED_ERRORS)
-    for upload_id, error in first:
-        log.info("Upload %d: %s", upload_id, error)
-    if first:
-        log.warning("Some uploads have errors; all are listed in %s", path)
+def _log_errors(errors: DataFrame, folder: str) -> None:
+    """Write every stored (upload_id, error) row as a line of ``error_log``, since errors grow with the data."""
+    line = F.format_string("Upload %d: %s", "upload_id", F.regexp_replace("error", r"\R", " "))
+    replace_text(errors.toDF("upload_id", "error").select(line), f"{folder}/error_log")
+    if count := errors.count():
+        log.warning("The uploads have %d errors; each is a line in %s/error_log", count, folder)
 
 
 def discover_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +34,13 @@ def discover_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all uploads and report each one's status and shape; a bad file stops no other.
 
-    Writes ``rows``, every data row with its file and header, and ``files``, the report with each error.
+    Writes ``rows``, every data row with its file and header, ``files``, the report, and ``error_log``.
     """
     folder = job_folder(spark, "load_csv_files", output_dir)
     with cached(_parsed(spark, data_dir)) as parsed:
         replace_table(uploads.explode_rows(uploads.loaded(parsed)), f"{folder}/rows")
         report = replace_table(uploads.load_report(parsed), f"{folder}/files")
-    _log_errors(uploads.failures(report).select("upload_id", "error"), f"{folder}/files")
+    _log_errors(uploads.failures(report).select("upload_id", "error"), folder)
     return report.select("upload_id", "status", "n_rows", "n_columns", "n_missing")
 
 
@@ -70,13 +67,13 @@ def encode_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack each workspace's uploads by column name, with 0 for absent columns, and summarise the columns.
 
-    Writes ``stacked``, from which ``workspace_table`` gives a workspace's rows, and ``skipped`` files.
+    Writes ``stacked``, from which ``workspace_table`` gives a workspace's rows, ``skipped`` files and ``error_log``.
     """
     folder = job_folder(spark, "union_uploads", output_dir)
     with cached(_parsed(spark, data_dir)) as parsed:
         stacked = replace_table(workspaces.numeric_files(parsed), f"{folder}/stacked")
         skipped = replace_table(uploads.failures(parsed), f"{folder}/skipped")
-    _log_errors(skipped.select("upload_id", "error"), f"{folder}/skipped")
+    _log_errors(skipped.select("upload_id", "error"), folder)
     return workspaces.stack_report(stacked)
 
 
@@ -93,9 +90,9 @@ def coalesce_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check each upload for having rows, a label column and no mostly missing column.
 
-    Writes ``validation``, the result with every error in words.
+    Writes ``validation``, the result with every error in words, and ``error_log``, a line per error.
     """
-    path = f"{job_folder(spark, 'validate_uploads', output_dir)}/validation"
-    report = replace_table(uploads.validation_report(_parsed(spark, data_dir)), path)
-    _log_errors(report.selectExpr("upload_id", "explode(errors)"), path)
+    folder = job_folder(spark, "validate_uploads", output_dir)
+    report = replace_table(uploads.validation_report(_parsed(spark, data_dir)), f"{folder}/validation")
+    _log_errors(report.selectExpr("upload_id", "explode(errors)"), folder)
     return report.drop("errors")

@@ -265,3 +265,11 @@ def test_cleaning_as_a_stream(spark, folder, readings, files, tmp_path):
     assert_rows(clean_uploads_stream(spark, folder, str(tmp_path)), expected)
     assert_rows(spark.read.parquet(f"{tmp_path}/cleaned").select("upload_id", "position", "values"), stored)
     assert spark.read.parquet(f"{tmp_path}/unreadable").count() == len(readings) - len(files)
+
+
+def test_every_validation_error_is_logged(spark, data_dir, tmp_path, caplog):
+    jobs.validate_uploads(spark, data_dir, str(tmp_path))
+    errors = load_table(spark, f"{tmp_path}/validation").selectExpr("upload_id", "explode(errors)").collect()
+    logged = [line for part in tmp_path.glob("error_log/*/part-*") for line in part.read_text().splitlines()]
+    assert len(logged) > 100 and f"have {len(errors)} errors" in caplog.text
+    assert sorted(logged) == sorted(f"Upload {number}: {' '.join(error.splitlines())}" for number, error in errors)
