@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -9,19 +10,34 @@ from lurewatch.functions.expressions import finite, number, quoted, with_express
 from lurewatch.functions.numeric import EPSILON
 
 LEADING_FEATURES = 4
-# Narrower tables have too little to combine, and wider ones enough columns already.
-_MIN_FEATURES, _MAX_COLUMNS = 3, 99
+
+_OPERATIONS = {"ratio": f"try_divide({{}}, {{}} + {number(EPSILON)})", "diff": "double({}) - {}"}
+
+
+class PairFeature(NamedTuple):
+    first: str
+    second: str
+    operation: str
+
+    @property
+    def name(self) -> str:
+        return "_".join(self)
+
+
+def leading_pairs(features: Sequence[str]) -> list[PairFeature]:
+    """The ratio and difference of neighbours among the first four features, unless a feature has that name already."""
+    neighbours = pairwise(features[:LEADING_FEATURES])
+    pairs = (PairFeature(first, second, operation) for first, second in neighbours for operation in _OPERATIONS)
+    return [pair for pair in pairs if pair.name not in features]
+
+
+def with_pairs(df: DataFrame, pairs: Sequence[PairFeature]) -> DataFrame:
+    """Add pair features of columns without gaps. A result too large for a double becomes 0."""
+    values = {pair.name: _OPERATIONS[pair.operation].format(quoted(pair.first), quoted(pair.second)) for pair in pairs}
+    return with_expressions(df, {name: f"coalesce({finite(value)}, 0D)" for name, value in values.items()})
 
 
 def with_pair_features(df: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Add the ratio and difference of neighbours among the first four features; also return their names.
-
-    The features must have no gaps. A result too large for a double becomes 0.
-    """
-    if len(features) < _MIN_FEATURES or len(df.columns) > _MAX_COLUMNS:
-        return df, []
-    pairs = {}
-    for a, b in pairwise(features[:LEADING_FEATURES]):
-        pairs[f"{a}_{b}_ratio"] = f"try_divide({quoted(a)}, {quoted(b)} + {number(EPSILON)})"
-        pairs[f"{a}_{b}_diff"] = f"double({quoted(a)}) - {quoted(b)}"
-    return with_expressions(df, {name: f"coalesce({finite(v)}, 0D)" for name, v in pairs.items()}), list(pairs)
+    """Add the ``leading_pairs`` of the features, and also return their names."""
+    pairs = leading_pairs(features)
+    return with_pairs(df, pairs), [pair.name for pair in pairs]

@@ -98,9 +98,10 @@ def test_estimated_fences(spark, awkward_dir):
     assert q1 < q2 < q3 and (lower, upper) == pytest.approx((4 * q1 - 3 * q3, 4 * q3 - 3 * q1))
 
 
-def test_pair_features_need_three_features_and_survive_a_zero_divisor(spark):
+def test_pair_features_need_two_features_and_survive_a_zero_divisor(spark):
     rows = frame(spark, a=[1.0], b=[-1e-8], c=[2.0])
-    assert with_pair_features(rows, ["a", "b"])[1] == []
+    assert with_pair_features(rows, ["a"])[1] == []
+    assert with_pair_features(rows, ["a", "b"])[1] == ["a_b_ratio", "a_b_diff"]
     result, added = with_pair_features(rows, ["a", "b", "c"])
     assert added == ["a_b_ratio", "a_b_diff", "b_c_ratio", "b_c_diff"]
     assert result.first().a_b_ratio == 0
