@@ -2,12 +2,10 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lurewatch.explain.shapley import mean_absolute
 from lurewatch.functions.numeric import EPSILON
 from lurewatch.models.portable import LOGISTIC_REGRESSION, NAIVE_BAYES, RANDOM_FOREST, Model
 from lurewatch.models.registry import successful
@@ -85,19 +83,14 @@ def importance_trends(importances: DataFrame, window: int = TREND_MODELS) -> Dat
     )
 
 
-def adjusted_importances(explained: Sequence[tuple[Model, DataFrame]], matrix: DataFrame) -> DataFrame:
+def adjusted_importances(models: Sequence[Model], sizes: DataFrame, matrix: DataFrame) -> DataFrame:
     """(model_name, feature, mean_abs_shap, adjusted, top_rank), where ``adjusted`` sums to 1 per model.
 
-    ``explained`` pairs models with their Shapley values, and ``matrix`` holds the Pearson correlations of
+    ``sizes`` has the first three of these columns, and ``matrix`` holds the Pearson correlations of
     the features and ``label``. A tree model's feature is discounted for its correlation with the others,
     and is undefined (null) if it is constant. A logistic regression's weight is scaled by the feature's
     correlation with the label.
     """
-    models = [model for model, _ in explained]
-    sizes = reduce(
-        DataFrame.union,
-        (mean_absolute(values, m.features).withColumn("model_name", F.lit(m.name)) for m, values in explained),
-    )
     weights = {t.feature: t.weight for m in models if m.name == LOGISTIC_REGRESSION for t in m.terms}
     features = [(feature, position, weights.get(feature, 0.0)) for position, feature in enumerate(models[0].features)]
     context = (

@@ -4,11 +4,13 @@ Each function takes rows without gaps and returns ``key``, ``p1``, ``base_value`
 feature. ``base_value`` and the contributions add up to what is being explained.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lurewatch.explain.tree_shapley import add_tree_shapley
 from lurewatch.functions.expressions import number, quoted, string
@@ -46,19 +48,69 @@ def linear_shapley(model: AdditiveModel, rows: DataFrame, key: str) -> DataFrame
     return linear_contributions(model, rows, key, means(rows, model.features))
 
 
+def _tree_values(model: TreeModel, matrix: np.ndarray) -> np.ndarray:
+    totals = np.zeros_like(matrix)
+    for tree in model.trees:
+        add_tree_shapley(tree, matrix, totals)
+    return totals / model.divisor
+
+
+def _tree_base(model: TreeModel, n_rows: int) -> np.ndarray:
+    return np.full(n_rows, model.combine(tree.mean_value for tree in model.trees))
+
+
 def tree_shapley(model: TreeModel, rows: DataFrame, key: str) -> DataFrame:
     """Exact values for a tree model's output; unknown features follow the training rows' branches."""
-    base = model.combine(tree.mean_value for tree in model.trees)
 
     def explain(matrix: np.ndarray) -> list[np.ndarray]:
-        totals = np.zeros_like(matrix)
-        for tree in model.trees:
-            add_tree_shapley(tree, matrix, totals)
-        return [model.probability(matrix), np.full(matrix.shape[1], base), *(totals / model.divisor)]
+        return [model.probability(matrix), _tree_base(model, matrix.shape[1]), *_tree_values(model, matrix)]
 
     return map_matrix(rows, [key], model.features, explain, ["p1", "base_value", *model.features])
 
 
+def tree_shapley_by_model(models: Sequence[TreeModel], rows: DataFrame, key: str) -> DataFrame:
+    """``tree_shapley`` for models with the same features in one scan, with ``model_name`` in place of ``p1``."""
+    features = models[0].features
+    numbers = ", ".join(f"{quoted(name)} double" for name in ["base_value", *features])
+    schema = StructType([rows.schema[key], *StructType.fromDDL(f"model_name string, {numbers}")])
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = to_matrix(batch, len(features))
+            for model in models:
+                labels = [batch[key], pa.repeat(model.name, len(batch)), _tree_base(model, len(batch))]
+                yield pa.record_batch([*labels, *_tree_values(model, matrix)], names=schema.names)
+
+    return select_matrix(rows, features, [key]).mapInArrow(explain, schema)
+
+
+def mean_absolute_by_model(models: Sequence[Model], rows: DataFrame) -> DataFrame:
+    """(model_name, feature, mean_abs_shap) of tree models and logistic regressions with the same features.
+
+    One scan serves all models, and only each batch's sums leave it.
+    """
+    features = models[0].features
+    is_linear = any(model.name == LOGISTIC_REGRESSION for model in models)
+    centre = np.array(list(means(rows, features).values()))[:, None] if is_linear else None
+
+    def values(model: Model, matrix: np.ndarray) -> np.ndarray:
+        if isinstance(model, TreeModel):
+            return _tree_values(model, matrix)
+        contributions = np.zeros_like(matrix)
+        contributions[model.used] = model.term_outputs(matrix) - model.term_outputs(centre)
+        return contributions
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, n = to_matrix(batch, len(features)), np.full(len(features), len(batch))
+            for model in models:
+                names, totals = [model.name] * len(features), np.abs(values(model, matrix)).sum(axis=1)
+                yield pa.record_batch({"model_name": names, "feature": list(features), "total": totals, "n": n})
+
+    sums = select_matrix(rows, features).mapInArrow(add_up, "model_name string, feature string, total double, n long")
+    return sums.groupBy("model_name", "feature").agg((F.sum("total") / F.sum("n")).alias("mean_abs_shap"))
+
+
 def _background(model: AdditiveModel, rows: DataFrame, key: str, size: int) -> np.ndarray:
     """The term outputs of ``size`` random rows, taken at even steps of the model's output."""
     candidates = sample_rows(rows, key, size * _CANDIDATES_PER_BACKGROUND_ROW)

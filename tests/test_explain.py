@@ -189,3 +189,9 @@ def test_a_failing_method_leaves_only_its_own_column_null(spark, awkward_dir, mo
     monkeypatch.setattr(shapley, "tree_shapley", lambda *_: 1 / 0)
     summary = to_pandas(jobs.importance_summary(spark, awkward_dir), "feature")
     assert summary.pop("shap_importance").isna().all() and summary.notna().all(axis=None)
+
+
+def test_the_importance_history_takes_each_model_once(spark, small_dir, tmp_path):
+    first = jobs.model_importances(spark, small_dir, str(tmp_path)).toArrow()
+    jobs.model_importances(spark, small_dir, str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/importance_history").select(first.column_names), first)
