@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,19 +16,21 @@ from lurewatch.session import build_session
 from lurewatch.sources.csv_files import write_csv
 from lurewatch.streaming.runner import CATCH_UP, Pace
 
-_PARSERS = {int: int, float: float, datetime.date: datetime.date.fromisoformat}
+_PARSERS = {int: int, int | None: int, float: float, datetime.date: datetime.date.fromisoformat}
 
 
 def _is_job(function: Callable) -> bool:
-    """A job is a public function of a session and one path, with defaults for all else, that gives a DataFrame."""
+    """A job is a public function of a session and paths, with defaults for all else, that gives a DataFrame."""
     signature = inspect.signature(function)
     required = [name for name, p in signature.parameters.items() if p.default is p.empty]
     is_public = not function.__name__.startswith("_")
-    return is_public and len(required) == 2 and required[0] == "spark" and signature.return_annotation is DataFrame
+    takes_paths = len(required) > 1 and all(name.endswith(("_dir", "_path")) for name in required[1:])
+    return is_public and takes_paths and required[0] == "spark" and signature.return_annotation is DataFrame
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    modules = [
+def find_jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of some modules; by default all batch and streaming jobs."""
+    modules = modules or [
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
@@ -44,11 +47,12 @@ def _add_job(commands, name: str, job: Callable) -> None:
     """Make a command whose options are the job's parameters."""
     description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-    _, path, *options = inspect.signature(job).parameters.values()
-    command.add_argument(path.name)
+    _, *options = inspect.signature(job).parameters.values()
     for option in options:
         flag = "--" + option.name.replace("_", "-")
-        if option.annotation is Pace:
+        if option.default is option.empty:
+            command.add_argument(option.name)
+        elif option.annotation is Pace:
             command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
             command.add_argument("--interval", help="keep running and look for files this often, e.g. '1 minute'")
         elif option.annotation is bool:
@@ -59,10 +63,10 @@ def _add_job(commands, name: str, job: Callable) -> None:
     command.set_defaults(job=job)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     parser = argparse.ArgumentParser(prog="lurewatch", description="Phishing-URL analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(*modules).items():
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
     job, target = options.pop("job"), options.pop("result")

@@ -28,7 +28,7 @@ from lurewatch.sources.storage import checkpoint, current_version, new_version
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # In each of training's hundreds of passes, starting a task costs about as much as this many rows.
-_TASK_COST_ROWS = 1_000
+_TASK_COST_ROWS = 1_250
 _MAX_TASK_ROWS = 500_000
 
 
@@ -53,14 +53,13 @@ def classifier(name: str, n_rows: int) -> Estimator:
 
 
 def training_vectors(
-    rows: DataFrame, key: str, features: Sequence[str], n_rows: int, keep: Sequence[str] = (), rivals: int = 1
+    rows: DataFrame, key: str, features: Sequence[str], n_rows: int, keep: Sequence[str] = ()
 ) -> DataFrame:
     """A checkpoint of ``label``, ``features`` and ``keep`` in an arrangement that depends only on the keys.
 
     Spark seeds bootstrap samples by partition and position, so this is what makes a fit repeatable.
-    ``rivals`` is the number of fits that will share the cluster; the more there are, the fewer tasks each gets.
     """
-    tasks = max(math.isqrt(n_rows // (_TASK_COST_ROWS * rivals)), math.ceil(n_rows / _MAX_TASK_ROWS), 2)
+    tasks = max(math.isqrt(n_rows // _TASK_COST_ROWS), math.ceil(n_rows / _MAX_TASK_ROWS), 2)
     vector = array_to_vector(F.expr(f"array({', '.join(f'double({quoted(f)})' for f in features)})"))
     label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
     arranged = rows.repartition(tasks, key).sortWithinPartitions(key)

@@ -13,11 +13,11 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from lurewatch.functions import headers
 from lurewatch.functions.cells import cell_number
 from lurewatch.functions.expressions import quoted, string, with_evaluated, with_expressions
-from lurewatch.functions.labels import label_from_code, label_from_word
-from lurewatch.functions.text import has_text
+from lurewatch.functions.labels import is_label_word, label_from_code, label_from_word
+from lurewatch.functions.text import has_text, trimmed
 from lurewatch.functions.urls import URL_FEATURES, with_engineered_features, with_url_features
 from lurewatch.operators.bounded import collect_summary
-from lurewatch.operators.cleaning import fill_with_zero
+from lurewatch.operators.cleaning import fill_with_median, fill_with_zero
 from lurewatch.operators.encoding import encode_or_drop_text
 from lurewatch.operators.profiling import distinct_counts
 
@@ -41,16 +41,23 @@ def model_features(names: Sequence[str]) -> list[str]:
     return allowed
 
 
+def _label_number(cell: Column) -> Column:
+    word = F.lower(trimmed(cell))
+    return F.coalesce(cell_number(cell), F.when(is_label_word(word), label_from_word(word)))
+
+
 def standardize_table(df: DataFrame, encode_text: bool = False) -> DataFrame:
     """Give a table standard column names and make every column but url and source a double.
 
     Text that is no finite number becomes null, unless ``encode_text`` asks for ``encode_or_drop_text``.
-    Columns of other types, such as times, are left out. Columns that end up with the same name are merged:
-    a row takes the leftmost value that it has.
+    In the label, words such as phishing and legitimate become 1 and 0. Columns of other types, such as times, are
+    left out. Columns that end up with the same name are merged: a row takes the leftmost value that it has.
     """
     standard = map(headers.standard_name, df.columns)
     names = {f"_c{i}": f"{name}_" if name in RESERVED_NAMES else name for i, name in enumerate(standard)}
     table = df.toDF(*names)
+    written_labels = [c for c, kind in table.dtypes if kind == "string" and names[c] == "label"]
+    table = table.withColumns({column: _label_number(F.col(column)) for column in written_labels})
 
     def unread() -> list[str]:
         return [c for c, kind in table.dtypes if kind == "string" and names[c] not in headers.TEXT_COLUMNS]
@@ -107,6 +114,11 @@ def with_binary_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", (F.col("label") > min(values)).cast("int"))
 
 
+def with_filled_binary_label(df: DataFrame) -> DataFrame:
+    """``with_binary_label`` after the label's gaps have taken its median."""
+    return with_binary_label(fill_with_median(df, ["label"]))
+
+
 def _first_where(df: DataFrame, names: Sequence[str], test: str) -> str | None:
     """The first column with a row that passes ``test``, a SQL template with one slot for the column."""
     if not names:

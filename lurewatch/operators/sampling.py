@@ -23,14 +23,16 @@ _SAMPLE_SALTS = 32
 def with_content_key(df: DataFrame, name: str) -> DataFrame:
     """Give rows that have no id a key from their content, plus a number that tells copies apart.
 
-    Copies are counted before the shuffle and dealt out again in slices, so a row that makes up much
-    of the table burdens no single task.
+    Copies are counted before the table's one shuffle and restored in place. Only a row with very many is dealt out
+    again, in slices, so that it burdens no single task.
     """
     columns = [quoted(column) for column in df.columns]
     counted = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
     slices = counted.withColumn("_first", F.expr(f"explode(sequence(1, _copies, {_COPIES_PER_ROW}))"))
+    is_common = F.col("_copies") > _COPIES_PER_ROW
+    dealt = slices.where(~is_common).union(slices.where(is_common).repartition(*columns, "_first"))
     numbers = F.expr(f"explode(sequence(_first, least(_first + {_COPIES_PER_ROW - 1}, _copies)))")
-    copies = slices.repartition(*columns, "_first").withColumn("_copy", numbers)
+    copies = dealt.withColumn("_copy", numbers)
     # Hashes skip nulls, so (null, 1) and (1, null) differ only through the pattern of their nulls.
     nulls = f"array({', '.join(f'{column} IS NULL' for column in columns)})"
     return copies.selectExpr(f"xxhash64({', '.join(columns)}, {nulls}, _copy) AS {quoted(name)}", *columns)

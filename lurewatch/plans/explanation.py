@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +9,10 @@ from pyspark.sql import functions as F
 from lurewatch.explain import importance, risk, shapley
 from lurewatch.explain.paths import leading_steps
 from lurewatch.explain.permutation import permutation_losses
-from lurewatch.functions.expressions import string
 from lurewatch.inputs import scorable_sites, site_models
 from lurewatch.models.portable import DECISION_TREE, GRADIENT_BOOSTING, LOGISTIC_REGRESSION, NAIVE_BAYES, RANDOM_FOREST
 from lurewatch.models.registry import score, successful
+from lurewatch.models.run_store import RunStore
 from lurewatch.operators.correlation import without_label
 from lurewatch.operators.pearson import pearson
 from lurewatch.sources.parallelism import spread
@@ -30,8 +29,9 @@ def _spread_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over the features of the folder's own training runs if it is a run store, else over the checks."""
     tables = (read_table(spark, data_dir, name) for name in ("saved_models", "saved_trees"))
-    return importance.builtin_importances(*tables, CHECKS)
+    return importance.builtin_importances(*tables, RunStore(spark, data_dir).features() or CHECKS)
 
 
 def score_with_saved_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def model_importances(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def importance_trend(spark: SparkSession, data_dir: str, window: int = importance.TREND_MODELS) -> DataFrame:
-    """Show how each check's importance moved over the last successful models of each kind."""
+    """Show how each feature's importance moved over the last successful models of each kind."""
     return importance.importance_trends(_importances(spark, data_dir), window)
 
 
@@ -66,14 +66,8 @@ def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every site's score under each of the three tree models into exact Shapley contributions."""
-    sites = _spread_sites(spark, data_dir)
-    explained = (
-        shapley.tree_shapley(model, sites, "check_id").selectExpr(
-            "check_id", f"{string(model.name)} AS model_name", "base_value", *CHECKS
-        )
-        for model in site_models(spark, data_dir, _TREE_MODELS)
-    )
-    return reduce(DataFrame.union, explained)
+    models = site_models(spark, data_dir, _TREE_MODELS)
+    return shapley.tree_shapley_by_model(models, _spread_sites(spark, data_dir), "check_id")
 
 
 def sampled_shap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +99,8 @@ def _adjusted(spark: SparkSession, data_dir: str, names: Sequence[str]) -> tuple
     sites = _spread_sites(spark, data_dir)
     matrix = checkpoint(pearson(sites, [*CHECKS, "label"]))
     models = site_models(spark, data_dir, names)
-    explained = [(model, shapley.shapley_values(model, sites, "check_id")) for model in models]
-    return importance.adjusted_importances(explained, matrix), without_label(matrix)
+    sizes = shapley.mean_absolute_by_model(models, sites)
+    return importance.adjusted_importances(models, sizes, matrix), without_label(matrix)
 
 
 def adjusted_importance(spark: SparkSession, data_dir: str) -> DataFrame:

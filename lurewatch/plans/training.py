@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +13,20 @@ from lurewatch.concurrency import job_pool
 from lurewatch.explain.importance import adjusted_importances
 from lurewatch.explain.paths import leading_steps
 from lurewatch.explain.risk import risk_by_cluster
-from lurewatch.explain.shapley import shapley_values
-from lurewatch.functions.expressions import quoted
+from lurewatch.explain.shapley import mean_absolute, shapley_values
 from lurewatch.functions.labels import label_from_code
 from lurewatch.models.portable import Model
-from lurewatch.models.training import TrainingRun, split_and_scale, train_models
+from lurewatch.models.preparation import FeatureTable
+from lurewatch.models.run_store import RunStore
+from lurewatch.models.training import PARALLEL_FITS, TrainingRun, train_models
 from lurewatch.operators import correlation, drift, harmonize
-from lurewatch.operators.bounded import collect_summary, local_table
-from lurewatch.operators.cleaning import fill_with_median
-from lurewatch.operators.engineering import with_pair_features
+from lurewatch.operators.bounded import local_table
 from lurewatch.operators.metrics import CONFUSION, RATES
 from lurewatch.operators.pearson import pearson
-from lurewatch.operators.sampling import FOLDS, with_content_key
+from lurewatch.operators.sampling import FOLDS
 from lurewatch.sources.csv_files import CsvSources, read_csv, read_project
 from lurewatch.sources.parallelism import spread
-from lurewatch.sources.storage import cached, checkpoint, job_folder, replace_table, replace_text, stage
+from lurewatch.sources.storage import cached, checkpoint, job_folder, replace_table, replace_text
 from lurewatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -34,46 +34,38 @@ log = logging.getLogger(__name__)
 _KEY = "row_id"
 
 
-@dataclass(frozen=True)
-class ProcessedTable:
-    """Stored ``rows`` with ``label`` and the kept ``features``, and a ``summary`` of all candidates."""
+class Processed(NamedTuple):
+    """The stored ``table``, a ``summary`` of all candidate features, and the rows of each label."""
 
-    rows: DataFrame
-    features: list[str]
+    table: FeatureTable
     summary: DataFrame
+    label_counts: dict[int, int]
 
 
-def process_tables(tables: Iterable[DataFrame], folder: str) -> ProcessedTable:
+def process_tables(tables: Iterable[DataFrame], folder: str, lowest_is_legitimate: bool = False) -> Processed:
     """Standardise and stack raw tables, fill gaps, add pair features and drop redundant features.
 
-    A target of 1 means phishing, and any other value legitimate. Replaces ``processed`` in ``folder``.
+    A target of 1, or a word such as phishing, means phishing, and any other value legitimate. With
+    ``lowest_is_legitimate``, the target has two or three values, of which all but the lowest mean phishing.
+    Warns if only one class is left. Replaces ``processed`` in ``folder``.
     """
     stack = harmonize.stack_tables([harmonize.standardize_table(table) for table in tables])
     harmonize.require_label(stack)
-    stack = stage(stack.withColumn("label", label_from_code(F.col("label"))), "stack")
-    given = harmonize.numeric_features(stack)
-    rows, added = with_pair_features(fill_with_median(stack, given), given)
+    with cached(stack):
+        if lowest_is_legitimate:
+            labelled = harmonize.with_filled_binary_label(stack)
+        else:
+            labelled = stack.withColumn("label", label_from_code(F.col("label")))
+        table, summary = FeatureTable.of(labelled, harmonize.numeric_features(stack)).without_redundant()
+        stored = replace_table(table.rows, f"{folder}/processed")
+    label_counts = dict(stored.groupBy("label").count().collect())
+    if len(label_counts) == 1:
+        log.warning("Every row has the label %d; check how the target is coded", *label_counts)
+    return Processed(replace(table, rows=stored), summary, label_counts)
 
-    matrix = checkpoint(pearson(rows, given + added))
-    own = matrix.where("position_a = position_b").selectExpr("feature_a AS feature", "n_rows", "mean_a AS mean_value")
-    summary = collect_summary(correlation.redundancy(matrix).join(F.broadcast(own), "feature")).sort_by("position")
-    kept = summary.filter(summary["kept"])["feature"].to_pylist()
-    dropped = [feature for feature in given + added if feature not in kept]
-    log.info("Dropped %d redundant features: %s", len(dropped), ", ".join(dropped))
-    stored = replace_table(rows.drop(*dropped), f"{folder}/processed")
-    return ProcessedTable(stored, kept, rows.sparkSession.createDataFrame(summary).drop("max_earlier"))
 
-
-def _model_inputs(labelled: DataFrame, features: Sequence[str], folder: str, folds: int = 0) -> DataFrame:
-    """Key, split and scale rows without gaps, and store the ``scaler``."""
-    keyed = stage(with_content_key(labelled.selectExpr("label", *map(quoted, features)), _KEY), "keyed")
-    rows, scaler = split_and_scale(keyed, _KEY, dict.fromkeys(features), folds)
-    replace_table(scaler.to_table(rows.sparkSession), f"{folder}/scaler")
-    return stage(rows, "scaled")
-
-
-def _store_correlations(processed: ProcessedTable, path: str) -> None:
-    replace_table(correlation.mirrored(correlation.all_matrices(processed.rows, processed.features)), path)
+def _store_correlations(table: FeatureTable, path: str) -> None:
+    replace_table(correlation.mirrored(correlation.all_matrices(table.rows, table.features)), path)
 
 
 def _held_out_drift(rows: DataFrame, features: Sequence[str], path: str) -> list[str]:
@@ -88,13 +80,16 @@ def _explain(model: Model, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataF
     """The held-out rows' Shapley values, the adjusted importances and the features' correlation matrix."""
     matrix = checkpoint(pearson(rows, [*model.features, "label"]))
     values = checkpoint(shapley_values(model, spread(rows.where("split = 'test'")), _KEY))
-    return values, checkpoint(adjusted_importances([(model, values)], matrix)), correlation.without_label(matrix)
+    sizes = mean_absolute(values, model.features).withColumn("model_name", F.lit(model.name))
+    return values, checkpoint(adjusted_importances([model], sizes, matrix)), correlation.without_label(matrix)
 
 
-def _report(sources: CsvSources, rows: DataFrame, run: TrainingRun, drifted: list[str]) -> str:
+def _report(sources: CsvSources, labels: dict[int, int], rows: DataFrame, run: TrainingRun, drifted: list[str]) -> str:
     lines = [f"Files found: {len(sources.loaded) + len(sources.errors)}"]
     lines += [f"  {name}" for name in sources.loaded]
     lines += [f"  {name}: skipped: {error}" for name, error in sorted(sources.errors.items())]
+    lines += [f"Rows: {labels.get(1, 0)} phishing, {labels.get(0, 0)} legitimate"]
+    lines += ["Only one class occurs, so the results below mean nothing"] * (len(labels) == 1)
     lines += [run.summary(), f"Drift between held-out and all rows: {', '.join(drifted) or 'none'}"]
     if best := run.best():
         _, adjusted, _ = _explain(best, rows)
@@ -104,32 +99,41 @@ def _report(sources: CsvSources, rows: DataFrame, run: TrainingRun, drifted: lis
     return "\n".join(lines)
 
 
-def process_project(spark: SparkSession, project_dir: str, output_dir: str | None = None) -> DataFrame:
+def process_project(
+    spark: SparkSession, project_dir: str, output_dir: str | None = None, lowest_is_legitimate: bool = False
+) -> DataFrame:
     """Build the ``processed`` table from a project's CSV files and say which features were kept."""
     folder = job_folder(spark, "process_project", output_dir)
-    return process_tables(map(spread, read_project(spark, project_dir).tables.values()), folder).summary
+    tables = map(spread, read_project(spark, project_dir).tables.values())
+    return process_tables(tables, folder, lowest_is_legitimate).summary
 
 
-def train_and_report(spark: SparkSession, project_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_and_report(
+    spark: SparkSession,
+    project_dir: str,
+    output_dir: str | None = None,
+    lowest_is_legitimate: bool = False,
+    parallel_fits: int = PARALLEL_FITS,
+) -> DataFrame:
     """The main run: process a project's CSV files, then train, cross-validate and rank five classifiers.
 
-    Writes ``processed``, ``correlations``, ``scaler``, the models and their held-out scores, ``drift``
-    and the text ``report``. Fails if the project has no readable file.
+    Adds a run to the store in ``output_dir``, and replaces ``processed``, ``correlations``, ``drift`` and the text
+    ``report`` there. Fails if the project has no readable file. A target of 1 or a word such as phishing means
+    phishing; for other codings, such as 1 and 2, set ``lowest_is_legitimate``.
     """
     folder = job_folder(spark, "train_and_report", output_dir)
     sources = read_project(spark, project_dir)
-    processed = process_tables(map(spread, sources.tables.values()), folder)
-    features = harmonize.model_features(processed.features)
-    rows = _model_inputs(processed.rows, features, folder, FOLDS)
+    processed = process_tables(map(spread, sources.tables.values()), folder, lowest_is_legitimate)
+    rows, recipe = processed.table.model_inputs(_KEY, FOLDS)
     with job_pool(spark, threads=2) as start:
-        start(_store_correlations, processed, f"{folder}/correlations")
-        drifted = start(_held_out_drift, rows, features, f"{folder}/drift")
-        run = train_models(rows, _KEY, features, folder)
+        start(_store_correlations, processed.table, f"{folder}/correlations")
+        drifted = start(_held_out_drift, rows, recipe.used, f"{folder}/drift")
+        run = train_models(rows, _KEY, recipe, RunStore(spark, folder).begin(), parallel_fits=parallel_fits)
 
-    report = _report(sources, rows, run, drifted.result())
+    report = _report(sources, processed.label_counts, rows, run, drifted.result())
     replace_text(local_table(spark, [[report]], "text string"), f"{folder}/report")
     log.info("%s", report)
-    shape = [f"{rows.count()}L AS n_rows", f"{len(features)} AS n_features"]
+    shape = [f"{sum(processed.label_counts.values())}L AS n_rows", f"{len(recipe.used)} AS n_features"]
     return run.board.selectExpr(
         "model_name", "status", *shape, *CONFUSION, *RATES, "roc_auc", "cv_mean", "cv_std", "model_rank"
     )
@@ -146,14 +150,10 @@ def upload_leaderboard(
     upload = read_csv(spark, csv_path)
     table = harmonize.standardize_table(spread(upload), encode_text)
     harmonize.require_label(table)
-    given = harmonize.numeric_features(table)
-    filled = fill_with_median(stage(table, "upload"), [*given, "label"])
-    labelled, added = with_pair_features(harmonize.with_binary_label(filled), given)
-
-    folder = job_folder(spark, "upload_leaderboard", output_dir)
-    features = harmonize.model_features(given + added)
-    rows = _model_inputs(labelled, features, folder)
-    run = train_models(rows, _KEY, features, folder)
+    with cached(table):
+        labelled = harmonize.with_filled_binary_label(table)
+        rows, recipe = FeatureTable.of(labelled, harmonize.numeric_features(table)).model_inputs(_KEY)
+    run = train_models(rows, _KEY, recipe, RunStore(spark, job_folder(spark, "upload_leaderboard", output_dir)).begin())
     if not run.models:
         raise RuntimeError(f"No model could be trained:\n{run.summary()}")
     [(n_rows, n_phishing)] = rows.agg(F.count("*"), F.sum("label")).collect()
@@ -203,9 +203,8 @@ def explain_best_model_job(spark: SparkSession, data_dir: str, output_dir: str |
     folder = job_folder(spark, "explain_best_model_job", output_dir)
     scans = read_table(spark, data_dir, "page_scans").drop("scan_id", "scanned_at")
     processed = process_tables([scans, read_table(spark, data_dir, "site_checks").drop("check_id")], folder)
-    features = harmonize.model_features(processed.features)
-    rows = _model_inputs(processed.rows, features, folder)
-    run = train_models(rows, _KEY, features, folder)
+    rows, recipe = processed.table.model_inputs(_KEY)
+    run = train_models(rows, _KEY, recipe, RunStore(spark, folder).begin())
     if (best := run.best()) is None:
         raise RuntimeError(f"There is no model to explain:\n{run.summary()}")
     leaderboard = _section("leaderboard", run.board, "model_rank", "model_name", ["accuracy", "roc_auc"])

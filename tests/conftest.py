@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from lurewatch.models import classifiers, training
+from lurewatch.models.portable import GRADIENT_BOOSTING, RANDOM_FOREST
 from lurewatch.session import build_session
 from tests import awkward
 
@@ -28,14 +30,32 @@ def many_tasks(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Shrink the ensembles for tests of what happens around them; their accuracy is tested at full size."""
+    sizes = {RANDOM_FOREST: {"numTrees": 4}, GRADIENT_BOOSTING: {"maxIter": 3}}
+
+    def small(name: str, n_rows: int):
+        return classifiers.classifier(name, n_rows).setParams(**sizes.get(name, {}))
+
+    monkeypatch.setattr(training, "classifier", small)
+    return small
+
+
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

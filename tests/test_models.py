@@ -6,7 +6,10 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 
 from lurewatch.models import classifiers, naive_bayes, registry, training
-from lurewatch.models.portable import DECISION_TREE, GRADIENT_BOOSTING, MODEL_NAMES, NAIVE_BAYES, RANDOM_FOREST
+from lurewatch.models.portable import DECISION_TREE, MODEL_NAMES, NAIVE_BAYES
+from lurewatch.models.recipe import Recipe
+from lurewatch.models.run_store import RunStore
+from lurewatch.operators.cleaning import Scaler
 from lurewatch.operators.sampling import with_split
 from lurewatch.plans import classification as jobs
 from lurewatch.plans import training as runs
@@ -21,18 +24,6 @@ def scans(folder: str) -> tuple[pd.DataFrame, pd.Series]:
     return median_filled(table[list(MEASURES)]), table.class_label.eq(1).astype(int)
 
 
-@pytest.fixture
-def few_trees(monkeypatch):
-    """Shrink the ensembles for tests of what happens around them; their accuracy is tested at full size."""
-    sizes = {RANDOM_FOREST: {"numTrees": 4}, GRADIENT_BOOSTING: {"maxIter": 3}}
-
-    def small(name: str, n_rows: int):
-        return classifiers.classifier(name, n_rows).setParams(**sizes.get(name, {}))
-
-    monkeypatch.setattr(training, "classifier", small)
-    return small
-
-
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_cross_validation_predicts_each_fold_from_the_others(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -97,9 +88,15 @@ def toy_rows(spark):
     return with_split(rows, "id")
 
 
+def train(rows, features: list[str], folder, names=MODEL_NAMES) -> training.TrainingRun:
+    fills = dict.fromkeys(features, 0.0)
+    recipe, draft = Recipe(fills, [], Scaler.fit(rows, fills)), RunStore(rows.sparkSession, str(folder)).begin()
+    return training.train_models(rows, "id", recipe, draft, names)
+
+
 def test_stored_models_score_like_the_spark_models_they_came_from(toy_rows, few_trees, tmp_path):
     features = ["a", "b", "constant"]
-    run = training.train_models(toy_rows, "id", features, str(tmp_path))
+    run = train(toy_rows, features, tmp_path)
     seen = classifiers.training_vectors(toy_rows.where("split = 'train'"), "id", features, 480)
     everyone = classifiers.training_vectors(toy_rows, "id", features, 600, ["id"])
     for name in MODEL_NAMES:
@@ -109,7 +106,7 @@ def test_stored_models_score_like_the_spark_models_they_came_from(toy_rows, few_
 
 
 def test_a_failing_model_is_recorded_and_stops_no_other(spark, toy_rows, tmp_path):
-    run = training.train_models(toy_rows, "id", ["a", "b"], str(tmp_path), [NAIVE_BAYES, "Tea Leaves", DECISION_TREE])
+    run = train(toy_rows, ["a", "b"], tmp_path, [NAIVE_BAYES, "Tea Leaves", DECISION_TREE])
     board = {row.model_name: row for row in run.board.collect()}
     assert list(run.models) == [NAIVE_BAYES, DECISION_TREE]
     assert (board["Tea Leaves"].status, board["Tea Leaves"].model_rank) == ("FAILED", None)
@@ -168,6 +165,40 @@ def test_the_main_run_takes_any_headers_and_paths(spark, few_trees, tmp_path):
     assert_rows(board.select("status", "n_features"), [("SUCCESS", len(names) + 6)] * 5)
 
 
+def test_the_main_run_and_the_upload_leaderboard_are_accurate(spark, data_dir, few_trees, tmp_path):
+    for name in ("page_scans", "site_checks"):
+        table = load(data_dir, name).to_pandas().drop(columns=["scan_id", "scanned_at", "check_id"], errors="ignore")
+        table.to_csv(tmp_path / f"{name}.csv", index=False)
+    assert to_pandas(runs.train_and_report(spark, str(tmp_path)), "model_rank").roc_auc.max() > 0.82
+    board = to_pandas(runs.upload_leaderboard(spark, f"{tmp_path}/site_checks.csv"), "model_rank")
+    assert len(board) == 5 and board.roc_auc.min() > 0.75
+
+
+def test_a_wide_file_gets_its_pair_features(spark, tmp_path):
+    table = pd.DataFrame(np.random.default_rng(0).integers(0, 9, (30, 150))).add_prefix("f")
+    table.assign(label=[0, 1] * 15).to_csv(tmp_path / "wide.csv", index=False)
+    assert runs.process_project(spark, str(tmp_path)).where("feature RLIKE '_(ratio|diff)$'").count() == 6
+
+
+def test_line_breaks_in_quotes_and_labels_in_words_keep_rows_and_classes(spark, few_trees, tmp_path):
+    urls = [f'http://a.example/{i}' + '\r\n"x",1' * (i % 4 == 0) for i in range(40)]
+    table = pd.DataFrame({"url": urls, "size": range(40), "class": ["phishing", "legitimate", " Bad", "0"] * 10})
+    table.to_csv(tmp_path / "urls.csv", index=False)
+    runs.process_project(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_rows(load_table(spark, f"{tmp_path}/out/processed").select("url", "label"), zip(urls, [1, 0] * 20))
+    board = runs.upload_leaderboard(spark, f"{tmp_path}/urls.csv")
+    assert_rows(board.select("total_rows", "phishing_count").distinct(), [(40, 20)])
+
+
+def test_other_codings_of_the_target_need_the_option(spark, tmp_path, caplog):
+    def labels(target: list[int], **options) -> list[int]:
+        processed = runs.process_tables([frame(spark, x=[1, 2, 3], result=target)], str(tmp_path), **options)
+        return list(to_pandas(processed.table.rows, "x").label)
+
+    assert labels([1, 2, 2], lowest_is_legitimate=True) == [0, 1, 1] and "Every row" not in caplog.text
+    assert labels([2, 3, 3]) == [0, 0, 0] and "Every row has the label 0" in caplog.text
+
+
 def test_upload_leaderboard(spark, project, few_trees):
     path = f"{project}/data/raw/sites.csv"
     board, target = to_pandas(runs.upload_leaderboard(spark, path), "model_rank"), pd.read_csv(path).result
