@@ -136,12 +136,17 @@ def approx_fences(df: DataFrame, features: Sequence[str], rank_error: float = ES
     return local_table(df.sparkSession, [(feature, *row) for feature, row in rows.items()], schema)
 
 
-def cap_outliers(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Move values beyond a fence onto it. This erases a flag set in under a quarter of the rows."""
+def cap_outliers(df: DataFrame, features: Sequence[str], cap_sparse: bool = False) -> DataFrame:
+    """Move values beyond a fence onto it.
+
+    Where both quartiles are equal, as in a feature that is mostly 0, that would leave a constant. Such features
+    are spared unless ``cap_sparse`` is set.
+    """
     capped = {}
-    for feature, quartiles in _outer_quartiles(df, features).items():
-        value, (lower, upper) = quoted(feature), map(number, _fences(*quartiles))
-        capped[feature] = f"if({value} < {lower}, {lower}, if({value} > {upper}, {upper}, {value}))"
+    for feature, (q1, q3) in _outer_quartiles(df, features).items():
+        if q1 < q3 or cap_sparse:
+            value, (lower, upper) = quoted(feature), map(number, _fences(q1, q3))
+            capped[feature] = f"if({value} < {lower}, {lower}, if({value} > {upper}, {upper}, {value}))"
     return with_expressions(df, capped)
 
 

@@ -124,14 +124,10 @@ def with_composite_scores(canonical: DataFrame) -> DataFrame:
     return with_expressions(canonical, COMPOSITE_SCORES)
 
 
-def clean_canonical(canonical: DataFrame, cap_flags: bool = True) -> DataFrame:
-    """Drop empty rows, cap outliers, force flags to 0 or 1 and add the composite scores.
-
-    Capping makes a flag constant if three quarters of the rows agree on it; ``cap_flags=False`` spares
-    the flags.
-    """
+def clean_canonical(canonical: DataFrame, cap_sparse: bool = False) -> DataFrame:
+    """Drop empty rows, apply ``cap_outliers``, force flags to 0 or 1 and add the composite scores."""
     # The test is stored with the rows, so that later passes need not read all features to repeat it.
     marked = stage(canonical.withColumn("_has_value", has_any_value(canonical, CANONICAL_FEATURES)), "canonical")
     rows = marked.where("_has_value").drop("_has_value")
-    rows = cap_outliers(rows, [feature for feature in CANONICAL_FEATURES if cap_flags or feature not in FLAGS])
+    rows = cap_outliers(rows, CANONICAL_FEATURES, cap_sparse)
     return with_composite_scores(force_binary(rows, FLAGS))

@@ -1,11 +1,15 @@
 """Jobs that audit the raw sources and merge them into one table."""
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lurewatch.functions.cells import cell_number
+from lurewatch.functions.expressions import with_evaluated, with_expressions
 from lurewatch.functions.urls import with_engineered_features, with_url_features
 from lurewatch.inputs import labelled_source
 from lurewatch.models.training import split_and_scale
@@ -14,13 +18,15 @@ from lurewatch.operators.bounded import collect_summary, local_table
 from lurewatch.operators.consolidate import COMPOSITE_SCORES, clean_canonical, to_canonical, with_composite_scores
 from lurewatch.operators.harmonize import combine_labelled_sources, numeric_features
 from lurewatch.operators.sampling import with_content_key
-from lurewatch.sources.files import stored_bytes
+from lurewatch.sources.csv_files import read_csv_folder
+from lurewatch.sources.files import exists, stored_bytes
 from lurewatch.sources.parallelism import CHEAP_ROWS, spread
 from lurewatch.sources.storage import job_folder, replace_table, stage
-from lurewatch.sources.tables import RAW_SOURCES, read_table, table_path
+from lurewatch.sources.tables import RAW_SOURCES, SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
+_REPORT_DETAILS = ("url", "target", "submission_time", "verification_time")
 _AUDIT_SCHEMA = (
     "source string, column_name string, position int, kind string, n_rows bigint, n_missing bigint, "
     "missing_share double, too_sparse boolean, source_valid boolean"
@@ -74,17 +80,59 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_source({name: profiling.distinct_counts(table) for name, table in tables.items()})
 
 
+def _combined(tables: dict[str, DataFrame]) -> DataFrame:
+    sources = {name: _with_row_id(spread(table)) for name, table in tables.items()}
+    return combine_labelled_sources(sources, phishing_feeds=["reported_urls"])
+
+
 def combine_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack all raw sources under their own column names, finding URL and label columns unaided."""
-    tables = {name: _with_row_id(spread(read_table(spark, data_dir, name))) for name in RAW_SOURCES}
-    return combine_labelled_sources(tables, phishing_feeds=["reported_urls"])
+    """Stack all raw sources under their own column names, finding URL and label columns unaided.
 
+    A missing source is reported and skipped.
+    """
+    present = [name for name in RAW_SOURCES if exists(spark, table_path(data_dir, name))]
+    if missing := [name for name in RAW_SOURCES if name not in present]:
+        log.warning("Skipped %s: not in %s", ", ".join(missing), data_dir)
+    return _combined({name: read_table(spark, data_dir, name) for name in present})
 
-def consolidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map scans, site checks and reported URLs to the 57 canonical features and one label."""
+
+def _typed(cells: DataFrame, source: str) -> DataFrame:
+    """Read text columns as the source's schema declares them. Measures and labels become doubles."""
+    kinds = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[source]) if f.name in cells.columns}
+    measures = [name for name, kind in kinds.items() if kind in ("int", "double")]
+    parsed = with_evaluated(cells, _numbers=F.transform(F.array(*measures).cast("array<string>"), cell_number))
+    values = {name: f"try_cast({name} AS {kind})" for name, kind in kinds.items()}
+    values |= {name: f"_numbers[{position}]" for position, name in enumerate(measures)}
+    return with_expressions(parsed, values).drop("_numbers")
+
+
+def combine_csv_sources(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Stack the raw sources as ``combine_sources`` does, from CSV files named like them, such as site_checks.csv.
+
+    Each file begins with its id column. A missing or unreadable one is reported and skipped.
+    """
+    tables = {}
+    for name in RAW_SOURCES:
+        for cells in read_csv_folder(spark, csv_dir, [f"{name}.csv"]).tables.values():
+            tables[name] = _typed(cells.toDF(*(header.strip().lower() for header in cells.columns)), name)
+    return _combined(tables)
+
+
+def _consolidated(spark: SparkSession, data_dir: str, details: Sequence[str] = ()) -> DataFrame:
+    """The canonical features, after those text columns of ``details`` that a source has; the others are null."""
     tables = {name: labelled_source(spark, data_dir, name) for name in ("page_scans", "site_checks", "reported_urls")}
     tables["reported_urls"] = with_engineered_features(with_url_features(spread(tables["reported_urls"])))
-    return _by_source({name: to_canonical(_with_row_id(df), ["row_id", "label"]) for name, df in tables.items()})
+
+    def canonical(table: DataFrame) -> DataFrame:
+        table = with_expressions(table, {name: "string(null)" for name in details if name not in table.columns})
+        return to_canonical(_with_row_id(table), ["row_id", "label", *details])
+
+    return _by_source({name: canonical(table) for name, table in tables.items()})
+
+
+def consolidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map scans, site checks and reported URLs to the 57 canonical features and one label."""
+    return _consolidated(spark, data_dir)
 
 
 def composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +142,14 @@ def composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_consolidated_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap_flags: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap_sparse: bool = False
 ) -> DataFrame:
     """Consolidate the sources, drop empty rows, cap outliers, force flags to 0 or 1 and add the scores.
 
-    Writes the result as ``cleaned``.
+    Reported URLs keep their url, target and times. ``cap_sparse`` also caps features whose quartiles are equal, which
+    makes them constant. Writes the result as ``cleaned``.
     """
-    cleaned = clean_canonical(consolidate_features(spark, data_dir), cap_flags)
+    cleaned = clean_canonical(_consolidated(spark, data_dir, _REPORT_DETAILS), cap_sparse)
     return replace_table(cleaned, f"{job_folder(spark, 'clean_consolidated_table', output_dir)}/cleaned")
 
 

@@ -12,8 +12,8 @@ from lurewatch.operators.consolidate import CANONICAL_FEATURES, FLAGS, clean_can
 from lurewatch.plans import sources as jobs
 from lurewatch.sources import csv_files
 from lurewatch.sources.storage import load_table
-from lurewatch.sources.tables import RAW_SOURCES
-from tests.support import assert_rows, by_definition, frame, load, to_pandas
+from lurewatch.sources.tables import RAW_SOURCES, read_table
+from tests.support import add_file, assert_rows, by_definition, frame, load, to_pandas
 
 
 def test_the_first_folder_with_csv_files_wins_and_bad_files_are_skipped(spark, tmp_path):
@@ -53,7 +53,32 @@ def test_a_project_without_readable_files_is_an_error(spark, tmp_path):
 def test_csv_round_trip(spark, tmp_path):
     rows = frame(spark, id=list("1234"), text=[" padded ", 'a "quote", a comma', "two\nlines \\ é", None])
     csv_files.write_csv(rows, f"{tmp_path}/out.csv")
-    assert_rows(csv_files.read_csv(spark, f"{tmp_path}/out.csv", multi_line=True), rows)
+    assert_rows(csv_files.read_csv(spark, f"{tmp_path}/out.csv"), rows)
+
+
+@pytest.mark.parametrize("line_break", ["", "\n"])
+@pytest.mark.parametrize("row, error", [("3,4,,9", "more fields"), ("3,4,", "more fields"), ('3,"4', "never closed")])
+def test_rows_that_do_not_fit_are_reported(spark, tmp_path, line_break, row, error):
+    (tmp_path / "bad.csv").write_text(f'a,b\n"x,{line_break}""y""",2\n{row}\n5,6\n')
+    with pytest.raises(csv_files.UnreadableFile, match=error):
+        csv_files.read_csv(spark, f"{tmp_path}/bad.csv")
+
+
+def test_only_files_with_line_breaks_in_quotes_lose_their_splits(spark, tmp_path):
+    (tmp_path / "broken lines.csv").write_text('a,b\n"1\n,,",2\n')
+    (tmp_path / "plain.csv").write_text("a,b\n" + f'"x,y",5" {"z" * 1000}\n' * 13_000)
+    [table] = csv_files.read_csv_folder(spark, str(tmp_path)).tables.values()
+    assert_rows(table.groupBy("a").count(), [("1\n,,", 1), ("x,y", 13_000)])
+    assert table.rdd.getNumPartitions() > 2
+
+
+def test_sources_from_csv_equal_those_from_parquet_and_a_missing_one_is_skipped(spark, awkward_dir, tmp_path, caplog):
+    for name in ("page_scans", "reported_urls", "labelled_urls"):
+        csv_files.write_csv(read_table(spark, awkward_dir, name), f"{tmp_path}/{name}.csv")
+        add_file(tmp_path, name, load(awkward_dir, name))
+    from_csv, from_parquet = (job(spark, str(tmp_path)) for job in (jobs.combine_csv_sources, jobs.combine_sources))
+    assert from_csv.columns == from_parquet.columns and caplog.text.count("Skipped site_checks") == 2
+    assert_rows(from_csv.fillna(""), from_parquet.fillna(""))
 
 
 def test_standardizing_merges_aliases_and_reads_numbers(spark):
@@ -112,14 +137,19 @@ def test_combined_sources_keep_their_labels_and_features(spark, awkward_dir):
     np.testing.assert_allclose(combined[features], expected[features].fillna(0), atol=1e-9)
 
 
-def test_cleaning_the_consolidated_table(spark, small_dir):
+@pytest.mark.parametrize("cap_sparse", [False, True])
+def test_cleaning_the_consolidated_table(spark, small_dir, cap_sparse):
     features = list(CANONICAL_FEATURES)
     rows = by_definition(small_dir, "consolidate_features").to_pandas()
     rows = rows[rows[features].ne(0).any(axis=1)].copy()
     q1, q3 = rows[features].quantile(0.25), rows[features].quantile(0.75)
-    rows[features] = rows[features].clip(q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1), axis=1)
+    reach = 3 * (q3 - q1).where((q1 < q3) | cap_sparse, np.inf)
+    rows[features] = rows[features].clip(q1 - reach, q3 + reach, axis=1)
     rows[FLAGS] = rows[FLAGS].gt(0).astype(int)
-    assert_rows(jobs.clean_consolidated_table(spark, small_dir).select(*rows), rows.itertuples(index=False))
+    cleaned = jobs.clean_consolidated_table(spark, small_dir, cap_sparse=cap_sparse)
+    assert_rows(cleaned.select(*rows), rows.itertuples(index=False))
+    assert cap_sparse or min(rows.entropy.nunique(), rows.ssl_state.nunique()) > 1
+    assert_rows(cleaned.dropna(subset=["url", "target"]).select("source").distinct(), [("reported_urls",)])
 
 
 def test_capping_can_spare_rare_flags(spark):
@@ -139,6 +169,12 @@ def test_training_tables_of_merged_sources(spark, small_dir, tmp_path, job, unsc
     assert set(training.std(ddof=0).round(9)) == {0, 1}
 
 
+def test_scaling_can_learn_from_all_rows(spark, small_dir):
+    table = to_pandas(jobs.consolidated_training_table(spark, small_dir, learn_from_all=True), "row_id")
+    np.testing.assert_allclose(table.iloc[:, 4:].mean(), 0, atol=1e-9)
+    np.testing.assert_allclose(table[["entropy", "ssl_state"]].std(ddof=0), 1)
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_audit_and_distinct_counts(spark, request, tables):
     folder = request.getfixturevalue(tables)
