@@ -5,22 +5,29 @@ baseline. They take one scan of a wide table, are tiny for discrete features, an
 micro-batches, which lets a stream give the same figures as a batch job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lurewatch.functions.expressions import name_at
+from lurewatch.functions.expressions import name_at, with_expressions
 from lurewatch.functions.numeric import EPSILON
-from lurewatch.operators.bounded import broadcast_if_small, local_table
+from lurewatch.operators.bounded import broadcast_if_small, collect_summary, local_table
 from lurewatch.operators.quantiles import DECILES, ESTIMATE_ERROR, feature_quantiles, grouped_quantiles
 from lurewatch.operators.values import finite_values, value_counts
+from lurewatch.sources.storage import checkpoint
 
 HISTOGRAM_BINS = 20
 KL_THRESHOLD = 0.1
 PSI_THRESHOLD = 0.1
 
+# What a stream keeps of each period and feature: its range, its bins, and the figures that follow from them.
+TALLY_SCHEMA = (
+    "period date, feature string, n_values bigint, kl double, psi double, drifted boolean, "
+    "lo double, hi double, histogram_counts array<bigint>, decile_counts array<bigint>"
+)
+
 # The binnings, with the most bins that each can have: equal widths over a side's own range, equal widths
 # over the range of both sides, and between the baseline's deciles.
 _MOST_BINS = {"histogram": HISTOGRAM_BINS, "shared": HISTOGRAM_BINS, "decile": len(DECILES) - 1}
@@ -135,18 +142,54 @@ def measure_drift(
     name. For ``kl`` each side is binned over its own range, so it compares shapes and misses a pure
     shift. ``psi`` uses the baseline's ``n_bins`` decile bins and catches that.
     """
-    grids = _ranges(counts).join(_as_baseline(baseline), _keys(counts, baseline))
-    grids = grids.withColumn("histogram_edges", _equal_width_edges("lo", "hi"))
-    figures = _binned(counts, broadcast_if_small(grids), "histogram", "decile").select(
-        *_keys(counts),
-        "n_values",
-        F.size("decile_counts").alias("n_bins"),
-        _kl("histogram").alias("kl"),
-        _psi().alias("psi"),
+    binned = _binned_like(baseline, counts, _ranges(counts))
+    return _with_figures(binned, kl_threshold, psi_threshold).select(
+        *_keys(counts), "n_values", F.size("decile_counts").alias("n_bins"), "kl", "psi", "drifted"
     )
+
+
+def _binned_like(baseline: DataFrame, counts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The counts in equal-width bins over ``ranges`` and in the baseline's decile bins, beside the baseline's own."""
+    grids = ranges.join(_as_baseline(baseline), _keys(counts, baseline))
+    grids = grids.withColumn("histogram_edges", _equal_width_edges("lo", "hi"))
+    return _binned(counts, broadcast_if_small(grids), "histogram", "decile")
+
+
+def _with_figures(binned: DataFrame, kl_threshold: float, psi_threshold: float) -> DataFrame:
+    figures = binned.withColumns({"kl": _kl("histogram"), "psi": _psi()})
     return figures.withColumn("drifted", (F.col("kl") > kl_threshold) | (F.col("psi") > psi_threshold))
 
 
+def revise_drift(
+    baseline: DataFrame, tallies: DataFrame, counts: DataFrame, earlier_counts: Callable[[], DataFrame]
+) -> DataFrame:
+    """The rows of ``tallies``, a table like ``TALLY_SCHEMA``, that further ``counts`` change or add.
+
+    Bins simply add up while a distribution's range stays the same. Only where the new values widen it, which
+    becomes ever rarer, are the distribution's ``earlier_counts`` fetched and binned again.
+    """
+    keys = ["period", "feature"]
+    known = tallies.select(*keys, F.struct("lo", "hi", "n_values", "histogram_counts", "decile_counts").alias("known"))
+    ranges = _ranges(counts).join(known, keys, "left").selectExpr(
+        *keys,
+        "least(lo, known.lo) AS lo",
+        "greatest(hi, known.hi) AS hi",
+        "lo < known.lo OR hi > known.hi AS widened",
+        "if(lo < known.lo OR hi > known.hi, null, known) AS known",
+    )
+    ranges = checkpoint(ranges)
+    widened = ranges.where("widened").select(*keys)
+    if (names := collect_summary(widened)).num_rows:
+        periods, features = (F.col(key).isin(names[key].unique().to_pylist()) for key in keys)
+        counts = counts.unionByName(earlier_counts().where(periods & features).join(F.broadcast(widened), keys, "semi"))
+
+    totals = {"n_values": "n_values + coalesce(known.n_values, 0)"}
+    for bins in ("histogram_counts", "decile_counts"):
+        totals[bins] = f"transform({bins}, (n, i) -> n + coalesce(known.{bins}[i], 0))"
+    binned = with_expressions(_binned_like(baseline, counts, ranges), totals)
+    return _with_figures(binned, KL_THRESHOLD, PSI_THRESHOLD).select(*tallies.columns)
+
+
 def kl_divergences(baseline_counts: DataFrame, counts: DataFrame) -> DataFrame:
     """(period, feature, kl, kl_shared); ``kl_shared`` bins both sides over their joint range."""
     ranges = _ranges(counts).join(_ranges(baseline_counts).toDF("feature", "base_lo", "base_hi"), "feature")

@@ -3,24 +3,17 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lurewatch.inputs import BASELINE_END, around
-from lurewatch.operators.bounded import collect_summary
-from lurewatch.operators.drift import feature_counts, measure_drift
+from lurewatch.operators.drift import TALLY_SCHEMA, feature_counts, revise_drift
 from lurewatch.plans.drift import store_baseline
 from lurewatch.sources.drift_store import DriftStore
-from lurewatch.sources.storage import job_folder
+from lurewatch.sources.storage import cached, job_folder
 from lurewatch.sources.tables import MEASURES, read_table, stream_table
 from lurewatch.streaming.runner import CATCH_UP, Pace, run_stream
-from lurewatch.streaming.sinks import MergeTable, newest_by
+from lurewatch.streaming.sinks import AppendTable, MergeTable, newest_by
 
 _COUNTS = "period date, feature string, value double, n bigint"
-_FIGURES = "period date, feature string, n_values bigint, kl double, psi double, drifted boolean"
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("period", "feature", "value").agg(F.sum("n").alias("n"))
 
 
 def drift_monitor_stream(
@@ -32,8 +25,8 @@ def drift_monitor_stream(
 ) -> DataFrame:
     """Keep each month's drift ``figures`` and ``drifted`` alerts current while scans arrive.
 
-    A late scan can widen its month's range and so move every bin. The stream therefore stores value
-    ``counts``, and recomputes the months that a batch touches. It uses the folder's stored baseline,
+    A batch adds to its months' bins. A scan that widens a month's range moves every bin, though, so the value
+    ``counts`` are kept too, and read for just that month and measure. The stream uses the folder's stored baseline,
     and stores one first if there is none.
     """
     folder = job_folder(spark, "drift_monitor_stream", output_dir)
@@ -41,15 +34,15 @@ def drift_monitor_stream(
     if not store.has_baseline():
         store_baseline(store, around(read_table(spark, data_dir, "page_scans"), baseline_end)[0])
     baseline = store.baseline()
-    counts = MergeTable(spark, f"{folder}/counts", _COUNTS, _add_up)
-    figures = MergeTable(spark, f"{folder}/figures", _FIGURES, newest_by("period", "feature"))
+    counts = AppendTable(spark, f"{folder}/counts", _COUNTS)
+    figures = MergeTable(spark, f"{folder}/figures", TALLY_SCHEMA, newest_by("period", "feature"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        counts.upsert(feature_counts(batch, MEASURES, "period"), batch_id)
-        months = collect_summary(batch.select("period").distinct())["period"].to_pylist()
-        touched = counts.read().where(F.col("period").isin(months))
-        figures.upsert(measure_drift(baseline, touched).drop("n_bins"), batch_id)
+        with cached(feature_counts(batch, MEASURES, "period")) as added:
+            counts.append(added, batch_id, ["period"])
+            revised = revise_drift(baseline, figures.read(batch_id), added, lambda: counts.read(batch_id))
+            figures.upsert(revised, batch_id)
 
     _, arrivals = around(stream_table(spark, data_dir, "page_scans", pace.files_per_batch), baseline_end)
     run_stream(arrivals, revise, folder, pace)
-    return figures.read().withColumnRenamed("period", "month_start")
+    return figures.read().selectExpr("period AS month_start", "feature", "n_values", "kl", "psi", "drifted")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from lurewatch.sources.tables import read_table, stream_table
 from lurewatch.streaming.deduplication import first_deliveries, state_on_disk
 from lurewatch.streaming.runner import CATCH_UP, Pace, run_stream
 from lurewatch.streaming.sinks import AppendTable, MergeTable
+from lurewatch.streaming.threats import ThreatTable
 
 log = logging.getLogger(__name__)
 
@@ -43,21 +45,22 @@ def _answer_requests(
     """Append each request to ``answers``, or else to ``without_url``, and return all answers.
 
     ``describe`` adds columns to distinct URLs, and ``decide`` to requests that have those of their URL.
+    Each batch is answered from the lookups that have arrived by then.
     """
     requests = first_deliveries(stream_table(spark, data_dir, "url_requests", pace.files_per_batch), "request_id")
-    threats = checkpoint(verdicts.threat_status(read_table(spark, data_dir, "threat_lookups")))
-    shape = decide(describe(read_table(spark, data_dir, "url_requests").join(threats, "url", "left")))
+    threats = ThreatTable(spark, data_dir)
+    shape = decide(describe(read_table(spark, data_dir, "url_requests").join(threats.current(), "url", "left")))
     answers = AppendTable(spark, f"{folder}/answers", shape.schema)
     without_url = AppendTable(spark, f"{folder}/without_url", requests.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             asked = verdicts.answerable(batch)
-            facts = verdicts.url_facts(asked, threats, describe)
+            facts = verdicts.url_facts(asked, threats.current(), describe)
             answers.append(decide(facts.attach(asked, identity=F.col("request_id"))), batch_id)
             without_url.append(verdicts.unanswerable(batch), batch_id)
 
-    with state_on_disk(spark):
+    with closing(threats), state_on_disk(spark):
         run_stream(requests, store, folder, pace)
     return answers.read()
 

@@ -4,7 +4,7 @@ Every batch is stored as a table of its own, in the folder that bears its number
 again after a failure is skipped if its table is complete, and readers never see an incomplete one.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lurewatch.operators.bounded import local_table
-from lurewatch.sources.files import numbered_folders
-from lurewatch.sources.storage import current_version, new_version
+from lurewatch.sources.files import literal_pattern, numbered_folders
+from lurewatch.sources.storage import complete_versions, current_version, new_version
 
 
 @dataclass(frozen=True)
@@ -22,35 +22,36 @@ class _BatchFolders:
     path: str
     schema: StructType | str
 
-    def _folder(self, batch_id: int) -> str | None:
-        return current_version(self.spark, f"{self.path}/batch={batch_id}")
-
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
-        if self._folder(batch_id):
+    def _write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        if current_version(self.spark, f"{self.path}/batch={batch_id}"):
             # A stateful stream advances its state only by computing the batch.
             rows.write.format("noop").mode("append").save()
         else:
             with new_version(self.spark, f"{self.path}/batch={batch_id}") as folder:
-                rows.write.parquet(folder)
+                rows.write.parquet(folder, partitionBy=list(partition_by) or None)
 
-    def _read(self, batch_ids: Sequence[int]) -> DataFrame:
-        if not batch_ids:
+    def _read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """Some complete batches, or all, found by a single glob."""
+        wanted = "*" if batch_ids is None else "{" + ",".join(map(str, batch_ids)) + "}"
+        folders = complete_versions(self.spark, f"{literal_pattern(self.path)}/batch={wanted}")
+        if not folders:
             return local_table(self.spark, [], self.schema).withColumn("batch", F.lit(0))
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batch_ids)).drop("version")
-
-    def _n_complete(self) -> int:
-        return next((last + 1 for last in numbered_folders(self.spark, self.path, "batch") if self._folder(last)), 0)
+        columns = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        reader = self.spark.read.schema(StructType([*columns, *StructType.fromDDL("batch int")]))
+        rows = reader.option("basePath", self.path).parquet(*map(literal_pattern, folders))
+        return rows.select(*columns.names, "batch")
 
 
 class AppendTable(_BatchFolders):
     """A table to which every batch adds rows."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(rows, batch_id)
+    def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        self._write(rows, batch_id, partition_by)
 
-    def read(self) -> DataFrame:
-        return self._read(range(self._n_complete())).drop("batch")
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches ``before`` one."""
+        rows = self._read()
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
 def _covering(n_batches: int, start: int = 0) -> Iterator[int]:
@@ -78,8 +79,13 @@ class MergeTable(_BatchFolders):
             rows = self.merge(self._read(absorbed).unionByName(rows.withColumn("batch", F.lit(batch_id))))
         self._write(rows.drop("batch"), batch_id)
 
-    def read(self) -> DataFrame:
-        folders = list(_covering(self._n_complete()))
+    def _n_complete(self) -> int:
+        newest_first = numbered_folders(self.spark, self.path, "batch")
+        return next((last + 1 for last in newest_first if current_version(self.spark, f"{self.path}/batch={last}")), 0)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a batch."""
+        folders = list(_covering(self._n_complete() if before is None else before))
         rows = self._read(folders)
         return (self.merge(rows) if len(folders) > 1 else rows).drop("batch")
 

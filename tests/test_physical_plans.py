@@ -1,12 +1,15 @@
 """Properties of the physical plans on which the jobs' cost at scale depends."""
 
 import re
+from contextlib import closing
 
 import pytest
 
+from lurewatch.operators.sampling import with_content_key
 from lurewatch.plans import classification, explanation, preparation, serving, sources, uploads, urls
 from lurewatch.sources.parallelism import spread
 from lurewatch.sources.tables import SCHEMAS, read_table
+from lurewatch.streaming.threats import ThreatTable
 from tests.support import add_file, load
 
 
@@ -73,3 +76,29 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir, plan):
     assert "GreaterThanOrEqual(logged_at,2025-06-24)" in plan(serving.dashboard_stats(spark, small_dir))
     assert "ReadSchema: struct<url_id:bigint,url:string>" in plan(urls.url_parts(spark, small_dir))
     assert "numdots" not in plan(preparation.pair_features(spark, small_dir))
+
+
+def test_three_tree_models_are_explained_in_one_scan(spark, many_files, plan):
+    assert plan(explanation.tree_shap(spark, many_files)).count("ReadSchema") == 1
+
+
+def test_a_content_key_shuffles_ordinary_rows_once(spark, many_files, plan):
+    keyed = with_content_key(read_table(spark, many_files, "site_checks").drop("check_id"), "key")
+    keyed.collect()
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)\)\n.*- Exchange", plan(keyed))
+    assert 0 < sum(map(float, shuffled)) <= keyed.count()
+
+
+def test_a_batch_goes_to_the_threat_table_and_not_the_other_way(spark, small_dir):
+    with closing(ThreatTable(spark, small_dir)) as threats:
+        joined = spark.range(9).selectExpr("string(id) AS url").join(threats.current().hint("merge"), "url", "left")
+        outside_cache = joined._jdf.queryExecution().executedPlan().toString().partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in outside_cache and outside_cache.count("Exchange") == 1
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, small_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = session.conf.getAll
+    read_table(session, small_dir, "site_checks")
+    assert session.conf.getAll == before

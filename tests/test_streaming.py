@@ -2,6 +2,7 @@
 
 import time
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
 
 import numpy as np
@@ -11,8 +12,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lurewatch.concurrency import job_pool
-from lurewatch.sources.storage import load_table
-from lurewatch.sources.storage import current_version
+from lurewatch.plans.drift import drift_monitor_job
+from lurewatch.sources.storage import current_version, load_table
 from lurewatch.streaming import drift, feedback, requests, sinks, uploads
 from lurewatch.streaming.runner import Pace
 from tests.support import add_file, assert_matches_definition, assert_rows, frame, load, pairwise_auc, to_pandas
@@ -97,27 +98,66 @@ def test_model_scoring_keeps_its_model_across_restarts(spark, data_dir, tmp_path
     assert load_table(spark, f"{tmp_path}/out/held_out").first().roc_auc > 0.8
 
 
-def test_a_stream_with_an_interval_keeps_taking_in_files(spark, tmp_path):
+def run_with_a_later_delivery(job, spark, tmp_path, table: str, deliver: Callable[[int], None]):
+    """Start a stream on a first delivery, and make a second one while it runs."""
+
     def wait_for(batch_id: int) -> None:
         deadline = time.monotonic() + 120
-        while not current_version(spark, f"{tmp_path}/out/daily_counts/batch={batch_id}"):
+        while not current_version(spark, f"{tmp_path}/out/{table}/batch={batch_id}"):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
-    def deliver(line_no: int) -> None:
-        add_file(tmp_path / "in", "feedback_log", [{"line_no": line_no, "logged_at": "2025-01-01", "prediction": "1"}])
-
     deliver(1)
     with job_pool(spark, 1) as start:
-        running = start(feedback.daily_detections_stream, spark, f"{tmp_path}/in", f"{tmp_path}/out", EVERY_SECOND)
+        running = start(job, spark, f"{tmp_path}/in", f"{tmp_path}/out", EVERY_SECOND)
         try:
             wait_for(0)
             deliver(2)
             wait_for(1)
         finally:
             for query in spark.streams.active:
+                query.processAllAvailable()
                 query.stop()
-    assert_rows(running.result().drop("log_day"), [(2, 2)])
+    return running.result()
+
+
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, tmp_path):
+    def deliver(line_no: int) -> None:
+        add_file(tmp_path / "in", "feedback_log", [{"line_no": line_no, "logged_at": "2025-01-01", "prediction": "1"}])
+
+    counts = run_with_a_later_delivery(feedback.daily_detections_stream, spark, tmp_path, "daily_counts", deliver)
+    assert_rows(counts.drop("log_day"), [(2, 2)])
+
+
+def test_a_new_lookup_reaches_a_running_stream(spark, tmp_path):
+    def deliver(number: int) -> None:
+        reply = {"checked_at": datetime(2025, 1, number), "http_status": 200, "in_database": True, "valid": number > 1}
+        add_file(tmp_path / "in", "threat_lookups", [{"url": "a.example", **reply}])
+        add_file(tmp_path / "in", "url_requests", [{"url": "a.example", "request_id": number}])
+
+    answers = run_with_a_later_delivery(requests.score_url_requests_stream, spark, tmp_path, "without_url", deliver)
+    assert_rows(answers.select("request_id", "known_threat"), [(1, False), (2, True)])
+
+
+def test_old_value_counts_are_read_only_when_a_range_widens(spark, tmp_path, monkeypatch):
+    reads, read, source = [], sinks.AppendTable.read, tmp_path / "in"
+    monkeypatch.setattr(sinks.AppendTable, "read", lambda table, before: reads.append(before) or read(table, before))
+    add_file(source, "page_scans", ({"scanned_at": datetime(2025, 1, 1), "numdots": n} for n in range(30)))
+    for values in ([0, 5, 20], [5, 7, 20], [3, 41]):
+        add_file(source, "page_scans", ({"scanned_at": datetime(2025, 4, 1), "numdots": n} for n in values))
+        figures = drift.drift_monitor_stream(spark, str(source), f"{tmp_path}/out")
+    assert reads == [2]
+    assert_rows(figures.drop("n_values"), drift_monitor_job(spark, str(source)).drop("alert"))
+
+
+def test_an_append_table_finds_its_complete_batches_without_probing_each(spark, tmp_path, monkeypatch):
+    table = sinks.AppendTable(spark, f"{tmp_path}/my log", "n bigint")
+    (tmp_path / "my log/batch=1/version=1").mkdir(parents=True)
+    for batch_id in range(3):
+        table.append(frame(spark, 1, n=[batch_id]), batch_id)
+    (tmp_path / "my log/batch=3/version=1").mkdir(parents=True)
+    monkeypatch.setattr(sinks, "current_version", None)
+    assert_rows(table.read(), [(0,), (1,), (2,)])
 
 
 def test_merge_table_counts_every_batch_once(spark, tmp_path):
