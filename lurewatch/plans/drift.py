@@ -72,15 +72,16 @@ def drift_monitor_job(
 ) -> DataFrame:
     """Compare each month of scans with the baseline and raise alerts for the latest month.
 
-    Writes ``baseline``, ``history`` and ``alerts``. Running it again repeats no history.
+    Writes ``baseline``, ``alerts`` and ``history``, which has each month once for every ``baseline_end`` tried.
     """
     store = DriftStore(spark, job_folder(spark, "drift_monitor_job", output_dir))
     earlier, later = around(labelled_scans(spark, data_dir), baseline_end)
     with cached(drift.feature_counts(later, MEASURES, "period")) as counts:
-        history = store.record(drift.measure_drift(store_baseline(store, earlier), counts))
+        figures = drift.measure_drift(store_baseline(store, earlier), counts)
+        current = store.record(figures.withColumn("baseline_end", F.lit(baseline_end)), "baseline_end")
     latest = max(_months(later), default=None)
-    store.raise_alerts(history, latest)
-    flagged = history.withColumn("alert", F.col("drifted") & F.col("period").eqNullSafe(latest))
+    store.raise_alerts(current, latest)
+    flagged = current.withColumn("alert", F.col("drifted") & F.col("period").eqNullSafe(latest))
     return _by_month(flagged, "feature", "kl", "psi", "drifted", "alert")
 
 
@@ -97,10 +98,10 @@ def rolling_baseline_drift(spark: SparkSession, data_dir: str, output_dir: str |
     with cached(drift.feature_counts(scans, MEASURES, "period")) as counts:
         described = checkpoint(drift.describe_baseline(counts)).withColumnRenamed("period", "baseline_month")
         figures = drift.measure_drift(described.join(successions, "baseline_month"), counts)
-        history = store.record(figures.join(successions, "period"))
+        current = store.record(figures.join(successions, "period"), "baseline_month")
     newest = described.where(F.col("baseline_month") == F.lit(max(months, default=None)))
     store.replace_baseline(newest.drop("baseline_month"))
-    return _by_month(history, "feature", "baseline_month", "kl", "psi", "drifted")
+    return _by_month(current, "feature", "baseline_month", "kl", "psi", "drifted")
 
 
 def _url_counts(urls: DataFrame, by: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.sources.storage import current_version, load_table, replace_table
+from lurewatch.sources.storage import checkpoint, current_version, load_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -28,17 +28,21 @@ class DriftStore:
     def replace_baseline(self, baseline: DataFrame) -> DataFrame:
         return replace_table(baseline, f"{self.folder}/baseline")
 
-    def record(self, figures: DataFrame) -> DataFrame:
-        """Add periods to the history and return all of it. A period recorded again replaces its own rows."""
-        path = f"{self.folder}/history"
+    def record(self, figures: DataFrame, baseline: str) -> DataFrame:
+        """Add figures, whose column ``baseline`` names what they were measured against, and return them.
+
+        A period that is recorded again for the same baseline replaces its own rows.
+        """
+        path, keys, figures = f"{self.folder}/history", ["period", baseline], checkpoint(figures)
+        history = figures.limit(0)
         if current_version(self.spark, path):
-            others = load_table(self.spark, path).join(figures, "period", "anti")
-            figures = figures.unionByName(others, allowMissingColumns=True)
-        return replace_table(figures, path)
+            history = history.unionByName(load_table(self.spark, path), allowMissingColumns=True)
+        replace_table(figures.unionByName(history.join(figures, keys, "anti"), allowMissingColumns=True), path)
+        return figures
 
-    def raise_alerts(self, history: DataFrame, period: datetime.date | None) -> None:
+    def raise_alerts(self, figures: DataFrame, period: datetime.date | None) -> None:
         """Replace the alerts by the features that drifted in ``period``."""
-        drifted = history.where(F.col("drifted") & (F.col("period") == F.lit(period)))
+        drifted = figures.where(F.col("drifted") & (F.col("period") == F.lit(period)))
         alerts = replace_table(drifted, f"{self.folder}/alerts")
         if features := sorted(feature for (feature,) in alerts.select("feature").collect()):
             log.warning("Drift in %s: %s", period, ", ".join(features))

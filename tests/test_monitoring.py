@@ -51,6 +51,15 @@ def test_monitoring_again_repeats_no_history(spark, small_dir, tmp_path):
     assert_rows(alerts, again.where("alert").select("month_start", "feature"))
 
 
+def test_a_moved_baseline_returns_no_stale_month_and_keeps_the_history(spark, small_dir, tmp_path):
+    may = datetime.date(2025, 5, 1)
+    jobs.drift_monitor_job(spark, small_dir, str(tmp_path))
+    moved = jobs.drift_monitor_job(spark, small_dir, str(tmp_path), may)
+    assert_rows(moved, jobs.drift_monitor_job(spark, small_dir, None, may))
+    months = load_table(spark, f"{tmp_path}/history").selectExpr("month(baseline_end)", "month(period)").distinct()
+    assert_rows(months, [(3, 3), (3, 4), (3, 5), (3, 6), (5, 5), (5, 6)])
+
+
 def test_a_rolling_baseline_ends_on_the_latest_month_and_keeps_its_history(spark, small_dir, tmp_path):
     history = jobs.rolling_baseline_drift(spark, small_dir, str(tmp_path)).toArrow()
     scans, store = load(small_dir, "page_scans").to_pandas(), DriftStore(spark, str(tmp_path))
