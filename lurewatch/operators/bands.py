@@ -5,10 +5,11 @@ A *cell* is a row (position_a, position_b, x, y, n): ``n`` rows lie in band ``x`
 band ``y`` of a later one.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +37,14 @@ def count_cells(a: int, b: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.stack(np.broadcast_arrays(a, b, *np.divmod(occupied, height), n), dtype=np.int32)
 
 
-def partial_cells(rows: DataFrame, edges: Sequence[np.ndarray], only_on_edges: bool = False) -> DataFrame:
+def partial_cells(rows: DataFrame, edges: Broadcast, only_on_edges: bool = False) -> DataFrame:
     """The cells of all pairs of features in each chunk of ``select_matrix`` rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for matrix in matrix_chunks(batches, len(edges)):
-            bands = list(map(band_numbers, matrix, edges))
-            for a in range(len(edges) - 1):
-                cells = np.hstack([count_cells(a, b, bands[a], bands[b]) for b in range(a + 1, len(edges))])
+        for matrix in matrix_chunks(batches, len(edges.value)):
+            bands = list(map(band_numbers, matrix, edges.value))
+            for a in range(len(bands) - 1):
+                cells = np.hstack([count_cells(a, b, bands[a], bands[b]) for b in range(a + 1, len(bands))])
                 batch = pa.record_batch(list(cells), names=CELL)
                 _, _, x, y, _ = cells
                 yield batch.filter(x & y & 1 == 1) if only_on_edges else batch

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions.numeric import probability_cell, sigmoid
 from lurewatch.operators.bounded import broadcast_if_small, collect_summary, local_table
+from lurewatch.operators.lookups import Lookup
 from lurewatch.sources.storage import cached
 
 log = logging.getLogger(__name__)
@@ -80,11 +81,9 @@ def apply_isotonic(scores: DataFrame, steps: DataFrame) -> DataFrame:
         F.coalesce(F.lead("level").over(in_order), "level").alias("next_level"),
     )
     cells = F.sequence(*(probability_cell(F.col(bound), _JOIN_RESOLUTION) for bound in ("start", "end")))
-    located = (
-        scores.withColumn("cell", probability_cell(F.col("p1"), _JOIN_RESOLUTION))
-        .join(broadcast_if_small(segments.withColumn("cell", F.explode(cells))), ["model_id", "cell"])
-        .where("p1 >= start AND p1 < end")
-    )
+    by_cell = Lookup(segments.withColumn("cell", F.explode(cells)), ["model_id", "cell"])
+    placed = scores.withColumn("cell", probability_cell(F.col("p1"), _JOIN_RESOLUTION))
+    located = by_cell.attach(placed, identity=F.hash(*scores.columns)).where("p1 >= start AND p1 < end")
     between = "level + (next_level - level) * (p1 - hi) / (end - hi)"
     return located.select(*scores.columns, F.expr(f"if(p1 <= hi, level, {between}) AS calibrated"))
 

@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,18 +85,18 @@ def _scores_between_bands(cells: DataFrame, size: int) -> Iterator[DataFrame]:
         width, height = height, math.ceil(width / step)
 
 
-def _rows_between_edges(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
+def _rows_between_edges(rows: DataFrame, edges: Broadcast) -> DataFrame:
     """A copy of each row for every feature (``position``) in which it lies in a ``band`` between edges.
 
     Earlier features are given by their band only, so that two rows which share a band in both features of
     a pair are scored once.
     """
-    features = [f"feature{position}" for position in range(len(edges))]
+    features = [f"feature{position}" for position in range(len(edges.value))]
 
     def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = to_matrix(batch, len(edges))
-            for position, own_edges in enumerate(edges):
+            matrix = to_matrix(batch, len(edges.value))
+            for position, own_edges in enumerate(edges.value):
                 bands = band_numbers(matrix[position], own_edges)
                 if (between := np.flatnonzero(bands % 2 == 0)).size:
                     columns = [*matrix.take(between, axis=1), np.full(between.size, position), bands[between]]
@@ -105,23 +106,23 @@ def _rows_between_edges(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFra
     return rows.mapInArrow(deal_out, ", ".join([*(f"{f} double" for f in features), "position bigint, band bigint"]))
 
 
-def _summarise_bands(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
+def _summarise_bands(rows: DataFrame, edges: Broadcast) -> DataFrame:
     """Per band between edges and other feature: the pair, the ``score`` within the band, and its ``cells``.
 
     The cells are counted here, where a band's rows have met; in a chunk of the input they would hardly repeat.
     """
 
     def summarise(band: pa.Table) -> pa.Table:
-        own, here, matrix = band["position"][0].as_py(), band["band"].to_numpy(), to_matrix(band, len(edges))
+        own, here, matrix = band["position"][0].as_py(), band["band"].to_numpy(), to_matrix(band, len(edges.value))
 
         def cells_with(other: int) -> np.ndarray:
             if other > own:
-                return count_cells(own, other, here, band_numbers(matrix[other], edges[other]))
+                return count_cells(own, other, here, band_numbers(matrix[other], edges.value[other]))
             # Rows between the earlier feature's edges are counted in its bands.
             on_edge = matrix[other] % 2 == 1
             return count_cells(other, own, matrix[other, on_edge].astype(int), here[on_edge])
 
-        others, order = np.delete(np.arange(len(edges), dtype=np.int32), own), _dense(matrix[own])
+        others, order = np.delete(np.arange(len(edges.value), dtype=np.int32), own), _dense(matrix[own])
         scores = np.array([_score(order, _dense(matrix[other]), np.ones(len(order))) for other in others], float)
         cells = pa.array([list(cells_with(other)[len(PAIR) :]) for other in others], pa.list_(pa.list_(pa.int32())))
         return pa.table([np.minimum(others, own), np.maximum(others, own), scores, cells], [*PAIR, "score", "cells"])
@@ -143,10 +144,11 @@ def _exact_edges(ranked: RankedFeatures) -> list[np.ndarray]:
 
 def kendall(ranked: RankedFeatures) -> DataFrame:
     """``feature_pairs`` with ``correlation``: the exact tau-b, null if either feature is constant."""
-    rows, edges = select_matrix(ranked.rows, ranked.features), _exact_edges(ranked)
+    rows = select_matrix(ranked.rows, ranked.features)
+    edges = rows.sparkSession.sparkContext.broadcast(_exact_edges(ranked))
     bands = checkpoint(_summarise_bands(rows, edges))
     cells = partial_cells(rows, edges, only_on_edges=True).union(bands.select(*PAIR, F.inline("cells")))
-    parts = [bands.select(*PAIR, "score"), *_scores_between_bands(cells, 2 * max(map(len, edges)) + 1)]
+    parts = [bands.select(*PAIR, "score"), *_scores_between_bands(cells, 2 * max(map(len, edges.value)) + 1)]
     scores = reduce(DataFrame.union, parts).groupBy(PAIR).agg(F.sum("score").alias("score"))
     untied = f"array({', '.join(map(number, ranked.untied_pairs))})"
     pairs = feature_pairs(rows.sparkSession, ranked.features)
@@ -181,7 +183,7 @@ def estimate_rank_correlations(df: DataFrame, features: Sequence[str]) -> DataFr
     shares = [Fraction(k, ESTIMATE_BANDS) for k in range(ESTIMATE_BANDS + 1)]
     quantiles = feature_quantiles(df, features, shares, ESTIMATE_ERROR)
     edges = [np.unique(quantiles[feature].values if quantiles else []) for feature in features]
-    cells = added_up(partial_cells(select_matrix(df, features), edges))
+    cells = added_up(partial_cells(select_matrix(df, features), df.sparkSession.sparkContext.broadcast(edges)))
     schema = "position_a int, position_b int, spearman double, kendall double"
     estimates = apply_to_groups(cells, PAIR, _estimate_pair, schema)
     pairs = feature_pairs(df.sparkSession, features).where("position_a < position_b")

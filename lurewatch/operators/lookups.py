@@ -15,7 +15,7 @@ _MAX_SALTS = 4096
 
 
 class Lookup:
-    """A table with at most one row per key, computed and measured once for any number of joins."""
+    """A table with one row per key, or a few, computed and measured once for any number of joins."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self._table = checkpoint(table)

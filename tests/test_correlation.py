@@ -1,3 +1,5 @@
+import logging
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,7 +10,7 @@ from lurewatch.operators.correlation import redundancy
 from lurewatch.operators.pearson import pearson
 from lurewatch.plans import correlation as jobs
 from lurewatch.sources.storage import load_table
-from lurewatch.sources.tables import MEASURES, read_table
+from lurewatch.sources.tables import CHECKS, MEASURES, read_table
 from tests.support import assert_rows, frame, load, median_filled
 
 PAIR = ["feature_a", "feature_b", "correlation"]
@@ -101,3 +103,21 @@ def test_report_stores_full_matrices_and_lists_strong_pairs(spark, small_dir, tm
     strong = [(method, a, b, r) for method, m in matrices.items() for a, b, r in triangle(m, 1) if abs(r or 0) > 0.8]
     assert_rows(jobs.correlation_report_job(spark, small_dir, str(tmp_path)), strong)
     assert load_table(spark, f"{tmp_path}/correlations").count() == 3 * len(MEASURES) ** 2
+
+
+def test_the_network_stores_each_edge_once(spark, data_dir, tmp_path):
+    jobs.correlation_network(spark, data_dir, str(tmp_path))
+    weights = median_filled(load(data_dir, "site_checks").to_pandas()[list(CHECKS)]).corr().abs().to_numpy()
+    edges = [(CHECKS[a], CHECKS[b], float(weights[a, b])) for a, b in np.argwhere(np.triu(weights > 0.7, 1))]
+    assert edges
+    assert_rows(load_table(spark, f"{tmp_path}/edges"), edges)
+
+
+def test_the_report_logs_ten_by_ten_of_each_matrix(spark, small_dir, caplog):
+    with caplog.at_level(logging.INFO, "lurewatch.plans.correlation"):
+        jobs.correlation_report_job(spark, small_dir)
+    corner = median_filled(load(small_dir, "page_scans").to_pandas()[list(MEASURES[:10])]).corr()
+    lines = [record.args for record in caplog.records if record.name == "lurewatch.plans.correlation"]
+    methods = ("kendall", "pearson", "spearman")
+    assert [line[:2] for line in lines] == [(method, feature) for method in methods for feature in corner]
+    np.testing.assert_allclose([values for method, _, values in lines if method == "pearson"], corner.round(2))

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lurewatch.operators import calibration, metrics
+from lurewatch.operators import bounded, calibration, metrics
 from lurewatch.plans import evaluation as jobs
 from tests.support import assert_rows, frame, load, pairwise_auc, to_pandas
 
@@ -91,7 +91,9 @@ def test_calibration_jobs(spark, request, tables, job, check):
     check(scores.merge(result))
 
 
-def test_isotonic_steps_are_joined_by_lines_and_extended_flat(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, bounded.MAX_BROADCAST_BYTES])
+def test_isotonic_steps_are_joined_by_lines_and_extended_flat(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", broadcast_bytes)
     steps = calibration.fit_isotonic(frame(spark, model_id=[1, 1], label=[0, 1], p1=[0.2, 0.6]))
     new = frame(spark, model_id=[1, 1, 1, 2], p1=[0.0, 0.3, 1.0, 0.5])
     assert_rows(calibration.apply_isotonic(new, steps), [(1, 0.0, 0.0), (1, 0.3, 0.25), (1, 1.0, 1.0)])
