@@ -12,8 +12,6 @@ import gzip
 import hashlib
 import io
 import json
-import shutil
-import tempfile
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -73,14 +71,11 @@ def _normalise(source: str, target: str, level: int) -> dict:
         try:
             while header := read_header(stream):
                 fields = header_fields(header)
-                # A member joins the archive only once it is whole; a huge one waits on the task's own disk.
-                with tempfile.SpooledTemporaryFile(_BUFFER_BYTES) as member:
-                    length = sum(map(member.write, gzip_member(header, content_length(fields), stream, level)))
-                    member.seek(0)
-                    shutil.copyfileobj(member, archive)
-                entry = {"offset": offset, "length": length, **_described(fields)}
+                member = b"".join(gzip_member(header, content_length(fields), stream, level))
+                archive.write(member)
+                entry = {"offset": offset, "length": len(member), **_described(fields)}
                 sidecar.write(json.dumps(entry).encode() + b"\n")
-                records, offset = records + 1, offset + length
+                records, offset = records + 1, offset + len(member)
         except (BrokenArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
             error = str(damage)
     return {"source": source, "archive": target, "records": records, "error": error}

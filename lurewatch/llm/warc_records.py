@@ -1,4 +1,4 @@
-"""The framing of WARC records (ISO 28500), on streams, so that no archive and no record has to fit in memory."""
+"""The framing of WARC records (ISO 28500), on streams, so that only one record at a time is in memory."""
 
 import zlib
 from collections.abc import Iterator
