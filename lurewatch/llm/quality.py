@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lurewatch.functions.numeric import draw
 from lurewatch.llm.quality_features import FEATURES, text_features
 from lurewatch.llm.rows import ROW_KEY, row_key, without_rows
 from lurewatch.llm.site_priors import with_site_priors
@@ -90,6 +91,13 @@ def _measured(docs: DataFrame, labels: DataFrame, host: Column, path: Column) ->
     return stage(lookup.attach(map_texts(rows, compute, outputs), F.col("key_id"), rows), "text-features")
 
 
+def _training_sample(labelled: DataFrame, size: int) -> np.ndarray:
+    """The features and label of the rows with the lowest draws. Rows without a chance are not even sorted."""
+    likely = labelled.where(draw("key_id") * labelled.count() < 2 * size + 100)
+    chosen = likely.orderBy(draw("key_id"), *ROW_KEY).limit(size).select(*FEATURES, "label")
+    return to_matrix(collect_summary(chosen, size), len(FEATURES) + 1)
+
+
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -110,8 +118,7 @@ def score_quality(
     Other columns are ignored, and an empty table gives no rows.
     """
     measured = _measured(docs, labels, host, path)
-    labelled = measured.where("label IS NOT NULL AND n_words > 0").orderBy(F.xxhash64(*ROW_KEY))
-    sample = to_matrix(collect_summary(labelled.limit(max_training_rows).select(*FEATURES, "label")), len(FEATURES) + 1)
+    sample = _training_sample(measured.where("label IS NOT NULL AND n_words > 0"), max_training_rows)
     classifier = fit_text_classifier(sample[:-1], sample[-1])
 
     log_odds = F.when(F.col("n_words") > 0, classifier.log_odds())

@@ -16,7 +16,8 @@ _BYTE_KINDS = {
     "symbols": "".join(sorted(set(string.punctuation) - set(_PROSE_MARKS))),
     "line_breaks": "\n",
 }
-FEATURES = (*_BYTE_KINDS, "short_words", "long_words", "commonest_word", "repeated_triples", "word_variety")
+_WORD_KINDS = ("short_words", "long_words", "symbol_words", "doubled_words")
+FEATURES = (*_BYTE_KINDS, *_WORD_KINDS, "commonest_word", "repeated_triples", "word_variety")
 
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 24
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -51,6 +52,9 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     triple_rows, triple_counts = _counts_per_text(rows[2:][is_triple], triples[is_triple].astype(np.int64), 44)
 
     is_short, is_long = words.lengths <= _SHORT_WORD_BYTES, words.lengths >= _LONG_WORD_BYTES
-    counts = [per_text(rows, is_short), per_text(rows, is_long), commonest, per_text(triple_rows, triple_counts - 1)]
+    ends_in_symbol = kinds[words.starts + words.lengths - 1] == 1 + list(_BYTE_KINDS).index("symbols")
+    is_doubled = (np.diff(codes, prepend=-1) == 0) & (np.diff(rows, prepend=-1) == 0)
+    counts = [per_text(rows[is_kind]) for is_kind in (is_short, is_long, ends_in_symbol, is_doubled)]
+    counts += [commonest, per_text(triple_rows, triple_counts - 1)]
     variety = np.log(per_text(word_rows) + 2) / np.log(n_words + 2)
     return n_words, np.vstack([byte_counts / np.maximum(n_bytes, 1), counts / np.maximum(n_words, 1), variety])

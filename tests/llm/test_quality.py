@@ -13,7 +13,7 @@ from tests.support import assert_rows, frame, load, to_pandas
 
 def test_features_are_shares_of_the_own_text():
     n_words, features = text_features(pa.array(["AB 1, AB 1, AB !\n", *ODD_TEXTS]))
-    expected = [6 / 17, 2 / 17, 2 / 17, 1 / 17, 1 / 17, 1, 0, 2 / 6, 1 / 6, np.log(5) / np.log(8)]
+    expected = [6 / 17, 2 / 17, 2 / 17, 1 / 17, 1 / 17, 1, 0, 1 / 6, 0, 2 / 6, 1 / 6, np.log(5) / np.log(8)]
     assert dict(zip(FEATURES, features[:, 0])) == pytest.approx(dict(zip(FEATURES, expected)))
     assert list(n_words[1:]) == [len(words(text)) for text in ODD_TEXTS] and ((features >= 0) & (features <= 1)).all()
 
