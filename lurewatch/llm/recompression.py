@@ -7,7 +7,8 @@ all tasks of a cluster agree on them in every step without exchanging a dictiona
 
 Each symbol records its *extent*: the words that were looked at in making it. Wherever these words recur, the symbol
 recurs. The longest symbol whose extent lies inside a window, the window's *anchor*, therefore depends on nothing but
-the window's words, and windows with different anchors are certain to differ.
+the window's words, and windows with different anchors are certain to differ. Extents are kept well below the
+window's length, so that one anchor serves many neighbouring windows.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,9 @@ from lurewatch.llm.arrays import run_offsets
 # Long texts are parsed in overlapping slices, which fit the processor's cache and give the same anchors.
 SLICE_WINDOWS = 2**16
 
+# The longest extent of an anchor, as a share of the window. Less gives fewer anchors, but more that recur by chance.
+_EXTENT_SHARE = 0.4
+
 # Multipliers of the SplitMix64 finaliser.
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -90,13 +94,13 @@ def _name_pairs(symbols: Symbols, level: int) -> tuple[Symbols, np.ndarray]:
     return pairs, new
 
 
-def _generations(words: np.ndarray, window: int) -> Iterator[Symbols]:
-    """The new symbols of each step, as far as their extent fits a window inside ``words``."""
+def _generations(words: np.ndarray, max_extent: float) -> Iterator[Symbols]:
+    """The new symbols of each step, as far as their extent is short enough and lies inside ``words``."""
     positions = np.arange(len(words), dtype=np.int32)
     symbols = Symbols(words, positions, positions + 1, positions, positions + 1)
 
     def fitting(some: Symbols) -> np.ndarray:
-        return (some.high - some.low <= window) & (some.low >= 0) & (some.high <= len(words))
+        return (some.high - some.low <= max_extent) & (some.low >= 0) & (some.high <= len(words))
 
     for step in count():
         symbols, new = _name_pairs(symbols, step) if step % 2 else _name_runs(symbols, words)
@@ -109,18 +113,20 @@ def _generations(words: np.ndarray, window: int) -> Iterator[Symbols]:
 
 def _slice_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     size, windows = len(words), len(words) - window + 1
-    generations = list(_generations(words, window))
+    generations = list(_generations(words, _EXTENT_SHARE * window))
 
-    def merit(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Longer symbols win, then earlier ones."""
-        return (end - start).astype(np.int64) * size + (size - 1 - start)
+    def merit(symbols: Symbols) -> np.ndarray:
+        """Longer symbols win, then those with a higher name, then earlier ones."""
+        rank = (symbols.end - symbols.start).astype(np.int64) << 16 | (symbols.name >> 48).view(np.int64)
+        return rank * size + (size - 1 - symbols.start)
 
     # Each symbol bids for a range of windows. Row j holds the best bids for the ranges of 2**j windows.
+    # A window without any symbol falls back on its first word.
     bids = np.zeros((window.bit_length(), windows), np.int64)
-    bids[0] = merit(np.arange(windows), np.arange(windows) + 1)
+    bids[0] = size - 1 - np.arange(windows)
     for symbols in generations:
         first, end = np.maximum(symbols.high - window, 0), np.minimum(symbols.low + 1, windows)
-        row, bid = np.frexp(end - first)[1] - 1, merit(symbols.start, symbols.end)
+        row, bid = np.frexp(end - first)[1] - 1, merit(symbols)
         np.maximum.at(bids.ravel(), row * windows + first, bid)
         np.maximum.at(bids.ravel(), row * windows + end - (1 << row), bid)
     for row in range(len(bids) - 1, 0, -1):
@@ -131,11 +137,12 @@ def _slice_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     offsets = run_offsets(bids[0])
     winners = bids[0, offsets[:-1]]
     starts = (size - 1 - winners % size).astype(np.int32)
-    names = words[starts]
+    names, sums = words[starts], np.cumulative_sum(words, include_initial=True)
     for symbols in generations:
-        nearest = np.searchsorted(symbols.start[:-1], starts)
-        won = merit(symbols.start[nearest], symbols.end[nearest]) == winners
-        names[won] = symbols.name[nearest[won]]
+        nearest = symbols.take(np.searchsorted(symbols.start[:-1], starts))
+        # The whole extent recurs with the window, so its words may sharpen the anchor's name.
+        sharpened = _name(nearest.name, sums[nearest.high] - sums[nearest.low])
+        names = np.where(merit(nearest) == winners, sharpened, names)
     return np.repeat(names, np.diff(offsets)), np.repeat(starts, np.diff(offsets))
 
 

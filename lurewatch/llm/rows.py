@@ -18,13 +18,10 @@ def row_key() -> list[Column]:
 
 
 def join_by_key(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Join on the row key, with the columns of ``docs`` wrapped in the struct ``row`` so that no name can clash.
-
-    The texts stay where they are if the decisions measure small, and are shuffled by key otherwise.
-    """
-    return docs.select(F.struct("*").alias("row"), *row_key()).join(broadcast_if_small(decisions), ROW_KEY, how)
+    """Join on the row key, with the columns of ``docs`` wrapped in the struct ``row`` so that no name can clash."""
+    return docs.select(F.struct("*").alias("row"), *row_key()).join(decisions, ROW_KEY, how)
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is not in ``unwanted``."""
-    return join_by_key(docs, unwanted.select(*ROW_KEY), "left_anti").select("row.*")
+    """The rows of ``docs`` whose key is not in ``unwanted``. The texts are shuffled only if these keys are many."""
+    return join_by_key(docs, broadcast_if_small(unwanted.select(*ROW_KEY)), "left_anti").select("row.*")

@@ -6,17 +6,18 @@
    shared passages, in one row per stretch.
 3. Where a symbol stands in differing surroundings, one example of each is verified window by window.
 
-Words are compared by their 128-bit XXH3. All counting is by partial aggregation, so a passage may be in any number
-of documents.
+Words are compared by their 128-bit XXH3. All counting is by partial aggregation and all joins can be split, so a
+passage may be in any number of documents.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +25,6 @@ from lurewatch.llm.arrays import binary_array, expand_ranges, flat_bytes, list_a
 from lurewatch.llm.recompression import window_anchors
 from lurewatch.llm.rows import ROW_KEY, join_by_key, row_key
 from lurewatch.llm.texts import Words, id_and_text, text_chunks
-from lurewatch.operators.lookups import Lookup
 from lurewatch.sources.storage import stage
 
 WINDOW_WORDS = 35
@@ -33,6 +33,7 @@ WINDOW_WORDS = 35
 _PASSAGE = "key_id long, key_text int, start int, end int, digest binary"
 _PLACE = [*ROW_KEY, "start", "end"]
 _DIGESTS_AT_ONCE = 2**16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _digests(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -119,10 +120,23 @@ def _windows(docs: DataFrame, examples: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(apply, f"{_PASSAGE}, copies long")
 
 
-def _having(passages: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A semi join on keys that are distinct in ``wanted``, and of which one may hold most of the passages."""
-    marks = Lookup(wanted.select(*keys, F.lit(True).alias("is_wanted")), keys)
-    return marks.attach(passages, F.hash(*_PLACE)).where("is_wanted").drop("is_wanted")
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files at its end. That is safe where every job stores its result."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _having(passages: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A semi join in which one key may hold most of the passages.
+
+    Adaptive execution splits such a key only if both sides come straight from a shuffle, so ``wanted`` is stored first.
+    """
+    return passages.join(stage(wanted.select(key), f"wanted-{key}s"), key, "left_semi")
 
 
 def _recurring(passages: DataFrame, key: str, weight: str) -> DataFrame:
@@ -134,22 +148,23 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word")
     docs = id_and_text(docs)
-    stretches = stage(_stretches(docs, window), "stretches")
-    shared = stage(_having(stretches, _recurring(stretches, "symbol", "anchors"), ["symbol"]), "shared-stretches")
-
-    wordings = shared.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*_PLACE, "symbol", "anchors")).alias("example")
-    )
-    wordings = stage(wordings.select("digest", "copies", "example.*"), "wordings")
-    repeated_whole = _having(shared, wordings.where("copies > 1"), ["digest"])
-
-    symbols = wordings.groupBy("symbol").agg(F.sum("anchors").alias("anchors"), F.min("copies").alias("copies"))
-    examples = _having(wordings, symbols.where("anchors > 1 AND copies = 1"), ["symbol"])
-    windows = stage(_windows(docs, examples, window), "windows")
-    recurring = _recurring(windows.where("digest IS NOT NULL"), "digest", "copies")
-    repeated_apart = _having(windows.where("copies = 1"), recurring, ["digest"])
-    repeated_nearby = windows.where("digest IS NULL")
-    return repeated_whole.select(*_PLACE).union(repeated_apart.select(*_PLACE)).union(repeated_nearby.select(*_PLACE))
+    with _short_lived_shuffles(docs.sparkSession):
+        stretches = stage(_stretches(docs, window), "stretches")
+        shared = stage(_having(stretches, _recurring(stretches, "symbol", "anchors"), "symbol"), "shared-stretches")
+
+        wordings = shared.groupBy("digest").agg(
+            F.count("*").alias("copies"), F.min(F.struct(*_PLACE, "symbol", "anchors")).alias("example")
+        )
+        wordings = stage(wordings.select("digest", "copies", "example.*"), "wordings")
+        whole = _having(shared, wordings.where("copies > 1"), "digest").select(*_PLACE)
+
+        symbols = wordings.groupBy("symbol").agg(F.sum("anchors").alias("anchors"), F.min("copies").alias("copies"))
+        examples = _having(wordings, symbols.where("anchors > 1 AND copies = 1"), "symbol")
+        windows = stage(_windows(docs, examples, window), "windows")
+        recurring = _recurring(windows.where("digest IS NOT NULL"), "digest", "copies")
+        across_chunks = _having(windows.where("copies = 1"), recurring, "digest").select(*_PLACE)
+        within_chunks = windows.where("digest IS NULL").select(*_PLACE)
+        return stage(whole.union(across_chunks).union(within_chunks), "repeated-ranges")
 
 
 def _cut(texts: pa.Array, ranges: pa.Array) -> list:
