@@ -1,8 +1,8 @@
 """Connected components of a graph whose links need not fit one machine.
 
-Rounds of large-star and small-star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) turn every
-component into a star around its smallest node. Before each round, every task contracts the links that it happens to
-hold, which saves most rounds. Neither step adds links, and each round starts from a table in the shared folder.
+Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) turn
+every component into a star around its smallest node. In between, every task contracts the links that it happens to
+hold, which saves most of the steps. None adds links, and each starts from a table in the shared folder.
 """
 
 import math

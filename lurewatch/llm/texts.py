@@ -17,6 +17,8 @@ from lurewatch.llm.arrays import binary_array, even_ranges, flat_bytes, offsets_
 
 CHUNK_BYTES = 4 * 2**20
 
+_ROW_BYTES = 32
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that text operators read. Leaving the others behind means that none can clash."""
@@ -27,7 +29,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows whose column ``text`` holds about ``CHUNK_BYTES``."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, end in even_ranges(sizes, CHUNK_BYTES):
+        for start, end in even_ranges(sizes + _ROW_BYTES, CHUNK_BYTES):
             yield batch.slice(start, end - start)
 
 

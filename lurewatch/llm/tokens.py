@@ -18,7 +18,8 @@ from lurewatch.llm.texts import is_space
 
 TOKEN_ID = np.dtype("<u4")
 
-_MAX_REMEMBERED = 400_000
+_MAX_REMEMBERED_BYTES = 80 * 2**20
+_ENTRY_BYTES = 120
 _SEGMENTS_PER_CALL = 256
 
 
@@ -31,7 +32,7 @@ class SegmentMemory:
     """Applies ``encode``, which gives each segment's ids as bytes, to the segments that it has not lately seen."""
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode, self._known = encode, {}
+        self._encode, self._known, self._known_bytes = encode, {}, 0
 
     def ids(self, data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts ``data[offsets[i]:offsets[i + 1]]`` and their offsets; ``is_cut`` lies between bytes."""
@@ -41,13 +42,14 @@ class SegmentMemory:
         coded = binary_array(data, edges).dictionary_encode()
         segments = coded.dictionary.to_numpy(zero_copy_only=False)
 
-        if len(self._known) > _MAX_REMEMBERED:
-            self._known.clear()
+        if self._known_bytes > _MAX_REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
         encoded = np.fromiter(map(self._known.get, segments), object, len(segments))
         new = np.flatnonzero(np.equal(encoded, None))
         texts = [segment.decode(errors="replace") for segment in segments[new]]
         encoded[new] = np.fromiter(self._encode(texts), object)
         self._known.update(zip(segments[new], encoded[new]))
+        self._known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, segments[new])) + sum(map(len, encoded[new]))
 
         ids, id_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
         return ids.view(TOKEN_ID), id_offsets[np.searchsorted(edges, offsets)] // TOKEN_ID.itemsize

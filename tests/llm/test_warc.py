@@ -37,6 +37,7 @@ def resource(number: int, block: bytes) -> bytes:
 
 
 def test_pages_come_back_from_their_archives(spark, data_dir, tmp_path):
+    # Pages and URLs made up for the test, some of which pose as parts of a record.
     urls = [None, "", "http://a.example/line\r\nWARC-Type: revisit\r\n\r\n", "http://例え.example/ x"]
     bodies = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", prose(0, 400_000), *["<p>same</p>"] * 30]
     rows = [(-i - 1, urls[i % 4], html) for i, html in enumerate(bodies)]
