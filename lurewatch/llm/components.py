@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurewatch.llm.staging import stage
 from lurewatch.operators.lookups import Lookup
-from lurewatch.sources.storage import stage
 
 LINKS = "node long, parent long"
 LINKS_PER_TASK = 500_000

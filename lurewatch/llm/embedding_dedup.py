@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from lurewatch.llm.arrays import binary_array, flat_bytes, list_array
 from lurewatch.llm.components import connected_components, star_forest
 from lurewatch.llm.hyperplanes import SKETCH_BITS, Hyperplanes, rescaled
+from lurewatch.llm.staging import stage
 from lurewatch.llm.tiles import Tiles, map_tiles
 from lurewatch.llm.vectors import id_and_vector, is_finite, to_rows
 from lurewatch.operators.lookups import Lookup
-from lurewatch.sources.storage import stage
 
 MIN_COSINE = 0.95
 MISS_RATE = 1e-5

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import binary_array, offsets_of, owners_of
 from lurewatch.llm.packing_plan import GROUPS, LARGE_SHARE, Slot, plan_batches, plan_slots
+from lurewatch.llm.staging import stage
 from lurewatch.llm.texts import id_and_text, text_chunks
 from lurewatch.llm.tokens import TOKEN_ID, TextEncoder
 from lurewatch.operators.bounded import broadcast_if_small, collect_summary, local_table
-from lurewatch.sources.storage import stage
 
 CAPACITY = 2048
 END_ID = 0
@@ -30,13 +30,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     alone. A document beyond ``capacity`` is cut into full pieces after a first one that takes the remainder. Every row
     gives its own pieces, also if it is repeated or its id is null. Other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(Path(tokenizer_path).read_text("utf-8")))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        memory = encoder.value.memory()
         for chunk in text_chunks(batches):
-            encoder = encoder or TextEncoder(definition.value)
-            ids, offsets = encoder.ids(chunk["text"])
+            ids, offsets = encoder.value.ids(chunk["text"], memory)
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             piece_offsets = offsets_of(-(-sizes // capacity))
             rows = owners_of(piece_offsets)

@@ -32,7 +32,11 @@ class PieceEncoder:
         self._is_cut[data[inner - 1], data[inner]] = False
 
     def memory(self) -> SegmentMemory:
-        return SegmentMemory(self._lattice.encode_words)
+        return SegmentMemory(self._encode_segments)
+
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        words = [segment.decode(errors="replace") for segment in segments.to_numpy(zero_copy_only=False)]
+        return pa.array(self._lattice.encode_words(words), pa.large_binary())
 
     def encode(self, texts: pa.Array, memory: SegmentMemory) -> pa.Array:
         texts = pc.replace_substring(texts.fill_null(""), SPACE_MARK, " ")

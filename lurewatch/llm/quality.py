@@ -17,11 +17,11 @@ from lurewatch.functions.numeric import draw
 from lurewatch.llm.quality_features import FEATURES, text_features
 from lurewatch.llm.rows import ROW_KEY, row_key, without_rows
 from lurewatch.llm.site_priors import with_site_priors
+from lurewatch.llm.staging import stage
 from lurewatch.llm.texts import map_texts
 from lurewatch.operators.batches import to_matrix
 from lurewatch.operators.bounded import collect_summary
 from lurewatch.operators.lookups import Lookup
-from lurewatch.sources.storage import stage
 
 MAX_TRAINING_ROWS = 50_000
 MIN_QUALITY = 0.5

@@ -19,10 +19,10 @@ from lurewatch.llm.arrays import expand_ranges
 from lurewatch.llm.bit_slices import LANES, close_pairs
 from lurewatch.llm.components import LINKS, connected_components, star_forest
 from lurewatch.llm.rows import ROW_KEY, join_by_key, row_key, without_rows
+from lurewatch.llm.staging import stage
 from lurewatch.llm.texts import id_and_text, map_texts
 from lurewatch.llm.tiles import Tiles, map_tiles
 from lurewatch.operators.lookups import Lookup
-from lurewatch.sources.storage import stage
 
 SHINGLE_WORDS = 3
 RADIUS = 3

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurewatch.llm.staging import stage
 from lurewatch.operators.lookups import Lookup
-from lurewatch.sources.storage import stage
 
 MIN_STRENGTH, MAX_STRENGTH = 2.0, 1e6
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from lurewatch.llm.arrays import binary_array, even_ranges, flat_bytes, offsets_of
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**21
 
 _ROW_BYTES = 32
 
@@ -31,6 +31,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, end in even_ranges(sizes + _ROW_BYTES, CHUNK_BYTES):
             yield batch.slice(start, end - start)
+            # Arrow would otherwise keep what the chunk needed for as long as the worker lives, out of numpy's reach.
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Iterable], outputs: str) -> DataFrame:

@@ -6,8 +6,8 @@ Most segments of a corpus recur, so a task encodes each once and remembers it.
 
 import json
 import os
+import string
 from collections.abc import Callable
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,10 @@ from lurewatch.llm.texts import is_space
 
 TOKEN_ID = np.dtype("<u4")
 
-_MAX_REMEMBERED_BYTES = 80 * 2**20
-_ENTRY_BYTES = 120
+_MAX_REMEMBERED_BYTES = 24 * 2**20
 _SEGMENTS_PER_CALL = 256
+# Byte-level BPE never joins a letter to a mark after it. Cutting there too leaves fewer distinct segments.
+_MARKS = ".,!"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,30 +32,38 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class SegmentMemory:
     """Applies ``encode``, which gives each segment's ids as bytes, to the segments that it has not lately seen."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode, self._known, self._known_bytes = encode, {}, 0
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self._segments = self._encodings = pa.array([], pa.large_binary())
 
     def ids(self, data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts ``data[offsets[i]:offsets[i + 1]]`` and their offsets; ``is_cut`` lies between bytes."""
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1], is_edge[offsets] = is_cut, True
         edges = np.flatnonzero(is_edge)
-        coded = binary_array(data, edges).dictionary_encode()
-        segments = coded.dictionary.to_numpy(zero_copy_only=False)
-
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        encoded = np.fromiter(map(self._known.get, segments), object, len(segments))
-        new = np.flatnonzero(np.equal(encoded, None))
-        texts = [segment.decode(errors="replace") for segment in segments[new]]
-        encoded[new] = np.fromiter(self._encode(texts), object)
-        self._known.update(zip(segments[new], encoded[new]))
-        self._known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, segments[new])) + sum(map(len, encoded[new]))
-
-        ids, id_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        if self._segments.nbytes + self._encodings.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+
+        # A dictionary is in order of first appearance, so the known segments keep their positions.
+        known = len(self._segments)
+        coded = pa.concat_arrays([self._segments, binary_array(data, edges)]).dictionary_encode()
+        self._segments = coded.dictionary
+        self._encodings = pa.concat_arrays([self._encodings, self._encode(self._segments[known:])])
+
+        ids, id_offsets = flat_bytes(self._encodings.take(coded.indices[known:]))
         return ids.view(TOKEN_ID), id_offsets[np.searchsorted(edges, offsets)] // TOKEN_ID.itemsize
 
 
+def _ends_visible(data: np.ndarray) -> np.ndarray:
+    """The last bytes of characters that are surely no white space: printable ASCII, and U+00C0 to U+07FF."""
+    is_last = (data > 0x20) & (data < 0x7F)
+    is_last[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    return is_last
+
+
 def _splits_at_spaces(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, in which no token reaches from other characters into white space."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
@@ -62,8 +71,8 @@ def _splits_at_spaces(definition: dict) -> bool:
     extras = [splitter.get("add_prefix_space"), definition["normalizer"]]
     extras += [model.get(name) for name in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")]
     for added in definition["added_tokens"]:
-        is_one_word = added["content"].isascii() and added["content"].split() == [added["content"]]
-        extras += [added["lstrip"], added["rstrip"], not is_one_word]
+        is_one_word = added["content"].isascii() and set(added["content"]).isdisjoint(string.whitespace + _MARKS)
+        extras += [added["lstrip"], added["rstrip"], added["single_word"], not is_one_word]
     return is_byte_level and not any(extras)
 
 
@@ -71,8 +80,6 @@ class TextEncoder:
     """Gives the ids of the ``tokenizers`` library for a JSON definition, without added special tokens or truncation."""
 
     def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -80,25 +87,41 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._memory = SegmentMemory(self._encode_segments)
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
-
-    def _encode_segments(self, segments: list[str]) -> list[bytes]:
-        """Segments that can follow each other go to the library as one text, which halves its cost per segment."""
-        joinable = [text for text in segments if self._splits and text[0] in " \n" and not text[-1].isspace()]
-        encoded = {}
-        for some in batched(joinable, _SEGMENTS_PER_CALL):
-            ids = self._encode("".join(some))
-            edges = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of([len(s.encode()) for s in some]))
-            encoded.update(zip(some, binary_array(ids, edges * TOKEN_ID.itemsize).to_numpy(zero_copy_only=False)))
-        return [encoded.get(text) or self._encode(text).tobytes() for text in segments]
-
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+    def memory(self) -> SegmentMemory:
+        """A memory for one task. Spark runs a task on every core, so the library is told to start no threads."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return SegmentMemory(self._encode_segments)
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID)
+
+    def _encode_joined(self, segments: pa.Array) -> pa.Array:
+        """Hand the library many segments as one text, which halves its cost, and cut the ids by their byte lengths."""
+        data, offsets = flat_bytes(segments)
+        ids = self._encode(data.tobytes())
+        ends = offsets_of(self._token_bytes[ids])
+        if ends[-1] != len(data):
+            return self._encode_apart(segments)
+        return binary_array(ids, np.searchsorted(ends, offsets) * TOKEN_ID.itemsize)
+
+    def _encode_apart(self, segments: pa.Array) -> pa.Array:
+        return pa.array([self._encode(segment).tobytes() for segment in segments.to_pylist()], pa.large_binary())
+
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        """Segments that begin with white space and end without can follow each other in any order."""
+        data, offsets = flat_bytes(segments)
+        is_joinable = self._splits & is_space(data[offsets[:-1]]) & _ends_visible(data)[offsets[1:] - 1]
+        joinable = segments.filter(is_joinable)
+        portions = (joinable.slice(first, _SEGMENTS_PER_CALL) for first in range(0, len(joinable), _SEGMENTS_PER_CALL))
+        parts = [self._encode_apart(segments.filter(~is_joinable)), *map(self._encode_joined, portions)]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_joinable, stable=True), stable=True))
+
+    def ids(self, texts: pa.Array, memory: SegmentMemory) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and their offsets. Null is the empty text."""
         data, offsets = flat_bytes(texts)
-        # Printable ASCII and the two-byte characters from U+00C0 on are certainly not white space.
-        ends_visible = (data > 0x20) & (data < 0x7F)
-        ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        return self._memory.ids(data, offsets, self._splits & ends_visible[:-1] & is_space(data[1:]))
+        is_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+        is_mark = np.logical_or.reduce([data == ord(mark) for mark in _MARKS])
+        is_cut = (_ends_visible(data)[:-1] & is_space(data[1:])) | (is_letter[:-1] & is_mark[1:])
+        return memory.ids(data, offsets, self._splits & is_cut)

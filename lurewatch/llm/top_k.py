@@ -15,9 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurewatch.llm.staging import stage
 from lurewatch.llm.vectors import id_and_vector, is_finite, to_rows
 from lurewatch.operators.bounded import collect_summary
-from lurewatch.sources.storage import job_folder, stage
+from lurewatch.sources.storage import job_folder
 
 SCALE = 256
 BLOCK_QUERIES = 8192

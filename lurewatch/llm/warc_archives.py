@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lurewatch.llm.staging import stage
 from lurewatch.llm.warc_records import GZIP, BrokenArchive, content_length, gzip_member, header_fields, read_header
 from lurewatch.session import shuffle_partitions
 from lurewatch.sources.files import create_folder
-from lurewatch.sources.storage import stage
 
 COMPRESSION_LEVEL = 4
 

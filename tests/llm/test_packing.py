@@ -54,7 +54,9 @@ def encoders(request) -> tuple[TextEncoder, Tokenizer]:
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_encoding_by_segments_gives_the_ids_of_the_library(encoders, texts):
     encoder, tokenizer = encoders
-    ids, offsets = encoder.ids(pa.array(texts, pa.string()))
+    memory = encoder.memory()
+    encoder.ids(pa.array(texts[::2], pa.string()), memory)
+    ids, offsets = encoder.ids(pa.array(texts, pa.string()), memory)
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
