@@ -17,10 +17,10 @@ _MAX_SALTS = 4096
 class Lookup:
     """A table with one row per key, or a few, computed and measured once for any number of joins."""
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], may_broadcast: bool = True):
         self._table = checkpoint(table)
         self._keys = list(keys)
-        self._is_small = fits_broadcast(self._table)
+        self._is_small = may_broadcast and fits_broadcast(self._table)
 
     def attach(self, rows: DataFrame, identity: Column, key_source: DataFrame | None = None) -> DataFrame:
         """Add the table's columns to ``rows``; they are null where a row's key is null or unknown.
