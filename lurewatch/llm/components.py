@@ -6,7 +6,7 @@ hold, which saves most of the steps. None adds links, and each starts from a tab
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -59,10 +59,15 @@ def _is_star_forest(links: DataFrame) -> bool:
     return nodes.where("parents > 0 AND links > 1").count() == 0
 
 
+def attach_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
+    """A left join to a table with a row per node or group, which is never broadcast. Hot keys are salted."""
+    return Lookup(table, keys, may_broadcast=False).attach(rows, F.col(identity))
+
+
 def _with_lowest_parent(links: DataFrame, end: str, other_end: str) -> DataFrame:
     """Add ``lowest``: the smallest parent of the node at one end of each link, if it has any."""
     lowest = links.groupBy(F.col("node").alias(end)).agg(F.min("parent").alias("lowest"))
-    return Lookup(lowest, [end]).attach(links, F.col(other_end))
+    return attach_salted(links, lowest, [end], other_end)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

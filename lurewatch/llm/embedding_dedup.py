@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import binary_array, flat_bytes, list_array
-from lurewatch.llm.components import connected_components, star_forest
+from lurewatch.llm.components import attach_salted, connected_components, star_forest
 from lurewatch.llm.hyperplanes import SKETCH_BITS, Hyperplanes, rescaled
 from lurewatch.llm.staging import stage
 from lurewatch.llm.tiles import Tiles, map_tiles
@@ -172,9 +172,9 @@ def near_duplicate_vectors(
         *_CONTENT, "first_id", "coalesce(root, node) AS root", "copies - 1 + coalesce(linked, 0) AS n_links"
     )
     groups = stage(groups, "vector-groups")
-    names = Lookup(groups.groupBy("root").agg(F.min("first_id").alias("smallest_id")), ["root"])
-    named = names.attach(groups, F.col(_CONTENT[0])).select(*_CONTENT, "n_links", "smallest_id")
-    found = Lookup(named, _CONTENT).attach(rows.drop("embedding"), F.col("vec_id"))
+    names = groups.groupBy("root").agg(F.min("first_id").alias("smallest_id"))
+    named = attach_salted(groups, names, ["root"], _CONTENT[0]).select(*_CONTENT, "n_links", "smallest_id")
+    found = attach_salted(rows.drop("embedding"), named, _CONTENT, "vec_id")
     return found.selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",

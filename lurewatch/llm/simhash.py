@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import expand_ranges
 from lurewatch.llm.bit_slices import LANES, close_pairs
-from lurewatch.llm.components import LINKS, connected_components, star_forest
+from lurewatch.llm.components import LINKS, attach_salted, connected_components, star_forest
 from lurewatch.llm.rows import ROW_KEY, join_by_key, row_key, without_rows
 from lurewatch.llm.staging import stage
 from lurewatch.llm.texts import id_and_text, map_texts
 from lurewatch.llm.tiles import Tiles, map_tiles
-from lurewatch.operators.lookups import Lookup
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -119,9 +118,9 @@ def near_copy_groups(
 
     grouped = distinct.join(roots, "fingerprint", "left")
     grouped = stage(grouped.withColumn("group_key", F.coalesce("group_key", "fingerprint")), "fingerprint-groups")
-    names = Lookup(grouped.groupBy("group_key").agg(F.min("first_id").alias("component_id")), ["group_key"])
-    named = names.attach(grouped.drop("first_id"), F.col("fingerprint"))
-    found = Lookup(named, ["fingerprint"]).attach(prints, F.col("key_id"))
+    names = grouped.groupBy("group_key").agg(F.min("first_id").alias("component_id"))
+    named = attach_salted(grouped.drop("first_id"), names, ["group_key"], "fingerprint")
+    found = attach_salted(prints, named, ["fingerprint"], "key_id")
     return found.select("doc_id", "fingerprint", "component_id", "group_key", *ROW_KEY)
 
 
