@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import binary_array, offsets_of, owners_of
-from lurewatch.llm.packing_plan import GROUPS, LARGE_SHARE, Slot, plan_batches, plan_slots
+from lurewatch.llm.packing_plan import GROUPS, Slot, plan_batches, plan_slots
 from lurewatch.llm.staging import stage
 from lurewatch.llm.texts import id_and_text, text_chunks
 from lurewatch.llm.tokens import TOKEN_ID, TextEncoder
@@ -66,9 +66,7 @@ def _ranked(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     return shifted.selectExpr("row", "length", "number + shift AS rank"), counts
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS, large_share: float = LARGE_SHARE
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> DataFrame:
     """Add ``sequence_id`` (from 0) and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``.
 
     The pieces of a sequence follow each other without gaps. Pieces of equal length, repeated rows among them, are
@@ -79,7 +77,7 @@ def pack_pieces(
     counts = dict(zip(*collect_summary(counts).to_pydict().values()))
     if not all(length is not None and 0 < length <= capacity for length in counts):
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-    plan = plan_slots(plan_batches(counts, capacity, groups, large_share))
+    plan = plan_slots(plan_batches(counts, capacity, groups))
     # The plan has a few batches per possible length, however many pieces there are.
     slots = F.broadcast(local_table(pieces.sparkSession, plan, ", ".join(f"{name} long" for name in Slot._fields)))
     placed = ranked.join(slots, "length").where("rank >= first_rank AND rank < end_rank")

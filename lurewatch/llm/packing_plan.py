@@ -11,15 +11,19 @@ capacity alone, and are the same for a thousand pieces as for a trillion.
 
 from bisect import bisect_left, insort
 from collections import Counter, deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from lurewatch.llm.cutting_stock import fewest_bins
 
-GROUPS = 256
-LARGE_SHARE = 0.25
+GROUPS = 512
+# The shares of the capacity above which a piece may count as large. A low one leaves more to the configuration
+# programme, which finds combinations that best fit misses, but also loses more to rounding.
+LARGE_SHARES = (1 / 3, 1 / 4, 1 / 5)
+
+_FULL_ENOUGH = 0.999
 
 
 class Batch(NamedTuple):
@@ -97,10 +101,7 @@ def _best_fit(batches: list[Batch], length: int, count: int, capacity: int) -> N
         count -= sequences * copies
 
 
-def plan_batches(
-    counts: Mapping[int, int], capacity: int, groups: int = GROUPS, large_share: float = LARGE_SHARE
-) -> list[Batch]:
-    """Pack ``counts[length]`` pieces of each length. A piece is large if it is over ``large_share`` of the capacity."""
+def _planned(counts: Mapping[int, int], capacity: int, groups: int, large_share: float) -> list[Batch]:
     large = {length: count for length, count in counts.items() if large_share * capacity < length < capacity}
     batches, unplaced = sorted(_configured(large, capacity, groups)) if large else [], Counter(counts)
     for batch in batches:
@@ -110,6 +111,19 @@ def plan_batches(
     return batches
 
 
+def plan_batches(
+    counts: Mapping[int, int], capacity: int, groups: int = GROUPS, large_shares: Sequence[float] = LARGE_SHARES
+) -> list[Batch]:
+    """Pack ``counts[length]`` pieces of each length. The best plan wins, or the first that is nearly full."""
+    tokens, plans = sum(length * count for length, count in counts.items()), {}
+    for large_share in large_shares:
+        batches = _planned(counts, capacity, groups, large_share)
+        plans.setdefault(sum(batch.count for batch in batches), batches)
+        if (min(plans) - 1) * capacity * _FULL_ENOUGH < tokens:
+            break
+    return plans[min(plans)]
+
+
 def plan_slots(batches: list[Batch]) -> Iterator[Slot]:
     """Number the sequences, and hand out the ranks of each length."""
     ranks, sequence = Counter(), 0

@@ -86,10 +86,10 @@ def test_a_plan_places_every_piece_once(counts, groups):
 
 def test_plans_are_tight_also_where_best_fit_alone_is_not():
     hard = {510: 600, 270: 600, 260: 600, 230: 1200}
-    planned = sum(batch.count for batch in plan_batches(hard, 1000, large_share=0.2))
+    planned = sum(batch.count for batch in plan_batches(hard, 1000))
     assert planned <= 905 and best_fit_decreasing(list(Counter(hard).elements()), 1000) == 1100
     lengths = np.random.default_rng(0).lognormal(6.4, 0.9, 200_000).astype(int) % 2048 + 1
-    assert sum(batch.count for batch in plan_batches(Counter(lengths.tolist()), 2048)) < 1.005 * lengths.sum() / 2048
+    assert sum(batch.count for batch in plan_batches(Counter(lengths.tolist()), 2048)) < 1.001 * lengths.sum() / 2048
 
 
 def test_the_job_packs_all_pieces_tightly(spark, data_dir):
