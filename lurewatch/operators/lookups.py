@@ -33,15 +33,24 @@ class Lookup:
             return rows.join(F.broadcast(self._table), self._keys, "left")
         partitions = shuffle_partitions(rows.sparkSession)
         salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
-        is_hot = self._hot_keys(rows if key_source is None else key_source, share=1 / salts)
+        is_hot = self._hot_keys(rows if key_source is None else key_source, salts)
         salt = F.pmod(F.hash(identity, F.spark_partition_id()), F.lit(salts))
         salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         copies = self._table.withColumn("_salt", F.explode(all_salts))
         return salted.join(copies, [*self._keys, "_salt"], "left").drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame, share: float) -> Column:
-        """A test that holds for every key above ``share`` of the rows, and for at most 1/share keys."""
+    def _hot_keys(self, rows: DataFrame, salts: int) -> Column:
+        """A test for the keys that have more than one salt's share of the rows, and a row for every salt.
+
+        One pass finds at most ``salts`` candidates, and a second counts them, so that no cold key's row is copied.
+        """
         key_hash = f"xxhash64({', '.join(self._keys)})"
-        [(hashes,)] = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], share).collect()
-        return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false")
+
+        def is_among(hashes: Sequence[int]) -> Column:
+            return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false")
+
+        [(candidates,)] = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / salts).collect()
+        counts = dict(rows.groupBy(F.when(is_among(candidates), F.expr(key_hash)).alias("key")).count().collect())
+        least = max(sum(counts.values()) / salts, salts)
+        return is_among([key for key in candidates if counts.get(key, 0) > least])

@@ -90,6 +90,11 @@ def test_a_large_lookup_spreads_hot_keys_and_loses_no_row(spark, nothing_fits_br
     assert max(task_rows) < 0.2 * len(keys)
 
 
+def test_a_lookup_salts_no_cold_key(spark):
+    rows = spark.range(9000).selectExpr("if(id < 3000, 0, id) AS key")
+    assert_rows(rows.where(Lookup(rows.distinct(), ["key"])._hot_keys(rows, salts=128)).distinct(), [(0,)])
+
+
 def test_sorted_codes_without_broadcast(spark, nothing_fits_broadcast):
     texts = [None, "nan", "", "\N{LOCK}", "\N{FULLWIDTH DIGIT SEVEN}", *["same"] * 500, *map(str, range(500))]
     codes = {text: code for code, text in enumerate(sorted(set(texts) - {None}))}
