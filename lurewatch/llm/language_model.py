@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import flat_bytes, list_array, owners_of
+from lurewatch.llm.staging import stage
 from lurewatch.llm.texts import Words, id_and_text, map_texts, text_chunks
 from lurewatch.llm.word_classes import CELL_COUNTS, cell_counts, exchange_classes, summed_table
 from lurewatch.operators.bounded import MAX_SUMMARY_ROWS, collect_summary
 from lurewatch.operators.lookups import Lookup
-from lurewatch.sources.storage import stage
 
 # Words are grouped by their last three bytes, modulo this prime.
 _ENDINGS = 1021
 _MAX_HEAD_WORD_BYTES = 48
+_LEVELS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class ModelSettings:
     emission_prior: float = 1.0
     # The weight, in tokens, that a history gives to the prediction of its shorter history.
     transition_prior: float = 1000.0
-    # This many words are looked up inside the tasks instead of joined. It does not affect the scores.
+    # Up to this many words, the placed ones among them, are looked up inside the tasks instead of joined.
     head_words: int = 200_000
 
 
@@ -92,9 +93,13 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
 
 
 def _head(vocabulary: DataFrame, settings: ModelSettings) -> Head:
+    """A histogram of the counts gives the level from which at most ``head_words`` remain, so nothing is sorted."""
+    level = F.floor(F.log2("n") * _LEVELS_PER_DOUBLING)
     short_words = vocabulary.where(F.length("word") <= _MAX_HEAD_WORD_BYTES).select("word", "n")
-    top = short_words.orderBy(F.desc("n"), "word").limit(max(settings.head_words, settings.placed_words))
-    head = collect_summary(top)
+    histogram = summed_table(short_words.select(level.alias("cell"), F.lit(1).alias("n")), 64 * _LEVELS_PER_DOUBLING)
+    lowest = int((np.cumsum(histogram[::-1]) > settings.head_words).sum())
+    head = collect_summary(short_words.where(level >= lowest), settings.head_words)
+    head = head.sort_by([("n", "descending"), ("word", "ascending")])
     counts = head["n"].to_numpy()
     placed = min(settings.placed_words, int((counts >= settings.min_count).sum()))
     return Head(head["word"].cast(pa.large_binary()).combine_chunks(), counts, placed)

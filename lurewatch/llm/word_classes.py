@@ -1,8 +1,8 @@
 """Exchange clustering: put words into classes such that a class bigram model fits the corpus best.
 
 The objective is that of Brown et al. (1992), and a word's best class is found as by Martin et al. (1998). As in
-Uszkoreit and Brants (2008), the words are spread over tasks and a share of them moves at the same time. The driver
-holds only each word's class and the table of class pairs.
+Uszkoreit and Brants (2008), the words are spread over tasks and a share of them moves at the same time. Only each
+word's class and the table of class pairs leave the executors.
 
 What is clustered are numbered *units*. Unit 0 is the edge of a document, and stays alone in class 0.
 """
@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurewatch.llm.arrays import offsets_of, owners_of
+from lurewatch.llm.arrays import even_ranges, offsets_of, owners_of
+from lurewatch.llm.staging import frugal, stage
 from lurewatch.operators.bounded import collect_summary
-from lurewatch.sources.storage import stage
 
 CELL_COUNTS = "cell long, n long"
 
+_NEIGHBOURS_AT_ONCE = 2**18
+
 
 def cell_counts(table: np.ndarray) -> pa.RecordBatch:
     """The filled cells of a task's flat table of counts."""
@@ -29,7 +31,9 @@ def cell_counts(table: np.ndarray) -> pa.RecordBatch:
 
 def summed_table(counts: DataFrame, size: int) -> np.ndarray:
     """The ``cell_counts`` of all tasks, added up by Spark into one flat table of a fixed size."""
-    sums, table = collect_summary(counts.groupBy("cell").agg(F.sum("n").alias("n")), size), np.zeros(size)
+    with frugal(counts.sparkSession):
+        sums = collect_summary(counts.groupBy("cell").agg(F.sum("n").alias("n")), size)
+    table = np.zeros(size)
     table[sums["cell"].to_numpy()] = sums["n"].to_numpy()
     return table
 
@@ -71,6 +75,12 @@ def _contexts(bigrams: DataFrame) -> DataFrame:
     return stage(bigrams.selectExpr(f"inline(array({sides}))").groupBy("unit").agg(neighbours), "word-contexts")
 
 
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in even_ranges(batch["neighbours"].value_lengths().to_numpy(), _NEIGHBOURS_AT_ONCE):
+            yield batch.slice(start, end - start)
+
+
 def _class_contexts(batch: pa.RecordBatch, classes: np.ndarray, class_count: int) -> tuple[np.ndarray, ...]:
     """Each row's unit, and its ``after``, ``before`` and ``doubled`` in the sense of ``best_class``."""
     units, neighbours = batch["unit"].to_numpy(), batch["neighbours"]
@@ -85,7 +95,7 @@ def _class_contexts(batch: pa.RecordBatch, classes: np.ndarray, class_count: int
 def _class_pairs(contexts: DataFrame, classes: np.ndarray, class_count: int) -> np.ndarray:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros((class_count, class_count))
-        for batch in batches:
+        for batch in _in_portions(batches):
             units, after, _, doubled = _class_contexts(batch, classes, class_count)
             np.add.at(pairs, classes[units], after)
             np.add.at(pairs, (classes[units], classes[units]), doubled)
@@ -98,7 +108,7 @@ def _exchanged(movers: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> np.
     """The classes after each mover has chosen, all against the same counts so that partitioning plays no part."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_portions(batches):
             units, *contexts = _class_contexts(batch, classes, len(pairs))
             chosen = [best_class(pairs, *unit) for unit in zip(classes[units], *contexts)]
             yield pa.record_batch({"unit": units, "class": np.array(chosen, np.int32)})
