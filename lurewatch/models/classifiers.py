@@ -29,6 +29,7 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # In each of training's hundreds of passes, starting a task costs about as much as this many rows.
 _TASK_COST_ROWS = 1_250
+_SHARED_TASK_COST_ROWS = 10_000
 _MAX_TASK_ROWS = 500_000
 
 
@@ -53,13 +54,15 @@ def classifier(name: str, n_rows: int) -> Estimator:
 
 
 def training_vectors(
-    rows: DataFrame, key: str, features: Sequence[str], n_rows: int, keep: Sequence[str] = ()
+    rows: DataFrame, key: str, features: Sequence[str], n_rows: int, keep: Sequence[str] = (), shared: bool = False
 ) -> DataFrame:
     """A checkpoint of ``label``, ``features`` and ``keep`` in an arrangement that depends only on the keys.
 
     Spark seeds bootstrap samples by partition and position, so this is what makes a fit repeatable.
+    Rows that are ``shared`` by the fits of a run get fewer tasks, the same number however many fits there are.
     """
-    tasks = max(math.isqrt(n_rows // _TASK_COST_ROWS), math.ceil(n_rows / _MAX_TASK_ROWS), 2)
+    task_cost = _SHARED_TASK_COST_ROWS if shared else _TASK_COST_ROWS
+    tasks = max(math.isqrt(n_rows // task_cost), math.ceil(n_rows / _MAX_TASK_ROWS), 2)
     vector = array_to_vector(F.expr(f"array({', '.join(f'double({quoted(f)})' for f in features)})"))
     label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
     arranged = rows.repartition(tasks, key).sortWithinPartitions(key)
