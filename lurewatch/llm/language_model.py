@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import flat_bytes, list_array, owners_of
+from lurewatch.llm.sharing import share
 from lurewatch.llm.staging import stage
 from lurewatch.llm.texts import Words, id_and_text, map_texts, text_chunks
 from lurewatch.llm.word_classes import CELL_COUNTS, cell_counts, exchange_classes, summed_table
@@ -140,7 +141,7 @@ def _transitions(ngrams: np.ndarray, prior: float) -> np.ndarray:
 class ClassModel:
     settings: ModelSettings
     vocabulary: DataFrame
-    head: Broadcast
+    head: Head
     classes: np.ndarray  # of each unit
     ngrams: np.ndarray  # counts, with an axis per class of the n-gram
     class_words: np.ndarray  # the number of distinct words in each class
@@ -171,7 +172,7 @@ def fit_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings())
     texts = id_and_text(docs).select("text")
     vocabulary = _vocabulary(texts)
     head = _head(vocabulary, settings)
-    shared, unit_count = docs.sparkSession.sparkContext.broadcast(head), 1 + _ENDINGS + head.placed
+    shared, unit_count = share(docs.sparkSession, head), 1 + _ENDINGS + head.placed
     bigrams = _unit_bigrams(texts, shared, unit_count)
     classes = exchange_classes(bigrams, unit_count, settings.classes, settings.exchange_steps)
 
@@ -179,12 +180,12 @@ def fit_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings())
     ending_words -= np.bincount(_endings(head.words[: head.placed]), minlength=_ENDINGS)
     class_words = np.bincount(classes[1:], np.append(np.ones(head.placed), ending_words), settings.classes)
     ngrams = _class_ngrams(texts, shared, classes, settings)
-    return ClassModel(settings, vocabulary.select("word", "n"), shared, classes, ngrams, class_words)
+    return ClassModel(settings, vocabulary.select("word", "n"), head, classes, ngrams, class_words)
 
 
 def _head_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Each text's sums without the counts of its ``rare_words``, those that are not in the head."""
-    head, classes, settings = model.head, model.classes, model.settings
+    head, classes, settings = share(docs.sparkSession, model.head), model.classes, model.settings
     class_terms, end_marks = model.class_terms(), model.class_tokens[0]
 
     def compute(texts: pa.Array) -> list:

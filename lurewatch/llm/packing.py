@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import binary_array, offsets_of, owners_of
 from lurewatch.llm.packing_plan import GROUPS, Slot, plan_batches, plan_slots
+from lurewatch.llm.sharing import share
 from lurewatch.llm.staging import stage
 from lurewatch.llm.texts import id_and_text, text_chunks
 from lurewatch.llm.tokens import TOKEN_ID, TextEncoder
@@ -30,7 +31,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     alone. A document beyond ``capacity`` is cut into full pieces after a first one that takes the remainder. Every row
     gives its own pieces, also if it is repeated or its id is null. Other columns are ignored.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(Path(tokenizer_path).read_text("utf-8")))
+    encoder = share(docs.sparkSession, TextEncoder(Path(tokenizer_path).read_text("utf-8")))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = encoder.value.memory()

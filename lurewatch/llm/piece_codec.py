@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from lurewatch.llm.arrays import binary_array, even_ranges, flat_bytes, list_array, offsets_of
 from lurewatch.llm.piece_lattice import Lattice
 from lurewatch.llm.piece_model import NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from lurewatch.llm.sharing import share
 from lurewatch.llm.texts import text_chunks
 from lurewatch.llm.tokens import SegmentMemory
 
@@ -83,7 +84,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, with_decoded: bool = False
     tables need no care. Other columns are carried along, except that those with the new names are replaced.
     Decoding restores any text but for the space mark U+2581, which comes back as a space.
     """
-    encoder, decoder = docs.sparkSession.sparkContext.broadcast(PieceEncoder(model)), PieceDecoder(model)
+    encoder, decoder = share(docs.sparkSession, PieceEncoder(model)), PieceDecoder(model)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = encoder.value.memory()

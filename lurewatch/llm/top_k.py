@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurewatch.llm.sharing import share
 from lurewatch.llm.staging import stage
 from lurewatch.llm.vectors import id_and_vector, is_finite, to_rows
 from lurewatch.operators.bounded import collect_summary
@@ -74,9 +75,9 @@ def _histograms(candidates: DataFrame, block: Broadcast, low: np.ndarray, width:
     return partial.groupBy("query", "bin").agg(F.sum("n").alias("n"))
 
 
-def _kth_scores(candidates: DataFrame, block: Broadcast, k: int) -> np.ndarray:
+def _kth_scores(candidates: DataFrame, block: Broadcast, bounds: np.ndarray, k: int) -> np.ndarray:
     """Each query's k-th highest score, or its lowest if it has fewer."""
-    low, span = -block.value.bounds, 2 * block.value.bounds + 1
+    low, span = -bounds, 2 * bounds + 1
     while span.max() > 1:
         span = -(-span // _BINS)
         above = F.sum("n").over(Window.partitionBy("query").orderBy(F.desc("bin"))) - F.col("n")
@@ -87,9 +88,7 @@ def _kth_scores(candidates: DataFrame, block: Broadcast, k: int) -> np.ndarray:
     return low
 
 
-def _best(candidates: DataFrame, block: Broadcast, k: int) -> DataFrame:
-    kth = _kth_scores(candidates, block, k)
-
+def _best(candidates: DataFrame, block: Broadcast, kth: np.ndarray, k: int) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Any number of rows may tie at the k-th score, so a task keeps only its first k per query."""
         kept = np.empty((3, 0), np.int64)
@@ -143,7 +142,8 @@ def top_k_search(
             # The Cauchy-Schwarz bound, with room for rounding.
             bounds = np.linalg.norm(vectors, axis=1) * math.sqrt(largest_square) * (1 + 1e-9) + 1
             block = _Block(rows["vec_id"].to_numpy(), vectors, np.minimum(bounds, _MAX_SCORE).astype(np.int64))
-            shared = spark.sparkContext.broadcast(block)
-            _best(candidates, shared, k).write.parquet(f"{folder}/block={number}")
+            shared = share(spark, block)
+            kth = _kth_scores(candidates, shared, block.bounds, k)
+            _best(candidates, shared, kth, k).write.parquet(f"{folder}/block={number}")
             shared.unpersist()
     return spark.read.parquet(folder).drop("block")

@@ -26,7 +26,7 @@ def plain_base(text: str | None, counts: Counter, total: int) -> tuple:
 
 
 def classes_of(model: ClassModel, vocabulary: list[str]) -> dict[str, int]:
-    _, units = model.head.value.look_up(Words.of(pa.array([" ".join(vocabulary)])))
+    _, units = model.head.look_up(Words.of(pa.array([" ".join(vocabulary)])))
     return dict(zip([*vocabulary, END], model.classes[units].tolist()))
 
 
