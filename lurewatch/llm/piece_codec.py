@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from lurewatch.llm.arrays import binary_array, even_ranges, flat_bytes, list_array, offsets_of
 from lurewatch.llm.piece_lattice import Lattice
-from lurewatch.llm.piece_model import NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from lurewatch.llm.piece_model import NORMAL, UNKNOWN, PieceModel
+from lurewatch.llm.piece_normaliser import Normaliser
 from lurewatch.llm.sharing import share
 from lurewatch.llm.texts import text_chunks
 from lurewatch.llm.tokens import SegmentMemory
@@ -23,8 +24,7 @@ _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 class PieceEncoder:
     def __init__(self, model: PieceModel):
-        self._prefix = " " if model.dummy_prefix else ""
-        self._lattice = Lattice(model)
+        self._normaliser, self._lattice, self._unknown = Normaliser(model), Lattice(model), model.kinds.index(UNKNOWN)
         # No piece reaches across two bytes that are neighbours in none, such as a letter and the space after it.
         self._is_cut = np.ones((256, 256), bool)
         self._is_cut[:, 0x80:0xC0] = False
@@ -40,10 +40,12 @@ class PieceEncoder:
         return pa.array(self._lattice.encode_words(words), pa.large_binary())
 
     def encode(self, texts: pa.Array, memory: SegmentMemory) -> pa.Array:
-        texts = pc.replace_substring(texts.fill_null(""), SPACE_MARK, " ")
-        prefixed = pc.binary_replace_slice(texts, 0, 0, self._prefix)
-        data, offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, prefixed))
+        data, offsets = flat_bytes(self._normaliser.normalised(texts))
         ids, id_offsets = memory.ids(data, offsets, self._is_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]])
+        # Neighbouring unknown characters of a text share one id.
+        unknown = np.flatnonzero(ids == self._unknown)
+        if (surplus := np.setdiff1d(unknown[1:][np.diff(unknown) == 1], id_offsets)).size:
+            ids, id_offsets = np.delete(ids, surplus), id_offsets - np.searchsorted(surplus, id_offsets)
         return list_array(ids.view(np.int32), id_offsets)
 
 
@@ -51,14 +53,17 @@ class PieceDecoder:
     def __init__(self, model: PieceModel):
         self._surfaces, self._unknown = pa.array(model.surfaces(), pa.large_binary()), model.kinds.index(UNKNOWN)
         is_spaced = [kind == NORMAL and piece[0] == " " for piece, kind in zip(model.pieces, model.kinds)]
-        self._holds_prefix = model.dummy_prefix & np.array(is_spaced)
+        self._holds_prefix = (model.dummy_prefix or model.trims_spaces) & np.array(is_spaced)
+        # A text begins at its first visible piece. Where spaces are trimmed, a lone space is not visible.
+        self._is_visible = pc.binary_length(self._surfaces).to_numpy() > (model.trims_spaces & self._holds_prefix)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0))
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         data, places = flat_bytes(self._surfaces.take(ids))
-        first_visible = np.searchsorted(places, places[offsets[:-1]], "right") - 1
-        prefixes = np.append(self._holds_prefix[ids], False)[first_visible].tolist()
+        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
+        first = visible[np.searchsorted(visible, offsets[:-1])]
+        prefixes = (places[first] - places[offsets[:-1]] + np.append(self._holds_prefix[ids], False)[first]).tolist()
         contents = binary_array(data, places[offsets]).to_pylist()
         return pa.array([_as_text(content[prefix:]) for content, prefix in zip(contents, prefixes)], pa.string())
 
@@ -82,7 +87,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, with_decoded: bool = False
 
     Null and empty texts have no ids. Each row is encoded on its own, without a shuffle, so repeated rows and empty
     tables need no care. Other columns are carried along, except that those with the new names are replaced.
-    Decoding restores any text but for the space mark U+2581, which comes back as a space.
+    Decoding restores a text as the model has normalised it, with the space mark U+2581 as a space. In a model without
+    byte fallback, each run of characters that have no piece becomes one unknown id.
     """
     encoder, decoder = share(docs.sparkSession, PieceEncoder(model)), PieceDecoder(model)
 

@@ -1,4 +1,4 @@
-"""Read a SentencePiece model file. Only lossless models will do: no normalisation rules, and byte fallback."""
+"""Read a SentencePiece model file: unigram or BPE, with or without normalisation rules and byte fallback."""
 
 import struct
 from collections import defaultdict
@@ -13,9 +13,9 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 _UNIGRAM, _BPE = 1, 2
 
 # Field numbers of the file's messages.
-_MODEL = {1: "pieces", 2: "trainer", 3: "normalizer"}
+_MODEL = {1: "pieces", 2: "trainer", 3: "normalizer", 5: "denormalizer"}
 _PIECE = {1: "text", 2: "score", 3: "kind"}
-_TRAINER = {3: "model_type", 24: "space_as_suffix", 35: "byte_fallback"}
+_TRAINER = {3: "model_type", 24: "space_as_suffix"}
 _NORMALIZER = {2: "rules", 3: "dummy_prefix", 4: "trims_spaces", 5: "marks_spaces"}
 
 
@@ -53,6 +53,8 @@ class PieceModel:
     kinds: list[int]
     is_bpe: bool
     dummy_prefix: bool = True
+    trims_spaces: bool = False
+    rules: bytes = b""
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -61,9 +63,8 @@ class PieceModel:
         pieces = [_merged([piece], _PIECE) for piece in model["pieces"]]
         kinds, model_type = [piece.get("kind", NORMAL) for piece in pieces], trainer.get("model_type", _UNIGRAM)
         obstacles = {
-            "normalises text": normalizer.get("rules") or normalizer.get("trims_spaces", True),
+            "rewrites decoded text": _merged(model["denormalizer"], _NORMALIZER).get("rules"),
             "does not mark spaces as a prefix": trainer.get("space_as_suffix") or not normalizer.get("marks_spaces", 1),
-            "lacks byte fallback": not trainer.get("byte_fallback"),
             "is neither unigram nor BPE": model_type not in (_UNIGRAM, _BPE),
             "has user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
         }
@@ -71,14 +72,16 @@ class PieceModel:
             raise ValueError(f"The model {path} {' and '.join(found)}")
         texts = [piece["text"].decode().replace(SPACE_MARK, " ") for piece in pieces]
         scores = [struct.unpack("<f", piece.get("score", bytes(4)))[0] for piece in pieces]
-        return cls(texts, scores, kinds, model_type == _BPE, bool(normalizer.get("dummy_prefix", True)))
+        dummy_prefix, trims_spaces = (bool(normalizer.get(name, True)) for name in ("dummy_prefix", "trims_spaces"))
+        return cls(texts, scores, kinds, model_type == _BPE, dummy_prefix, trims_spaces, normalizer.get("rules", b""))
 
     def ids_of(self, kind: int) -> dict[str, int]:
         return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] == kind}
 
     def byte_ids(self) -> list[int]:
+        """The id of each byte, which is the unknown id in a model without byte fallback."""
         ids = self.ids_of(BYTE)
-        return [ids[f"<0x{byte:02X}>"] for byte in range(256)]
+        return [ids[f"<0x{byte:02X}>"] for byte in range(256)] if ids else [self.kinds.index(UNKNOWN)] * 256
 
     def surfaces(self) -> list[bytes]:
         """What each id decodes to."""

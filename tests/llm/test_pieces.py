@@ -8,16 +8,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from lurewatch.llm.jobs import PIECE_MODEL, encode_and_decode
 from lurewatch.llm.piece_codec import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
-from lurewatch.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
+from lurewatch.llm.piece_model import BYTE, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from lurewatch.llm.tokens import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows
 from tests.support import assert_rows
 
 FRAGMENTS = [*" \n\t▁=-.*aeé漢😀𝔘1", "  ", " " * 17, "the", "ing", "aaaa", "====", "<s>", "<0x41>"]
+# Wide and joined letters, combining marks, Hangul parts, odd spaces and controls, which the usual rules rewrite.
+REWRITTEN = "ａｂﬁ½¨ｶﾞ𝔞e\u0301\u0323\u0302\u1100\u1161\u11a8\u00a0\u3000\u200b\t\n\x01\x00▁😀"
 
 
 @pytest.fixture(scope="module")
@@ -35,14 +37,14 @@ def library() -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
 
 
-def unigram_model_file(scores: dict[str, float], byte_fallback: bool = True) -> bytes:
+def unigram_model_file(scores: dict[str, float], byte_fallback: bool = True, kind: int = NORMAL) -> bytes:
     """A hand-made model in the protocol buffer format."""
 
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
-    pieces = [("<unk>", 0, UNKNOWN), *((f"<0x{byte:02X}>", 0, BYTE) for byte in range(256))]
-    pieces += [(piece, score, NORMAL) for piece, score in scores.items()]
+    pieces = [("<unk>", 0, UNKNOWN), *((f"<0x{byte:02X}>", 0, BYTE) for byte in range(256) if byte_fallback)]
+    pieces += [(piece, score, kind) for piece, score in scores.items()]
     numbers = struct.Struct("<BfBB")
     listed = (field(1, field(1, text.encode()) + numbers.pack(0x15, score, 0x18, kind)) for text, score, kind in pieces)
     return b"".join(listed) + field(2, bytes([0x18, 1, 0x98, 0x02, byte_fallback])) + field(3, bytes([0x20, 0]))
@@ -74,10 +76,28 @@ def test_a_unigram_model_takes_the_most_likely_path(tmp_path):
     assert encoder.encode(pa.array(texts), encoder.memory()).to_pylist() == expected
 
 
-def test_a_model_that_loses_text_is_refused(tmp_path):
-    (tmp_path / "lossy.model").write_bytes(unigram_model_file({"a": -1.0}, byte_fallback=False))
-    with pytest.raises(ValueError, match="lacks byte fallback"):
-        PieceModel.load(f"{tmp_path}/lossy.model")
+@pytest.mark.parametrize(
+    "rules, trims_spaces, byte_fallback",
+    [("nmt_nfkc", True, False), ("nfkc_cf", False, True), ("identity", True, True), ("identity", False, False)],
+)
+def test_normalising_models_agree_with_the_library(spark, tmp_path, rules, trims_spaces, byte_fallback):
+    rng, path = random.Random(0), tmp_path / "normalising.model"
+    scores = {piece: -rng.randrange(4, 30) / 4 for piece in [*"▁abefié1각", "ab", "▁a", "fi", "▁fi"]}
+    # A later message of the file overrides the fields of an earlier one.
+    overrides = SentencePieceNormalizer(rule_name=rules).serialized_model_proto() + bytes([0x1A, 2, 0x20, trims_spaces])
+    path.write_bytes(unigram_model_file(scores, byte_fallback) + overrides)
+    texts = [*ODD_TEXTS, *("".join(rng.choices(f"{REWRITTEN}abAB    ", k=size % 40)) for size in range(2000))]
+    library = SentencePieceProcessor(model_file=str(path))
+    expected = library.encode([text or "" for text in texts], num_threads=1)
+    coded = encode_pieces(documents(spark, enumerate(texts)), PieceModel.load(str(path)), with_decoded=True)
+    found = coded.select("doc_id", "ids", "decoded")
+    assert_rows(found, [(doc_id, ids, library.decode(ids)) for doc_id, ids in enumerate(expected)])
+
+
+def test_a_model_that_cannot_be_followed_is_refused(tmp_path):
+    (tmp_path / "custom.model").write_bytes(unigram_model_file({"a": -1.0}, kind=USER_DEFINED))
+    with pytest.raises(ValueError, match="user-defined"):
+        PieceModel.load(f"{tmp_path}/custom.model")
 
 
 def test_the_job_encodes_like_the_library_and_back(spark, data_dir, library):
