@@ -6,14 +6,15 @@ Every word keeps its own count, however rare, so the vocabulary grows with the c
 head, which is bounded, is sent to the tasks; since that takes care of all hot words, the rest is an even join.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import flat_bytes, list_array, owners_of
@@ -21,13 +22,15 @@ from lurewatch.llm.sharing import share
 from lurewatch.llm.staging import stage
 from lurewatch.llm.texts import Words, id_and_text, map_texts, text_chunks
 from lurewatch.llm.word_classes import CELL_COUNTS, cell_counts, exchange_classes, summed_table
-from lurewatch.operators.bounded import MAX_SUMMARY_ROWS, collect_summary
+from lurewatch.operators.bounded import MAX_SUMMARY_ROWS, collect_summary, local_table
 from lurewatch.operators.lookups import Lookup
+from lurewatch.sources.storage import current_version, new_version
 
 # Words are grouped by their last three bytes, modulo this prime.
 _ENDINGS = 1021
 _MAX_HEAD_WORD_BYTES = 48
 _LEVELS_PER_DOUBLING = 8
+_PARAMETERS = "settings string, classes array<long>, ngrams array<double>, class_words array<double>"
 
 
 @dataclass(frozen=True)
@@ -164,6 +167,26 @@ class ClassModel:
         masses[0] = 1
         return np.log10(_transitions(self.ngrams, self.settings.transition_prior) / masses).ravel()
 
+    def save(self, path: str) -> None:
+        """Make this the model at ``path``: its ``vocabulary`` as a table, and all other ``parameters`` as one row."""
+        spark = self.vocabulary.sparkSession
+        arrays = (array.ravel().tolist() for array in (self.classes, self.ngrams, self.class_words))
+        parameters = local_table(spark, [(json.dumps(asdict(self.settings)), *arrays)], _PARAMETERS)
+        with new_version(spark, path) as folder:
+            self.vocabulary.write.parquet(f"{folder}/vocabulary")
+            parameters.write.parquet(f"{folder}/parameters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ClassModel":
+        """The model last saved at ``path``, which scores without its training texts."""
+        if (folder := current_version(spark, path)) is None:
+            raise FileNotFoundError(f"No model at {path}")
+        vocabulary, parameters = (spark.read.parquet(f"{folder}/{name}") for name in ("vocabulary", "parameters"))
+        stored_settings, *arrays = parameters.first()
+        settings, (classes, ngrams, class_words) = ModelSettings(**json.loads(stored_settings)), map(np.array, arrays)
+        ngrams = ngrams.reshape([settings.classes] * settings.order)
+        return cls(settings, vocabulary, _head(vocabulary, settings), classes, ngrams, class_words)
+
 
 def fit_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> ClassModel:
     """Learn from all tokens of all rows; null is the empty text. Without rows, all classes are equally likely."""

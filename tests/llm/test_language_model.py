@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from lurewatch.llm.jobs import score_with_class_model
 from lurewatch.llm.language_model import ClassModel, ModelSettings, fit_class_model, score_texts
@@ -93,6 +94,16 @@ def test_scores_of_odd_rows_follow_the_formula(spark, as_if_large):
     assert_rows(score_texts(documents(spark, rows), model).drop("perplexity"), expected)
 
 
+def test_a_stored_model_scores_new_texts_like_the_fitted_one(spark, tmp_path):
+    settings = ModelSettings(classes=4, exchange_steps=1, placed_words=10, head_words=25, emission_prior=0.3)
+    model = fit_class_model(documents(spark, [(seed, prose(seed, 300)) for seed in range(10)]), settings)
+    with pytest.raises(FileNotFoundError):
+        ClassModel.load(spark, f"{tmp_path}/model")
+    model.save(f"{tmp_path}/model")
+    unseen = documents(spark, enumerate([*ODD_TEXTS, prose(99, 500)]))
+    assert_rows(score_texts(unseen, ClassModel.load(spark, f"{tmp_path}/model")), score_texts(unseen, model))
+
+
 def test_a_model_of_no_documents(spark):
     model = fit_class_model(documents(spark, []), ModelSettings(classes=10, exchange_steps=1))
     assert_rows(score_texts(documents(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, -3.0, 10.0)])
