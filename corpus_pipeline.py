@@ -14,8 +14,9 @@ from lurewatch.llm.packing import pack_pieces
 from lurewatch.llm.quality import drop_low_quality
 from lurewatch.llm.secret_scan import redact_secrets
 from lurewatch.llm.simhash import drop_near_copies
-from lurewatch.llm.staging import stage
+from lurewatch.llm.staging import frugal
 from lurewatch.llm.substring_dedup import remove_repeats
+from lurewatch.sources.storage import current_version, job_folder, load_table, replace_table
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -57,9 +58,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each one's result is written as Parquet under its name, and read again.
+
+    A run started again with the same ``output_dir`` goes on after its last complete stage, so other documents
+    need another folder. By default, each run gets a new one in the shared folder.
+    """
+    folder = job_folder(spark, "corpus_pipeline", output_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        path = f"{folder}/{name}"
+        if current_version(spark, path) is None:
+            result = apply(spark, docs, sf_dir)
+            with frugal(spark):
+                replace_table(result, path)
+        docs = load_table(spark, path)
     return docs

@@ -1,5 +1,7 @@
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -7,7 +9,7 @@ from lurewatch.llm.jobs import PACKING_TOKENIZER
 from lurewatch.llm.tokens import tokenizer_file
 from lurewatch.sources.storage import stage
 from tests.llm.support import documents, documents_table, prose, write_tables
-from tests.support import to_pandas
+from tests.support import assert_rows, to_pandas
 
 LABELS = pa.table({"doc_id": [*range(10, 30), *range(100, 120)], "quality": [1] * 20 + [0] * 20})
 
@@ -38,3 +40,18 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, documents=documents_table([]), labels=LABELS))
     assert packed.isEmpty() and {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
+
+
+def test_a_run_that_failed_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    folder, applied = write_tables(tmp_path, documents=documents_table(enumerate("abcd"))), []
+
+    def keeping(condition: str):
+        return lambda spark, docs, sf_dir: applied.append(condition) or docs.where(condition)
+
+    first, failing = keeping("doc_id > 0"), keeping("assert_true(doc_id < 3, 'halfway') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", failing)])
+    with pytest.raises(PySparkException, match="halfway"):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", keeping("doc_id < 3"))])
+    assert_rows(corpus_pipeline.run(spark, folder, f"{tmp_path}/out").select("doc_id", "text"), [(1, "b"), (2, "c")])
+    assert applied.count("doc_id > 0") == 1
