@@ -1,9 +1,10 @@
 """A class-based n-gram model (Brown et al. 1992): P(word | history) = P(class | earlier classes) P(word | class).
 
-*Tokens* are a text's words with A to Z in lower case, and one end mark. Exchange clustering places frequent words one
-by one. Rarer words have too few neighbours to judge by, and move together with the others of the same ending.
-Every word keeps its own count, however rare, so the vocabulary grows with the corpus and stays a table. Only its
-head, which is bounded, is sent to the tasks; since that takes care of all hot words, the rest is an even join.
+*Tokens* are a text's words with A to Z in lower case, and one end mark. Exchange clustering places every word that
+reaches ``min_count`` by its own neighbours. Rarer words have too few to judge by, and move together with the others
+of the same ending. Every word keeps its own count, however rare, so the vocabulary grows with the corpus and stays a
+table. Only its head, which is bounded, is sent to the tasks; since that takes care of the hot words, the counts and
+classes of the rest are an even join.
 """
 
 import json
@@ -14,22 +15,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.llm.arrays import flat_bytes, list_array, owners_of
+from lurewatch.llm.arrays import binary_array, even_ranges, flat_bytes, list_array, offsets_of, owners_of
 from lurewatch.llm.sharing import share
+from lurewatch.llm.sparse_counts import BLOCKS
 from lurewatch.llm.staging import stage
 from lurewatch.llm.texts import Words, id_and_text, map_texts, text_chunks
-from lurewatch.llm.word_classes import CELL_COUNTS, cell_counts, exchange_classes, summed_table
+from lurewatch.llm.word_classes import CELL_COUNTS, Units, cell_counts, count_bigrams, exchange_classes, summed_table
 from lurewatch.operators.bounded import MAX_SUMMARY_ROWS, collect_summary, local_table
 from lurewatch.operators.lookups import Lookup
 from lurewatch.sources.storage import current_version, new_version
 
 # Words are grouped by their last three bytes, modulo this prime.
 _ENDINGS = 1021
+_FIRST_WORD = 1 + _ENDINGS
 _MAX_HEAD_WORD_BYTES = 48
 _LEVELS_PER_DOUBLING = 8
+_TOKENS_AT_ONCE = 2**20
+_UNIT_CODE = np.dtype("<i4")
+_RARE_WORDS = "rare_words array<struct<word: binary, place: int>>"
 _PARAMETERS = "settings string, classes array<long>, ngrams array<double>, class_words array<double>"
 
 
@@ -38,14 +44,13 @@ class ModelSettings:
     order: int = 3
     classes: int = 32
     exchange_steps: int = 8
-    # Of the words seen at least ``min_count`` times, this many of the most frequent are placed one by one.
-    placed_words: int = 8000
+    # Every word seen this often is placed on its own.
     min_count: int = 20
     # Added to each word's count, and to that of one unknown word per class.
     emission_prior: float = 1.0
     # The weight, in tokens, that a history gives to the prediction of its shorter history.
     transition_prior: float = 1000.0
-    # Up to this many words, the placed ones among them, are looked up inside the tasks instead of joined.
+    # Up to this many words are looked up inside the tasks instead of joined. The model does not depend on it.
     head_words: int = 200_000
 
 
@@ -61,17 +66,20 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Head:
-    """The most frequent words and their counts. The first ``placed`` are units of their own; the endings follow."""
+    """The most frequent words and their counts. The first ``placed`` are units of their own, after the endings."""
 
     words: pa.Array
     counts: np.ndarray
     placed: int
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's position in the head, or -1, and the units of all tokens, end marks included."""
+        """Each word's position in the head, or -1, and the units of all tokens, end marks included.
+
+        A word outside the head gets the unit of its ending, which holds unless the vocabulary places the word.
+        """
         distinct, codes = words.coded()
         positions = pc.index_in(distinct, self.words).fill_null(-1).to_numpy()
-        units = 1 + np.where((positions >= 0) & (positions < self.placed), positions, self.placed + _endings(distinct))
+        units = np.where((positions >= 0) & (positions < self.placed), _FIRST_WORD + positions, 1 + _endings(distinct))
         return positions[codes], np.insert(units[codes], words.offsets[1:], 0)
 
 
@@ -105,32 +113,90 @@ def _head(vocabulary: DataFrame, settings: ModelSettings) -> Head:
     head = collect_summary(short_words.where(level >= lowest), settings.head_words)
     head = head.sort_by([("n", "descending"), ("word", "ascending")])
     counts = head["n"].to_numpy()
-    placed = min(settings.placed_words, int((counts >= settings.min_count).sum()))
+    placed = int((counts >= settings.min_count).sum())
     return Head(head["word"].cast(pa.large_binary()).combine_chunks(), counts, placed)
 
 
-def _unit_bigrams(texts: DataFrame, head: Broadcast, unit_count: int) -> DataFrame:
+def _tail(vocabulary: DataFrame, head: Head, settings: ModelSettings) -> DataFrame:
+    """``word`` and ``unit`` for the placed words outside the head, numbered on in the order that the head has."""
+    is_long = F.length("word") > _MAX_HEAD_WORD_BYTES
+    is_outside = is_long | (F.col("n") < int(head.counts[-1])) if len(head.counts) else F.lit(True)
+    words = vocabulary.where(is_outside & (F.col("n") >= settings.min_count)).orderBy(is_long, F.desc("n"), "word")
+    words = words.selectExpr("word", "spark_partition_id() AS part", "monotonically_increasing_id() AS id")
+    words = stage(words, "tail-words")
+    parts = collect_summary(words.groupBy("part").agg(F.min("id"), F.count("*"))).sort_by("part")
+    part, first_id, size = (column.to_numpy() for column in parts.columns)
+    shift = _FIRST_WORD + head.placed + offsets_of(size)[:-1] - first_id
+    shifts = local_table(words.sparkSession, zip(part.tolist(), shift.tolist()), "part int, shift long")
+    return words.join(F.broadcast(shifts), "part").selectExpr("word", "id + shift AS unit")
+
+
+def _coded(words: Words, positions: np.ndarray, codes: np.ndarray) -> list[pa.Array]:
+    """Each text's ``codes``, a unit or class per token, as bytes, and its ``rare_words``, those not in the head."""
+    rare, token_offsets = np.flatnonzero(positions < 0), words.offsets + np.arange(len(words.offsets))
+    rare_offsets = np.searchsorted(rare, words.offsets)
+    places = pa.array(rare - words.offsets[owners_of(rare_offsets)], pa.int32())
+    rare_words = pa.StructArray.from_arrays([words.values.take(rare), places], ["word", "place"])
+    return [binary_array(codes.view(np.uint8), token_offsets * codes.itemsize), list_array(rare_words, rare_offsets)]
+
+
+def _revisions(code: str) -> Column:
+    """An aggregate of the places of a text whose word has a ``code`` of its own."""
+    revision = F.struct("place", F.col(code).cast("int").alias("code"))
+    return F.collect_list(F.when(F.col(code).isNotNull(), revision)).alias("revisions")
+
+
+def _revised(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[tuple]:
+    """Chunks of rows, with their ``codes`` after the ``revisions`` as one array, and each row's offset in it."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["codes"]).to_numpy() // kind.itemsize
+        for start, end in even_ranges(sizes, _TOKENS_AT_ONCE):
+            chunk, offsets = batch.slice(start, end - start), offsets_of(sizes[start:end])
+            codes = flat_bytes(chunk["codes"])[0].view(kind).astype(np.int64)
+            places, revised = (field.to_numpy() for field in chunk["revisions"].flatten().flatten())
+            starts = np.repeat(offsets[:-1], chunk["revisions"].value_lengths().fill_null(0).to_numpy())
+            codes[starts + places] = revised
+            yield chunk, codes, offsets
+
+
+def _unit_texts(texts: DataFrame, head: Broadcast, tail: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts as ``codes`` of the units that the head gives, and the ``row`` and ``place`` of each tail ``unit``."""
+
+    def compute(chunk: pa.Array) -> list:
+        words = _words(chunk)
+        positions, units = head.value.look_up(words)
+        return _coded(words, positions, units.astype(_UNIT_CODE))
+
+    coded = map_texts(texts, compute, f"codes binary, {_RARE_WORDS}")
+    coded = stage(coded.withColumn("row", F.monotonically_increasing_id()), "unit-texts")
+    places = coded.select("row", F.inline("rare_words")).join(tail, "word").drop("word")
+    return coded.drop("rare_words"), stage(places, "tail-places")
+
+
+def _with_revisions(coded: DataFrame, places: DataFrame, code: str) -> DataFrame:
+    return coded.join(places.groupBy("row").agg(_revisions(code)), "row", "left")
+
+
+def _unit_bigrams(coded: DataFrame, places: DataFrame, units: Units) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            _, units = head.value.look_up(_words(chunk["text"]))
-            cells, counts = np.unique(_ngram_cells(units, unit_count, 2), return_counts=True)
-            yield pa.record_batch({"cell": cells, "n": counts})
+        return count_bigrams((codes for _, codes, _ in _revised(batches, _UNIT_CODE)), units)
 
-    cells = texts.mapInArrow(apply, CELL_COUNTS).groupBy("cell").agg(F.sum("n").alias("n"))
-    return cells.selectExpr(f"int(cell DIV {unit_count}) AS first", f"int(cell % {unit_count}) AS second", "n")
+    return _with_revisions(coded, places, "unit").mapInArrow(apply, BLOCKS)
 
 
-def _class_ngrams(texts: DataFrame, head: Broadcast, classes: np.ndarray, settings: ModelSettings) -> np.ndarray:
-    size = settings.classes**settings.order
+def _class_ngrams(coded: DataFrame, places: DataFrame, classes: np.ndarray, settings: ModelSettings) -> np.ndarray:
+    """``classes`` are those of the head. The tail's come with its ``places``, and stand in as one more unit each."""
+    size, places = settings.classes**settings.order, places.withColumn("unit", F.col("class") + len(classes))
+    classes = np.append(classes, np.arange(settings.classes))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size, np.int64)
-        for chunk in text_chunks(batches):
-            _, units = head.value.look_up(_words(chunk["text"]))
+        for _, units, _ in _revised(batches, _UNIT_CODE):
             table += np.bincount(_ngram_cells(classes[units], settings.classes, settings.order), minlength=size)
         yield cell_counts(table)
 
-    return summed_table(texts.mapInArrow(apply, CELL_COUNTS), size).reshape([settings.classes] * settings.order)
+    counts = _with_revisions(coded, places, "unit").mapInArrow(apply, CELL_COUNTS)
+    return summed_table(counts, size).reshape([settings.classes] * settings.order)
 
 
 def _transitions(ngrams: np.ndarray, prior: float) -> np.ndarray:
@@ -143,9 +209,9 @@ def _transitions(ngrams: np.ndarray, prior: float) -> np.ndarray:
 @dataclass(frozen=True)
 class ClassModel:
     settings: ModelSettings
-    vocabulary: DataFrame
+    vocabulary: DataFrame  # ``word``, ``n`` and, for the placed words outside the head, ``class``
     head: Head
-    classes: np.ndarray  # of each unit
+    classes: np.ndarray  # of each unit that the head gives
     ngrams: np.ndarray  # counts, with an axis per class of the n-gram
     class_words: np.ndarray  # the number of distinct words in each class
 
@@ -195,47 +261,61 @@ def fit_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings())
     texts = id_and_text(docs).select("text")
     vocabulary = _vocabulary(texts)
     head = _head(vocabulary, settings)
-    shared, unit_count = share(docs.sparkSession, head), 1 + _ENDINGS + head.placed
-    bigrams = _unit_bigrams(texts, shared, unit_count)
-    classes = exchange_classes(bigrams, unit_count, settings.classes, settings.exchange_steps)
+    tail = _tail(vocabulary, head, settings)
+    coded, places = _unit_texts(texts, share(docs.sparkSession, head), tail)
+    is_placed = F.col("n") >= settings.min_count
+    placed, tokens = vocabulary.agg(F.count_if(is_placed), F.zeroifnull(F.sum("n"))).first()
+    units = Units(_FIRST_WORD, _FIRST_WORD + head.placed, _FIRST_WORD + placed, tokens)
+    classes = exchange_classes(_unit_bigrams(coded, places, units), units, settings.classes, settings.exchange_steps)
 
-    ending_words = summed_table(vocabulary.selectExpr("ending AS cell", "1 AS n"), _ENDINGS)
-    ending_words -= np.bincount(_endings(head.words[: head.placed]), minlength=_ENDINGS)
-    class_words = np.bincount(classes[1:], np.append(np.ones(head.placed), ending_words), settings.classes)
-    ngrams = _class_ngrams(texts, shared, classes, settings)
-    return ClassModel(settings, vocabulary.select("word", "n"), head, classes, ngrams, class_words)
+    ending_words = summed_table(vocabulary.where(~is_placed).selectExpr("ending AS cell", "1 AS n"), _ENDINGS)
+    class_words = np.bincount(classes.head[1:], np.append(ending_words, np.ones(head.placed)), settings.classes)
+    class_words += summed_table(classes.tail.selectExpr("class AS cell", "1 AS n"), settings.classes)
+    ngrams = _class_ngrams(coded, places.join(classes.tail, "unit"), classes.head, settings)
+    vocabulary = vocabulary.join(tail.join(classes.tail, "unit"), "word", "left").select("word", "n", "class")
+    return ClassModel(settings, vocabulary, head, classes.head, ngrams, class_words)
 
 
 def _head_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Each text's sums without the counts of its ``rare_words``, those that are not in the head."""
-    head, classes, settings = share(docs.sparkSession, model.head), model.classes, model.settings
-    class_terms, end_marks = model.class_terms(), model.class_tokens[0]
+    """Each text's sums without the terms of its classes and the counts of its ``rare_words``."""
+    head, settings, end_marks = share(docs.sparkSession, model.head), model.settings, model.class_tokens[0]
+    classes = model.classes.astype(np.min_scalar_type(settings.classes))
 
     def compute(texts: pa.Array) -> list:
         words = _words(texts)
         positions, units = head.value.look_up(words)
-        token_offsets = words.offsets + np.arange(len(texts) + 1)
-        cells = _ngram_cells(classes[units], settings.classes, settings.order)
-        rare, known = np.flatnonzero(positions < 0), np.flatnonzero(positions >= 0)
-        rows, positions = owners_of(words.offsets)[known], positions[known]
+        known = np.flatnonzero(positions >= 0)
+        rows = owners_of(words.offsets)[known]
 
         def log_counts(prior: float) -> np.ndarray:
             """The sums of log10(count + prior), with rare words counted as unknown for now."""
-            gains = np.bincount(rows, np.log10(head.value.counts / prior + 1)[positions], len(texts))
+            gains = np.bincount(rows, np.log10(head.value.counts / prior + 1)[positions[known]], len(texts))
             return gains + np.diff(words.offsets) * np.log10(prior)
 
         return [
-            np.diff(token_offsets),
+            np.diff(words.offsets) + 1,
             np.bincount(rows, minlength=len(texts)) + (end_marks > 0),
             log_counts(1) + np.log10(end_marks + 1),
-            log_counts(settings.emission_prior) + np.add.reduceat(class_terms[cells], token_offsets[:-1]),
-            list_array(words.values.take(rare), np.searchsorted(rare, words.offsets)),
+            log_counts(settings.emission_prior),
+            *_coded(words, positions, classes[units]),
         ]
 
-    outputs = "n_tokens long, n_known long, base_score double, score double, rare_words array<binary>"
+    outputs = f"n_tokens long, n_known long, base_score double, score double, codes binary, {_RARE_WORDS}"
     return map_texts(id_and_text(docs), compute, outputs)
 
 
+def _with_class_score(rows: DataFrame, model: ClassModel) -> DataFrame:
+    """Replace the ``codes`` and ``revisions`` of classes by ``class_score``, the sum of their terms."""
+    class_terms, settings, used = model.class_terms(), model.settings, ["codes", "revisions"]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, classes, offsets in _revised(batches, np.min_scalar_type(settings.classes)):
+            sums = np.add.reduceat(class_terms[_ngram_cells(classes, settings.classes, settings.order)], offsets[:-1])
+            yield chunk.drop_columns(used).append_column("class_score", pa.array(sums))
+
+    return rows.mapInArrow(apply, rows.drop(*used).withColumn("class_score", F.lit(0.0)).schema)
+
+
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
@@ -244,19 +324,20 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     on their own, also if repeated or with a null or shared id. Other columns are ignored; no rows give no rows.
     """
     partial = stage(_head_scores(docs, model).withColumn("row", F.monotonically_increasing_id()), "head-scores")
-    rare_words = partial.select("row", F.explode("rare_words").alias("word"))
+    rare_words = partial.select("row", F.inline("rare_words"))
     counted = Lookup(model.vocabulary, ["word"]).attach(rare_words, F.col("row")).where("n > 0")
     rest = counted.groupBy("row").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(F.col("n") + 1)).alias("rare_base"),
         F.sum(F.log10(F.col("n") / model.settings.emission_prior + 1)).alias("rare_score"),
+        _revisions("class"),
     )
     base_mass = F.col("n_tokens") * np.log10(model.tokens + model.distinct_tokens + 1).item()
-    scores = partial.join(rest, "row", "left").select(
+    scores = _with_class_score(partial.drop("rare_words").join(rest, "row", "left"), model).select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
         (F.col("base_score") + F.zeroifnull("rare_base") - base_mass).alias("base_score"),
-        (F.col("score") + F.zeroifnull("rare_score")).alias("score"),
+        (F.col("score") + F.col("class_score") + F.zeroifnull("rare_score")).alias("score"),
     )
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

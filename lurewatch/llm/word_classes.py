@@ -1,26 +1,68 @@
 """Exchange clustering: put words into classes such that a class bigram model fits the corpus best.
 
 The objective is that of Brown et al. (1992), and a word's best class is found as by Martin et al. (1998). As in
-Uszkoreit and Brants (2008), the words are spread over tasks and a share of them moves at the same time. Only each
-word's class and the table of class pairs leave the executors.
+Uszkoreit and Brants (2008), the words are spread over tasks and a share of them moves at the same time.
 
-What is clustered are numbered *units*. Unit 0 is the edge of a document, and stays alone in class 0.
+What is clustered are numbered *units*. Unit 0 is the edge of a document, and stays alone in class 0. A unit's
+*context* counts its neighbours, and its *profile* counts them by class. Both stay tables. The classes of a bounded
+*head* of the units are sent to every task, and those of the *tail* are joined; the result is the same either way.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.llm.arrays import even_ranges, offsets_of, owners_of
+from lurewatch.llm.arrays import even_ranges, list_array, owners_of, run_offsets
+from lurewatch.llm.sparse_counts import BLOCKS, Counts, in_blocks, map_sums, pack, unpack
 from lurewatch.llm.staging import frugal, stage
 from lurewatch.operators.bounded import collect_summary
 
 CELL_COUNTS = "cell long, n long"
 
-_NEIGHBOURS_AT_ONCE = 2**18
+_CELLS_AT_ONCE = 2**20
+_TOKENS_PER_BLOCK = 2**19
+# A cell of a context holds a unit, a bit that is set if the neighbour comes before it, and the neighbour.
+_UNIT_BITS = 31
+
+
+@dataclass(frozen=True)
+class Units:
+    """After the edge come groups of words, and from ``first_word`` on single words, the most frequent first."""
+
+    first_word: int
+    first_of_tail: int
+    count: int
+    tokens: int
+
+    def __post_init__(self):
+        if self.count >= 2**_UNIT_BITS:
+            raise ValueError(f"Expected fewer than {2**_UNIT_BITS} units")
+
+    @property
+    def blocks(self) -> int:
+        """The head's contexts are dealt over this many blocks, and the tail's over as many more."""
+        return self.tokens // _TOKENS_PER_BLOCK + 1
+
+    def rank(self, unit: Column) -> Column:
+        """A unit's place, from 1, with the words before the groups."""
+        return (1 + F.pmod(unit - self.first_word, F.lit(self.count - 1))).cast("int")
+
+    def block_of(self, cells: np.ndarray) -> np.ndarray:
+        """The word of rank r has at most 1/r of the tokens, so its context is spread over that share of the blocks."""
+        unit, _, other = _cell_fields(cells)
+        spread = np.maximum(self.blocks // np.maximum(unit - self.first_word + 1, 1), 1)
+        in_head = (unit + other % spread * (self.blocks // spread)) % self.blocks
+        return np.where(unit < self.first_of_tail, in_head, self.blocks + unit % self.blocks)
+
+
+@dataclass(frozen=True)
+class Classes:
+    head: np.ndarray  # by unit
+    tail: DataFrame  # ``unit`` and ``class``
 
 
 def cell_counts(table: np.ndarray) -> pa.RecordBatch:
@@ -47,95 +89,181 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return float(_x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum())
 
 
-def best_class(pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, doubled: float) -> int:
+def best_class(
+    pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
     """Where a unit of class ``own`` raises the likelihood most; it stays in case of a tie.
 
     ``after`` and ``before`` count the other units next to it by class, and ``doubled`` how often it follows itself.
+    With a row per unit in these four, each unit is judged as if it alone moved.
     """
-    pairs = pairs.copy()
-    pairs[own] -= after
-    pairs[:, own] -= before
-    pairs[own, own] -= doubled
+    (own, doubled), (after, before) = np.atleast_1d(own, doubled), np.atleast_2d(after, before)
+    rows, pairs = np.arange(len(own)), np.repeat(pairs[None], len(own), axis=0)
+    pairs[rows, own] -= after
+    pairs[rows, :, own] -= before
+    pairs[rows, own, own] -= doubled
 
-    def rise(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+    def rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
         return _x_log_x(counts + added) - _x_log_x(counts)
 
-    diagonal, later, earlier = pairs.diagonal(), np.flatnonzero(after), np.flatnonzero(before)
-    gains = rise(pairs[:, later], after[later]).sum(axis=1) + rise(pairs[earlier].T, before[earlier]).sum(axis=1)
-    gains += rise(diagonal, after + before + doubled) - rise(diagonal, after) - rise(diagonal, before)
-    gains -= 2 * rise(pairs.sum(axis=1) + before, after.sum() + doubled)
-    best = 1 + int(gains[1:].argmax())
-    return best if gains[best] > gains[own] else own
+    diagonal = pairs.diagonal(axis1=1, axis2=2)
+    gains = rise(diagonal, after + before + doubled[:, None]) - rise(diagonal, after) - rise(diagonal, before)
+    gains -= 2 * rise(pairs.sum(axis=2) + before, (after.sum(axis=1) + doubled)[:, None])
+    for other in range(after.shape[1]):
+        later, earlier = np.flatnonzero(after[:, other]), np.flatnonzero(before[:, other])
+        gains[later] += rise(pairs[later, :, other], after[later, other, None])
+        gains[earlier] += rise(pairs[earlier, other], before[earlier, other, None])
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    return np.where(gains[rows, best] > gains[rows, own], best, own)
+
 
+def _cell_fields(cells: np.ndarray) -> tuple[np.ndarray, ...]:
+    return cells >> (_UNIT_BITS + 1), (cells >> _UNIT_BITS) & 1, cells & (2**_UNIT_BITS - 1)
 
-def _contexts(bigrams: DataFrame) -> DataFrame:
-    """A row per unit with its ``neighbours``, of which there are at most twice as many as units."""
-    sides = "struct(first AS unit, second AS other, 0 AS side, n), struct(second AS unit, first AS other, 1 AS side, n)"
-    neighbours = F.collect_list(F.struct("other", "side", "n")).alias("neighbours")
-    return stage(bigrams.selectExpr(f"inline(array({sides}))").groupBy("unit").agg(neighbours), "word-contexts")
 
+def count_bigrams(chunks: Iterable[np.ndarray], units: Units) -> Iterator[pa.RecordBatch]:
+    """A task's share of the contexts as rows of ``BLOCKS``, from the units of whole texts that each end in the edge.
 
-def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, end in even_ranges(batch["neighbours"].value_lengths().to_numpy(), _NEIGHBOURS_AT_ONCE):
-            yield batch.slice(start, end - start)
+    A pair of a head unit and a tail unit is kept with the latter only, where the classes of both can be had.
+    """
 
+    def parts() -> Iterator[Counts]:
+        for tokens in chunks:
+            cells, n = np.unique(np.roll(tokens, 1) << (_UNIT_BITS + 1) | tokens, return_counts=True)
+            first, _, second = _cell_fields(cells)
+            for side, (unit, other) in enumerate([(first, second), (second, first)]):
+                kept = np.where(unit == other, side == 0, (unit >= units.first_of_tail) | (other < units.first_of_tail))
+                yield ((2 * unit + side) << _UNIT_BITS | other)[kept], n[kept]
 
-def _class_contexts(batch: pa.RecordBatch, classes: np.ndarray, class_count: int) -> tuple[np.ndarray, ...]:
-    """Each row's unit, and its ``after``, ``before`` and ``doubled`` in the sense of ``best_class``."""
-    units, neighbours = batch["unit"].to_numpy(), batch["neighbours"]
-    rows = owners_of(offsets_of(neighbours.value_lengths().to_numpy()))
-    other, side, n = (field.to_numpy() for field in neighbours.flatten().flatten())
-    columns = np.where(other == units[rows], class_count, classes[other])
-    shape = (len(units), 2, class_count + 1)
-    counts = np.bincount(np.ravel_multi_index((rows, side, columns), shape), n, np.prod(shape)).reshape(shape)
-    return units, counts[:, 0, :-1], counts[:, 1, :-1], counts[:, 0, -1]
+    return in_blocks(parts(), units.block_of)
 
 
-def _class_pairs(contexts: DataFrame, classes: np.ndarray, class_count: int) -> np.ndarray:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros((class_count, class_count))
-        for batch in _in_portions(batches):
-            units, after, _, doubled = _class_contexts(batch, classes, class_count)
-            np.add.at(pairs, classes[units], after)
-            np.add.at(pairs, (classes[units], classes[units]), doubled)
-        yield cell_counts(pairs.ravel())
+def _tables(unit: np.ndarray, column: np.ndarray, n: np.ndarray, width: int, cost: int) -> Iterator[tuple]:
+    """Counts that are sorted by unit, as distinct units with a row each, in portions for ``cost`` cells a row."""
+    offsets = run_offsets(unit)
+    for start, end in even_ranges(np.full(len(offsets) - 1, cost), _CELLS_AT_ONCE):
+        part = slice(offsets[start], offsets[end])
+        cells = owners_of(offsets[start : end + 1]) * width + column[part]
+        yield unit[offsets[start:end]], np.bincount(cells, n[part], (end - start) * width).reshape(-1, width)
+
+
+def _profile_width(class_count: int) -> int:
+    """A profile holds ``after``, ``before`` and ``doubled`` in the sense of ``best_class``, and a tail unit's class."""
+    return 2 * class_count + 2
+
 
-    return summed_table(contexts.mapInArrow(apply, CELL_COUNTS), class_count**2).reshape(class_count, class_count)
+def _profile_parts(context: Counts, tail: pa.ListScalar, head: np.ndarray, class_count: int) -> Iterator[Counts]:
+    """What a block of contexts adds to the profiles. A block of the ``tail`` comes with its sorted units and classes.
 
+    Every unit looks up its neighbours from the head, and a tail unit also tells all its neighbours its own class.
+    """
+    (unit, side, other), n, width = _cell_fields(context[0]), context[1], _profile_width(class_count)
+    if tail.is_valid:
+        members, classes = (field.to_numpy().astype(np.int64) for field in tail.values.flatten())
+        yield members * width + width - 1, classes
+        told = other * width + (1 - side) * class_count + classes[np.searchsorted(members, unit)]
+        yield told[other != unit], n[other != unit]
+        n = np.where((other < len(head)) | (other == unit), n, 0)
+    column = np.where(other == unit, width - 2, side * class_count + head.take(other, mode="clip"))
+    for members, table in _tables(unit, column, n, width, width):
+        rows, columns = np.nonzero(table)
+        yield members[rows] * width + columns, table[rows, columns].astype(np.int64)
+
+
+def _read_profiles(profiles: Counts, head: np.ndarray, class_count: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Portions of rising units, with their ``own``, ``after``, ``before`` and ``doubled``."""
+    (cells, n), width = profiles, _profile_width(class_count)
+    for members, table in _tables(*np.divmod(cells, width), n, width, class_count**2):
+        own = np.where(members < len(head), head.take(members, mode="clip"), table[:, -1]).astype(np.int32)
+        yield members, own, table[:, :class_count], table[:, class_count:-2], table[:, -2]
+
+
+def _profiles(contexts: DataFrame, units: Units, classes: Classes, class_count: int) -> tuple[DataFrame, np.ndarray]:
+    """The blocks of all profiles under ``classes``, and the counts of class pairs."""
+    head, width = classes.head, _profile_width(class_count)
+    profile_blocks = 4 * units.count * width // _CELLS_AT_ONCE + 1
 
-def _exchanged(movers: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The classes after each mover has chosen, all against the same counts so that partitioning plays no part."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            part
+            for batch in batches
+            for context, tail in zip(batch["counts"], batch["tail"])
+            for part in _profile_parts(unpack(context.as_py()), tail, head, class_count)
+        )
+        return in_blocks(parts, lambda cells: cells // width % profile_blocks)
+
+    def describe(_: int, sums: Counts) -> dict:
+        pairs, members = np.zeros((class_count, class_count)), np.unique(sums[0] // width)
+        for _, own, after, _, doubled in _read_profiles(sums, head, class_count):
+            np.add.at(pairs, own, after)
+            np.add.at(pairs, (own, own), doubled)
+        lists = {"units": members, "pairs": cell_counts(pairs.ravel()).to_struct_array()}
+        return {"counts": [pack(*sums)]} | {name: list_array(own, [0, len(own)]) for name, own in lists.items()}
+
+    by_block = classes.tail.groupBy((units.blocks + F.col("unit") % units.blocks).alias("block"))
+    tails = by_block.agg(F.sort_array(F.collect_list(F.struct("unit", "class"))).alias("tail"))
+    tail_blocks = contexts.where(F.col("block") >= units.blocks).join(tails, "block")
+    blocks = contexts.where(F.col("block") < units.blocks).unionByName(tail_blocks, allowMissingColumns=True)
+    outputs = "counts binary, units array<long>, pairs array<struct<cell: long, n: long>>"
+    profiles = stage(map_sums(blocks.mapInArrow(apply, BLOCKS), describe, outputs), "word-profiles")
+    return profiles, summed_table(profiles.select(F.inline("pairs")), class_count**2).reshape(class_count, class_count)
+
+
+def _with_changes(head: np.ndarray, changes: DataFrame) -> Classes:
+    """``changes`` has the ``class`` of some units of the head, and of every ``unit`` of the tail."""
+    found, head = collect_summary(changes.where(F.col("unit") < len(head)), len(head)), head.copy()
+    head[found["unit"].to_numpy()] = found["class"].to_numpy()
+    return Classes(head, changes.where(F.col("unit") >= len(head)).select("unit", "class"))
+
+
+def _first_classes(spark: SparkSession, units: Units, class_count: int) -> Classes:
+    by_rank = F.least(units.rank(F.col("unit")), F.lit(class_count - 1))
+    classes = spark.range(1, units.count).toDF("unit").withColumn("class", by_rank)
+    return _with_changes(np.zeros(units.first_of_tail, np.int32), classes)
+
+
+def _exchanged(
+    profiles: DataFrame, has_turn: Callable[[Column], Column], head: np.ndarray, pairs: np.ndarray
+) -> Classes | None:
+    """The classes after each unit whose turn it is has chosen, or None if all stay.
+
+    All choose against the same counts, so that partitioning plays no part.
+    """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_portions(batches):
-            units, *contexts = _class_contexts(batch, classes, len(pairs))
-            chosen = [best_class(pairs, *unit) for unit in zip(classes[units], *contexts)]
-            yield pa.record_batch({"unit": units, "class": np.array(chosen, np.int32)})
+        for block, movers in (row for batch in batches for row in zip(*batch.columns)):
+            for members, own, *counts in _read_profiles(unpack(block.as_py()), head, len(pairs)):
+                may_move, chosen = np.isin(members, movers.values.to_numpy()) & (members > 0), own.copy()
+                chosen[may_move] = best_class(pairs, *(field[may_move] for field in (own, *counts)))
+                moves = pa.record_batch({"unit": members, "class": chosen, "moved": chosen != own})
+                yield moves.filter((chosen != own) | (members >= len(head)))
+
+    moves = profiles.select("counts", F.filter("units", has_turn).alias("movers"))
+    moves = stage(moves.mapInArrow(apply, "unit long, class int, moved boolean"), "word-classes")
+    return None if moves.where("moved").isEmpty() else _with_changes(head, moves)
+
 
-    moves, moved = collect_summary(movers.mapInArrow(apply, "unit int, class int"), len(classes)), classes.copy()
-    moved[moves["unit"].to_numpy()] = moves["class"].to_numpy()
-    return moved
+def _turn(units: Units, step: int, turns: int) -> Callable[[Column], Column]:
+    return lambda unit: F.pmod(F.xxhash64(units.rank(unit), F.lit(step // turns)), F.lit(turns)) == step % turns
 
 
-def exchange_classes(bigrams: DataFrame, unit_count: int, class_count: int, steps: int) -> np.ndarray:
-    """Each unit's class, from the counts ``n`` of the distinct pairs of units ``first`` and ``second``.
+def exchange_classes(bigrams: DataFrame, units: Units, class_count: int, steps: int) -> Classes:
+    """Each unit's class, from the rows that ``count_bigrams`` has made in all tasks.
 
-    The first units, which should be the most frequent, start in classes of their own, and all others in the last.
-    In a step, half of the units may move. Simultaneous moves can spoil each other; such a step is taken back, and
-    fewer units move in the next. The likelihood therefore never falls.
+    The most frequent words start in classes of their own, and all other units in the last. In a step, half of the
+    units may move. Simultaneous moves can spoil each other; such a step is taken back, and fewer units move in the
+    next. The likelihood therefore never falls.
     """
-    contexts = _contexts(bigrams)
-    classes = np.minimum(np.arange(unit_count), class_count - 1)
-    pairs, turns = _class_pairs(contexts, classes, class_count), 2
+    contexts = map_sums(bigrams, lambda block, sums: {"block": [block], "counts": [pack(*sums)]}, BLOCKS)
+    contexts = stage(contexts, "word-contexts")
+    classes, turns = _first_classes(bigrams.sparkSession, units, class_count), 2
+    profiles, pairs = _profiles(contexts, units, classes, class_count)
     for step in range(steps):
-        has_turn = F.pmod(F.xxhash64("unit", F.lit(step // turns)), F.lit(turns)) == step % turns
-        moved = _exchanged(contexts.where(has_turn & (F.col("unit") > 0)), classes, pairs)
-        if np.array_equal(moved, classes):
+        if (moved := _exchanged(profiles, _turn(units, step, turns), classes.head, pairs)) is None:
             continue
-        moved_pairs = _class_pairs(contexts, moved, class_count)
+        moved_profiles, moved_pairs = _profiles(contexts, units, moved, class_count)
         if log_likelihood(moved_pairs) > log_likelihood(pairs):
-            classes, pairs, turns = moved, moved_pairs, max(2, turns // 2)
+            classes, profiles, pairs, turns = moved, moved_profiles, moved_pairs, max(2, turns // 2)
         else:
             turns *= 2
     return classes

@@ -2,11 +2,13 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from lurewatch.llm import sparse_counts, word_classes
 from lurewatch.llm.jobs import score_with_class_model
 from lurewatch.llm.language_model import ClassModel, ModelSettings, fit_class_model, score_texts
 from lurewatch.llm.texts import Words
@@ -28,7 +30,8 @@ def plain_base(text: str | None, counts: Counter, total: int) -> tuple:
 
 def classes_of(model: ClassModel, vocabulary: list[str]) -> dict[str, int]:
     _, units = model.head.look_up(Words.of(pa.array([" ".join(vocabulary)])))
-    return dict(zip([*vocabulary, END], model.classes[units].tolist()))
+    tail = {word.decode(): own for word, _, own in model.vocabulary.dropna().collect()}
+    return {word: tail.get(word, own) for word, own in zip([*vocabulary, END], model.classes[units].tolist())}
 
 
 def test_the_best_class_is_the_one_that_trying_all_finds():
@@ -70,9 +73,36 @@ def test_clustering_finds_a_grammar(spark):
     assert orderly < 12 and shuffled > 2 * orderly
 
 
+def test_every_word_that_reaches_min_count_is_placed_by_its_own_neighbours(spark):
+    # Made-up words for the test. All end alike, so only the word before them tells the two kinds apart.
+    cues, nouns = ["the", "to"], [f"w{i:04}ing" for i in range(8400)] + ["x" * 60 + "ing", "y" * 60 + "ing"]
+    texts = [" ".join([cues[i % 2], noun] * 20) for i, noun in enumerate(nouns)]
+    model = fit_class_model(documents(spark, enumerate(texts)), ModelSettings(order=2, classes=6, exchange_steps=4))
+    phrases = documents(spark, enumerate(f"{cue} {noun}" for noun in nouns for cue in cues))
+    scores = to_pandas(score_texts(phrases, model), "doc_id").score.to_numpy().reshape(-1, 2)
+    assert (scores.argmax(axis=1) != np.arange(len(nouns)) % 2).sum() == 0
+
+
+def test_the_size_of_the_head_does_not_change_the_model(spark, as_if_large, monkeypatch, tmp_path):
+    monkeypatch.setattr(word_classes, "_TOKENS_PER_BLOCK", 1000)
+    monkeypatch.setattr(word_classes, "_CELLS_AT_ONCE", 5000)
+    monkeypatch.setattr(sparse_counts, "_CELLS_AT_ONCE", 300)
+    texts = [*ODD_TEXTS, ("y" * 100 + " ") * 30, *(prose(seed, 150) for seed in range(50))]
+    training, scored = documents(spark, enumerate(texts)), documents(spark, enumerate([*texts, prose(99, 500)]))
+    settings = ModelSettings(classes=6, exchange_steps=3, min_count=3)
+    whole = fit_class_model(training, settings)
+    expected = score_texts(scored, whole)
+    for head_words in (0, 25):
+        fit_class_model(training, replace(settings, head_words=head_words)).save(f"{tmp_path}/model")
+        model = ClassModel.load(spark, f"{tmp_path}/model")
+        assert model.head.placed + model.vocabulary.dropna().count() == model.vocabulary.where("n >= 3").count()
+        assert np.array_equal(model.ngrams, whole.ngrams)
+        assert_rows(score_texts(scored, model), expected)
+
+
 def test_scores_of_odd_rows_follow_the_formula(spark, as_if_large):
     training = [*ODD_TEXTS, *(prose(seed, 200) for seed in range(20)), "y" * 100 + " z", prose(30, 60_000)]
-    settings = ModelSettings(order=2, classes=5, exchange_steps=2, placed_words=10, head_words=25, emission_prior=0.3)
+    settings = ModelSettings(order=2, classes=5, exchange_steps=2, head_words=25, emission_prior=0.3)
     model = fit_class_model(documents(spark, enumerate(training)), settings)
     rows = [*enumerate(training), (3, "one"), (3, "never SEEN"), (None, prose(99, 100))]
     classes = classes_of(model, sorted({word for _, text in rows for word in words(lowered(text))}))
@@ -95,7 +125,7 @@ def test_scores_of_odd_rows_follow_the_formula(spark, as_if_large):
 
 
 def test_a_stored_model_scores_new_texts_like_the_fitted_one(spark, tmp_path):
-    settings = ModelSettings(classes=4, exchange_steps=1, placed_words=10, head_words=25, emission_prior=0.3)
+    settings = ModelSettings(classes=4, exchange_steps=1, head_words=25, emission_prior=0.3)
     model = fit_class_model(documents(spark, [(seed, prose(seed, 300)) for seed in range(10)]), settings)
     with pytest.raises(FileNotFoundError):
         ClassModel.load(spark, f"{tmp_path}/model")
