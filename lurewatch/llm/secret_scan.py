@@ -4,7 +4,8 @@ Each rule's pattern is turned into a trigram query. The index names the document
 verified with the pattern. A rule without a mandatory trigram, such as a bare run of hex digits, scans every text.
 
 A *span* is a struct of ``start``, ``rule`` (its position among the rules), ``end`` and ``kind``. It covers the
-secret itself, without a name before it. Positions count code points from 0, and ends are exclusive.
+secret itself, without a name before it, unless whole matches are asked for. Positions count code points from 0, and
+ends are exclusive.
 """
 
 from collections.abc import Callable, Sequence
@@ -67,7 +68,7 @@ def _running_totals(steps: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.size(steps), F.lit(_TOTALS_AT_ONCE)), F.array(F.lit(0)), extended)
 
 
-def _spans(text: Column, rule: Rule, position: int) -> Column:
+def _spans(text: Column, rule: Rule, position: int, whole_matches: bool) -> Column:
     """The spans of one rule, or null. Spark reports no positions, so they are summed up from matches and gaps."""
 
     def lengths(parts: Column) -> Column:
@@ -77,22 +78,27 @@ def _spans(text: Column, rule: Rule, position: int) -> Column:
         return lengths(F.regexp_extract_all(text, F.lit(rule.pattern), number))
 
     def spans_up_to(ends: Column) -> Column:
-        def span(secret_length: Column, match: Column) -> Column:
-            return F.struct(ends[match + 1] - secret_length, F.lit(position), ends[match + 1], F.lit(rule.kind))
+        def span(length: Column, match: Column) -> Column:
+            return F.struct(ends[match + 1] - length, F.lit(position), ends[match + 1], F.lit(rule.kind))
 
-        spans = F.transform(group(rule.secret_group), span).cast(_SPANS)
-        return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_length)
+        def long_enough(secret_lengths: Column) -> Column:
+            spans = F.transform(group(0) if whole_matches and rule.secret_group else secret_lengths, span).cast(_SPANS)
+            return F.filter(spans, lambda _, match: secret_lengths[match] >= rule.min_length)
+
+        return _let(group(rule.secret_group), long_enough)
 
     steps = F.zip_with(lengths(F.split(text, rule.pattern)), group(0), lambda gap, match: gap + match)
     return F.when(text.rlike(rule.pattern), _let(_let(steps, _running_totals), spans_up_to))
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None, whole_matches: bool = False
+) -> DataFrame:
     """For every row of ``docs``: ``row``, a struct of all its columns, and its ``spans`` by start and then by rule.
 
     Spans of different rules may overlap. Null and empty texts have none. Every row is verified on its own text, also
     if it is repeated or its id is null or shared. An empty table gives no rows. ``index`` may be a stored index
-    of the same documents.
+    of the same documents. With ``whole_matches``, a span begins where its match does, as at the name of a password.
     """
     queries = {position: trigram_query(rule.pattern) for position, rule in enumerate(rules)}
     indexed = [position for position, query in queries.items() if query != EVERY_TEXT]
@@ -103,8 +109,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 
     def spans_of(position: int) -> Column:
         is_candidate = F.col("is_candidate")[indexed.index(position)] if position in indexed else F.lit(True)
-        spans = F.when(is_candidate, _spans(F.col("row.text").cast("string"), rules[position], position))
-        return F.coalesce(spans, F.array().cast(_SPANS))
+        spans = _spans(F.col("row.text").cast("string"), rules[position], position, whole_matches)
+        return F.coalesce(F.when(is_candidate, spans), F.array().cast(_SPANS))
 
     return with_evaluated(rows, spans=F.sort_array(F.concat(*map(spans_of, queries)))).select("row", "spans")
 
