@@ -1,12 +1,14 @@
 """Single classifiers and whole training runs."""
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 
 from lurewatch.models import classifiers, naive_bayes, registry, training
-from lurewatch.models.portable import DECISION_TREE, MODEL_NAMES, NAIVE_BAYES
+from lurewatch.models.portable import DECISION_TREE, LOGISTIC_REGRESSION, MODEL_NAMES, NAIVE_BAYES
 from lurewatch.models.recipe import Recipe
 from lurewatch.models.run_store import RunStore
 from lurewatch.operators.cleaning import Scaler
@@ -114,6 +116,21 @@ def test_a_failing_model_is_recorded_and_stops_no_other(spark, toy_rows, tmp_pat
     assert model_leaderboard(spark, str(tmp_path)).where("is_best").first().model_name == run.best().name
 
 
+def test_fits_that_cache_the_rows_take_turns_when_memory_is_short(toy_rows, monkeypatch, tmp_path):
+    spans, fit = [], training._fit
+
+    def timed(*arguments):
+        started, result = time.monotonic(), fit(*arguments)
+        spans.append((started, time.monotonic()))
+        return result
+
+    monkeypatch.setattr(training, "_fit", timed)
+    monkeypatch.setattr(training, "_CACHED_VALUES_PER_CORE", 1)
+    run = train(toy_rows, ["a", "b"], tmp_path, [DECISION_TREE, LOGISTIC_REGRESSION])
+    (_, first_end), (second_start, _) = sorted(spans)
+    assert len(run.models) == 2 and first_end <= second_start
+
+
 @pytest.fixture
 def project(small_dir, tmp_path) -> str:
     """The sample scans and site checks as CSV files, beside one that cannot be read."""
