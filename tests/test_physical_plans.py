@@ -102,3 +102,14 @@ def test_reading_a_table_leaves_the_session_as_it_is(spark, small_dir):
     before = session.conf.getAll
     read_table(session, small_dir, "site_checks")
     assert session.conf.getAll == before
+
+
+def test_a_content_key_bounds_the_rows_of_a_task_and_numbers_all_copies(spark, monkeypatch):
+    monkeypatch.setattr("lurewatch.operators.sampling._VALUES_PER_TASK", 2_000)
+    monkeypatch.setattr("lurewatch.operators.sampling._COPIES_PER_ROW", 100)
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("greatest(id div 2, 2499) AS a", "double(null) AS b")
+    keyed = with_content_key(rows, "key").selectExpr("key", "spark_partition_id() AS task").toPandas()
+    copy = "bigint(row_number() OVER (PARTITION BY a ORDER BY a))"
+    expected = rows.selectExpr(f"xxhash64(a, b, array(false, true), {copy})")
+    assert sorted(keyed.key) == sorted(key for (key,) in expected.collect())
+    assert keyed.task.value_counts().max() < 2_000
