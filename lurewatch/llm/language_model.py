@@ -18,13 +18,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.llm.arrays import binary_array, even_ranges, flat_bytes, list_array, offsets_of, owners_of
+from lurewatch.llm.arrays import binary_array, even_ranges, flat_bytes, list_array, offsets_of, owners_of, run_offsets
 from lurewatch.llm.sharing import share
 from lurewatch.llm.sparse_counts import BLOCKS
 from lurewatch.llm.staging import stage
 from lurewatch.llm.texts import Words, id_and_text, map_texts, text_chunks
 from lurewatch.llm.word_classes import CELL_COUNTS, Units, cell_counts, count_bigrams, exchange_classes, summed_table
-from lurewatch.operators.bounded import MAX_SUMMARY_ROWS, collect_summary, local_table
+from lurewatch.operators.bounded import MAX_SUMMARY_ROWS, broadcast_if_small, collect_summary, local_table
 from lurewatch.operators.lookups import Lookup
 from lurewatch.sources.storage import current_version, new_version
 
@@ -34,6 +34,7 @@ _FIRST_WORD = 1 + _ENDINGS
 _MAX_HEAD_WORD_BYTES = 48
 _LEVELS_PER_DOUBLING = 8
 _TOKENS_AT_ONCE = 2**20
+_TOKENS_PER_ROW = 2**12
 _UNIT_CODE = np.dtype("<i4")
 _RARE_WORDS = "rare_words array<struct<word: binary, place: int>>"
 _PARAMETERS = "settings string, classes array<long>, ngrams array<double>, class_words array<double>"
@@ -159,17 +160,41 @@ def _revised(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[tupl
             yield chunk, codes, offsets
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """Frequent words have small codes, so these compress well with the bytes of equal weight side by side."""
+    planes = codes.view(np.uint8).reshape(len(codes), -1).T.ravel()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.BinaryScalar, kind: np.dtype) -> np.ndarray:
+    data = packed.as_py()
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"), np.uint8)
+    return np.stack(planes.reshape(kind.itemsize, -1), axis=1).view(kind).ravel()
+
+
 def _unit_texts(texts: DataFrame, head: Broadcast, tail: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The texts as ``codes`` of the units that the head gives, and the ``row`` and ``place`` of each tail ``unit``."""
+    """The texts as ``codes`` of the units that the head gives, and the ``row`` and ``place`` of each tail ``unit``.
 
-    def compute(chunk: pa.Array) -> list:
-        words = _words(chunk)
-        positions, units = head.value.look_up(words)
-        return _coded(words, positions, units.astype(_UNIT_CODE))
+    A row holds several whole texts, packed, since it has to be shuffled to meet its places.
+    """
 
-    coded = map_texts(texts, compute, f"codes binary, {_RARE_WORDS}")
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            words = _words(chunk["text"])
+            positions, units = head.value.look_up(words)
+            text_offsets = words.offsets + np.arange(len(words.offsets))
+            offsets = text_offsets[run_offsets(text_offsets[:-1] // _TOKENS_PER_ROW)]
+            rare = np.flatnonzero(positions < 0)
+            tokens = rare + owners_of(np.searchsorted(rare, words.offsets))
+            rare_offsets = np.searchsorted(tokens, offsets)
+            places = pa.array(tokens - offsets[owners_of(rare_offsets)], pa.int32())
+            rare_words = pa.StructArray.from_arrays([words.values.take(rare), places], ["word", "place"])
+            codes = [_packed(part) for part in np.split(units.astype(_UNIT_CODE), offsets[1:-1])]
+            yield pa.record_batch({"codes": codes, "rare_words": list_array(rare_words, rare_offsets)})
+
+    coded = texts.mapInArrow(apply, f"codes binary, {_RARE_WORDS}")
     coded = stage(coded.withColumn("row", F.monotonically_increasing_id()), "unit-texts")
-    places = coded.select("row", F.inline("rare_words")).join(tail, "word").drop("word")
+    places = coded.select("row", F.inline("rare_words")).join(broadcast_if_small(tail), "word").drop("word")
     return coded.drop("rare_words"), stage(places, "tail-places")
 
 
@@ -177,25 +202,41 @@ def _with_revisions(coded: DataFrame, places: DataFrame, code: str) -> DataFrame
     return coded.join(places.groupBy("row").agg(_revisions(code)), "row", "left")
 
 
+def _revised_rows(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[np.ndarray]:
+    """Chunks of the codes of packed rows, after their ``revisions``."""
+
+    def unpacked() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = pa.array([_unpacked(row, kind).tobytes() for row in batch["codes"]], pa.large_binary())
+            yield pa.record_batch({"codes": codes, "revisions": batch["revisions"]})
+
+    return (codes for _, codes, _ in _revised(unpacked(), kind))
+
+
 def _unit_bigrams(coded: DataFrame, places: DataFrame, units: Units) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return count_bigrams((codes for _, codes, _ in _revised(batches, _UNIT_CODE)), units)
+        return count_bigrams(_revised_rows(batches, _UNIT_CODE), units)
 
     return _with_revisions(coded, places, "unit").mapInArrow(apply, BLOCKS)
 
 
 def _class_ngrams(coded: DataFrame, places: DataFrame, classes: np.ndarray, settings: ModelSettings) -> np.ndarray:
-    """``classes`` are those of the head. The tail's come with its ``places``, and stand in as one more unit each."""
-    size, places = settings.classes**settings.order, places.withColumn("unit", F.col("class") + len(classes))
-    classes = np.append(classes, np.arange(settings.classes))
+    """``classes`` are those of the head, and replace its units before the shuffle. The tail's come with ``places``."""
+    size, classes = settings.classes**settings.order, classes.astype(np.min_scalar_type(settings.classes))
+
+    def to_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [_packed(classes[_unpacked(row, _UNIT_CODE)]) for row in batch["codes"]]
+            yield pa.record_batch({"codes": pa.array(codes, pa.binary()), "row": batch["row"]})
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size, np.int64)
-        for _, units, _ in _revised(batches, _UNIT_CODE):
-            table += np.bincount(_ngram_cells(classes[units], settings.classes, settings.order), minlength=size)
+        for tokens in _revised_rows(batches, classes.dtype):
+            table += np.bincount(_ngram_cells(tokens, settings.classes, settings.order), minlength=size)
         yield cell_counts(table)
 
-    counts = _with_revisions(coded, places, "unit").mapInArrow(apply, CELL_COUNTS)
+    texts = stage(coded.mapInArrow(to_classes, "codes binary, row long"), "class-texts")
+    counts = _with_revisions(texts, places, "class").mapInArrow(apply, CELL_COUNTS)
     return summed_table(counts, size).reshape([settings.classes] * settings.order)
 
 

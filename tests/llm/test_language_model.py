@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lurewatch.llm import sparse_counts, word_classes
+from lurewatch.llm import language_model, sparse_counts, word_classes
 from lurewatch.llm.jobs import score_with_class_model
 from lurewatch.llm.language_model import ClassModel, ModelSettings, fit_class_model, score_texts
 from lurewatch.llm.texts import Words
@@ -138,3 +138,18 @@ def test_a_model_of_no_documents(spark):
     model = fit_class_model(documents(spark, []), ModelSettings(classes=10, exchange_steps=1))
     assert_rows(score_texts(documents(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, -3.0, 10.0)])
     assert score_texts(documents(spark, []), model).isEmpty()
+
+
+def test_texts_travel_to_their_tail_words_in_under_two_bytes_a_token(spark, monkeypatch):
+    sizes, with_revisions = {}, language_model._with_revisions
+
+    def measured(coded, places, code):
+        [(sizes[code],)] = coded.selectExpr("sum(length(codes))").collect()
+        return with_revisions(coded, places, code)
+
+    monkeypatch.setattr(language_model, "_with_revisions", measured)
+    ranks = np.random.default_rng(0).zipf(1.3, (200, 300))
+    docs = documents(spark, [(i, " ".join(f"w{rank}" for rank in row)) for i, row in enumerate(ranks)])
+    model = fit_class_model(docs, ModelSettings(exchange_steps=1, head_words=50))
+    assert model.tokens == 200 * 301
+    assert sizes["unit"] < 2 * model.tokens and sizes["class"] < model.tokens
