@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from lurewatch.llm.arrays import binary_array, even_ranges, flat_bytes, list_array, offsets_of, owners_of, run_offsets
 from lurewatch.llm.sharing import share
 from lurewatch.llm.sparse_counts import BLOCKS
-from lurewatch.llm.staging import stage
+from lurewatch.llm.staging import joins_by_bucket, stage, stage_in_buckets
 from lurewatch.llm.texts import Words, id_and_text, map_texts, text_chunks
 from lurewatch.llm.word_classes import CELL_COUNTS, Units, cell_counts, count_bigrams, exchange_classes, summed_table
 from lurewatch.operators.bounded import MAX_SUMMARY_ROWS, broadcast_if_small, collect_summary, local_table
 from lurewatch.operators.lookups import Lookup
-from lurewatch.sources.storage import current_version, new_version
+from lurewatch.sources.storage import MAX_BUCKETS, current_version, new_version
 
 # Words are grouped by their last three bytes, modulo this prime.
 _ENDINGS = 1021
@@ -35,6 +35,8 @@ _MAX_HEAD_WORD_BYTES = 48
 _LEVELS_PER_DOUBLING = 8
 _TOKENS_AT_ONCE = 2**20
 _TOKENS_PER_ROW = 2**12
+_ROWS_PER_LOT = 2**8
+_TOKENS_PER_BUCKET = 2**21
 _UNIT_CODE = np.dtype("<i4")
 _RARE_WORDS = "rare_words array<struct<word: binary, place: int>>"
 _PARAMETERS = "settings string, classes array<long>, ngrams array<double>, class_words array<double>"
@@ -118,18 +120,26 @@ def _head(vocabulary: DataFrame, settings: ModelSettings) -> Head:
     return Head(head["word"].cast(pa.large_binary()).combine_chunks(), counts, placed)
 
 
+def _is_long() -> Column:
+    return F.length("word") > _MAX_HEAD_WORD_BYTES
+
+
+def _is_tail(head: Head, settings: ModelSettings) -> Column:
+    """A test for the placed words outside the head."""
+    is_outside = _is_long() | (F.col("n") < int(head.counts[-1])) if len(head.counts) else F.lit(True)
+    return is_outside & (F.col("n") >= settings.min_count)
+
+
 def _tail(vocabulary: DataFrame, head: Head, settings: ModelSettings) -> DataFrame:
-    """``word`` and ``unit`` for the placed words outside the head, numbered on in the order that the head has."""
-    is_long = F.length("word") > _MAX_HEAD_WORD_BYTES
-    is_outside = is_long | (F.col("n") < int(head.counts[-1])) if len(head.counts) else F.lit(True)
-    words = vocabulary.where(is_outside & (F.col("n") >= settings.min_count)).orderBy(is_long, F.desc("n"), "word")
-    words = words.selectExpr("word", "spark_partition_id() AS part", "monotonically_increasing_id() AS id")
+    """``word``, ``n`` and ``unit`` for the words of the tail, numbered on in the order that the head has."""
+    words = vocabulary.where(_is_tail(head, settings)).orderBy(_is_long(), F.desc("n"), "word")
+    words = words.selectExpr("word", "n", "spark_partition_id() AS part", "monotonically_increasing_id() AS id")
     words = stage(words, "tail-words")
     parts = collect_summary(words.groupBy("part").agg(F.min("id"), F.count("*"))).sort_by("part")
     part, first_id, size = (column.to_numpy() for column in parts.columns)
     shift = _FIRST_WORD + head.placed + offsets_of(size)[:-1] - first_id
     shifts = local_table(words.sparkSession, zip(part.tolist(), shift.tolist()), "part int, shift long")
-    return words.join(F.broadcast(shifts), "part").selectExpr("word", "id + shift AS unit")
+    return words.join(F.broadcast(shifts), "part").selectExpr("word", "n", "id + shift AS unit")
 
 
 def _coded(words: Words, positions: np.ndarray, codes: np.ndarray) -> list[pa.Array]:
@@ -172,10 +182,15 @@ def _unpacked(packed: pa.BinaryScalar, kind: np.dtype) -> np.ndarray:
     return np.stack(planes.reshape(kind.itemsize, -1), axis=1).view(kind).ravel()
 
 
-def _unit_texts(texts: DataFrame, head: Broadcast, tail: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _with_lot(rows: DataFrame) -> DataFrame:
+    """Neighbouring rows share a ``lot``, so that a task writes to few buckets however many there are."""
+    return rows.withColumn("lot", F.expr(f"row DIV {_ROWS_PER_LOT}"))
+
+
+def _unit_texts(texts: DataFrame, head: Broadcast, tail: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
     """The texts as ``codes`` of the units that the head gives, and the ``row`` and ``place`` of each tail ``unit``.
 
-    A row holds several whole texts, packed, since it has to be shuffled to meet its places.
+    A row holds several whole texts, packed. Rows are stored in ``buckets``, and only the places travel to them.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,13 +208,20 @@ def _unit_texts(texts: DataFrame, head: Broadcast, tail: DataFrame) -> tuple[Dat
             yield pa.record_batch({"codes": codes, "rare_words": list_array(rare_words, rare_offsets)})
 
     coded = texts.mapInArrow(apply, f"codes binary, {_RARE_WORDS}")
-    coded = stage(coded.withColumn("row", F.monotonically_increasing_id()), "unit-texts")
+    coded = _with_lot(coded.withColumn("row", F.monotonically_increasing_id()))
+    coded = stage_in_buckets(coded, "unit-texts", "lot", buckets)
     places = coded.select("row", F.inline("rare_words")).join(broadcast_if_small(tail), "word").drop("word")
     return coded.drop("rare_words"), stage(places, "tail-places")
 
 
+def _to_buckets(places: DataFrame, buckets: int) -> DataFrame:
+    """Deal the places out as the texts are. Otherwise Spark would shuffle the side that has fewer partitions."""
+    return _with_lot(places).repartition(buckets, "lot")
+
+
 def _with_revisions(coded: DataFrame, places: DataFrame, code: str) -> DataFrame:
-    return coded.join(places.groupBy("row").agg(_revisions(code)), "row", "left")
+    revisions = places.groupBy("lot", "row").agg(_revisions(code))
+    return coded.join(revisions.hint("shuffle_hash"), ["lot", "row"], "left")
 
 
 def _revised_rows(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[np.ndarray]:
@@ -220,8 +242,10 @@ def _unit_bigrams(coded: DataFrame, places: DataFrame, units: Units) -> DataFram
     return _with_revisions(coded, places, "unit").mapInArrow(apply, BLOCKS)
 
 
-def _class_ngrams(coded: DataFrame, places: DataFrame, classes: np.ndarray, settings: ModelSettings) -> np.ndarray:
-    """``classes`` are those of the head, and replace its units before the shuffle. The tail's come with ``places``."""
+def _class_ngrams(
+    coded: DataFrame, places: DataFrame, classes: np.ndarray, settings: ModelSettings, buckets: int
+) -> np.ndarray:
+    """``classes`` are those of the head, and replace its units before the join. The tail's come with ``places``."""
     size, classes = settings.classes**settings.order, classes.astype(np.min_scalar_type(settings.classes))
 
     def to_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,8 +259,9 @@ def _class_ngrams(coded: DataFrame, places: DataFrame, classes: np.ndarray, sett
             table += np.bincount(_ngram_cells(tokens, settings.classes, settings.order), minlength=size)
         yield cell_counts(table)
 
-    texts = stage(coded.mapInArrow(to_classes, "codes binary, row long"), "class-texts")
-    counts = _with_revisions(texts, places, "class").mapInArrow(apply, CELL_COUNTS)
+    texts = _with_lot(coded.mapInArrow(to_classes, "codes binary, row long"))
+    texts = stage_in_buckets(texts, "class-texts", "lot", buckets)
+    counts = _with_revisions(texts, _to_buckets(places, buckets), "class").mapInArrow(apply, CELL_COUNTS)
     return summed_table(counts, size).reshape([settings.classes] * settings.order)
 
 
@@ -299,21 +324,26 @@ def fit_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings())
     """Learn from all tokens of all rows; null is the empty text. Without rows, all classes are equally likely."""
     if settings.classes < 2 or settings.order < 1 or settings.classes**settings.order > MAX_SUMMARY_ROWS:
         raise ValueError(f"A model needs two classes, and may have at most {MAX_SUMMARY_ROWS} n-grams of classes")
-    texts = id_and_text(docs).select("text")
+    spark, texts = docs.sparkSession, id_and_text(docs).select("text")
     vocabulary = _vocabulary(texts)
     head = _head(vocabulary, settings)
     tail = _tail(vocabulary, head, settings)
-    coded, places = _unit_texts(texts, share(docs.sparkSession, head), tail)
     is_placed = F.col("n") >= settings.min_count
     placed, tokens = vocabulary.agg(F.count_if(is_placed), F.zeroifnull(F.sum("n"))).first()
     units = Units(_FIRST_WORD, _FIRST_WORD + head.placed, _FIRST_WORD + placed, tokens)
-    classes = exchange_classes(_unit_bigrams(coded, places, units), units, settings.classes, settings.exchange_steps)
+    buckets = min(max(tokens // _TOKENS_PER_BUCKET, spark.sparkContext.defaultParallelism), MAX_BUCKETS)
+    coded, places = _unit_texts(texts, share(spark, head), tail.drop("n"), buckets)
+    with joins_by_bucket(spark):
+        bigrams = _unit_bigrams(coded, _to_buckets(places, buckets), units)
+        classes = exchange_classes(bigrams, units, settings.classes, settings.exchange_steps)
 
     ending_words = summed_table(vocabulary.where(~is_placed).selectExpr("ending AS cell", "1 AS n"), _ENDINGS)
     class_words = np.bincount(classes.head[1:], np.append(ending_words, np.ones(head.placed)), settings.classes)
     class_words += summed_table(classes.tail.selectExpr("class AS cell", "1 AS n"), settings.classes)
-    ngrams = _class_ngrams(coded, places.join(classes.tail, "unit"), classes.head, settings)
-    vocabulary = vocabulary.join(tail.join(classes.tail, "unit"), "word", "left").select("word", "n", "class")
+    with joins_by_bucket(spark):
+        ngrams = _class_ngrams(coded, places.join(classes.tail, "unit"), classes.head, settings, buckets)
+    others = vocabulary.where(~_is_tail(head, settings)).selectExpr("word", "n", "int(null) AS class")
+    vocabulary = others.unionByName(tail.join(classes.tail, "unit", "left").drop("unit"))
     return ClassModel(settings, vocabulary, head, classes.head, ngrams, class_words)
 
 

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import even_ranges, list_array, owners_of, run_offsets
 from lurewatch.llm.sparse_counts import BLOCKS, Counts, in_blocks, map_sums, pack, unpack
-from lurewatch.llm.staging import frugal, stage
+from lurewatch.llm.staging import frugal, stage, stage_in_buckets
 from lurewatch.operators.bounded import collect_summary
+from lurewatch.session import shuffle_partitions
+from lurewatch.sources.storage import MAX_BUCKETS
 
 CELL_COUNTS = "cell long, n long"
 
@@ -255,7 +257,9 @@ def exchange_classes(bigrams: DataFrame, units: Units, class_count: int, steps:
     next. The likelihood therefore never falls.
     """
     contexts = map_sums(bigrams, lambda block, sums: {"block": [block], "counts": [pack(*sums)]}, BLOCKS)
-    contexts = stage(contexts, "word-contexts")
+    # Every step joins the tail's classes to its contexts, and only the classes should travel.
+    buckets = min(shuffle_partitions(bigrams.sparkSession), MAX_BUCKETS)
+    contexts = stage_in_buckets(contexts, "word-contexts", "block", buckets)
     classes, turns = _first_classes(bigrams.sparkSession, units, class_count), 2
     profiles, pairs = _profiles(contexts, units, classes, class_count)
     for step in range(steps):

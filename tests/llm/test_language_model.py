@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -153,3 +154,29 @@ def test_texts_travel_to_their_tail_words_in_under_two_bytes_a_token(spark, monk
     model = fit_class_model(docs, ModelSettings(exchange_steps=1, head_words=50))
     assert model.tokens == 200 * 301
     assert sizes["unit"] < 2 * model.tokens and sizes["class"] < model.tokens
+
+
+def test_training_shuffles_neither_the_texts_nor_the_finished_vocabulary(spark, as_if_large, monkeypatch, capsys):
+    shuffled, with_revisions = {}, language_model._with_revisions
+
+    def shuffled_columns(df) -> list[str]:
+        capsys.readouterr()
+        df.explain("formatted")
+        return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+
+    def watched(coded, places, code):
+        shuffled[code] = shuffled_columns(with_revisions(coded, places, code))
+        return with_revisions(coded, places, code)
+
+    monkeypatch.setattr(language_model, "_with_revisions", watched)
+    monkeypatch.setattr(language_model, "_ROWS_PER_LOT", 2)
+    monkeypatch.setattr(language_model, "MAX_BUCKETS", 3)
+    texts, tables = [prose(seed, 300) for seed in range(40)], spark.catalog.listTables()
+    settings = ModelSettings(classes=4, exchange_steps=0, min_count=3, head_words=25)
+    model = fit_class_model(documents(spark, enumerate(texts)), settings)
+    assert shuffled["unit"] and shuffled["class"]
+    assert not any("codes#" in columns for columns in shuffled["unit"] + shuffled["class"])
+    assert all("unit#" in columns for columns in shuffled_columns(model.vocabulary))
+    counts = Counter(word for text in texts for word in words(lowered(text)))
+    assert sorted((word.decode(), n) for word, n, _ in model.vocabulary.collect()) == sorted(counts.items())
+    assert model.tokens == counts.total() + len(texts) and spark.catalog.listTables() == tables
